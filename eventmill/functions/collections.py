@@ -1,0 +1,39 @@
+"""Helpers for expressions over arrays and maps."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate an expensive ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def unpack(record: Column) -> Column:
+    """The fields of an expensive struct as columns, computed once per row.
+
+    With ``record.*`` Catalyst copies the struct's expression into every filter that it pushes
+    down. It cannot push a filter on a generator's output below that generator.
+    """
+    return F.inline_outer(F.array(record))
+
+
+def map_keeping_last(keys: Column, values: Column) -> Column:
+    """Build a map from two arrays; of a repeated key the last value counts."""
+    unique = F.array_distinct(keys)
+
+    def last_value(key: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+
+    return F.when(
+        F.size(unique) < F.size(keys), F.map_from_arrays(unique, F.transform(unique, last_value))
+    ).otherwise(F.map_from_arrays(keys, values))
+
+
+def map_text(mapping: Column) -> Column:
+    """A map as ``key=value;key=value`` in key order; a null value shows its key alone."""
+    entries = F.sort_array(F.map_entries(mapping))
+    pairs = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    return F.array_join(pairs, ";")

@@ -1,0 +1,24 @@
+"""Guards for floating-point columns. Spark sorts NaN above every number, so ``NaN > 0`` holds."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_finite(value: Column | str) -> Column:
+    """False for NaN and both infinities, null for null."""
+    return F.abs(value) < float("inf")
+
+
+def nan_to_null(value: Column | str) -> Column:
+    """``value`` with null in place of NaN, so that it passes no comparison and wins no maximum."""
+    return F.nanvl(value, F.lit(None).cast("double"))
+
+
+def divide_down(dividend: Column, divisor: Column | int) -> Column:
+    """Exact integer division of non-negative whole numbers, without going through a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def divide_up(dividend: Column, divisor: Column | int) -> Column:
+    """Like ``divide_down``, but any remainder adds one."""
+    return divide_down(dividend + divisor - 1, divisor)

@@ -1,0 +1,103 @@
+"""UTC time arithmetic on epoch microseconds.
+
+Spark's calendar functions and day intervals follow the session time zone. These do not, so a job
+gives the same result in any session.
+"""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+
+
+def micros(span: timedelta) -> int:
+    """The length of ``span`` in microseconds."""
+    return span // MICROSECOND
+
+
+def shift(time: Column | str, span: timedelta) -> Column:
+    """``time`` moved by exactly ``span``."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end``, with their fraction."""
+    return micros_between(start, end) / micros(SECOND)
+
+
+def floor_time(time: Column | str, period: timedelta) -> Column:
+    """The last multiple of ``period`` since the epoch that is not after ``time``."""
+    instant = F.unix_micros(time)
+    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(period))))
+
+
+def ceil_time(time: Column | str, period: timedelta) -> Column:
+    """The first multiple of ``period`` since the epoch that is not before ``time``."""
+    return floor_time(shift(time, period - MICROSECOND), period)
+
+
+def period_end(time: Column | str, period: timedelta) -> Column:
+    """The end of the half-open period that holds ``time``, so always after ``time``."""
+    return shift(floor_time(time, period), period)
+
+
+def utc_date(time: Column | str) -> Column:
+    """The UTC calendar date of ``time``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
+
+
+def from_epoch_millis(millis: Column) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1970 to 9999."""
+    return F.when(millis.between(0, LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
+
+
+def iso_text(time: Column | str) -> Column:
+    """``time`` in UTC as ``yyyy-MM-ddTHH:mm:ss.ffffff``."""
+    clock = F.pmod(F.unix_micros(time), F.lit(micros(DAY)))
+    return F.when(
+        clock.isNotNull(),
+        F.format_string(
+            "%sT%02d:%02d:%02d.%06d",
+            utc_date(time).cast("string"),
+            F.floor(clock / micros(HOUR)),
+            F.floor(clock / micros(MINUTE)) % 60,
+            F.floor(clock / micros(SECOND)) % 60,
+            clock % micros(SECOND),
+        ),
+    )
+
+
+def parse_iso(text: Column) -> Column:
+    """Read ``yyyy-MM-ddTHH:mm:ss`` with an optional fraction as UTC; null for any other text."""
+    well_formed = text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z")
+    return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def time_literal(moment: datetime | None) -> Column:
+    """A timezone-aware ``moment`` as a timestamp column; null for ``None``."""
+    return F.lit(moment).cast("timestamp")
+
+
+def latest_time(rows: DataFrame, column: str) -> datetime | None:
+    """Compute the greatest value of a timestamp column now; ``None`` if there is none."""
+    instant = rows.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if instant is None else EPOCH + instant * MICROSECOND
+
+
+def later(first: datetime | None, second: datetime | None) -> datetime | None:
+    """The later of two moments, either of which may be unknown."""
+    return max(filter(None, (first, second)), default=None)
