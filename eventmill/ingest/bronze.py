@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmill.events import ARRIVAL_ORDER, MESSAGE_COLUMNS, SILVER_COLUMNS
 from eventmill.functions.time import utc_date
 from eventmill.ingest.contract import accepted, rejected, with_violations
-from eventmill.ingest.decode import decode_json
+from eventmill.ingest.decode import DECODERS
 from eventmill.operators.pick import first_by
 from eventmill.sources.tables import Batch, Table
 from eventmill.sources.workspace import cached
@@ -30,6 +30,7 @@ def rebuild_silver(
     quarantine: Table,
     first_date: date | None = None,
     last_date: date | None = None,
+    wire_format: str = "json",
 ) -> None:
     """Replace ``silver`` by the first *valid* delivery of each event that arrived on those dates.
 
@@ -43,7 +44,7 @@ def rebuild_silver(
     if last_date is not None:
         messages = messages.where(F.col("ingest_date") <= last_date)
     valid_first = [F.size("reasons") > 0, *ARRIVAL_ORDER]
-    with cached(with_violations(decode_json(messages))) as checked:
+    with cached(with_violations(DECODERS[wire_format](messages))) as checked:
         quarantine.replace(rejected(checked).select(*MESSAGE_COLUMNS, "event_id", "reasons"))
         events = checked.select(*SILVER_COLUMNS, *ARRIVAL_ORDER, "reasons").dropna(subset="event_id")
         best = first_by(events, ["event_id"], valid_first, F.count("*").alias("deliveries"))

@@ -82,7 +82,8 @@ def running(
     }
     summary = _across_slices(sliced, keys, carried, overall or {})
     joined = sliced.withColumns(local).join(summary, _SLICE, "left")
-    return joined.withColumns(merged).drop(_SLICE, *local, *carried)
+    kept = (name for name in rows.columns if name not in (_SLICE, *folds))
+    return joined.withColumns(merged).select(*kept, *folds, *(overall or {}))
 
 
 def with_overall(

@@ -25,8 +25,10 @@ class Lakehouse:
             features=Table(spark, f"{root}/features/user_activity"),
         )
         self.refused_messages = Table(spark, f"{root}/quarantine/messages")
+        self.invalid_messages = Table(spark, f"{root}/quarantine/invalid_messages")
         self.anonymous_events = Table(spark, f"{root}/quarantine/anonymous_events")
         self.progress = Table(spark, f"{root}/monitoring/progress")
+        self.expired_files = Table(spark, f"{root}/maintenance/expired_files")
 
     def load(self, messages: DataFrame, batch: Batch, wire_format: str = "json") -> GateResult:
         """Take raw messages through bronze, silver and the gate to the serving tables.

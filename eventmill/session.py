@@ -21,8 +21,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    return configure(builder.getOrCreate())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

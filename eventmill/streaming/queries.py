@@ -88,7 +88,8 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     progress = workspace.table("progress")
     _ingest_job(workspace, progress=progress).run(_topic(workspace, data_dir))
     topic_size = load(spark, data_dir, "topic_messages").agg(F.count("*")).scalar()
-    return workspace.store("samples", progress_samples(progress.read(), "ingest", topic_size)).read()
+    samples = workspace.store("samples", progress_samples(progress.read(), "ingest", topic_size))
+    return samples.read().drop("series_labels")
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
