@@ -21,10 +21,9 @@ from eventmill.plans.upkeep import daily_maintenance
 from eventmill.quality.gate import GateBlockedError, acceptance_check, run_gate
 from eventmill.session import build_session
 from eventmill.sources import topics
-from eventmill.sources.datasets import load
+from eventmill.sources.datasets import load_run_tables
 from eventmill.sources.tables import Table, read_stored
 from eventmill.streaming.job import TRIGGER_INTERVAL, IngestJob
-from eventmill.validation.queries import RUN_TABLES
 from eventmill.validation.runs import run_reports, run_validation_cycle
 
 log = logging.getLogger(__name__)
@@ -123,7 +122,7 @@ def alerts(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Judge validation runs, append them to the run history and write their reports."""
-    runs, checks, responses = (load(spark, args.data, name) for name in RUN_TABLES)
+    runs, checks, responses = load_run_tables(spark, args.data)
     result = run_validation_cycle(runs, checks, responses, Table(spark, args.history))
     Table(spark, args.reports, file_format="json").append(run_reports(result.verdicts, checks))
     return result.passed

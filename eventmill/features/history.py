@@ -1,10 +1,4 @@
-"""Point-in-time retrieval: features as they stood at each request, for training without leaks.
-
-``slice_width`` is how much of the busiest entity's history one task sorts; see
-``operators.ordered``.
-"""
-
-from datetime import timedelta
+"""Point-in-time retrieval: features as they stood at each request, for training without leaks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +9,6 @@ from eventmill.functions.time import DAY, MICROSECOND, shift
 from eventmill.operators.asof import fold_as_of
 from eventmill.operators.ordered import highest, total
 
-SLICE_WIDTH = timedelta(minutes=10)
 USER_COUNTS = ("total_events", "total_purchases", "events_24h", "purchases_24h")
 
 
@@ -24,7 +17,6 @@ def features_as_of(
     source: DataFrame,
     view: FeatureView = USER_ACTIVITY,
     request_time: str = "request_time",
-    slice_width: timedelta = SLICE_WIDTH,
 ) -> DataFrame:
     """Add the features and event time of the entity's newest row at the time of each request.
 
@@ -37,7 +29,6 @@ def features_as_of(
         probe_at=request_time,
         change_at=view.event_time,
         folds={"_newest": highest(F.struct(*view.recency))},
-        slice_width=slice_width,
     )
     newest = F.col("_newest")
     alive = shift(newest[view.event_time], view.ttl) >= F.col(request_time)
@@ -46,10 +37,7 @@ def features_as_of(
 
 
 def user_metrics_as_of(
-    requests: DataFrame,
-    events: DataFrame,
-    request_time: str = "request_time",
-    slice_width: timedelta = SLICE_WIDTH,
+    requests: DataFrame, events: DataFrame, request_time: str = "request_time"
 ) -> DataFrame:
     """Add ``USER_COUNTS`` and ``last_active`` as they were known at the time of each request.
 
@@ -75,6 +63,5 @@ def user_metrics_as_of(
         probe_at=request_time,
         change_at="at",
         folds={"last_active": highest("event_time"), **{name: total(name) for name in USER_COUNTS}},
-        slice_width=slice_width,
     )
     return balances.fillna(0, subset=list(USER_COUNTS))

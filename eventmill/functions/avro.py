@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import EVENT_TYPES, metadata_or_empty
 from eventmill.functions import avro_body
-from eventmill.functions.collections import bind, map_keeping_last
+from eventmill.functions.collections import has_repeats, map_keeping_last
 
 FIRST_SCHEMA = 1
 SCHEMA_WITH_APP_VERSION = 2
@@ -32,32 +32,21 @@ def schema_id(payload: Column) -> Column:
     return F.when(is_tagged(payload) & (F.length(payload) >= HEADER_BYTES), number)
 
 
-def decode_event(payload: Column, schema: Column) -> Column:
-    """The event in a message of a known ``schema``; null if that is null or the body is invalid."""
+def split_body(payload: Column, schema: Column) -> Column:
+    """The raw fields of a message of a known ``schema``. If that is null the body is not read."""
     body = F.when(schema.isNotNull(), F.substr(payload, F.lit(HEADER_BYTES + 1)))
     split = F.arrow_udf(avro_body.split_fields, avro_body.FIELDS)
-    return bind(split(body, schema.eqNullSafe(SCHEMA_WITH_APP_VERSION)), _checked_event)
+    return split(body, schema.eqNullSafe(SCHEMA_WITH_APP_VERSION))
 
 
-def encode_event() -> Column:
-    """The schema 1 message of a silver row that satisfies the event contract."""
-    type_index = F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type")) - 1
-    return F.concat(
-        F.lit(MAGIC_BYTE + FIRST_SCHEMA.to_bytes(4, "big")),
-        _encode_string(F.col("event_id")),
-        _encode_string(F.col("user_id")),
-        _encode_long(type_index),
-        _encode_long(F.col("timestamp_ms")),
-        _encode_map(metadata_or_empty()),
-    )
-
-
-def _checked_event(raw: Column) -> Column:
+def checked_event(raw: Column) -> Column:
+    """The event in a column of ``split_body`` fields; null unless the body was valid."""
     text = {name: raw[name].cast("string") for name in ("event_id", "user_id", "app_version")}
-    entries = raw["entries"].cast("array<struct<key: string, value: string>>")
-    # A separator is needed: two halves of a split character must not heal each other.
-    all_text = F.concat_ws(" ", *text.values(), entries["key"], entries["value"])
+    keys, values = raw["keys"].cast("array<string>"), raw["values"].cast("array<string>")
+    metadata = F.when(has_repeats(keys), map_keeping_last(keys, values))
     event_type = F.get(F.lit(list(EVENT_TYPES)), raw["type_index"].try_cast("int"))
+    # A separator is needed: two halves of a split character must not heal each other.
+    all_text = F.concat_ws(" ", *text.values(), keys, values)
     return F.when(
         raw["complete"] & event_type.isNotNull() & F.is_valid_utf8(all_text),
         F.struct(
@@ -65,44 +54,53 @@ def _checked_event(raw: Column) -> Column:
             text["user_id"].alias("user_id"),
             event_type.alias("event_type"),
             raw["timestamp_ms"].alias("timestamp_ms"),
-            map_keeping_last(entries["key"], entries["value"]).alias("metadata"),
+            metadata.otherwise(F.map_from_arrays(keys, values)).alias("metadata"),
             text["app_version"].alias("app_version"),
         ),
     )
 
 
-def _byte(value: Column) -> Column:
-    return F.substring(F.lit(bytes(range(256))), value.cast("int") + 1, 1)
+def encode_event() -> Column:
+    """The schema 1 message of a silver row that satisfies the event contract."""
+    type_index = F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type")) - 1
+    timestamp = F.col("timestamp_ms")
+    zigzag = F.shiftleft(timestamp, 1).bitwiseXOR(F.shiftright(timestamp, 63))
+    return F.concat(
+        F.lit(MAGIC_BYTE + FIRST_SCHEMA.to_bytes(4, "big")),
+        _encode_string(F.col("event_id")),
+        _encode_string(F.col("user_id")),
+        _varint(type_index * 2, max_bytes=1),
+        _varint(zigzag, avro_body.LONGEST_VARINT),
+        _encode_map(metadata_or_empty()),
+    )
+
 
+def _varint(zigzag: Column, max_bytes: int) -> Column:
+    """Seven bits to a byte, lowest first, with the top bit set on all but the last byte."""
+    if max_bytes == 1:
+        return _byte(zigzag)
+    rest = F.shiftrightunsigned(zigzag, 7)
+    continued = F.concat(_byte(zigzag.bitwiseAND(0x7F) + 0x80), _varint(rest, max_bytes - 1))
+    return F.when(rest == 0, _byte(zigzag)).otherwise(continued)
 
-def _encode_long(value: Column) -> Column:
-    """Zig-zag, then seven bits to a byte, lowest first, the top bit set on all but the last."""
 
-    def emit_byte(state: Column, _: Column) -> Column:
-        rest = F.shiftrightunsigned(state["rest"], 7)
-        byte = _byte(state["rest"].bitwiseAND(0x7F) + F.when(rest != 0, 0x80).otherwise(0))
-        advanced = F.struct(rest.alias("rest"), F.concat(state["done"], byte).alias("done"))
-        return F.when(state["rest"] != 0, advanced).otherwise(state)
+def _byte(value: Column) -> Column:
+    return F.unhex(F.hex(value))
 
-    def varint(zigzag: Column) -> Column:
-        start = F.struct(zigzag.alias("rest"), F.lit(b"").alias("done"))
-        steps = F.array_repeat(F.lit(0), avro_body.LONGEST_VARINT)
-        several_bytes = F.aggregate(steps, start, emit_byte)["done"]
-        return F.when(zigzag.between(0, 0x7F), _byte(zigzag)).otherwise(several_bytes)
 
-    signed = value.cast("bigint")
-    return bind(F.shiftleft(signed, 1).bitwiseXOR(F.shiftright(signed, 63)), varint)
+def _encode_size(size: Column) -> Column:
+    return _varint(size.cast("bigint") * 2, max_bytes=5)
 
 
 def _encode_string(text: Column) -> Column:
-    return F.concat(_encode_long(F.octet_length(text)), text.cast("binary"))
+    return F.concat(_encode_size(F.octet_length(text)), text.cast("binary"))
 
 
 def _encode_map(mapping: Column) -> Column:
     """One block with the entries in key order, so equal maps give equal bytes."""
     block = F.aggregate(
         F.sort_array(F.map_entries(mapping)),
-        _encode_long(F.size(mapping)),
+        _encode_size(F.size(mapping)),
         lambda done, entry: F.concat(
             done, _encode_string(entry["key"]), _encode_string(entry["value"])
         ),

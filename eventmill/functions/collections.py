@@ -1,8 +1,8 @@
-"""Helpers for expressions over arrays and maps."""
+"""Helpers for expressions over arrays, maps and whole rows."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,13 +11,23 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def unpack(record: Column) -> Column:
-    """The fields of an expensive struct as columns, computed once per row.
+def once(value: Column) -> Column:
+    """Select an expensive ``value`` so that it is computed once per row.
 
-    With ``record.*`` Catalyst copies the struct's expression into every filter that it pushes
-    down. It cannot push a filter on a generator's output below that generator.
+    Catalyst copies a plain column's expression into every filter that it pushes down. It cannot
+    push a filter on a generator's output below that generator.
     """
-    return F.inline_outer(F.array(record))
+    return F.explode_outer(F.array(value))
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's values, to spread rows in a way that a repeated task reproduces."""
+    return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+
+
+def has_repeats(items: Column) -> Column:
+    """Whether an array holds some element twice."""
+    return F.size(F.array_distinct(items)) < F.size(items)
 
 
 def map_keeping_last(keys: Column, values: Column) -> Column:
@@ -27,9 +37,7 @@ def map_keeping_last(keys: Column, values: Column) -> Column:
     def last_value(key: Column) -> Column:
         return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
 
-    return F.when(
-        F.size(unique) < F.size(keys), F.map_from_arrays(unique, F.transform(unique, last_value))
-    ).otherwise(F.map_from_arrays(keys, values))
+    return F.map_from_arrays(unique, F.transform(unique, last_value))
 
 
 def map_text(mapping: Column) -> Column:

@@ -1,8 +1,8 @@
 """Strict JSON reading with built-in expressions.
 
-Spark's JSON parsers stop after the first value and ignore whatever follows it. To accept only
-*one complete* object, the text is parsed as the middle element of a three-element array whose
-outer elements hold the text's own hash. Anything missing or left over displaces one of them.
+Spark's JSON parsers stop after the first value and ignore whatever follows it. To accept only *one
+complete* object, a seal is slipped in before the text's final brace: one more member, which holds
+the text's own hash. The parser finds it at the top level only if that brace closes the first one.
 """
 
 from pyspark.sql import Column
@@ -10,58 +10,42 @@ from pyspark.sql import functions as F
 
 from eventmill.functions.collections import bind
 
-STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+FINAL_BRACE = r"\}[ \t\r\n]*+\z"
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_error",
+}
 
 
-def json_object(raw: Column) -> Column:
-    """``raw`` (text or bytes) as a variant if it is one complete JSON object in UTF-8, else null."""
-
-    def middle(items: Column) -> Column:
-        candidate = member(items, "$[1]")
-        complete = F.try_variant_get(items, "$[2]._seal", "bigint") == F.xxhash64(raw)
-        return F.when(complete & (json_type(candidate) == "object"), candidate)
-
-    return bind(F.try_parse_json(_sealed(raw)), middle)
-
-
-def conforming_struct(raw: Column, fields: str) -> Column:
-    """``raw`` as a struct if it is one complete JSON object that fits ``fields``, else null.
-
-    About three times as fast as ``json_object``, but it cannot tell a member of the wrong type
-    from broken syntax. ``fields`` is a list of ``name: type``.
-    """
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":'), _sealed(raw), F.lit("}")),
-        f"items array<struct<_seal: bigint, {fields}>>, _misfit string",
-        {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "_misfit"},
-    )
+def parse_sealed(raw: Column, *fields: str) -> Column:
+    """Parse ``raw`` (text or bytes) into a struct of ``fields``, to be checked by ``is_intact``."""
+    text = raw.cast("string")
+    comma_unless_empty = F.when(text.contains(":"), ",").otherwise("")
+    ending = F.concat(comma_unless_empty, F.lit('"_seal":"'), _seal(raw), F.lit('"}'))
+    sealed = F.when(F.is_valid_utf8(text), F.regexp_replace(text, FINAL_BRACE, ending))
+    return F.from_json(sealed, ", ".join([*fields, "_seal string", "_error string"]), STRICT_OPTIONS)
 
-    def middle(document: Column) -> Column:
-        opening, candidate, closing = (F.get(document["items"], index) for index in range(3))
-        complete = (opening["_seal"] == F.xxhash64(raw)) & (closing["_seal"] == opening["_seal"])
-        return F.when(document["_misfit"].isNull() & complete, candidate.dropFields("_seal"))
 
-    return bind(parsed, middle)
+def is_intact(parsed: Column, raw: Column) -> Column:
+    """Whether ``parse_sealed`` met one complete object in UTF-8 whose members fit their types."""
+    return parsed["_error"].isNull() & parsed["_seal"].eqNullSafe(_seal(raw))
 
 
-def member(document: Column, path: str) -> Column:
-    """The variant at a JSON ``path`` of a variant; null if the path leads nowhere."""
-    return F.try_variant_get(document, path, "variant")
+def is_json_object(raw: Column) -> Column:
+    """Whether ``raw`` is one complete JSON object in UTF-8."""
+    return bind(parse_sealed(raw), lambda parsed: is_intact(parsed, raw))
 
 
-def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null`` for a variant."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return bind(
-        kind,
-        lambda name: F.when(name.isin("string", "boolean", "object", "array"), name)
+def json_type(variant_type: Column) -> Column:
+    """The JSON type behind a type name from ``schema_of_variant``, such as BIGINT or OBJECT."""
+    name = F.lower(variant_type)
+    return (
+        F.when(name.isin("string", "boolean", "object", "array"), name)
         .when(name == "void", "null")
-        .when(name.isNotNull(), "number"),
+        .when(name.isNotNull(), "number")
     )
 
 
-def _sealed(raw: Column) -> Column:
-    text = raw.cast("string")
-    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(raw).cast("string"), F.lit("}"))
-    items = F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]"))
-    return F.when(F.is_valid_utf8(text), items)
+def _seal(raw: Column) -> Column:
+    return F.xxhash64(raw).cast("string")

@@ -81,15 +81,13 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
-def purchase_reach(
-    events: DataFrame, gap: timedelta = SESSION_GAP, slice_width: timedelta = SLICE_WIDTH
-) -> DataFrame:
+def purchase_reach(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Per sender, the chance that a visit goes on from a view or a click to a purchase.
 
     The observed steps form an absorbing Markov chain with two transient states, so the chances
     solve two linear equations. Every visit ends, which keeps the equations solvable.
     """
-    counts = _step_counts(events, gap, slice_width)
+    counts = _step_counts(events, gap)
 
     def leaving(step: str) -> Column:
         return F.greatest(F.col(step) - F.col(f"{step}_{step}"), F.lit(1))
@@ -109,7 +107,7 @@ def purchase_reach(
     return counts.select("source", F.inline(both)).where(F.col("transitions") > 0)
 
 
-def _step_counts(events: DataFrame, gap: timedelta, slice_width: timedelta) -> DataFrame:
+def _step_counts(events: DataFrame, gap: timedelta) -> DataFrame:
     """Per sender: ``view`` and ``click`` count events, ``view_click`` and so on their successors."""
     event_type = F.col("event_type")
     steps = (
@@ -119,13 +117,7 @@ def _step_counts(events: DataFrame, gap: timedelta, slice_width: timedelta) -> D
         .distinct()
         .withColumn("stage", F.array_position(F.lit(list(FUNNEL_STEPS)), event_type))
     )
-    pairs = with_previous(
-        steps,
-        ["source", "user_id"],
-        ["event_time", "stage"],
-        ["event_type"],
-        slices=floor_time("event_time", slice_width),
-    )
+    pairs = with_previous(steps, ["source", "user_id"], ["event_time", "stage"], ["event_type"])
     same_visit = micros_between("previous.event_time", "event_time") < micros(gap)
     came_from = F.when(same_visit, F.col("previous.event_type"))
     return pairs.groupBy("source").agg(

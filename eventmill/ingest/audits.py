@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER
-from eventmill.functions.json import json_object, json_type
+from eventmill.functions.json import is_json_object, json_type
 from eventmill.functions.numbers import divide_down
 from eventmill.functions.time import MINUTE, floor_time, micros_between
 from eventmill.operators.ordered import with_previous
@@ -19,7 +19,7 @@ EXPECTED_JSON_TYPES = {
     "timestamp": "number",
     "metadata": "object",
 }
-OFFSETS_PER_SLICE = 4_096
+OFFSETS_PER_SLICE = 32_768
 
 
 def reconcile_deliveries(decoded: DataFrame) -> DataFrame:
@@ -117,14 +117,24 @@ def offset_gaps(messages: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE)
 def field_drift(messages: DataFrame) -> DataFrame:
     """Every top-level member and JSON type that senders use, against what the reader expects."""
     spark = configure(messages.sparkSession)
-    documents = messages.select("broker_time", json_object(F.col("payload")).alias("document"))
+    documents = messages.where(is_json_object(F.col("payload"))).select(
+        "broker_time", F.try_parse_json(F.col("payload").cast("string")).alias("document")
+    )
     members = documents.lateralJoin(spark.tvf.variant_explode(F.col("document").outer()))
-    seen = members.groupBy(
-        F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type")
-    ).agg(
-        F.count("*").alias("messages"),
-        F.min("broker_time").alias("first_seen"),
-        F.max("broker_time").alias("last_seen"),
+    stored_as = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("stored_as")
+    seen = (
+        members.groupBy(F.col("key").alias("field_name"), stored_as)
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_time").alias("first_seen"),
+            F.max("broker_time").alias("last_seen"),
+        )
+        .groupBy("field_name", json_type(F.col("stored_as")).alias("json_type"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
     names, types = F.lit(list(EXPECTED_JSON_TYPES)), F.lit(list(EXPECTED_JSON_TYPES.values()))
     expected = F.try_element_at(F.map_from_arrays(names, types), F.col("field_name"))

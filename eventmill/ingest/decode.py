@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.functions import avro
-from eventmill.functions.collections import bind, map_keeping_last, unpack
-from eventmill.functions.json import conforming_struct, json_object, json_type, member
+from eventmill.functions.collections import bind, has_repeats, map_keeping_last, once
+from eventmill.functions.json import is_intact, is_json_object, parse_sealed
 from eventmill.functions.time import from_epoch_millis
 from eventmill.session import configure
 
 # The members of a JSON event.
 JSON_FIELDS = (
-    "event_id: string, user_id: string, event_type: string, timestamp: bigint, "
-    "metadata: map<string, string>"
+    "event_id string",
+    "user_id string",
+    "event_type string",
+    "timestamp bigint",
+    "metadata map<string, string>",
 )
 
 
@@ -30,9 +33,20 @@ def decode_json(messages: DataFrame) -> DataFrame:
     string belongs it becomes its JSON text, elsewhere null.
     """
     configure(messages.sparkSession)
-    payload = F.col("payload")
-    event = F.coalesce(conforming_struct(payload, JSON_FIELDS), _salvage(payload))
-    return _with_times(messages.select("*", unpack(bind(event, _event_columns))))
+    payload, parsed, event = F.col("payload"), F.col("_parsed"), F.col("_event")
+    fitting = F.when(is_intact(parsed, payload), parsed.dropFields("_seal", "_error"))
+    read = messages.withColumn("_parsed", parse_sealed(payload, *JSON_FIELDS)).select(
+        *messages.columns, once(fitting.otherwise(_salvage(payload))).alias("_event")
+    )
+    metadata = event["metadata"]
+    keys, values = F.map_keys(metadata), F.map_values(metadata)
+    fields = {
+        **{name: event[name] for name in ("event_id", "user_id", "event_type")},
+        "timestamp_ms": event["timestamp"],
+        "metadata": F.when(has_repeats(keys), map_keeping_last(keys, values)).otherwise(metadata),
+        "fault": F.when(event.isNull(), "unreadable"),
+    }
+    return _with_times(read.withColumns(fields).drop("_event"))
 
 
 def decode_avro(messages: DataFrame, schemas: Collection[int] = avro.KNOWN_SCHEMAS) -> DataFrame:
@@ -50,7 +64,11 @@ def decode_avro(messages: DataFrame, schemas: Collection[int] = avro.KNOWN_SCHEM
         .when(F.col("event_id").isNull(), "bad_body")
     )
     tagged = messages.withColumn("schema_id", avro.schema_id(payload))
-    decoded = tagged.select("*", unpack(avro.decode_event(payload, F.when(known, schema_id))))
+    decoded = (
+        tagged.withColumn("_fields", avro.split_body(payload, F.when(known, schema_id)))
+        .withColumn("_event", once(avro.checked_event(F.col("_fields"))))
+        .select(*tagged.columns, "_event.*")
+    )
     return _with_times(decoded.withColumn("fault", fault))
 
 
@@ -67,28 +85,19 @@ DECODERS = {"json": decode_json, "avro": decode_avro, "any": decode_any}
 
 def _salvage(payload: Column) -> Column:
     """The slower reading, for the few payloads that do not fit the schema; null if unreadable."""
+    text = payload.cast("string")
 
-    def fields(document: Column, lenient: Column) -> Column:
-        is_integer = F.schema_of_variant(member(document, "$.timestamp")) == "BIGINT"
-        is_object = json_type(member(document, "$.metadata")) == "object"
-        checked = lenient.withField("timestamp", F.when(is_integer, lenient["timestamp"]))
-        return checked.withField("metadata", F.when(is_object, lenient["metadata"]))
-
-    def read(document: Column) -> Column:
-        lenient = F.from_json(payload.cast("string"), f"struct<{JSON_FIELDS}>")
-        return F.when(document.isNotNull(), bind(lenient, lambda event: fields(document, event)))
+    def member_schema(name: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
 
-    return bind(json_object(payload), read)
+    # Where a repeated name ends on the wrong type, the lenient parser keeps an earlier value.
+    def last_values_only(event: Column) -> Column:
+        timestamp = F.when(member_schema("timestamp") == "BIGINT", event["timestamp"])
+        metadata = F.when(member_schema("metadata").startswith("OBJECT"), event["metadata"])
+        return event.withField("timestamp", timestamp).withField("metadata", metadata)
 
-
-def _event_columns(event: Column) -> Column:
-    metadata = event["metadata"]
-    return F.struct(
-        *(event[name].alias(name) for name in ("event_id", "user_id", "event_type")),
-        event["timestamp"].alias("timestamp_ms"),
-        map_keeping_last(F.map_keys(metadata), F.map_values(metadata)).alias("metadata"),
-        F.when(event.isNull(), "unreadable").alias("fault"),
-    )
+    lenient = F.from_json(text, ", ".join(JSON_FIELDS))
+    return F.when(is_json_object(payload), bind(lenient, last_values_only))
 
 
 def _with_times(events: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ figures here are the worst case, a watermark that moves with every message.
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER
 from eventmill.functions.time import (
     MINUTE,
+    SECOND,
     floor_time,
     micros,
     micros_between,
@@ -21,41 +22,39 @@ from eventmill.functions.time import (
     time_literal,
 )
 from eventmill.operators.ordered import highest, running
+from eventmill.sources.workspace import checkpoint
 
 PROFILED_DELAY_MINUTES = (0, 1, 5, 10, 30, 60)
 
 
-def with_high_mark(
-    decoded: DataFrame, earlier_mark: datetime | None = None, slice_width: timedelta = MINUTE
-) -> DataFrame:
+def with_high_mark(decoded: DataFrame, slices: Column | None = None) -> DataFrame:
     """Add ``window_end`` and ``high_mark`` to the messages that have an event time.
 
     The high mark is the greatest event time of all earlier arrivals, in any partition.
-    ``earlier_mark`` stands for those that came before ``decoded``.
+    ``slices`` is passed on to ``running``.
     """
     marked = running(
         decoded.dropna(subset="event_time"),
         [],
         ARRIVAL_ORDER,
         {"high_mark": highest("event_time")},
-        slices=floor_time("broker_time", slice_width),
+        slices=slices,
         inclusive=False,
     )
-    return marked.withColumns(
-        {
-            "window_end": period_end("event_time", MINUTE),
-            "high_mark": F.greatest("high_mark", time_literal(earlier_mark)),
-        }
-    )
+    return marked.withColumn("window_end", period_end("event_time", MINUTE))
 
 
 def late_messages(
     decoded: DataFrame, delay: timedelta, earlier_mark: datetime | None = None
 ) -> DataFrame:
-    """The messages whose minute ended at or before their ``watermark_time``."""
+    """The messages of a micro-batch whose minute ended at or before their ``watermark_time``.
+
+    ``earlier_mark`` is the high mark that the batches before this one left.
+    """
+    high_mark = F.greatest("high_mark", time_literal(earlier_mark))
     return (
-        with_high_mark(decoded, earlier_mark)
-        .withColumn("watermark_time", shift("high_mark", -delay))
+        with_high_mark(decoded, slices=floor_time("broker_time", SECOND))
+        .withColumn("watermark_time", shift(high_mark, -delay))
         .where(F.col("window_end") <= F.col("watermark_time"))
         .drop("high_mark")
     )
@@ -67,8 +66,10 @@ def lateness_profile(
     """One row per candidate watermark delay: the messages and minutes that it could lose."""
     overdue = micros_between("window_end", "high_mark")
     late = [F.count_if(overdue >= micros(delay * MINUTE)) for delay in delay_minutes]
+    # The high mark takes several passes; only the first should pay for decoding.
+    times = checkpoint(decoded.select(*ARRIVAL_ORDER, "event_time"))
     minutes = (
-        with_high_mark(decoded)
+        with_high_mark(times)
         .groupBy("window_end")
         .agg(F.count("*").alias("messages"), F.array(*late).alias("late"))
     )

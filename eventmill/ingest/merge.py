@@ -20,7 +20,7 @@ def without_id(decoded: DataFrame) -> DataFrame:
     """
     kept = [name for name in ("topic", *MESSAGE_COLUMNS) if name in decoded.columns]
     reason = F.coalesce("fault", F.lit("missing_event_id")).alias("reason")
-    return decoded.where(F.col("event_id").isNull()).select(*kept, reason).hint("rebalance")
+    return decoded.where(F.col("event_id").isNull()).select(*kept, reason)
 
 
 def new_events(decoded: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -43,14 +43,17 @@ def insert_new_events(
 ) -> None:
     """Merge decoded messages into ``silver``, which is created if absent and never updated.
 
-    Merging the same messages again adds nothing to silver, and with a ``batch`` nothing to the
-    quarantine either. One job at a time may insert into a table; maintenance can run beside it.
+    Merging the same messages again adds nothing to either table. One job at a time may insert into
+    a table; maintenance can run beside it.
     """
     columns = [*SILVER_COLUMNS, *extra_columns]
-    with cached(decoded):
-        quarantine.append(without_id(decoded), batch)
+    with cached(_dropping_used_payloads(decoded)) as messages:
+        refused = without_id(messages)
+        if batch is None and quarantine.exists():
+            refused = refused.join(quarantine.read(), list(ARRIVAL_ORDER), "left_anti")
+        quarantine.append(refused.hint("rebalance"), batch)
         stored = silver.read() if silver.exists() else None
-        fresh = new_events(decoded.select(*columns, *ARRIVAL_ORDER), stored)
+        fresh = new_events(messages.select(*columns, *ARRIVAL_ORDER), stored)
         silver.append(fresh.select(*columns), batch)
 
 
@@ -68,8 +71,13 @@ def load_mixed_topics(
         F.count_if(F.col("wire_format") == name).alias(f"{name}_deliveries")
         for name in ("json", "avro")
     ]
-    with cached(decode_any(messages)) as decoded:
-        quarantine.replace(without_id(decoded))
+    with cached(_dropping_used_payloads(decode_any(messages))) as decoded:
+        quarantine.replace(without_id(decoded).hint("rebalance"))
         events = decoded.select(*SILVER_COLUMNS, "wire_format", "topic", *ARRIVAL_ORDER)
         firsts = first_by(events.dropna(subset="event_id"), ["event_id"], order, *deliveries)
         silver.replace(firsts.drop("topic", *ARRIVAL_ORDER))
+
+
+def _dropping_used_payloads(decoded: DataFrame) -> DataFrame:
+    """Only the quarantine needs payloads, so the others are not worth caching."""
+    return decoded.withColumn("payload", F.when(F.col("event_id").isNull(), F.col("payload")))

@@ -11,7 +11,7 @@ from eventmill.ingest.decode import decode_avro, decode_json
 from eventmill.ingest.id_filter import build_id_filter, screen_ids
 from eventmill.ingest.merge import insert_new_events, load_mixed_topics
 from eventmill.ingest.publish import publish_events
-from eventmill.sources.datasets import TOPIC_TABLES, load, load_topics
+from eventmill.sources.datasets import TOPIC_TABLES, load, load_spread, load_topics
 from eventmill.sources.workspace import Workspace
 
 
@@ -51,8 +51,8 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = workspace.store("silver", load(spark, data_dir, "silver_events"))
     stored = silver.version().folders
     decoded = _json_events(spark, data_dir)
-    for attempt in ("first", "repeated"):
-        insert_new_events(decoded, silver, workspace.table(f"quarantine-{attempt}"))
+    for _ in range(2):
+        insert_new_events(decoded, silver, workspace.table("quarantine"))
     inserted = [name for name in silver.version().folders if name not in stored]
     old_rows = silver.read(stored).withColumn("is_new", F.lit(False))
     new_rows = silver.read(inserted).withColumn("is_new", F.lit(True))
@@ -73,7 +73,7 @@ def avro_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "avro-evolution")
     silver = workspace.table("silver")
     insert_new_events(
-        decode_avro(load(spark, data_dir, "avro_messages")),
+        decode_avro(load_spread(spark, data_dir, "avro_messages")),
         silver,
         workspace.table("quarantine"),
         extra_columns=["schema_id", "app_version"],
@@ -110,7 +110,7 @@ def bronze_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the JSON messages in bronze and rebuild silver from it with the contract enforced."""
     workspace = Workspace(spark, "bronze-replay")
     bronze, silver = bronze_table(spark, workspace.path("bronze")), workspace.table("silver")
-    land(load(spark, data_dir, "topic_messages"), bronze)
+    land(load_spread(spark, data_dir, "topic_messages"), bronze)
     rebuild_silver(bronze, silver, workspace.table("quarantine"))
     return silver.read().select(
         "event_id",
@@ -128,7 +128,7 @@ def publish_avro_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver as Avro messages to a folder and list the messages that were sent."""
     workspace = Workspace(spark, "publish")
     messages, quarantine = workspace.table("messages"), workspace.table("quarantine")
-    publish_events(load(spark, data_dir, "silver_events"), messages.append, quarantine)
+    publish_events(load_spread(spark, data_dir, "silver_events"), messages.append, quarantine)
     return messages.read().select(
         "event_id",
         F.lower(F.hex("payload")).alias("message_hex"),
@@ -162,7 +162,7 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover new, renamed and retyped members that the fixed reader schema drops or nulls."""
-    return audits.field_drift(load(spark, data_dir, "topic_messages"))
+    return audits.field_drift(load_spread(spark, data_dir, "topic_messages"))
 
 
 def watermark_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,4 +171,4 @@ def watermark_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _json_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_json(load(spark, data_dir, "topic_messages"))
+    return decode_json(load_spread(spark, data_dir, "topic_messages"))

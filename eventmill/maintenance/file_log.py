@@ -10,8 +10,9 @@ from eventmill.functions.time import utc_date
 from eventmill.maintenance.files import RETENTION, is_expired
 from eventmill.maintenance.rewrite import TARGET_FILE_BYTES
 from eventmill.operators.asof import fold_as_of
-from eventmill.operators.ordered import running, total
+from eventmill.operators.ordered import running, total, with_overall
 from eventmill.operators.pick import last_by
+from eventmill.session import shuffle_partitions
 
 # A path that is absolute, names another store or climbs out through "..".
 OUTSIDE_ROOT = r"\A/|://|(\A|/)\.\.(/|\z)"
@@ -56,8 +57,8 @@ def compaction_bins(actions: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -
     lined_up = running(small, ["table_root"], [size.desc(), "file_path"], {"end": total("padded")})
     bin_number = divide_down(F.col("end") - F.col("padded"), target_bytes) + 1
     binned = lined_up.select("table_root", "file_path", size, bin_number.alias("bin_number"))
-    same_bin = Window.partitionBy("table_root", "bin_number")
-    return binned.withColumn("bin_bytes", F.sum(size).over(same_bin))
+    shares = F.pmod(F.xxhash64("file_path"), F.lit(shuffle_partitions(actions.sparkSession)))
+    return with_overall(binned, ["table_root", "bin_number"], {"bin_bytes": total(size)}, shares)
 
 
 def lookup_costs(users: DataFrame, actions: DataFrame) -> DataFrame:

@@ -32,8 +32,11 @@ def fit_segments(traits: DataFrame, segments: int = 5, seed: int = 0) -> Pipelin
     scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features")
     scaling = scaler.fit(_with_logs(traits))
     points = _with_logs(traits.groupBy(*TRAITS).agg(F.count("*").alias("users")))
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, weightCol="users")
-    return Pipeline(stages=[scaling, clustering.setPredictionCol("segment")]).fit(points)
+    # The default block solver fails on data with fewer distinct points than segments.
+    clustering = KMeans(
+        k=segments, seed=seed, maxIter=50, solver="row", weightCol="users", predictionCol="segment"
+    )
+    return Pipeline(stages=[scaling, clustering]).fit(points)
 
 
 def assign_segments(traits: DataFrame, model: PipelineModel) -> DataFrame:

@@ -1,12 +1,11 @@
 """As-of joins: what had happened for a key up to some moment, without a range join."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import floor_time
+from eventmill.functions.collections import row_hash
 from eventmill.operators.ordered import Fold, running
 
 
@@ -18,7 +17,6 @@ def fold_as_of(
     probe_at: str,
     change_at: str,
     folds: Mapping[str, Fold],
-    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """Add to every probe the ``folds`` of its key's changes at or before its position.
 
@@ -26,8 +24,8 @@ def fold_as_of(
     folds are null if there is no such change, or if the probe's key or position is null.
 
     Both sides are laid on one timeline and swept once, so the work is their sum and not their
-    product. Changes at the same position are combined first. Timestamps are sliced every
-    ``slice_width``; without it, positions of any ordered type are sliced into sampled ranges.
+    product. The timeline is cut into equally large ranges. Changes at the same position are
+    combined first and probes at the same position can be split, so no range can be overfilled.
     """
     steps = (
         changes.where(_all_present(*keys, change_at))
@@ -37,15 +35,11 @@ def fold_as_of(
     )
     placeable = _all_present(*keys, probe_at)
     questions = probes.where(placeable).withColumns(
-        {"_at": F.col(probe_at), "_is_probe": F.lit(True)}
-    )
-    swept = running(
-        questions.unionByName(steps, allowMissingColumns=True),
-        keys,
-        ["_at", "_is_probe"],
-        {name: fold.of(name) for name, fold in folds.items()},
-        slices=None if slice_width is None else floor_time("_at", slice_width),
+        {"_at": F.col(probe_at), "_is_probe": F.lit(True), "_tie": row_hash(probes)}
     )
+    timeline = questions.unionByName(steps, allowMissingColumns=True)
+    order = ["_at", "_is_probe", "_tie"]
+    swept = running(timeline, keys, order, {name: fold.of(name) for name, fold in folds.items()})
     answers = swept.where("_is_probe").select(*probes.columns, *folds)
     return answers.unionByName(probes.where(~placeable), allowMissingColumns=True)
 

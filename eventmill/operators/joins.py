@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.functions.collections import row_hash
 from eventmill.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
@@ -58,9 +59,8 @@ def lookup_join(
     salts = F.coalesce("_salts", F.lit(1))
     # A row with a null key matches nothing, so it may go anywhere.
     keyless = F.array_contains(F.array(*(F.col(key).isNull() for key in keys)), True)
-    row_hash = F.xxhash64(F.struct(*rows.columns).cast("string"))
     salted = rows.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.when(keyless, row_hash).otherwise(F.pmod(row_hash, salts))
+        "_salt", F.when(keyless, row_hash(rows)).otherwise(F.pmod(row_hash(rows), salts))
     )
     repeated = lookup.join(hot_keys, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))

@@ -81,6 +81,9 @@ def running(
         for name, fold in folds.items()
     }
     summary = _across_slices(sliced, keys, carried, overall or {})
+    if not overall:
+        # Most keys fit into one slice and carry nothing, which leaves very little to join.
+        summary = summary.dropna("all", subset=list(carried))
     joined = sliced.withColumns(local).join(summary, _SLICE, "left")
     kept = (name for name in rows.columns if name not in (_SLICE, *folds))
     return joined.withColumns(merged).select(*kept, *folds, *(overall or {}))
@@ -99,7 +102,7 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    slices: Column,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add the struct ``previous``: ``order`` and ``values`` of the key's preceding row, or null.
 

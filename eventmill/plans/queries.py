@@ -6,13 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.events import ARRIVAL_ORDER
 from eventmill.functions.time import SECOND, latest_time
 from eventmill.ingest.decode import decode_json
+from eventmill.ingest.merge import new_events
 from eventmill.maintenance.files import RETENTION, apply_retention, live_files, retired_files
 from eventmill.maintenance.rewrite import cluster, compact
 from eventmill.plans.lakehouse import Lakehouse
 from eventmill.plans.refresh import refresh, set_aside_anonymous
-from eventmill.sources.datasets import load
+from eventmill.sources.datasets import load, load_spread
 from eventmill.sources.replay import Replay
 from eventmill.sources.tables import Batch, Table
 from eventmill.sources.workspace import Workspace, checkpoint
@@ -24,7 +26,7 @@ def topic_to_gold_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw messages to the serving tables in one run, and show what each user gained."""
     lake = _lake_with_silver(Workspace(spark, "end-to-end"), data_dir)
     batch = Batch("topic-load", 1)
-    lake.load(load(spark, data_dir, "topic_messages"), batch)
+    lake.load(load_spread(spark, data_dir, "topic_messages"), batch)
     gained = lake.silver.read_batch(batch).groupBy("user_id").agg(F.count("*").alias("new_events"))
     users = lake.serving.read().join(gained, "user_id", "left").fillna({"new_events": 0})
     return users.select(
@@ -48,6 +50,10 @@ def maintenance_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "live-maintenance")
     lake = _lake_with_silver(workspace, data_dir)
     silver, messages = lake.silver, load(spark, data_dir, "topic_messages")
+    original = load(spark, data_dir, "silver_events").select("event_id")
+    arrivals = checkpoint(decode_json(messages).select("event_id", *ARRIVAL_ORDER))
+    inserts = checkpoint(new_events(arrivals, original))
+    last_arrival = F.max(F.struct(*ARRIVAL_ORDER))
     topic = Replay(messages, workspace.path("topic"), batches=5).release(1)
     sink = silver_sink(silver, lake.refused_messages)
     ingest = runner.start(decode_json(topic.stream()), sink, lake.checkpoints, timedelta(0))
@@ -67,7 +73,8 @@ def maintenance_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             topic.release(1)
             step()
             ingest.processAllAvailable()
-            figures = _audit(silver, load(spark, data_dir, "silver_events"), topic.released_rows())
+            released = F.struct(*ARRIVAL_ORDER) <= topic.released_rows().agg(last_arrival).scalar()
+            figures = _audit(silver, original.union(inserts.where(released).select("event_id")))
             labels = (F.lit(number).alias("step_number"), F.lit(name).alias("step"))
             audits.append(checkpoint(figures.select(*labels, "*")))
     finally:
@@ -81,24 +88,15 @@ def _lake_with_silver(workspace: Workspace, data_dir: str) -> Lakehouse:
     return lake
 
 
-def _audit(silver: Table, original: DataFrame, messages: DataFrame) -> DataFrame:
-    """Compare, id by id, what ``silver`` holds with what its inputs say that it should."""
-    origins = {
-        "held": silver.read(),
-        "original": original,
-        "delivered": decode_json(messages).dropna(subset="event_id"),
-    }
-    tagged = (rows.select("event_id", F.lit(name).alias("origin")) for name, rows in origins.items())
-    ids = (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy("event_id")
-        .agg(*(F.count_if(F.col("origin") == name).alias(name) for name in origins))
-    )
-    due = F.greatest("original", F.least("delivered", F.lit(1)))
-    totals = ids.agg(
-        F.sum("held").alias("row_count"),
-        F.sum(due).alias("expected_rows"),
-        (F.count_if(F.col("held") != due) == 0).alias("consistent"),
+def _audit(silver: Table, expected_ids: DataFrame) -> DataFrame:
+    """Compare the ids in ``silver`` with the expected ones by their number and summed hashes."""
+    side = F.col("side")
+    held = silver.read().select("event_id", F.lit(1).alias("side"))
+    totals = held.union(expected_ids.withColumn("side", F.lit(-1))).agg(
+        F.count_if(side > 0).alias("row_count"),
+        F.count_if(side < 0).alias("expected_rows"),
+        (F.sum(F.xxhash64("event_id").cast("decimal(28, 0)") * side) == 0).alias("consistent"),
     )
     files = {"live_files": live_files(silver), "retired_files": retired_files(silver)}
-    return totals.fillna(0).withColumns({n: f.agg(F.count("*")).scalar() for n, f in files.items()})
+    file_counts = {name: listing.agg(F.count("*")).scalar() for name, listing in files.items()}
+    return totals.fillna({"consistent": True}).withColumns(file_counts)

@@ -1,6 +1,5 @@
 """The hourly refresh: validate silver, rebuild the user metrics, materialise the features."""
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -9,10 +8,8 @@ from pyspark.sql import functions as F
 
 from eventmill.features.snapshot import materialize
 from eventmill.gold.users import user_metrics
-from eventmill.quality.gate import GateResult, enforce_gate
-from eventmill.sources.tables import MissingTableError, Table, read_stored
-
-log = logging.getLogger(__name__)
+from eventmill.quality.gate import GateResult, enforce_gate, run_gate
+from eventmill.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -22,6 +19,11 @@ class ServingTables:
     user_metrics: Table
     features: Table
 
+    def rebuild(self, events: DataFrame, end: datetime | None, lookback: timedelta) -> None:
+        """Replace the user metrics, then materialise the features up to ``end``."""
+        self.user_metrics.replace(user_metrics(events))
+        materialize(events, self.features, end, lookback=lookback)
+
     def read(self) -> DataFrame:
         """Each user's metrics beside the type and time of the event that is served for them."""
         served = self.features.read().select(
@@ -44,8 +46,7 @@ def refresh(
     its table in one go, so running again after a failure gives the same tables.
     """
     result = enforce_gate(events)
-    serving.user_metrics.replace(user_metrics(events))
-    materialize(events, serving.features, end, lookback=lookback)
+    serving.rebuild(events, end, lookback)
     return result
 
 
@@ -57,12 +58,7 @@ def hourly_refresh(
     lookback: timedelta = timedelta(0),
 ) -> GateResult:
     """``refresh`` from one version of a stored table; skipped if there is no table yet."""
-    try:
-        events = read_stored(spark, silver_path)
-    except MissingTableError:
-        log.warning("there is no table at %s yet, so the refresh is skipped", silver_path)
-        return GateResult("skipped")
-    return refresh(events, serving, end, lookback)
+    return run_gate(spark, silver_path, then=lambda events: serving.rebuild(events, end, lookback))
 
 
 def set_aside_anonymous(events: DataFrame, quarantine: Table) -> DataFrame:

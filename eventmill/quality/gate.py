@@ -1,8 +1,8 @@
 """The quality gate that stands between silver and everything built from it."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventmill.events import EVENT_TYPES, source
 from eventmill.functions.time import shift
 from eventmill.sources.tables import MissingTableError, read_stored
+from eventmill.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,11 @@ log = logging.getLogger(__name__)
 MIN_ROWS = 100
 MAX_EVENT_AGE = timedelta(minutes=10)
 
+REPORT_SCHEMA = (
+    "rule_name string, severity string, violations bigint, total_rows bigint, verdict string, "
+    "gate_open boolean"
+)
+
 GateStatus = Literal["passed", "warned", "blocked", "skipped"]
 
 
@@ -49,18 +55,18 @@ GATE_RULES = (NULL_USER, INVALID_TYPE)
 
 @dataclass(frozen=True)
 class GateResult:
-    """The gate's decision and the number of violations of each rule."""
+    """The gate's decision and the ``gate_report`` that it rests on."""
 
     status: GateStatus
-    violations: Mapping[str, int] = field(default_factory=dict)
+    report: DataFrame
 
 
 class GateBlockedError(RuntimeError):
     """A critical rule is violated, so downstream work must not run."""
 
-    def __init__(self, result: GateResult):
-        super().__init__(f"the quality gate is blocked: {dict(result.violations)}")
-        self.result = result
+    def __init__(self, violations: Mapping[str, int], report: DataFrame):
+        super().__init__(f"the quality gate is blocked: {violations}")
+        self.result = GateResult("blocked", report)
 
 
 def verdict(blocking: Column, warning: Column) -> Column:
@@ -88,24 +94,36 @@ def gate_report(events: DataFrame, rules: Sequence[Rule] = GATE_RULES) -> DataFr
 
 def enforce_gate(events: DataFrame, rules: Sequence[Rule] = GATE_RULES) -> GateResult:
     """Check ``events`` now, raising ``GateBlockedError`` if a critical rule is violated."""
-    findings = gate_report(events, rules).collect()
-    violations = {finding.rule_name: finding.violations for finding in findings}
-    if not findings[0].gate_open:
-        raise GateBlockedError(GateResult("blocked", violations))
+    report = checkpoint(gate_report(events, rules))
+    violations = dict(report.select("rule_name", "violations").collect())
+    if any(violations[rule.name] for rule in rules if rule.blocks):
+        raise GateBlockedError(violations, report)
     if any(violations.values()):
         log.warning("the quality gate is open despite %s", violations)
-        return GateResult("warned", violations)
-    return GateResult("passed", violations)
+        return GateResult("warned", report)
+    return GateResult("passed", report)
+
 
+def run_gate(
+    spark: SparkSession,
+    path: str,
+    rules: Sequence[Rule] = GATE_RULES,
+    then: Callable[[DataFrame], None] | None = None,
+) -> GateResult:
+    """``enforce_gate`` on a stored table, and if it opens pass the very same rows to ``then``.
 
-def run_gate(spark: SparkSession, path: str, rules: Sequence[Rule] = GATE_RULES) -> GateResult:
-    """``enforce_gate`` on a stored table. A missing table is skipped; other read errors raise."""
+    A missing table is reported as skipped; any other read error is raised.
+    """
     try:
         events = read_stored(spark, path)
     except MissingTableError:
         log.warning("there is no table at %s yet, so the quality gate is skipped", path)
-        return GateResult("skipped")
-    return enforce_gate(events, rules)
+        findings = [(rule.name, rule.severity, None, None, "skipped", None) for rule in rules]
+        return GateResult("skipped", spark.createDataFrame(findings, REPORT_SCHEMA))
+    result = enforce_gate(events, rules)
+    if then is not None:
+        then(events)
+    return result
 
 
 def acceptance_check(spark: SparkSession, path: str) -> DataFrame:

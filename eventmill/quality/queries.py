@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from eventmill.quality import delays, gate, profiles
 from eventmill.sources.datasets import load, table_path
-from eventmill.sources.tables import read_stored
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's findings, one row per rule. ``gate.run_gate`` is the step that enforces them."""
-    return gate.gate_report(read_stored(spark, table_path(data_dir, "silver_events")))
+    """Run the gate on the stored silver table and list its findings, whether it blocks or not."""
+    try:
+        return gate.run_gate(spark, table_path(data_dir, "silver_events")).report
+    except gate.GateBlockedError as blocked:
+        return blocked.result.report
 
 
 def quality_gate_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# These can only be set before a session starts. They cut the fixed cost of each micro-batch.
+STARTUP_SETTINGS = {
+    # With the default of 100, concurrent queries evict generated code that the next batch needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression costs extra calls from Python to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``REQUIRED_SETTINGS`` to a session that was built elsewhere."""
@@ -21,7 +29,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.session import configure
+from eventmill.sources.folders import Folder
 
 # Topic name -> the table that holds its recorded messages.
 TOPIC_TABLES = {"json": "topic_messages", "avro": "avro_messages"}
 
+WORTH_SPREADING_BYTES = 2**19
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data set."""
@@ -19,10 +23,28 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``load``, for tables whose rows are expensive to decode or encode.
+
+    A table that fits into one Parquet row group would be read, and so decoded, by a single task.
+    Such a table is dealt out to all cores; a larger one is split by the scan and is not shuffled.
+    """
+    rows = load(spark, data_dir, name)
+    if WORTH_SPREADING_BYTES <= Folder(spark, table_path(data_dir, name)).size() <= ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def load_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of both topics, told apart by a ``topic`` column."""
     json_messages, avro_messages = (
-        load(spark, data_dir, table).select(F.lit(topic).alias("topic"), "*")
+        load_spread(spark, data_dir, table).select(F.lit(topic).alias("topic"), "*")
         for topic, table in TOPIC_TABLES.items()
     )
     return json_messages.unionByName(avro_messages)
+
+
+def load_run_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The validation runs, their check results and their metric responses."""
+    runs, checks = load(spark, data_dir, "validation_runs"), load(spark, data_dir, "check_results")
+    return runs, checks, load_spread(spark, data_dir, "metric_responses")

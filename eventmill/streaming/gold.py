@@ -19,6 +19,7 @@ from eventmill.sources.tables import Batch, KeyedTable, Table
 from eventmill.streaming.runner import Sink
 
 WATERMARK_DELAY = timedelta(minutes=10)
+RETRY_SALTS = 1_024
 
 
 def closed_minute_counts(
@@ -31,10 +32,12 @@ def closed_minute_counts(
     required = ["event_time"] if count_retries else ["event_time", "event_id"]
     events = (
         decoded.dropna(subset=required)
-        .select(*required, "event_type")
+        .select(*required, "event_type", (F.col("msg_offset") % RETRY_SALTS).alias("salt"))
         .withWatermark("event_time", f"{micros(delay)} microseconds")
     )
     if not count_retries:
+        # Deduplication has no partial step, so a storm of retries is first thinned out in shares.
+        events = events.dropDuplicatesWithinWatermark(["event_id", "salt"])
         events = events.dropDuplicatesWithinWatermark(["event_id"])
     counts = events.groupBy(F.window("event_time", "1 minute"), "event_type").count()
     return counts.select(

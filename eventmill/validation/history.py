@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.numbers import is_finite, nan_to_null
-from eventmill.functions.time import HOUR, floor_time, parse_iso, seconds_between
+from eventmill.functions.time import parse_iso, seconds_between
 from eventmill.monitoring.service_levels import MEASURES, SERVICE_LEVELS, ServiceLevels
 from eventmill.operators.ordered import overlapping_blocks, running, total
 from eventmill.operators.ranks import numbered
@@ -45,13 +45,7 @@ def outages(history: DataFrame) -> DataFrame:
         )
     )
     good = F.col("good")
-    counted = running(
-        observations,
-        ["deployment"],
-        ["time"],
-        {"successes": total(good.cast("int"))},
-        slices=floor_time("time", HOUR),
-    )
+    counted = running(observations, ["deployment"], ["time"], {"successes": total(good.cast("int"))})
     started_at, recovered_at = (F.min(F.when(state, F.col("time"))) for state in (~good, good))
     streak = (F.col("successes") - good.cast("int")).alias("streak")
     streaks = counted.groupBy("deployment", streak).agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.functions.collections import map_text
-from eventmill.sources.datasets import load
+from eventmill.sources.datasets import load, load_run_tables, load_spread
 from eventmill.sources.tables import Table
 from eventmill.sources.workspace import Workspace
 from eventmill.validation import history
@@ -17,24 +17,22 @@ from eventmill.validation.runs import (
     run_validation_cycle,
 )
 
-RUN_TABLES = ("validation_runs", "check_results", "metric_responses")
-
 
 def extract_metric_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number in each stored monitoring response, or zero and the reason why there is none."""
-    return read_responses(load(spark, data_dir, "metric_responses"))
+    return read_responses(load_spread(spark, data_dir, "metric_responses"))
 
 
 def validation_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every validation run and append the verdicts to a copy of the run history."""
-    runs, checks, responses = (load(spark, data_dir, name) for name in RUN_TABLES)
+    runs, checks, responses = load_run_tables(spark, data_dir)
     log = Workspace(spark, "validation").store("history", load(spark, data_dir, "run_history"))
     return run_validation_cycle(runs, checks, responses, log).verdicts.drop(*SLA_VERDICTS)
 
 
 def validation_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a nested JSON report for each run, one to a line, and list what the reports say."""
-    runs, checks, responses = (load(spark, data_dir, name) for name in RUN_TABLES)
+    runs, checks, responses = load_run_tables(spark, data_dir)
     reports = Table(spark, Workspace(spark, "validation").path("reports"), file_format="json")
     reports.replace(run_reports(judge_runs(runs, checks, responses), checks))
     return reports.read().select(

@@ -1,11 +1,10 @@
 """Read the number out of stored answers of the monitoring server."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import bind, unpack
-from eventmill.functions.json import json_object, json_type, member
-from eventmill.session import configure
+from eventmill.functions.collections import once
+from eventmill.functions.json import is_json_object
 
 # Where an answer keeps its series and the first one's number, and how numbers are spelt there.
 RESULTS_PATH = "$.data.result"
@@ -21,27 +20,20 @@ def read_responses(responses: DataFrame) -> DataFrame:
     The value is the number for ``ok`` and null for ``not_finite``. It falls back to 0.0 for
     ``request_failed``, ``bad_body``, ``no_series`` and ``no_number``.
     """
-    configure(responses.sparkSession)
-    parsed = unpack(bind(json_object(F.col("body")), _first_result))
-    text, reading = F.col("number_text"), F.col("reading")
+    body, text, reading = F.col("body"), F.col("number_text"), F.col("reading")
+    no_results = F.coalesce(F.get_json_object(body, RESULTS_PATH), F.lit("[]")) == "[]"
     outcome = (
         F.when(~(F.col("http_status") < FIRST_ERROR_STATUS).eqNullSafe(True), "request_failed")
-        .when(~F.col("readable"), "bad_body")
-        .when(F.col("no_series"), "no_series")
-        .when(F.lower(text).isin(*NOT_FINITE), "not_finite")
+        .when(~is_json_object(body), "bad_body")
         .when(text.rlike(DECIMAL_NUMBER), "ok")
+        .when(F.lower(text).isin(*NOT_FINITE), "not_finite")
+        .when(no_results, "no_series")
         .otherwise("no_number")
     )
     value = F.when(reading == "ok", text.try_cast("double")).when(reading != "not_finite", 0.0)
-    readings = responses.select("*", parsed).withColumn("reading", outcome)
-    return readings.select("run_id", "metric_name", reading, value.alias("metric_value")).distinct()
-
-
-def _first_result(document: Column) -> Column:
-    results_type = F.coalesce(json_type(member(document, RESULTS_PATH)), F.lit("null"))
-    empty_list = (results_type == "array") & member(document, f"{RESULTS_PATH}[0]").isNull()
-    return F.struct(
-        document.isNotNull().alias("readable"),
-        ((results_type == "null") | empty_list).alias("no_series"),
-        F.try_variant_get(document, NUMBER_PATH, "string").alias("number_text"),
+    return (
+        responses.withColumn("number_text", F.get_json_object(body, NUMBER_PATH))
+        .withColumn("reading", once(outcome))
+        .select("run_id", "metric_name", reading, value.alias("metric_value"))
+        .distinct()
     )

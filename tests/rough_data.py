@@ -82,11 +82,11 @@ def _served(dice, user):
 
 
 def _messages(dice, make_payload, count):
-    rows, offsets, seconds = [], [4_090, 0, 7], 0
+    rows, offsets, seconds = [], [32_760, 0, 7], 0
     for _ in range(count):
         seconds += dice.choice([0, 0, 0, 30, 60, 60, 300])
         partition = dice.choice([0, 0, 0, 1, 1, 2])
-        offsets[partition] += dice.choice([1] * 12 + [2, 9_000])
+        offsets[partition] += dice.choice([1] * 12 + [2, 70_000])
         time = at(seconds=seconds - dice.choice([0, 0, 30, 60, 600, 660, 3600, -30]))
         maker = dice.choice([make_payload] * 15 + [_json_payload, _avro_payload])
         content = maker(dice, f"e{dice.randrange(300)}", millis(time))
