@@ -59,6 +59,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
         interval=None if args.catch_up else args.interval,
         wire_format=args.format,
         count_retries=not args.drop_retries,
+        wall_clock=args.wall_clock,
         bronze=lake.bronze,
         progress=lake.progress,
     )
@@ -72,7 +73,7 @@ def gate(spark: SparkSession, args: argparse.Namespace) -> bool:
         finding = acceptance_check(spark, args.table).first()
         log.info("strict gate: %s", finding.asDict())
         return finding.outcome == "PASSED"
-    log.info("gate: %s", run_gate(spark, args.table))
+    log.info("gate: %s", run_gate(spark, args.table).status)
     return True
 
 
@@ -80,7 +81,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Hourly: validate silver, rebuild the user metrics and materialise the features."""
     lake = Lakehouse(spark, args.lake)
     result = hourly_refresh(spark, lake.silver.folder.root, lake.serving, args.end, args.lookback)
-    log.info("refresh: %s", result)
+    log.info("refresh: %s", result.status)
     return True
 
 
@@ -167,7 +168,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--max-messages", type=int, default=topics.MAX_MESSAGES_PER_BATCH)
     options.add_argument("--interval", type=_seconds, default=TRIGGER_INTERVAL, metavar="SECONDS")
     options.add_argument("--catch-up", action="store_true", help="end when no input is left")
-    options.add_argument("--drop-retries", action="store_true", help="count each event once in gold")
+    options.add_argument("--drop-retries", action="store_true", help="count an event once in gold")
+    options.add_argument("--wall-clock", action="store_true", help="stamp events when stored")
 
     command(gate, "table").add_argument("--strict", action="store_true", help="fail on any finding")
 

@@ -1,18 +1,19 @@
-"""Audits of feature serving: what hourly runs miss, what is stale, and what a TTL costs."""
+"""Audits of feature serving: what hourly runs miss, what is stale or drifting, what a TTL costs."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmill.events import EVENT_TYPES, source
 from eventmill.features.history import features_as_of
 from eventmill.features.view import USER_ACTIVITY, FeatureView
 from eventmill.functions.numbers import divide_up
 from eventmill.functions.time import HOUR, micros, micros_between, period_end, utc_date
 
 
-def late_arrivals(source: DataFrame, view: FeatureView = USER_ACTIVITY) -> DataFrame:
+def late_arrivals(events: DataFrame, view: FeatureView = USER_ACTIVITY) -> DataFrame:
     """The entities with rows that were stored only after the hourly run that covered them.
 
     ``lookback_hours`` is the lookback that would have caught them all. ``newest_missed`` says that
@@ -21,7 +22,7 @@ def late_arrivals(source: DataFrame, view: FeatureView = USER_ACTIVITY) -> DataF
     event_time = F.col(view.event_time)
     overdue = micros_between(period_end(event_time, HOUR), view.created_time)
     newest = F.max(F.struct(event_time, (overdue <= 0).alias("seen")))
-    audit = view.rows(source).groupBy(view.key).agg(
+    audit = view.rows(events).groupBy(view.key).agg(
         F.count("*").alias("total_rows"),
         F.count_if(overdue > 0).alias("missed_rows"),
         divide_up(F.max(overdue), micros(HOUR)).alias("lookback_hours"),
@@ -31,9 +32,9 @@ def late_arrivals(source: DataFrame, view: FeatureView = USER_ACTIVITY) -> DataF
 
 
 def serving_skew(
-    source: DataFrame, snapshot: DataFrame, view: FeatureView = USER_ACTIVITY
+    events: DataFrame, snapshot: DataFrame, view: FeatureView = USER_ACTIVITY
 ) -> DataFrame:
-    """Compare each entity's served row with its newest row in the source."""
+    """Compare each entity's served row with its newest row in ``events``."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         time = F.col(view.event_time).alias(f"{name}_time")
@@ -48,19 +49,19 @@ def serving_skew(
         .when(F.col("online_features") == F.col("offline_features"), "match")
         .otherwise("conflict")
     )
-    both = side(snapshot, "online").join(side(view.latest(source), "offline"), view.key, "full")
+    both = side(snapshot, "online").join(side(view.latest(events), "offline"), view.key, "full")
     return both.select(view.key, online, offline, skew.alias("skew"))
 
 
 def ttl_coverage(
     requests: DataFrame,
-    source: DataFrame,
+    events: DataFrame,
     ttl_hours: Sequence[int] = (1, 6, 24, 72, 168),
     view: FeatureView = USER_ACTIVITY,
 ) -> DataFrame:
     """Per request date, the share of requests that each candidate time to live would serve."""
     times_only = replace(view, features=(), tie_breakers=(), ttl=max(ttl_hours) * HOUR)
-    matched = features_as_of(requests.where(F.col("request_time").isNotNull()), source, times_only)
+    matched = features_as_of(requests.where(F.col("request_time").isNotNull()), events, times_only)
     age = micros_between(view.event_time, "request_time")
     per_ttl = (
         F.struct(
@@ -76,3 +77,31 @@ def ttl_coverage(
         .select("request_date", F.inline("rows"))
         .withColumn("served_share", F.col("served") / F.col("requests"))
     )
+
+
+def type_drift(events: DataFrame, baseline_days: int = 7, limit: float = 0.2) -> DataFrame:
+    """Per sender and ingestion date, how far the mix of the ``event_type`` feature has moved.
+
+    ``drift`` is the population stability index against the preceding ``baseline_days``, null
+    without any. Invalid and null types form one class, and every class starts from one event so
+    that an absent class cannot make the index infinite.
+    """
+    classes = {name: F.count_if(F.col("event_type") == name) for name in EVENT_TYPES}
+    classes["other"] = F.count("*") - sum(classes.values())
+    days = events.groupBy(source(), utc_date("ingestion_timestamp").alias("ingest_date")).agg(
+        F.count("*").alias("row_count"), *(count.alias(name) for name, count in classes.items())
+    )
+    by_date = Window.partitionBy("source").orderBy(F.unix_date("ingest_date"))
+    baseline = by_date.rangeBetween(-baseline_days, -1)
+
+    def contribution(name: str) -> Column:
+        now = (F.col(name) + 1) / (F.col("row_count") + len(classes))
+        usual = (F.sum(name).over(baseline) + 1) / (F.col("baseline_rows") + len(classes))
+        return (now - usual) * F.log(now / usual)
+
+    return (
+        days.withColumn("baseline_rows", F.sum("row_count").over(baseline))
+        .withColumn("drift", sum(map(contribution, classes)))
+        .withColumn("drifted", (F.col("drift") > limit).eqNullSafe(True))
+        .drop(*classes)
+    )

@@ -74,3 +74,8 @@ def feature_ttl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day what share of requests different times to live would serve."""
     requests = load(spark, data_dir, "feature_requests")
     return audits.ttl_coverage(requests, load(spark, data_dir, "silver_events"))
+
+
+def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a sender's mix of event types left that of its previous week."""
+    return audits.type_drift(load(spark, data_dir, "silver_events"))

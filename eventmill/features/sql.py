@@ -128,3 +128,30 @@ SELECT
     served / requests AS served_share
 FROM ages GROUP BY request_date, ttl_hours
 """
+
+FEATURE_DRIFT_DAILY = """
+WITH classed AS (
+    SELECT
+        metadata['source'] AS source, ingestion_timestamp::DATE AS ingest_date,
+        if(event_type IN ('click', 'view', 'purchase'), event_type, 'other') AS own_class,
+        unnest(['click', 'view', 'purchase', 'other']) AS class
+    FROM silver_events
+),
+shares AS (
+    SELECT
+        source, ingest_date, count(*) AS row_count,
+        (sum(count(*)) OVER week_before)::BIGINT AS baseline_rows,
+        (count(*) FILTER (own_class = class) + 1) / (row_count + 4) AS today,
+        (sum(count(*) FILTER (own_class = class)) OVER week_before + 1) / (baseline_rows + 4)
+            AS usual
+    FROM classed GROUP BY source, ingest_date, class
+    WINDOW week_before AS (
+        PARTITION BY source, class ORDER BY ingest_date
+        RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+    )
+)
+SELECT
+    source, ingest_date, row_count, baseline_rows,
+    sum((today - usual) * ln(today / usual)) AS drift, coalesce(drift > 0.2, false) AS drifted
+FROM shares GROUP BY source, ingest_date, row_count, baseline_rows
+"""

@@ -1,13 +1,15 @@
-"""Audits of what the topics delivered: retries, lost offsets and changed payload fields."""
+"""Audits of what the topics delivered: retries, lost offsets, bad payloads and uneven load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER
 from eventmill.functions.json import is_json_object, json_type
 from eventmill.functions.numbers import divide_down
-from eventmill.functions.time import MINUTE, floor_time, micros_between
+from eventmill.functions.time import HOUR, MINUTE, floor_time, micros_between
+from eventmill.ingest.contract import with_violations
 from eventmill.operators.ordered import with_previous
+from eventmill.operators.pick import first_by
 from eventmill.session import configure
 from eventmill.sources.workspace import checkpoint
 
@@ -144,3 +146,62 @@ def field_drift(messages: DataFrame) -> DataFrame:
         .otherwise("wrong_type")
     )
     return seen.withColumn("drift", drift)
+
+
+def rejection_trend(decoded: DataFrame) -> DataFrame:
+    """Per topic, arrival hour and reason, the messages that the event contract turns away.
+
+    A message counts under each of its reasons; ``share`` is of all messages of that topic and hour.
+    """
+    hour = ["topic", "hour_start"]
+    combinations = (
+        with_violations(decoded)
+        .groupBy("topic", floor_time("broker_time", HOUR).alias("hour_start"), "reasons")
+        .count()
+        .withColumn("arrived", F.sum("count").over(Window.partitionBy(*hour)))
+    )
+    return (
+        combinations.withColumn("reason", F.explode("reasons"))
+        .groupBy(*hour, "reason")
+        .agg(F.sum("count").alias("messages"), (F.sum("count") / F.max("arrived")).alias("share"))
+    )
+
+
+def broken_first_deliveries(decoded: DataFrame) -> DataFrame:
+    """The events whose first delivery, the one that silver keeps, breaks the contract.
+
+    ``repaired_at`` is when a valid retry arrived, if one did. A rebuild from bronze mends exactly
+    those events; the others have to be sent again.
+    """
+    checked = with_violations(decoded).select("event_id", "reasons", *ARRIVAL_ORDER)
+    valid = F.size("reasons") == 0
+    firsts = first_by(
+        checked.dropna(subset="event_id"),
+        ["event_id"],
+        ARRIVAL_ORDER,
+        F.count("*").alias("deliveries"),
+        F.min(F.when(valid, F.col("broker_time"))).alias("repaired_at"),
+    )
+    return firsts.where(~valid).select(
+        "event_id",
+        F.array_join("reasons", ",").alias("reasons"),
+        F.col("broker_time").alias("first_arrival"),
+        "deliveries",
+        "repaired_at",
+    )
+
+
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Per topic and hour, the busiest partition and how many times the mean load it took.
+
+    A micro-batch reads each partition in one task, so the busiest one sets its duration.
+    """
+    hour = floor_time("broker_time", HOUR).alias("hour_start")
+    loads = messages.groupBy("topic", hour, "partition_id").count()
+    busiest = F.min_by("partition_id", F.struct(-F.col("count"), "partition_id"))
+    return loads.groupBy("topic", "hour_start").agg(
+        F.count("*").alias("active_partitions"),
+        F.sum("count").alias("messages"),
+        busiest.alias("busiest_partition"),
+        (F.max("count") / F.avg("count")).alias("imbalance"),
+    )

@@ -24,6 +24,7 @@ JSON_FIELDS = (
     "timestamp bigint",
     "metadata map<string, string>",
 )
+DECODED_COLUMNS = ("event_id", "user_id", "event_type", "timestamp_ms", "metadata", "fault")
 
 
 def decode_json(messages: DataFrame) -> DataFrame:
@@ -73,11 +74,20 @@ def decode_avro(messages: DataFrame, schemas: Collection[int] = avro.KNOWN_SCHEM
 
 
 def decode_any(messages: DataFrame) -> DataFrame:
-    """Decode each payload as what its first byte says it is, adding ``wire_format``."""
+    """Decode each payload as what its first byte says it is, adding ``wire_format``.
+
+    Both decoders see every message, so that the topic is read once. Each gives up at once on the
+    other's format.
+    """
+    as_json = F.struct(*DECODED_COLUMNS).alias("_json")
+    both = decode_avro(decode_json(messages).select(*messages.columns, as_json))
     tagged = avro.is_tagged(F.col("payload"))
-    from_avro = decode_avro(messages.where(tagged)).withColumn("wire_format", F.lit("avro"))
-    from_json = decode_json(messages.where(~tagged)).withColumn("wire_format", F.lit("json"))
-    return from_json.unionByName(from_avro, allowMissingColumns=True)
+    chosen = {
+        name: F.when(tagged, F.col(name)).otherwise(F.col("_json")[name])
+        for name in DECODED_COLUMNS
+    }
+    wire_format = F.when(tagged, "avro").otherwise("json")
+    return _with_times(both.withColumns({**chosen, "wire_format": wire_format}).drop("_json"))
 
 
 DECODERS = {"json": decode_json, "avro": decode_avro, "any": decode_any}
@@ -87,13 +97,14 @@ def _salvage(payload: Column) -> Column:
     """The slower reading, for the few payloads that do not fit the schema; null if unreadable."""
     text = payload.cast("string")
 
-    def member_schema(name: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    def type_of(member: str) -> Column:
+        value = F.try_variant_get(F.try_parse_json(text), f"$.{member}", "variant")
+        return F.schema_of_variant(value)
 
     # Where a repeated name ends on the wrong type, the lenient parser keeps an earlier value.
     def last_values_only(event: Column) -> Column:
-        timestamp = F.when(member_schema("timestamp") == "BIGINT", event["timestamp"])
-        metadata = F.when(member_schema("metadata").startswith("OBJECT"), event["metadata"])
+        timestamp = F.when(type_of("timestamp") == "BIGINT", event["timestamp"])
+        metadata = F.when(type_of("metadata").startswith("OBJECT"), event["metadata"])
         return event.withField("timestamp", timestamp).withField("metadata", metadata)
 
     lenient = F.from_json(text, ", ".join(JSON_FIELDS))

@@ -7,7 +7,7 @@ from eventmill.events import metadata_size, metadata_text, source
 from eventmill.ingest import audits, lateness
 from eventmill.ingest.bronze import bronze_table, land, rebuild_silver
 from eventmill.ingest.contract import enforce_contract
-from eventmill.ingest.decode import decode_avro, decode_json
+from eventmill.ingest.decode import decode_any, decode_avro, decode_json
 from eventmill.ingest.id_filter import build_id_filter, screen_ids
 from eventmill.ingest.merge import insert_new_events, load_mixed_topics
 from eventmill.ingest.publish import publish_events
@@ -93,7 +93,8 @@ def mixed_format_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both topics into one silver table, recognising each payload's format."""
     workspace = Workspace(spark, "mixed-ingest")
     silver, quarantine = workspace.table("silver"), workspace.table("quarantine")
-    load_mixed_topics(load_topics(spark, data_dir), list(TOPIC_TABLES), silver, quarantine)
+    messages = load_topics(spark, data_dir, load_spread)
+    load_mixed_topics(messages, list(TOPIC_TABLES), silver, quarantine)
     return silver.read().select(
         "event_id",
         "wire_format",
@@ -170,5 +171,20 @@ def watermark_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lateness_profile(_json_events(spark, data_dir))
 
 
+def message_rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour why messages of either topic fail to decode or break the contract."""
+    return audits.rejection_trend(decode_any(load_topics(spark, data_dir, load_spread)))
+
+
+def broken_event_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events that first arrived broken, and when a valid retry came for them."""
+    return audits.broken_first_deliveries(_json_events(spark, data_dir))
+
+
+def partition_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per hour how unevenly each topic's messages fall on its partitions."""
+    return audits.partition_balance(load_topics(spark, data_dir))
+
+
 def _json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_json(load_spread(spark, data_dir, "topic_messages"))

@@ -184,3 +184,28 @@ SELECT
     late_messages / nullif(messages, 0) AS late_share
 FROM judged GROUP BY delay_minutes
 """
+
+BROKEN_EVENT_RECOVERY = f"""
+WITH {CHECKED_MESSAGES}
+SELECT
+    event_id,
+    array_to_string(arg_min(reasons, arrival), ',') AS reasons,
+    min(broker_time) AS first_arrival,
+    count(*) AS deliveries,
+    min(broker_time) FILTER (len(checked.reasons) = 0) AS repaired_at
+FROM checked WHERE event_id IS NOT NULL
+GROUP BY event_id HAVING len(arg_min(checked.reasons, arrival)) > 0
+"""
+
+PARTITION_LOAD_BALANCE = f"""
+WITH {BOTH_TOPICS},
+loads AS (
+    SELECT topic, date_trunc('hour', broker_time) AS hour_start, partition_id, count(*) AS taken
+    FROM topics GROUP BY ALL
+)
+SELECT
+    topic, hour_start, count(*) AS active_partitions, sum(taken)::BIGINT AS messages,
+    first(partition_id ORDER BY taken DESC, partition_id) AS busiest_partition,
+    max(taken) * active_partitions / messages AS imbalance
+FROM loads GROUP BY topic, hour_start
+"""

@@ -21,10 +21,11 @@ def live_files(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
 def retired_files(table: Table) -> DataFrame:
     """``folder``, ``path``, ``length`` and ``retired_at`` of the replaced files still on storage."""
     pointers = table.spark.read.schema("published_at timestamp, retired array<string>")
-    retirements = pointers.json(table.folder.path("versions"), pathGlobFilter="*.json").select(
+    versions = [table.folder.path("versions")] if table.exists() else []
+    retirements = pointers.json(versions, pathGlobFilter="*.json").select(
         F.explode("retired").alias("folder"), F.col("published_at").alias("retired_at")
     )
-    return _list_files(table, ["data"]).join(retirements, "folder")
+    return _list_files(table, ["data"] if versions else []).join(retirements, "folder")
 
 
 def is_expired(retired_at: Column | str, as_of: Column, retention: timedelta) -> Column:

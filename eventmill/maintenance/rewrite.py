@@ -5,6 +5,7 @@ agree, and it leaves alone whatever a stream has appended in the meantime.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -29,9 +30,10 @@ def publish_rewrite(
     table: Table,
     retired: Sequence[str] = (),
     now: datetime | None = None,
+    label: str = "rewritten",
 ) -> None:
     """Write ``arranged`` and, if it has the row counts of ``original``, swap it for ``retired``."""
-    staged = table.stage(arranged)
+    staged = table.stage(arranged, label)
     partition = [table.partition_by] if table.partition_by else []
     before = original.select(*partition, F.lit(1).alias("balance"))
     after = table.scan(staged, arranged.schema).select(*partition, F.lit(-1).alias("balance"))
@@ -46,14 +48,21 @@ def cluster(
     columns: Sequence[str],
     target_bytes: int = TARGET_FILE_BYTES,
     now: datetime | None = None,
+    everything: bool = False,
 ) -> None:
-    """Rewrite the whole table into files of about ``target_bytes``, clustered by ``columns``."""
-    folders = table.version().folders
+    """Cluster by ``columns``, into files of about ``target_bytes``, what is not so clustered yet.
+
+    A daily run therefore rewrites one day's rows and not the table's whole history. With
+    ``everything`` the outputs of earlier runs are merged in as well.
+    """
+    label = "by-" + "-".join(columns)
+    done = re.compile(rf"data/write={re.escape(label)}-[0-9a-f]+(/|$)")
+    folders = [name for name in table.version().folders if everything or not done.match(name)]
     stored_bytes = live_files(table, folders).agg(F.sum("length")).first()[0]
     if stored_bytes:
         rows = table.read(folders)
         arranged = clustered(rows, columns, math.ceil(stored_bytes / target_bytes))
-        publish_rewrite(rows, arranged, table, folders, now)
+        publish_rewrite(rows, arranged, table, folders, now, label)
 
 
 def compact(

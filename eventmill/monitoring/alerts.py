@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventmill.functions.time import shift
 from eventmill.monitoring import series
-from eventmill.operators.gaps import with_streak_start
+from eventmill.operators.gaps import streaks, with_streak_start
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -41,11 +41,9 @@ class AlertRule(ABC):
 
     def states(self, samples: DataFrame) -> DataFrame:
         """The breaches with ``active_since``, ``alert_state``, ``severity`` and ``summary``."""
-        active = with_streak_start(
-            self.breaches(samples), ["subject"], "tick", self.grid.step, "active_since"
-        )
+        active = with_streak_start(self.breaches(samples), ["subject"], "tick", self.grid.step)
         held = F.col("tick") >= shift("active_since", self.hold)
-        return active.withColumns(
+        return active.withColumnRenamed("streak_start", "active_since").withColumns(
             {
                 "alert_state": F.when(held, "firing").otherwise("pending"),
                 "severity": F.lit(self.severity),
@@ -55,14 +53,15 @@ class AlertRule(ABC):
 
     def incidents(self, samples: DataFrame) -> DataFrame:
         """One row for each unbroken run of breaches that lasted long enough to fire."""
-        firing = self.states(samples).where(F.col("alert_state") == "firing")
-        return (
-            firing.groupBy(F.lit(self.name).alias("alert_name"), "subject", "active_since")
-            .agg(
-                F.min("tick").alias("fired_at"),
-                shift(F.max("tick"), self.grid.step).alias("resolved_at"),
-            )
-            .withColumn("severity", F.lit(self.severity))
+        runs = streaks(self.breaches(samples), ["subject"], "tick", self.grid.step)
+        fired_at = shift("streak_start", self.time_to_fire)
+        return runs.where(fired_at <= F.col("streak_end")).select(
+            F.lit(self.name).alias("alert_name"),
+            "subject",
+            F.col("streak_start").alias("active_since"),
+            fired_at.alias("fired_at"),
+            shift("streak_end", self.grid.step).alias("resolved_at"),
+            F.lit(self.severity).alias("severity"),
         )
 
 

@@ -2,7 +2,8 @@
 
 Sessions and silences first reduce each key to *cells* no wider than the gap of interest. No such
 gap fits inside a cell, so only the first and last time of each cell matter, and the window that
-follows sees one row per cell however many events a key has.
+follows sees one row per cell however many events a key has. Streaks are found within slices of
+time, and the pieces are then joined up. Keys and times must not be null.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.time import floor_time, micros, micros_between
-from eventmill.operators.ordered import highest, overlapping_blocks, running
 
 WIDEST_SESSION_CELL = timedelta(minutes=10)
 STEPS_PER_SLICE = 1_440
@@ -69,13 +69,37 @@ def silences(
     )
 
 
+def streaks(rows: DataFrame, keys: Sequence[str], time: str, step: timedelta) -> DataFrame:
+    """``streak_start`` and ``streak_end`` of every unbroken streak of rows exactly ``step`` apart."""
+    pieces = _join_up(_with_piece(rows, keys, time, step), keys, time, step)
+    return pieces.groupBy(*keys, "streak_start").agg(F.max("_last").alias("streak_end"))
+
+
 def with_streak_start(
-    rows: DataFrame, keys: Sequence[str], time: str, step: timedelta, name: str
+    rows: DataFrame, keys: Sequence[str], time: str, step: timedelta
 ) -> DataFrame:
-    """Add ``name``: the first time of the row's unbroken streak of rows exactly ``step`` apart."""
-    width = step * STEPS_PER_SLICE
-    blocks = overlapping_blocks(rows, F.unix_micros(time), micros(width), micros(step))
-    before = F.lag(time).over(Window.partitionBy(*keys, "block").orderBy(time))
-    starts = F.when(~micros_between(before, time).eqNullSafe(micros(step)), F.col(time))
-    marked = blocks.withColumn(name, starts).where(F.unix_micros(time) >= F.col("block"))
-    return running(marked, keys, [time], {name: highest(name)}, slices=F.col("block")).drop("block")
+    """Add to each row the ``streak_start`` of its streak."""
+    pieced = _with_piece(rows, keys, time, step)
+    starts = _join_up(pieced, keys, time, step).drop("_last")
+    return pieced.join(starts, [*keys, "_slice", "_piece"]).drop("_slice", "_piece")
+
+
+def _with_piece(rows: DataFrame, keys: Sequence[str], time: str, step: timedelta) -> DataFrame:
+    """Time and row number advance together within a streak, so their difference names it."""
+    number = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(time))
+    sliced = rows.withColumn("_slice", floor_time(time, step * STEPS_PER_SLICE))
+    return sliced.withColumn("_piece", F.unix_micros(time) - number.cast("bigint") * micros(step))
+
+
+def _join_up(pieced: DataFrame, keys: Sequence[str], time: str, step: timedelta) -> DataFrame:
+    """One row per piece, with its ``_last`` time and the start of the streak that it is part of."""
+    pieces = pieced.groupBy(*keys, "_slice", "_piece").agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_first")
+    continues = micros_between(F.lag("_last").over(in_order), "_first").eqNullSafe(micros(step))
+    return (
+        pieces.withColumn("streak_start", F.when(~continues, F.col("_first")))
+        .withColumn("streak_start", F.max("streak_start").over(in_order))
+        .drop("_first")
+    )

@@ -1,6 +1,7 @@
 """How long events take from the sender's clock to silver."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from eventmill.operators.ranks import percentile, value_counts, with_ranks
 TARGET_MS = 2_000
 WATERMARK_MS = 600_000
 
+TICKS_PER_SECOND = {"milliseconds": 1e3, "seconds": 1.0, "microseconds": 1e6, "nanoseconds": 1e9}
+
 
 def hourly_delays(
     events: DataFrame, target_ms: int = TARGET_MS, watermark_ms: int = WATERMARK_MS
@@ -65,6 +68,27 @@ def approximate_delay_percentiles(
     return rows.select("ingest_date", "source", "pct", "row_count", "delay_ms")
 
 
+def clock_faults(events: DataFrame, tolerance: timedelta = timedelta(days=30)) -> DataFrame:
+    """Per sender, the rows whose timestamp is not within ``tolerance`` of their ingestion, by cause.
+
+    The ``fault`` names the unit in which the number would make sense, or is ``missing`` or
+    ``implausible``. Such rows land in wrong windows, or in none, without failing any gate.
+    """
+    stamp, ingested = F.col("timestamp_ms"), F.unix_seconds("ingestion_timestamp")
+    fault = F.when(stamp.isNull(), "missing")
+    for unit, per_second in TICKS_PER_SECOND.items():
+        fault = fault.when(F.abs(stamp / per_second - ingested) <= tolerance.total_seconds(), unit)
+    return (
+        events.groupBy(source(), fault.otherwise("implausible").alias("fault"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("ingestion_timestamp").alias("first_seen"),
+            F.max("ingestion_timestamp").alias("last_seen"),
+        )
+        .where(F.col("fault") != "milliseconds")
+    )
+
+
 def _with_delay(events: DataFrame) -> DataFrame:
     delay = F.unix_millis("ingestion_timestamp") - F.unix_millis("event_time")
     return events.where(F.col("event_time").isNotNull()).withColumn("delay_ms", delay)

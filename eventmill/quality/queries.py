@@ -49,3 +49,8 @@ def ingest_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ingest_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail delay per sender and day."""
     return delays.approximate_delay_percentiles(load(spark, data_dir, "silver_events"))
+
+
+def sender_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the senders whose timestamps are missing, in the wrong unit or implausible."""
+    return delays.clock_faults(load(spark, data_dir, "silver_events"))

@@ -112,3 +112,23 @@ SELECT * EXCLUDE (ascending),
     ascending[-1] AS max_ms
 FROM hours
 """
+
+SENDER_CLOCK_AUDIT = """
+WITH judged AS (
+    SELECT
+        metadata['source'] AS source, ingestion_timestamp,
+        floor(epoch(ingestion_timestamp)) - 30 * 86400 AS earliest, earliest + 60 * 86400 AS latest,
+        CASE WHEN timestamp_ms IS NULL THEN 'missing'
+            WHEN timestamp_ms / 1e3 BETWEEN earliest AND latest THEN NULL
+            WHEN timestamp_ms BETWEEN earliest AND latest THEN 'seconds'
+            WHEN timestamp_ms / 1e6 BETWEEN earliest AND latest THEN 'microseconds'
+            WHEN timestamp_ms / 1e9 BETWEEN earliest AND latest THEN 'nanoseconds'
+            ELSE 'implausible'
+        END AS fault
+    FROM silver_events
+)
+SELECT
+    source, fault, count(*) AS row_count,
+    min(ingestion_timestamp) AS first_seen, max(ingestion_timestamp) AS last_seen
+FROM judged WHERE fault IS NOT NULL GROUP BY source, fault
+"""

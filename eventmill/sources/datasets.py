@@ -1,5 +1,7 @@
 """Input data sets: a folder that holds one ``<name>.parquet`` file or folder per table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,10 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def load_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_topics(spark: SparkSession, data_dir: str, loader: Callable = load) -> DataFrame:
     """The messages of both topics, told apart by a ``topic`` column."""
     json_messages, avro_messages = (
-        load_spread(spark, data_dir, table).select(F.lit(topic).alias("topic"), "*")
+        loader(spark, data_dir, table).select(F.lit(topic).alias("topic"), "*")
         for topic, table in TOPIC_TABLES.items()
     )
     return json_messages.unionByName(avro_messages)

@@ -16,6 +16,7 @@ class Folder:
         self.root = str(root).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._store = self._new_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._reserved: set[str] = set()
 
     def path(self, name: str) -> str:
         """The full path of ``name``."""
@@ -70,8 +71,21 @@ class Folder:
         """Set a file's modification time."""
         self._store.setTimes(self._locate(name), epoch_millis, -1)
 
+    def reserve(self, prefix: str) -> str:
+        """A new and unique subfolder name. Only such a subfolder can be deleted again."""
+        name = f"{prefix}{uuid4().hex}"
+        self._reserved.add(name)
+        return name
+
+    def owns(self, name: str) -> bool:
+        """Whether ``name`` is, or lies directly in, a subfolder that this object has reserved."""
+        parent, _, last_segment = name.rpartition("/")
+        return name in self._reserved or (parent in self._reserved and last_segment != "..")
+
     def delete(self, name: str) -> None:
-        """Delete a subfolder. Only for one that the calling object has written itself."""
+        """Delete a subfolder that this object ``owns``; anything else is refused."""
+        if not self.owns(name):
+            raise PermissionError(f"{self.path(name)} was not made in this run")
         if not self._store.delete(self._locate(name), True):
             raise OSError(f"could not delete {self.path(name)}")
 

@@ -1,6 +1,7 @@
 """Play a stored table back as a stream, to backfill a streaming job from recorded input."""
 
 import math
+import re
 import time
 from collections.abc import Sequence
 
@@ -45,7 +46,7 @@ class Replay:
         ranges = rows.repartitionByRange(batches * self._files_per_batch, *order)
         writer = ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", file_limit)
         writer.parquet(self._folder.path("waiting"))
-        self._waiting = self._folder.names("waiting/part-*")
+        self._waiting = sorted(self._folder.names("waiting/part-*"), key=_written_order)
         self._clock = int(time.time()) - len(self._waiting)
 
     def release(self, batches: int | None = None) -> "Replay":
@@ -75,3 +76,9 @@ class Replay:
         cores = self._spark.sparkContext.defaultParallelism
         fewest = math.ceil(batch_rows / MAX_ROWS_PER_FILE)
         return max(fewest, min(cores, batch_rows // MIN_ROWS_PER_FILE))
+
+
+def _written_order(file_name: str) -> tuple[int, int]:
+    """Spark names a file after its task and its number among that task's files."""
+    task, number = re.match(r"part-(\d+)-.*-c(\d+)\.", file_name).groups()
+    return int(task), int(number)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from eventmill.functions.time import EPOCH, MICROSECOND, later, latest_time, shift, time_literal
 from eventmill.monitoring.alerts import HIGH_LAG, TotalAbove
-from eventmill.operators.gaps import with_streak_start
+from eventmill.operators.gaps import streaks
 from eventmill.sources.tables import Batch, Table
 from eventmill.sources.workspace import cached
 
@@ -77,12 +77,13 @@ class AlertNotifier:
         """The unfinished runs, continued by the new ticks, and the runs that begin among those."""
         step = self.rule.grid.step
         breaches = totals.where(F.col("value") > self.rule.threshold)
-        begun = (
-            with_streak_start(breaches, ["subject"], "tick", step, "seam")
-            .groupBy("subject", "seam")
-            .agg(shift(F.max("tick"), step).alias("ended_at"))
+        begun = streaks(breaches, ["subject"], "tick", step).select(
+            "subject",
+            F.col("streak_start").alias("seam"),
+            shift("streak_end", step).alias("ended_at"),
         )
-        carried = self.open_runs.scan(self.open_runs.version().folders, StructType.fromDDL(RUN_SCHEMA))
+        stored = self.open_runs.version().folders
+        carried = self.open_runs.scan(stored, StructType.fromDDL(RUN_SCHEMA))
         runs = (
             carried.withColumnRenamed("ended_at", "seam")
             .join(begun, ["subject", "seam"], "full")

@@ -22,6 +22,7 @@ class IngestJob:
 
     The source, its start position and its intake cap belong to the stream that the job is given;
     see ``sources.topics``. With an ``interval`` of ``None`` the job ends once it has caught up.
+    ``wall_clock`` stamps events with the time of their micro-batch instead of their arrival.
     ``bronze`` also keeps the raw messages, and ``progress`` a row for every micro-batch.
     """
 
@@ -33,12 +34,15 @@ class IngestJob:
     wire_format: str = "json"
     watermark_delay: timedelta = WATERMARK_DELAY
     count_retries: bool = True
+    wall_clock: bool = False
     bronze: Table | None = None
     progress: Table | None = None
 
     def start(self, messages: DataFrame) -> dict[str, StreamingQuery]:
         """Start, or resume, one query per output and return them by name."""
         decoded = DECODERS[self.wire_format](messages)
+        if self.wall_clock:
+            decoded = decoded.withColumn("ingestion_timestamp", F.current_timestamp())
         counts = closed_minute_counts(decoded, self.watermark_delay, self.count_retries)
         outputs = {
             "silver": (decoded, silver_sink(self.silver, self.quarantine)),

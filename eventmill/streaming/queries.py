@@ -173,7 +173,7 @@ def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "stream-stalls")
     stalls = watch.stall_table(spark, workspace.path("stalls"))
     sink = watch.stall_sink(stalls, workspace.table("heads"))
-    drain(_topic(workspace, data_dir), sink, workspace.path("checkpoint"))
+    drain(_topic(workspace, data_dir).drop("payload"), sink, workspace.path("checkpoint"))
     return stalls.read()
 
 

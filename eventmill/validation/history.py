@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.numbers import is_finite, nan_to_null
-from eventmill.functions.time import parse_iso, seconds_between
+from eventmill.functions.time import parse_iso, seconds_between, utc_date
 from eventmill.monitoring.service_levels import MEASURES, SERVICE_LEVELS, ServiceLevels
 from eventmill.operators.ordered import overlapping_blocks, running, total
 from eventmill.operators.ranks import numbered
@@ -107,5 +107,21 @@ def capacity_model(history: DataFrame, levels: ServiceLevels = SERVICE_LEVELS) -
     return lines.withColumn("lag_at_limit", F.when(slope > FLAT_SLOPE, headroom / slope))
 
 
+def error_budget(history: DataFrame, allowed_percent: float = 5, days: int = 7) -> DataFrame:
+    """Per deployment and date, how much of its allowance of failed runs the last ``days`` used up.
+
+    A ``budget_used`` above 1 means that more than ``allowed_percent`` of those runs failed.
+    """
+    daily = (
+        history.withColumn("run_date", utc_date(parse_iso(F.col("recorded_at"))))
+        .groupBy("deployment", "run_date")
+        .agg(F.count("*").alias("runs"), F.count_if(F.col("status") != "SUCCESS").alias("failures"))
+        .dropna(subset="run_date")
+    )
+    by_date = Window.partitionBy("deployment").orderBy(F.unix_date("run_date"))
+    runs, failures = (F.sum(n).over(by_date.rangeBetween(1 - days, 0)) for n in ("runs", "failures"))
+    return daily.withColumn("budget_used", failures * 100 / (runs * allowed_percent))
+
+
 def _is_positive(name: str) -> Column:
     return is_finite(name) & (F.col(name) > 0)

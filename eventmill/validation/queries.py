@@ -74,3 +74,8 @@ def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_capacity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each deployment's latency grows with lag, and the lag at which it breaks its limit."""
     return history.capacity_model(load(spark, data_dir, "run_history"))
+
+
+def deployment_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its five-percent allowance of failed runs each deployment used in each week."""
+    return history.error_budget(load(spark, data_dir, "run_history"))

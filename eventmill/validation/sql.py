@@ -168,3 +168,15 @@ SELECT
 FROM run_history WHERE isfinite(kafka_lag) AND isfinite(latency) AND latency > 0
 GROUP BY deployment
 """
+
+DEPLOYMENT_ERROR_BUDGET = """
+WITH days AS (
+    SELECT
+        deployment, TRY_CAST(recorded_at AS TIMESTAMP)::DATE AS run_date,
+        count(*) AS runs, count(*) FILTER (status <> 'SUCCESS') AS failures
+    FROM run_history WHERE run_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, sum(failures) OVER last_week / sum(runs) OVER last_week / 0.05 AS budget_used
+FROM days
+WINDOW last_week AS (PARTITION BY deployment ORDER BY run_date RANGE INTERVAL 6 DAY PRECEDING)
+"""

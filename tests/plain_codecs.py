@@ -85,6 +85,25 @@ def read_avro(payload, schemas=(1, 2)):
         return {**failed, "fault": "bad_body"}
 
 
+def read_any(payload):
+    if payload and payload[0] == 0:
+        return {**read_avro(payload), "wire_format": "avro"}
+    return {**read_json(payload), "wire_format": "json"}
+
+
+def reasons(event):
+    """The ways in which a decoded event breaks the event contract."""
+    if event["fault"]:
+        return [event["fault"]]
+    required = ("event_id", "user_id", "event_type", "timestamp_ms")
+    found = [f"missing_{name.removesuffix('_ms')}" for name in required if event[name] is None]
+    if event["event_type"] not in (*TYPES, None):
+        found.append("invalid_event_type")
+    if None in (event["metadata"] or {}).values():
+        found.append("null_metadata_value")
+    return found
+
+
 def _read_body(body, schema):
     def long():
         zigzag = 0

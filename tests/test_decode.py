@@ -1,6 +1,7 @@
 """The JSON and Avro decoders and the Avro encoder. All payloads are made up for the tests."""
 
 import json
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,14 +10,17 @@ from hypothesis import strategies as st
 from eventmill.ingest import queries
 from eventmill.ingest.decode import decode_avro, decode_json
 from eventmill.ingest.publish import publish_events
+from eventmill.sources.datasets import TOPIC_TABLES
 from eventmill.streaming.queries import ingest_avro_messages
 from tests.plain_codecs import (
     TYPES,
     avro_block,
     avro_long,
     event_time,
+    read_any,
     read_avro,
     read_json,
+    reasons,
     write_avro,
 )
 from tests.support import START, assert_same_rows, event, frame, records, stored, tuples
@@ -230,8 +234,8 @@ def test_avro_schema_evolution(spark, data_dir):
 def test_mixed_format_ingest(spark, data_dir):
     firsts, formats = {}, {}
     for message in in_arrival_order(data_dir, "topic_messages", "avro_messages"):
-        wire_format = "avro" if (message["payload"] or b"").startswith(b"\x00") else "json"
-        read = (read_avro if wire_format == "avro" else read_json)(message["payload"])
+        read = read_any(message["payload"])
+        wire_format = read["wire_format"]
         if read["event_id"] is not None:
             row = (read["event_id"], wire_format, read["user_id"], read["event_type"])
             times = (event_time(read["timestamp_ms"]), message["broker_time"])
@@ -239,3 +243,14 @@ def test_mixed_format_ingest(spark, data_dir):
             formats.setdefault(read["event_id"], []).append(wire_format)
     expected = [(*row, *map(formats[key].count, ("json", "avro"))) for key, row in firsts.items()]
     assert_same_rows(tuples(queries.mixed_format_ingest(spark, data_dir)), expected)
+
+
+def test_message_rejection_trend(spark, data_dir):
+    arrived, rejected = Counter(), Counter()
+    for topic, table in TOPIC_TABLES.items():
+        for message in stored(data_dir, table):
+            hour = (topic, message["broker_time"].replace(minute=0, second=0, microsecond=0))
+            arrived[hour] += 1
+            rejected.update((*hour, reason) for reason in reasons(read_any(message["payload"])))
+    expected = [(*key, count, count / arrived[key[:2]]) for key, count in rejected.items()]
+    assert_same_rows(tuples(queries.message_rejection_trend(spark, data_dir)), expected)

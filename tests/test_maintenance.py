@@ -85,6 +85,22 @@ def test_z_order_narrows_the_stored_statistics_of_both_columns(spark, tmp_path):
     assert [sum(widths) / len(widths) < 100 for widths in spans.values()] == [True, True]
 
 
+def test_clustering_again_rewrites_only_what_came_since(spark, fragmented):
+    table = fragmented("silver")
+    rewrite.cluster(table, ["user_id"])
+    (first_run,) = table.version().folders
+    table.append(spark.range(5).withColumn("user_id", F.col("id")))
+    rewrite.cluster(table, ["user_id"])
+    assert (table.version().folders[0], len(table.version().folders)) == (first_run, 2)
+    rewrite.cluster(table, ["user_id"], everything=True)
+    assert (files.live_files(table).count(), table.read().count()) == (1, 1_005)
+
+
+def test_tables_that_do_not_exist_yet_need_no_maintenance(workspace):
+    deleted = daily_maintenance(workspace.table("silver"), workspace.table("gold"), START)
+    assert deleted == {"silver": 0, "gold": 0}
+
+
 def test_compaction_sizes_each_partition_by_its_own_bytes(spark, tmp_path):
     table = Table(spark, tmp_path, partition_by="part")
     part = F.when(F.col("id") % 100 > 1, "hot: 50%").when(F.col("id") % 100 == 1, "cold")
@@ -123,7 +139,7 @@ def test_retention_counts_from_retirement_and_spares_the_limit(fragmented):
     assert files.apply_retention(silver, START + files.RETENTION) == 0
     a_week_on = START + files.RETENTION + MICROSECOND
     assert daily_maintenance(silver, gold, a_week_on) == {"silver": 5, "gold": 5}
-    assert tuples(files.retired_files(silver), "retired_at") == [(a_week_on,)]
+    assert files.retired_files(silver).isEmpty()
     assert silver.read().count() == gold.read().count() == 1_000
 
 

@@ -105,8 +105,9 @@ def test_numbering_expands_copies_in_chunks(rows):
 def test_a_streak_runs_on_across_many_slices(spark):
     seconds = [n for n in range(4 * gaps.STEPS_PER_SLICE) if n not in (7, gaps.STEPS_PER_SLICE - 1)]
     ticks = spark.createDataFrame([(at(seconds=n),) for n in seconds], "tick timestamp")
-    streaks = gaps.with_streak_start(ticks, [], "tick", SECOND, "since").groupBy("since").count()
-    assert tuples(streaks) == [
+    streaks = gaps.with_streak_start(ticks, [], "tick", SECOND).groupBy("streak_start")
+    assert tuples(gaps.streaks(ticks, [], "tick", SECOND)) == tuples(streaks.agg(F.max("tick")))
+    assert tuples(streaks.count()) == [
         (at(), 7),
         (at(seconds=8), gaps.STEPS_PER_SLICE - 9),
         (at(seconds=gaps.STEPS_PER_SLICE), 3 * gaps.STEPS_PER_SLICE),

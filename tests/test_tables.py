@@ -90,6 +90,9 @@ def test_only_own_retired_folders_can_be_discarded(spark, table, tmp_path):
     table.replace(spark.range(3))
     assert table.discard([*foreign, *own, *table.version().folders, "..", "versions"]) == own
     assert [(tmp_path / "table" / name).exists() for name in foreign + own] == [True, False]
+    for name in (*foreign, f"{own[0]}/.."):
+        with pytest.raises(PermissionError):
+            table.folder.delete(name)
     assert ids(table.read()) == [0, 1, 2]
 
 
