@@ -91,7 +91,8 @@ def maintain(spark: SparkSession, args: argparse.Namespace) -> bool:
     daily_maintenance(
         lake.silver, lake.minute_counts, now, args.cluster_by, retention=args.retention
     )
-    silver, gold = (expired_files(t, now, args.retention) for t in (lake.silver, lake.minute_counts))
+    silver = expired_files(lake.silver, now, args.retention)
+    gold = expired_files(lake.minute_counts, now, args.retention)
     lake.expired_files.replace(silver.unionByName(gold))
     return True
 

@@ -54,7 +54,9 @@ def user_metrics_as_of(
         return F.struct(at.alias("at"), *named)
 
     changes = events.where(F.col("event_time").isNotNull()).select(
-        "user_id", "event_time", F.inline(F.array(change(known_at, 1, 1), change(too_old_at, 0, -1)))
+        "user_id",
+        "event_time",
+        F.inline(F.array(change(known_at, 1, 1), change(too_old_at, 0, -1))),
     )
     balances = fold_as_of(
         requests,

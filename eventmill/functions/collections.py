@@ -1,6 +1,6 @@
 """Helpers for expressions over arrays, maps and whole rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def has_repeats(items: Column) -> Column:
     return F.size(F.array_distinct(items)) < F.size(items)
 
 
+def map_of(values: Mapping[str, Column | str]) -> Column:
+    """A map column with fixed keys. A value that is not a column is taken literally."""
+    return F.map_from_arrays(F.lit(list(values)), F.array(*map(F.lit, values.values())))
+
+
 def map_keeping_last(keys: Column, values: Column) -> Column:
     """Build a map from two arrays; of a repeated key the last value counts."""
     unique = F.array_distinct(keys)

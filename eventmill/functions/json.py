@@ -24,7 +24,8 @@ def parse_sealed(raw: Column, *fields: str) -> Column:
     comma_unless_empty = F.when(text.contains(":"), ",").otherwise("")
     ending = F.concat(comma_unless_empty, F.lit('"_seal":"'), _seal(raw), F.lit('"}'))
     sealed = F.when(F.is_valid_utf8(text), F.regexp_replace(text, FINAL_BRACE, ending))
-    return F.from_json(sealed, ", ".join([*fields, "_seal string", "_error string"]), STRICT_OPTIONS)
+    schema = ", ".join([*fields, "_seal string", "_error string"])
+    return F.from_json(sealed, schema, STRICT_OPTIONS)
 
 
 def is_intact(parsed: Column, raw: Column) -> Column:

@@ -45,11 +45,6 @@ def floor_time(time: Column | str, period: timedelta) -> Column:
     return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(period))))
 
 
-def ceil_time(time: Column | str, period: timedelta) -> Column:
-    """The first multiple of ``period`` since the epoch that is not before ``time``."""
-    return floor_time(shift(time, period - MICROSECOND), period)
-
-
 def period_end(time: Column | str, period: timedelta) -> Column:
     """The end of the half-open period that holds ``time``, so always after ``time``."""
     return shift(floor_time(time, period), period)

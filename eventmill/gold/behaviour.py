@@ -108,7 +108,7 @@ def purchase_reach(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 
 
 def _step_counts(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Per sender: ``view`` and ``click`` count events, ``view_click`` and so on their successors."""
+    """Per sender: ``view`` and ``click`` count events, ``view_click`` and the like their steps."""
     event_type = F.col("event_type")
     steps = (
         _user_events(events)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER
+from eventmill.functions.collections import map_of
 from eventmill.functions.json import is_json_object, json_type
 from eventmill.functions.numbers import divide_down
 from eventmill.functions.time import HOUR, MINUTE, floor_time, micros_between
@@ -138,8 +139,7 @@ def field_drift(messages: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
-    names, types = F.lit(list(EXPECTED_JSON_TYPES)), F.lit(list(EXPECTED_JSON_TYPES.values()))
-    expected = F.try_element_at(F.map_from_arrays(names, types), F.col("field_name"))
+    expected = F.try_element_at(map_of(EXPECTED_JSON_TYPES), F.col("field_name"))
     drift = (
         F.when(expected.isNull(), "unknown_field")
         .when(expected == F.col("json_type"), "none")

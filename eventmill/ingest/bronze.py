@@ -46,6 +46,7 @@ def rebuild_silver(
     valid_first = [F.size("reasons") > 0, *ARRIVAL_ORDER]
     with cached(with_violations(DECODERS[wire_format](messages))) as checked:
         quarantine.replace(rejected(checked).select(*MESSAGE_COLUMNS, "event_id", "reasons"))
-        events = checked.select(*SILVER_COLUMNS, *ARRIVAL_ORDER, "reasons").dropna(subset="event_id")
+        identified = checked.dropna(subset="event_id")
+        events = identified.select(*SILVER_COLUMNS, *ARRIVAL_ORDER, "reasons")
         best = first_by(events, ["event_id"], valid_first, F.count("*").alias("deliveries"))
         silver.replace(accepted(best).drop("reasons", "broker_time"))

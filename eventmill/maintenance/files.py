@@ -19,7 +19,7 @@ def live_files(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
 
 
 def retired_files(table: Table) -> DataFrame:
-    """``folder``, ``path``, ``length`` and ``retired_at`` of the replaced files still on storage."""
+    """``folder``, ``path``, ``length`` and ``retired_at`` of replaced files still on storage."""
     pointers = table.spark.read.schema("published_at timestamp, retired array<string>")
     versions = [table.folder.path("versions")] if table.exists() else []
     retirements = pointers.json(versions, pathGlobFilter="*.json").select(
@@ -52,4 +52,5 @@ def _list_files(table: Table, folders: Sequence[str]) -> DataFrame:
     """Let Spark list the data files in parallel; without ``content`` it opens none of them."""
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     folder = F.regexp_extract("path", r".*/(data/write=.*)/[^/]+$", 1).alias("folder")
-    return listing.load([table.folder.path(name) for name in folders]).select(folder, "path", "length")
+    files = listing.load([table.folder.path(name) for name in folders])
+    return files.select(folder, "path", "length")

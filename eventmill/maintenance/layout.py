@@ -71,7 +71,8 @@ def file_number() -> Column:
 def _rank_bucket(rows: DataFrame, name: str) -> Column:
     """The expression for ``BUCKETS`` times the share of ``rows`` that have a smaller value."""
     value = F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
-    ranked = with_ranks(value_counts(rows.select(value.alias("value")), [], ["value"]), [], ["value"])
+    counts = value_counts(rows.select(value.alias("value")), [], ["value"])
+    ranked = with_ranks(counts, [], ["value"])
     bucket = divide_down((F.col("last_rank") - F.col("copies")) * BUCKETS, F.col("group_size"))
     least_values = dict(ranked.groupBy(bucket).agg(F.min("value")).collect())
     # Entry i is the least value above bucket i, so a value's bucket is how many it has reached.

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.functions.collections import map_of
 from eventmill.functions.numbers import divide_up
 from eventmill.maintenance.files import live_files
 from eventmill.maintenance.layout import clustered, row_position
@@ -92,13 +93,13 @@ def compact(
     )
     if not plan:
         return
-    folders, slots, tasks = [], [], 0
+    folders, slots, tasks = [], {}, 0
     for step in plan:
         folders += step.folders
-        slots += [F.lit(step.partition), F.lit([tasks, step.wanted])]
+        slots[step.partition] = F.lit([tasks, step.wanted])
         tasks += step.wanted
-    slot = F.create_map(*slots)[partition]
-    task = (slot[0] + F.pmod(row_position(), slot[1])).cast("int")
+    first_task, task_count = (map_of(slots)[partition][index] for index in range(2))
+    task = (first_task + F.pmod(row_position(), task_count)).cast("int")
     rows = table.read(folders)
     arranged = rows.withColumn("_task", task).repartitionById(tasks, "_task").select(*rows.columns)
     publish_rewrite(rows, arranged, table, folders, now)

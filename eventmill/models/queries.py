@@ -16,7 +16,8 @@ def purchase_propensity_model(
 ) -> DataFrame:
     """Train a conversion model on the earlier requests and score those of the last four days."""
     requests = load(spark, data_dir, "feature_requests")
-    featured = checkpoint(propensity.request_features(requests, load(spark, data_dir, "silver_events")))
+    events = load(spark, data_dir, "silver_events")
+    featured = checkpoint(propensity.request_features(requests, events))
     cutoff = shift(time_literal(latest_time(requests, "request_time")), -scored_span)
     model_path = Workspace(spark, "propensity").path("model")
     propensity.train(featured.where(F.col("request_time") <= cutoff), model_path)
@@ -27,7 +28,8 @@ def purchase_propensity_model(
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the users into five segments, and save the scaling and the segment centres."""
     events = load(spark, data_dir, "silver_events")
-    traits = checkpoint(segments.user_traits(events, events.agg(F.max("ingestion_timestamp")).scalar()))
+    last_ingest = events.agg(F.max("ingestion_timestamp")).scalar()
+    traits = checkpoint(segments.user_traits(events, last_ingest))
     if traits.isEmpty():
         return traits.withColumn("segment", F.lit(0))
     model = segments.fit_segments(traits)

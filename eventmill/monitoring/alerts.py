@@ -101,7 +101,7 @@ class MeanAbove(AlertRule):
 
 @dataclass(frozen=True, kw_only=True)
 class CounterStalled(AlertRule):
-    """A counter series reports but has not risen ``within`` that time. A silent one never alerts."""
+    """A counter series reports but has not risen ``within`` that time. A silent one is ignored."""
 
     within: timedelta
 

@@ -69,9 +69,10 @@ def intake_backlog(
     so_far = Window.partitionBy("topic").orderBy("minute_start")
     elapsed = micros_between(F.min("minute_start").over(so_far), "minute_start") / micros(MINUTE)
     surplus = F.sum("arrivals").over(so_far) - (elapsed + 1) * intake_per_minute
+    lowest_surplus = F.least(F.min("surplus").over(so_far), F.lit(0.0))
     return (
         minutes.withColumn("surplus", surplus)
-        .withColumn("backlog", F.col("surplus") - F.least(F.min("surplus").over(so_far), F.lit(0.0)))
+        .withColumn("backlog", F.col("surplus") - lowest_surplus)
         .withColumn("over_limit", F.col("backlog") > limit)
         .drop("surplus")
     )

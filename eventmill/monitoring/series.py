@@ -57,7 +57,7 @@ def select_samples(samples: DataFrame, *metrics: str, **labels: str) -> DataFram
 
 
 def instant_values(selected: DataFrame, grid: Grid = SCRAPE_GRID) -> DataFrame:
-    """Each of the ``selected`` samples once for every ``tick`` at which it is the newest valid one."""
+    """Each ``selected`` sample once for every ``tick`` at which it is the newest valid one."""
     time = F.unix_micros("sample_time")
     blocks = overlapping_blocks(selected, time, micros(grid.block), micros(grid.lookback))
     superseded_at = F.lead(time).over(Window.partitionBy(*SERIES, "block").orderBy("sample_time"))
@@ -87,7 +87,7 @@ def counter_rates(
 
     def rate(span: timedelta) -> Column:
         inside = shift("since", span) >= F.col("tick")
-        rise, since, until = (F.when(inside, F.col(name)) for name in ("rise", "since", "sample_time"))
+        rise, since, until = (F.when(inside, F.col(n)) for n in ("rise", "since", "sample_time"))
         return F.try_divide(F.sum(rise), seconds_between(F.min(since), F.max(until)))
 
     return (
@@ -102,7 +102,7 @@ def counter_rates(
 
 
 def with_rises(selected: DataFrame, grid: Grid = SCRAPE_GRID) -> DataFrame:
-    """Add each counter sample's ``rise`` since the one before, however long ago; 0 for the first."""
+    """Add each counter sample's ``rise`` since the one before, however long ago; at first 0."""
     slices = floor_time("sample_time", grid.block)
     pairs = with_previous(selected, SERIES, ["sample_time"], ["sample_value"], slices)
     rise = F.coalesce(_rise(F.col("previous.sample_value")), F.lit(0.0))
@@ -121,5 +121,6 @@ def _with_ticks(blocks: DataFrame, start: Column, end: Column, grid: Grid) -> Da
     earliest = F.greatest(start, F.col("block"))
     first = earliest + F.pmod(-earliest, step)
     last = F.least(end, F.col("block") + micros(grid.block) - 1)
-    ticks = blocks.withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last, step))))
+    instants = F.when(first <= last, F.sequence(first, last, step))
+    ticks = blocks.withColumn("tick", F.explode(instants))
     return ticks.withColumn("tick", F.timestamp_micros("tick"))

@@ -21,14 +21,15 @@ class ServiceLevels:
     max_lag_messages: float = 1000
 
     def judge(self, measured: DataFrame) -> DataFrame:
-        """Add a verdict on each of the ``MEASURES``, and ``slas_passed``. Null and NaN never pass."""
+        """Add a verdict on each of the ``MEASURES``, and ``slas_passed``. Null and NaN fail."""
         lag, throughput, latency = map(nan_to_null, MEASURES)
         fast, caught_up = latency < self.max_latency_seconds, lag < self.max_lag_messages
+        busy = throughput > 0
         return measured.withColumns(
             {
                 "latency_sla": F.when(fast, "PASSED").otherwise("FAILED"),
                 "kafka_lag_sla": F.when(caught_up, "PASSED").otherwise("FAILED"),
-                "throughput_sla": F.when(throughput > 0, "PASSED").otherwise("WARNING (No Traffic)"),
+                "throughput_sla": F.when(busy, "PASSED").otherwise("WARNING (No Traffic)"),
                 "slas_passed": F.coalesce(fast & caught_up, F.lit(False)),
             }
         )
@@ -70,7 +71,7 @@ def hourly_compliance(
     levels: ServiceLevels = SERVICE_LEVELS,
     grid: series.Grid = series.SCRAPE_GRID,
 ) -> DataFrame:
-    """Per hour, the share of ticks at which each job met the latency level and each group the lag."""
+    """Per hour, the share of ticks at which each job's latency and each group's lag complied."""
     selected = series.select_samples(
         samples, series.CONSUMER_LAG, series.PROCESSING_SECONDS, group="consumergroup"
     )

@@ -40,7 +40,8 @@ instants AS (
         arg_max(sample_value, sample_time) AS value,
         arg_max(consumer_group, sample_time) AS consumer_group,
         sum(rise) FILTER (reach <= 60) * 1e6
-            / (epoch_us(newest_time) - epoch_us(min(previous_time) FILTER (reach <= 60))) AS rate_1m,
+            / (epoch_us(newest_time) - epoch_us(min(previous_time) FILTER (reach <= 60)))
+            AS rate_1m,
         sum(rise) FILTER (reach <= 300) * 1e6
             / (epoch_us(newest_time) - epoch_us(min(sample_time))) AS rate_5m
     FROM in_range GROUP BY metric, series_id, tick

@@ -70,7 +70,7 @@ def silences(
 
 
 def streaks(rows: DataFrame, keys: Sequence[str], time: str, step: timedelta) -> DataFrame:
-    """``streak_start`` and ``streak_end`` of every unbroken streak of rows exactly ``step`` apart."""
+    """``streak_start`` and ``streak_end`` of every streak of rows exactly ``step`` apart."""
     pieces = _join_up(_with_piece(rows, keys, time, step), keys, time, step)
     return pieces.groupBy(*keys, "streak_start").agg(F.max("_last").alias("streak_end"))
 

@@ -138,7 +138,8 @@ def _across_slices(
     folds = {**earlier, **overall}
     summary = sliced.groupBy(_SLICE).agg(*(f.result().alias(name) for name, f in folds.items()))
     whole_key = Window.partitionBy(*(F.col(_SLICE)[key] for key in keys))
-    before = whole_key.orderBy(F.col(_SLICE)["_position"]).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = whole_key.orderBy(F.col(_SLICE)["_position"])
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return summary.select(
         _SLICE,
         *(fold.aggregate(name).over(before).alias(name) for name, fold in earlier.items()),

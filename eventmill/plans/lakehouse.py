@@ -36,6 +36,7 @@ class Lakehouse:
         Features are materialised up to the last arrival. Loading a ``batch`` again is harmless.
         """
         land(messages, self.bronze, batch)
-        insert_new_events(DECODERS[wire_format](messages), self.silver, self.refused_messages, batch)
+        decoded = DECODERS[wire_format](messages)
+        insert_new_events(decoded, self.silver, self.refused_messages, batch)
         events = set_aside_anonymous(self.silver.read(), self.anonymous_events)
         return refresh(events, self.serving, end=latest_time(messages, "broker_time"))

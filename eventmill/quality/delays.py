@@ -69,7 +69,7 @@ def approximate_delay_percentiles(
 
 
 def clock_faults(events: DataFrame, tolerance: timedelta = timedelta(days=30)) -> DataFrame:
-    """Per sender, the rows whose timestamp is not within ``tolerance`` of their ingestion, by cause.
+    """Per sender and cause, the rows whose timestamp is over ``tolerance`` from their ingestion.
 
     The ``fault`` names the unit in which the number would make sense, or is ``missing`` or
     ``implausible``. Such rows land in wrong windows, or in none, without failing any gate.

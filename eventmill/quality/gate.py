@@ -146,7 +146,10 @@ def acceptance_check(spark: SparkSession, path: str) -> DataFrame:
         .when(F.col("null_users") > 0, NULL_USER.name)
         .when(F.col("invalid_types") > 0, INVALID_TYPE.name)
     )
-    figures = (F.lit(n).cast("bigint").alias(name) for name, n in zip(measures, counts, strict=True))
+    figures = (
+        F.lit(count).cast("bigint").alias(name)
+        for name, count in zip(measures, counts, strict=True)
+    )
     outcome = F.when(failure.isNull(), "PASSED").otherwise("FAILED")
     return spark.range(1).select(*figures).withColumns({"failure": failure, "outcome": outcome})
 

@@ -48,7 +48,7 @@ class AlertNotifier:
             self.recent_samples.replace(selected.where(still_valid).distinct(), batch)
 
     def finish(self) -> None:
-        """Declare the input complete, which releases a tick that lies exactly on its last sample."""
+        """Declare the input complete, which releases a tick exactly on its last sample."""
         selected = self.recent_samples.read()
         clock = latest_time(selected, "sample_time")
         if clock and not (clock - EPOCH) % self.rule.grid.step:
@@ -117,7 +117,8 @@ class AlertNotifier:
         )
 
     def _notification_ticks(self) -> dict[str, Column]:
-        return {"firing": shift("active_since", self.rule.time_to_fire), "resolved": F.col("ended_at")}
+        fired_at = shift("active_since", self.rule.time_to_fire)
+        return {"firing": fired_at, "resolved": F.col("ended_at")}
 
 
 def _by(time: str, limit: Column) -> Column:

@@ -53,7 +53,8 @@ class IngestJob:
         queries = {}
         try:
             for name, (stream, sink) in outputs.items():
-                queries[name] = runner.start(stream, sink, f"{self.checkpoints}/{name}", self.interval)
+                checkpoint = f"{self.checkpoints}/{name}"
+                queries[name] = runner.start(stream, sink, checkpoint, self.interval)
         except Exception:
             for query in queries.values():
                 query.stop()

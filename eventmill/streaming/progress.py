@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventmill.functions.collections import map_of
 from eventmill.monitoring.series import BATCH_SECONDS, CONSUMER_LAG, MESSAGES_IN, PROCESSING_SECONDS
 from eventmill.sources.tables import Batch, Table
 
@@ -62,7 +63,10 @@ def progress_samples(
     """
     so_far = Window.partitionBy("query").orderBy("batch_id")
     totals = batches.withColumns(
-        {"consumed": F.sum("input_rows").over(so_far), "dropped": F.sum("dropped_rows").over(so_far)}
+        {
+            "consumed": F.sum("input_rows").over(so_far),
+            "dropped": F.sum("dropped_rows").over(so_far),
+        }
     )
     measures = {
         BATCH_SECONDS: F.col("seconds"),
@@ -72,7 +76,7 @@ def progress_samples(
         CONSUMER_LAG: F.coalesce("offsets_behind", F.lit(topic_size) - F.col("consumed")),
         DROPPED_LATE_ROWS: F.col("dropped"),
     }
-    values = F.array(*(value.cast("double") for value in measures.values()))
+    values = map_of({metric: value.cast("double") for metric, value in measures.items()})
     labels = {
         "consumergroup": F.concat_ws("-", F.lit(instance), "query"),
         "instance": F.lit(instance),
@@ -80,13 +84,12 @@ def progress_samples(
     }
     label_pattern = "{" + ",".join(f'{label}="%s"' for label in labels) + "}"
     return (
-        totals.withColumn("measures", F.map_from_arrays(F.lit(list(measures)), values))
-        .select("*", F.explode("measures").alias("metric", "sample_value"))
+        totals.select("*", F.explode(values).alias("metric", "sample_value"))
         .where(F.col("sample_value").isNotNull())
         .select(
             "metric",
             F.format_string(label_pattern, *labels.values()).alias("series_id"),
-            F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values())).alias("series_labels"),
+            map_of(labels).alias("series_labels"),
             F.col("finished_at").alias("sample_time"),
             "sample_value",
         )

@@ -126,7 +126,8 @@ def ingest_avro_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_time",
         metadata_text(),
     )
-    refused = quarantine.read().select("partition_id", "msg_offset", F.col("reason").alias("outcome"))
+    outcome = F.col("reason").alias("outcome")
+    refused = quarantine.read().select("partition_id", "msg_offset", outcome)
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
@@ -191,15 +192,17 @@ def stream_lag_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     notifier = AlertNotifier(
         workspace.table("notifications"), workspace.table("runs"), workspace.table("recent")
     )
-    samples = Replay(load(spark, data_dir, "metric_samples"), workspace.path("feed"), ["sample_time"])
-    drain(samples.release().stream(), notifier.write, workspace.path("checkpoint"))
+    samples = load(spark, data_dir, "metric_samples")
+    feed = Replay(samples, workspace.path("feed"), ["sample_time"]).release()
+    drain(feed.stream(), notifier.write, workspace.path("checkpoint"))
     notifier.finish()
     names = {"subject": "consumer_group", "value": "total_lag"}
     return notifier.notifications.read().withColumnsRenamed(names)
 
 
 def _topic(workspace: Workspace, data_dir: str, table: str = "topic_messages") -> DataFrame:
-    return Replay(load(workspace.spark, data_dir, table), workspace.path("topic")).release().stream()
+    messages = load(workspace.spark, data_dir, table)
+    return Replay(messages, workspace.path("topic")).release().stream()
 
 
 def _ingest_job(workspace: Workspace, **options) -> IngestJob:

@@ -30,7 +30,10 @@ WITH {DECODED_MESSAGES}
 SELECT {MINUTE_TOTALS} FROM first_arrivals WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
-STREAM_USER_METRICS = f"WITH {DECODED_MESSAGES} SELECT {USER_TOTALS} FROM first_arrivals GROUP BY ALL"
+STREAM_USER_METRICS = f"""
+WITH {DECODED_MESSAGES}
+SELECT {USER_TOTALS} FROM first_arrivals GROUP BY ALL
+"""
 
 STREAM_ONLINE_FEATURES = f"""
 WITH {DECODED_MESSAGES}

@@ -29,7 +29,8 @@ def late_event_sink(side_table: Table, delay: timedelta = WATERMARK_DELAY) -> Si
 
     def write(decoded: DataFrame, batch: Batch) -> None:
         earlier_mark = side_table.version().noted_time("high_mark")
-        with cached(decoded.select(*MESSAGE_COLUMNS, "event_id", "event_type", "event_time")) as rows:
+        logged = decoded.select(*MESSAGE_COLUMNS, "event_id", "event_type", "event_time")
+        with cached(logged) as rows:
             high_mark = later(earlier_mark, latest_time(rows, "event_time"))
             late = late_messages(rows, delay, earlier_mark).hint("rebalance")
             side_table.append(late, batch, notes={"high_mark": high_mark})
@@ -63,7 +64,8 @@ def quality_sink(windows: KeyedTable, window_minutes: int = 5) -> Sink:
             INVALID_TYPE.violations().alias("invalid_types"),
         )
         window = F.window("minute", f"{window_minutes} minutes", "1 minute")
-        windows.upsert(minutes.select(window["start"].alias("window_start"), *QUALITY_COUNTS), batch)
+        changes = minutes.select(window["start"].alias("window_start"), *QUALITY_COUNTS)
+        windows.upsert(changes, batch)
 
     return write
 

@@ -45,7 +45,8 @@ def outages(history: DataFrame) -> DataFrame:
         )
     )
     good = F.col("good")
-    counted = running(observations, ["deployment"], ["time"], {"successes": total(good.cast("int"))})
+    successes = {"successes": total(good.cast("int"))}
+    counted = running(observations, ["deployment"], ["time"], successes)
     started_at, recovered_at = (F.min(F.when(state, F.col("time"))) for state in (~good, good))
     streak = (F.col("successes") - good.cast("int")).alias("streak")
     streaks = counted.groupBy("deployment", streak).agg(
@@ -73,7 +74,8 @@ def regressions(
     )
     number = F.col("number")
     counted = running(runs, ["deployment"], ["recorded_at"], {"number": total(F.lit(1))})
-    before = Window.partitionBy("deployment", "block").orderBy(number).rowsBetween(-baseline_runs, -1)
+    in_order = Window.partitionBy("deployment", "block").orderBy(number)
+    before = in_order.rowsBetween(-baseline_runs, -1)
 
     def baseline(name: str) -> Column:
         values = F.sort_array(F.collect_list(name).over(before))
@@ -83,7 +85,7 @@ def regressions(
     slower = F.col("latency") > F.col("base_latency") * factor
     return (
         overlapping_blocks(counted, number, runs_per_block, baseline_runs)
-        .withColumns({"base_throughput": baseline("throughput"), "base_latency": baseline("latency")})
+        .withColumns({f"base_{name}": baseline(name) for name in ("throughput", "latency")})
         .where((number >= F.col("block")) & (number > baseline_runs))
         .withColumn("regressed", less_traffic | slower)
         .drop("number", "block")
@@ -119,7 +121,8 @@ def error_budget(history: DataFrame, allowed_percent: float = 5, days: int = 7)
         .dropna(subset="run_date")
     )
     by_date = Window.partitionBy("deployment").orderBy(F.unix_date("run_date"))
-    runs, failures = (F.sum(n).over(by_date.rangeBetween(1 - days, 0)) for n in ("runs", "failures"))
+    recent = by_date.rangeBetween(1 - days, 0)
+    runs, failures = F.sum("runs").over(recent), F.sum("failures").over(recent)
     return daily.withColumn("budget_used", failures * 100 / (runs * allowed_percent))
 
 

@@ -47,13 +47,15 @@ def validation_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_flakiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each deployment's checks fail at first, and how often a retry heals them."""
-    return flakiness(load(spark, data_dir, "validation_runs"), load(spark, data_dir, "check_results"))
+    runs = load(spark, data_dir, "validation_runs")
+    return flakiness(runs, load(spark, data_dir, "check_results"))
 
 
 def sla_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded run judged against the latency, lag and throughput service levels."""
     judged = history.judge_history(load(spark, data_dir, "run_history"))
-    return judged.select("deployment", "recorded_at", *SLA_VERDICTS, "slas_passed", "metrics_missing")
+    verdicts = [*SLA_VERDICTS, "slas_passed", "metrics_missing"]
+    return judged.select("deployment", "recorded_at", *verdicts)
 
 
 def run_trend(spark: SparkSession, data_dir: str) -> DataFrame:

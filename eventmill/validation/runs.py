@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.functions.collections import map_of
 from eventmill.functions.numbers import is_finite
 from eventmill.functions.time import iso_text
 from eventmill.monitoring.service_levels import MEASURES, SERVICE_LEVELS, ServiceLevels
@@ -73,7 +74,9 @@ def run_validation_cycle(
     """
     verdicts = checkpoint(judge_runs(runs, checks, responses, levels))
     recorded_at = F.regexp_replace(iso_text("finished_at"), r"\.000000\z", "").alias("recorded_at")
-    entries = verdicts.select("deployment", recorded_at, "throughput", "latency", "kafka_lag", "status")
+    entries = verdicts.select(
+        "deployment", recorded_at, "throughput", "latency", "kafka_lag", "status"
+    )
     history.append(entries, batch)
     result = CycleResult(verdicts, verdicts.where(F.col("status") == "FAILED").count())
     if not result.passed:
@@ -82,7 +85,7 @@ def run_validation_cycle(
 
 
 def run_reports(verdicts: DataFrame, checks: DataFrame) -> DataFrame:
-    """One nested document per ``judge_runs`` row. ``run_id`` tells apart runs of the same second."""
+    """One nested document per ``judge_runs`` row. ``run_id`` tells apart runs of one second."""
     outcomes = (
         checks.where(F.col("outcome").isNotNull())
         .groupBy("run_id", "check_name")
@@ -97,10 +100,10 @@ def run_reports(verdicts: DataFrame, checks: DataFrame) -> DataFrame:
         F.translate(F.substring_index(timestamp, ".", 1), "-T:", "").alias("report_id"),
         timestamp.alias("timestamp"),
         F.when(F.col("status") == "SUCCESS", "PASSED").otherwise("FAILED").alias("overall_status"),
-        _map_of_columns(MEASURES).alias("metrics"),
+        map_of({name: F.col(name) for name in MEASURES}).alias("metrics"),
         F.struct(
             functional_tests.alias("functional_tests"),
-            _map_of_columns(SLA_VERDICTS).alias("sla_validation"),
+            map_of({name: F.col(name) for name in SLA_VERDICTS}).alias("sla_validation"),
         ).alias("test_results"),
     )
 
@@ -148,7 +151,3 @@ def _last_attempts(checks: DataFrame) -> DataFrame:
         passed = (F.col("check_name") == name) & (F.col("outcome") == "PASSED")
         all_passed &= F.max(F.when(passed, F.col("attempt"))).eqNullSafe(F.max("attempt"))
     return checks.groupBy("run_id").agg(all_passed.alias("checks_passed"))
-
-
-def _map_of_columns(names: tuple[str, ...]) -> Column:
-    return F.map_from_arrays(F.lit(list(names)), F.array(*names))

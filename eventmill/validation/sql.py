@@ -12,7 +12,7 @@ readings AS (
     SELECT run_id, metric_name,
         CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'request_failed'
             WHEN document IS NULL THEN 'bad_body'
-            WHEN coalesce(json_extract(document, '$.data.result')::VARCHAR, 'null') IN ('null', '[]')
+            WHEN coalesce(json_extract_string(document, '$.data.result'), '[]') = '[]'
                 THEN 'no_series'
             WHEN lower(element) IN ('nan', 'inf', '+inf', '-inf') THEN 'not_finite'
             WHEN regexp_full_match(element, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN 'ok'
@@ -26,7 +26,8 @@ readings AS (
 SERVICE_LEVEL_VERDICTS = """
     if(latency < 2, 'PASSED', 'FAILED') AS latency_sla,
     if(kafka_lag < 1000, 'PASSED', 'FAILED') AS kafka_lag_sla,
-    if(throughput > 0 AND NOT isnan(throughput), 'PASSED', 'WARNING (No Traffic)') AS throughput_sla,
+    if(throughput > 0 AND NOT isnan(throughput), 'PASSED', 'WARNING (No Traffic)')
+        AS throughput_sla,
     latency_sla = 'PASSED' AND kafka_lag_sla = 'PASSED' AS slas_passed"""
 
 JUDGED_RUNS = f"""{READINGS},
@@ -34,7 +35,9 @@ asked AS (
     SELECT *,
         coalesce(reading NOT IN ('ok', 'not_finite'), true) AS missing,
         if(missing, 0, metric_value) AS value
-    FROM (SELECT *, unnest(['kafka_lag', 'throughput', 'latency']) AS metric_name FROM validation_runs)
+    FROM (
+        SELECT *, unnest(['kafka_lag', 'throughput', 'latency']) AS metric_name FROM validation_runs
+    )
     LEFT JOIN readings USING (run_id, metric_name)
 ),
 measured AS (

@@ -66,7 +66,7 @@ def avro_block(entries, sized=False):
 def write_avro(event_id, user_id, type_index, timestamp_ms, blocks=(), app_version=None):
     """A schema 1 message, or with an ``app_version`` one of schema 2."""
     header = b"\x00" + (1 if app_version is None else 2).to_bytes(4, "big")
-    fields = [avro_string(event_id), avro_string(user_id), *map(avro_long, (type_index, timestamp_ms))]
+    fields = [*map(avro_string, (event_id, user_id)), *map(avro_long, (type_index, timestamp_ms))]
     tail = b"" if app_version is None else avro_string(app_version)
     return b"".join([header, *fields, *blocks, b"\x00", tail])
 

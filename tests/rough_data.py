@@ -168,7 +168,8 @@ def _responses(dice):
     def answer(result):
         return json.dumps({"status": "success", "data": {"result": result}})
 
-    numbers = ["1", "0.5", 1, 0.25, "0"] * 4 + ["2.0", "1e3", " +.5 ", "-inf", "NaN", "n/a", "1d", None]
+    numbers = ["1", "0.5", 1, 0.25, "0"] * 4
+    numbers += ["2.0", "1e3", " +.5 ", "-inf", "NaN", "n/a", "1d", None]
     bodies = [answer([{"value": [1, number]}, {"value": [1, "9"]}]) for number in numbers]
     bodies += [answer([]), answer(None), answer([1, "2"]), answer([{"value": [1]}]), "{}"]
     bodies += [None, "<html>", "[]", bodies[0][:-1], bodies[0] + "x"]
@@ -182,7 +183,8 @@ def _responses(dice):
 
 def _recorded_run(dice):
     time = at(minutes=20 * dice.randrange(200), microseconds=dice.choice([0, 0, 250]))
-    text = dice.choice([time.replace(tzinfo=None).isoformat()] * 40 + ["never", "2025-02-30T00:00:00"])
+    not_times = ["never", "2025-02-30T00:00:00"]
+    text = dice.choice([time.replace(tzinfo=None).isoformat()] * 40 + not_times)
     return (
         dice.choice("xxxy"),
         text,
@@ -194,7 +196,8 @@ def _recorded_run(dice):
 
 
 def _file_actions(dice):
-    paths = [f"f{number}" for number in range(90)] + ["../a", "/b", "s3://c", "d/..", "e..f", "g/../h"]
+    paths = [f"f{number}" for number in range(90)]
+    paths += ["../a", "/b", "s3://c", "d/..", "e..f", "g/../h"]
     sizes = [0, 1, 900, MEBIBYTE, 40 * MEBIBYTE, 64 * MEBIBYTE, 128 * MEBIBYTE - 1, 128 * MEBIBYTE]
     return [
         (root, version, at(hours=12 * version), dice.choice(["add", "add", "remove"]), path)

@@ -170,7 +170,7 @@ def assert_matches_sql(result, data_dir, sql):
 
 
 def stated_queries(*modules):
-    """A pytest parameter ``(query, sql)`` for each query that its ``sql`` module has a constant for."""
+    """A pytest parameter ``(query, sql)`` for each query that has a constant of its name."""
     return [
         pytest.param(getattr(queries, name.lower()), getattr(sql, name), id=name.lower())
         for queries, sql in modules

@@ -93,7 +93,8 @@ ODD_AVRO = [
     write_avro("e", "u", 0, 1, [avro_long(2**60)]),
     write_avro("e", "u", 0, 1, [avro_long(-(2**63)) + avro_long(0)]),
     write_avro("e", "u", 0, 1, [avro_block([("k", b"\xed\xa0\x80")])]),
-    write_avro("e", "u", 0, 1, [avro_block([("k", "1")], True), avro_block([("j", ""), ("k", "2")])]),
+    write_avro("e", "u", 0, 1, [avro_block([("k", "1")], sized=True), avro_block([("j", "")])]),
+    write_avro("e", "u", 0, 1, [avro_block([("k", "1"), ("j", ""), ("k", "2")])]),
     write_avro("e", "u", 0, 1, app_version=""),
     write_avro("e", "u", 0, 1, app_version=b"\xff"),
     write_avro("e", "u", 0, 1, app_version="2.1")[:-1],
@@ -167,7 +168,8 @@ def test_publishing_gives_known_bytes_and_accounts_for_every_row(spark, workspac
         event(None, None, "signup", metadata={"k": None}),
     ]
     messages, quarantine = workspace.table("messages"), workspace.table("quarantine")
-    assert publish_events(frame(spark, "silver_events", rows), messages.append, quarantine) == (1, 1)
+    report = publish_events(frame(spark, "silver_events", rows), messages.append, quarantine)
+    assert (report.sent, report.rejected) == (1, 1)
     assert messages.read().first().payload.hex() == "0000000001046531027504d00f02026b027600"
     assert quarantine.read().first().reasons == [
         "missing_event_id",
@@ -180,7 +182,7 @@ def test_publishing_gives_known_bytes_and_accounts_for_every_row(spark, workspac
 def test_published_events_decode_to_themselves(spark, workspace):
     stamps = [0, -1, 63, 64, -65, 2**31, 2**63 - 1, -(2**63)]
     large = {f"k{number}": "é" * number * 3 for number in range(70)}
-    rows = [("", "\U0001f600" * n, "view", stamp, large, START, None) for n, stamp in enumerate(stamps)]
+    rows = [("", "\U0001f600" * n, "view", ms, large, START, None) for n, ms in enumerate(stamps)]
     events, messages = frame(spark, "silver_events", rows), workspace.table("messages")
     publish_events(events, messages.append, workspace.table("quarantine"))
     decoded = decode_avro(messages.read().selectExpr("payload", "now() AS broker_time"))
@@ -196,7 +198,8 @@ def test_publish_avro_events(spark, data_dir):
         if None not in required and row["event_type"] in TYPES:
             blocks = [avro_block(entries)] if entries else []
             index = TYPES.index(row["event_type"])
-            message = write_avro(row["event_id"], row["user_id"], index, row["timestamp_ms"], blocks)
+            event_id, user_id, timestamp_ms = required[:3]
+            message = write_avro(event_id, user_id, index, timestamp_ms, blocks)
             expected.append((row["event_id"], message.hex(), len(message)))
     assert_same_rows(tuples(queries.publish_avro_events(spark, data_dir)), expected)
 
@@ -216,7 +219,8 @@ def test_ingest_avro_messages(spark, data_dir):
 
 def in_arrival_order(data_dir, *tables):
     messages = [(rank, row) for rank, name in enumerate(tables) for row in stored(data_dir, name)]
-    messages.sort(key=lambda m: (m[1]["broker_time"], m[0], m[1]["partition_id"], m[1]["msg_offset"]))
+    messages.sort(key=lambda pair: (pair[0], pair[1]["partition_id"], pair[1]["msg_offset"]))
+    messages.sort(key=lambda pair: pair[1]["broker_time"])
     return [row for _, row in messages]
 
 

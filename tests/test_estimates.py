@@ -41,7 +41,11 @@ def test_active_users(spark, data_dir):
 
 
 def test_active_users_beyond_what_a_sketch_holds_exactly(spark, tmp_path):
-    rows = [event("e", f"u{n + 9_000 * day}", time=at(days=day)) for day in (0, 6, 7) for n in range(30_000)]
+    rows = [
+        event("e", f"u{number + 9_000 * day}", time=at(days=day))
+        for day in (0, 6, 7)
+        for number in range(30_000)
+    ]
     assert_active_users_are_close(spark, write_dataset(tmp_path, silver_events=rows))
 
 
@@ -62,7 +66,8 @@ def test_delay_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 def test_screening_never_misses_a_stored_id(spark, data_dir):
     held = {row["event_id"] for row in stored(data_dir, "silver_events")}
-    incoming = Counter(read_json(m["payload"])["event_id"] for m in stored(data_dir, "topic_messages"))
+    messages = stored(data_dir, "topic_messages")
+    incoming = Counter(read_json(message["payload"])["event_id"] for message in messages)
     incoming.pop(None, None)
     result = tuples(approx_stored_event_filter(spark, data_dir))
     assert_same_rows([row[:2] for row in result], incoming.items())
@@ -86,7 +91,8 @@ def test_purchase_reach_is_the_limit_of_iterating(spark, data_dir):
     visits, successors = defaultdict(set), defaultdict(Counter)
     for row in timed_events(data_dir):
         if row["user_id"] is not None and row["event_type"] in STEPS:
-            visits[row["source"], row["user_id"]].add((row["event_time"], STEPS.index(row["event_type"])))
+            step = STEPS.index(row["event_type"])
+            visits[row["source"], row["user_id"]].add((row["event_time"], step))
     for (source, _), steps in visits.items():
         steps = sorted(steps)
         for (time, step), following in zip(steps, [*steps[1:], None], strict=True):

@@ -105,7 +105,8 @@ def test_compaction_sizes_each_partition_by_its_own_bytes(spark, tmp_path):
     table = Table(spark, tmp_path, partition_by="part")
     part = F.when(F.col("id") % 100 > 1, "hot: 50%").when(F.col("id") % 100 == 1, "cold")
     for _ in range(3):
-        rows = spark.range(10_000, numPartitions=4).select(F.md5(F.col("id").cast("string")).alias("text"), part.alias("part"))
+        text = F.md5(F.col("id").cast("string")).alias("text")
+        rows = spark.range(10_000, numPartitions=4).select(text, part.alias("part"))
         table.append(rows)
     table.append(spark.createDataFrame([("x", "settled")], "text string, part string"))
     before, settled = tuples(table.read()), table.version().folders[-1]

@@ -57,7 +57,8 @@ def test_propensity_is_no_worse_than_conversion_rates_by_type(spark, data_dir):
 
 def test_propensity_ignores_scored_labels_and_later_events(spark, tmp_path_factory):
     def scores(label, later_events):
-        requests = [(n, "u", at(minutes=n), n % 3 % 2) for n in range(30)] + [(99, "u", at(days=5), label)]
+        training = [(number, "u", at(minutes=number), number % 3 % 2) for number in range(30)]
+        requests = [*training, (99, "u", at(days=5), label)]
         events = [event("e", "u", "click"), event("f", "u", "view", at(days=5)), *later_events]
         folder = tmp_path_factory.mktemp("requests")
         data_dir = write_dataset(folder, feature_requests=requests, silver_events=events)
@@ -105,7 +106,8 @@ def lag_history():
                 climb = dice.randint(2_600, 5_000)
             backlog, climb = (backlog + climb, climb) if backlog < 90_000 else (0, 0)
             value = float(backlog + dice.randrange(300))
-            rows.append((CONSUMER_LAG, group, {"consumergroup": group}, at(seconds=15 * step), value))
+            labels = {"consumergroup": group}
+            rows.append((CONSUMER_LAG, group, labels, at(seconds=15 * step), value))
     return rows
 
 

@@ -44,7 +44,8 @@ def test_running_equals_a_plain_window(rows, width, inclusive):
         overall={"everything": ordered.total("value")},
     )
     whole = Window.partitionBy("key")
-    so_far = whole.orderBy("position").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    last_row = 0 if inclusive else -1
+    so_far = whole.orderBy("position").rowsBetween(Window.unboundedPreceding, last_row)
     plain = [fold.result().over(so_far).alias(name) for name, fold in folds.items()]
     assert tuples(result) == tuples(rows.select("*", *plain, F.sum("value").over(whole)))
 
@@ -70,7 +71,8 @@ def test_blocks_must_be_at_least_as_wide_as_their_overlap(rows):
 def test_picks_take_whole_rows_and_put_nulls_lowest(spark):
     data = [("k", None, "first"), ("k", 2, None), ("k", 1, "middle"), (None, 1, "keyless")]
     table = spark.createDataFrame(data, "key string, rank int, label string")
-    assert tuples(first_by(table, ["key"], ["rank"])) == [(None, 1, "keyless"), ("k", None, "first")]
+    firsts = first_by(table, ["key"], ["rank"])
+    assert tuples(firsts) == [(None, 1, "keyless"), ("k", None, "first")]
     assert tuples(last_by(table, ["key"], ["rank"])) == [(None, 1, "keyless"), ("k", 2, None)]
 
 
@@ -82,7 +84,8 @@ def test_as_of_fold_equals_a_range_join(spark, rows):
     changes = rows.dropna().collect()
 
     def balance(key, position):
-        known = [c.value for c in changes if position is not None and c.key == key and c[1] <= position]
+        own = [change for change in changes if change.key == key and position is not None]
+        known = [change.value for change in own if change.position <= position]
         return sum(known) if known else None
 
     assert_same_rows(tuples(result), [(*probe, balance(*probe)) for probe in asked * 2])

@@ -44,7 +44,8 @@ def test_a_replay_reports_every_message_and_ends_without_lag(spark, typical_data
     samples = records(stream_progress_metrics(spark, typical_data).orderBy("sample_time"))
 
     def values(metric, query):
-        return [s["sample_value"] for s in samples if s["metric"] == metric and query in s["series_id"]]
+        of_query = [sample for sample in samples if query in sample["series_id"]]
+        return [sample["sample_value"] for sample in of_query if sample["metric"] == metric]
 
     for query in ("silver", "gold"):
         lag = values(series.CONSUMER_LAG, query)

@@ -148,7 +148,8 @@ def test_a_backfill_replaces_its_own_minutes_only(lake, silver):
     gold = lake.minute_counts
     backfill_minute_counts(silver(event("e"), event("f", time=at(minutes=1))), gold)
     backfill_minute_counts(silver(*[event("f", "u", "click", at(minutes=1))] * 2), gold)
-    assert tuples(gold.read().drop("window_end")) == [(at(), "view", 1), (at(minutes=1), "click", 2)]
+    counts = tuples(gold.read().drop("window_end"))
+    assert counts == [(at(), "view", 1), (at(minutes=1), "click", 2)]
 
 
 def test_loading_a_batch_twice_changes_no_table(spark, lake):
@@ -167,9 +168,11 @@ def test_a_rebuild_reads_only_its_dates_and_prefers_a_valid_retry(spark, lake):
     contents = [payload("old"), payload("e", None), payload("e", "fixed"), payload("new")]
     rows = [(0, day, at(days=day), content) for day, content in enumerate(contents)]
     land(frame(spark, "topic_messages", rows), lake.bronze)
-    rebuild_silver(lake.bronze, lake.silver, lake.invalid_messages, date(2025, 3, 10), date(2025, 3, 11))
+    dates = date(2025, 3, 10), date(2025, 3, 11)
+    rebuild_silver(lake.bronze, lake.silver, lake.invalid_messages, *dates)
     assert tuples(lake.silver.read(), "event_id", "user_id", "deliveries") == [("e", "fixed", 2)]
-    assert tuples(lake.invalid_messages.read(), "msg_offset", "reasons") == [(1, ["missing_user_id"])]
+    invalid = tuples(lake.invalid_messages.read(), "msg_offset", "reasons")
+    assert invalid == [(1, ["missing_user_id"])]
 
 
 def test_accepted_and_quarantined_messages_add_up(spark, lake, rough_data_dir):

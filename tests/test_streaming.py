@@ -6,7 +6,6 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER
 from eventmill.functions.time import MINUTE
@@ -35,7 +34,7 @@ from tests.support import (
 
 @pytest.fixture
 def crashing_writes(monkeypatch):
-    """Fail once just after each table write of the second batch, and restart the stream each time."""
+    """Fail once just after each table write of the second batch, and restart every time."""
     publish, crashed = Table.publish, set()
 
     def publish_then_crash(table, staged, retired, schema, batch=None, *others, **named):
@@ -126,7 +125,8 @@ def test_a_restarted_job_loses_and_doubles_nothing(spark, data_dir):
     result = tuples(queries.stream_silver_gold_restart(spark, data_dir))
     silver = f"""
         WITH {DECODED_MESSAGES}
-        SELECT date_trunc('minute', event_time), event_type, count(*) FROM first_arrivals GROUP BY ALL
+        SELECT date_trunc('minute', event_time), event_type, count(*)
+        FROM first_arrivals GROUP BY ALL
     """
     expected = {tuple(row.values()) for row in run_sql(data_dir, silver).to_pylist()}
     assert {row[:3] for row in result if row[2]} == expected
@@ -135,8 +135,9 @@ def test_a_restarted_job_loses_and_doubles_nothing(spark, data_dir):
 
 def test_the_job_ends_when_one_output_fails(spark, workspace):
     messages = frame(spark, "topic_messages", [(0, 0, at(), payload("e"))])
-    silver = workspace.store("silver", spark.range(1).select(F.lit("x").alias("event_id"), F.lit(1).alias("user_id")))
-    job = IngestJob(silver, workspace.table("gold"), workspace.table("bad"), workspace.path("state"))
+    silver = workspace.store("silver", spark.sql("SELECT 'x' AS event_id, 1 AS user_id"))
+    gold, quarantine = workspace.table("gold"), workspace.table("quarantine")
+    job = IngestJob(silver, gold, quarantine, workspace.path("checkpoints"))
     with pytest.raises(StreamingQueryException, match="SchemaChangeError"):
         job.run(Replay(messages, workspace.path("topic")).release().stream())
     assert not spark.streams.active
@@ -162,7 +163,8 @@ def test_a_latest_start_is_fixed_by_the_first_run(spark, tmp_path):
         message = (0, offset, at(seconds=offset), b"{}")
         pq.write_table(arrow_table("topic_messages", [message]), inbox / f"{offset}.parquet")
         stream = FolderTopic(str(inbox)).stream(spark, str(tmp_path))
-        runner.drain(stream, lambda rows, _: seen.extend(tuples(rows, "msg_offset")), tmp_path / "c")
+        offsets = stream.select("msg_offset")
+        runner.drain(offsets, lambda rows, _: seen.extend(tuples(rows)), tmp_path / "checkpoint")
     assert seen == [(1,), (2,)]
 
 
@@ -196,7 +198,8 @@ def test_a_late_event_joins_sessions_and_closed_ones_leave_the_state(spark, work
     tracker = SessionTracker(workspace.table("closed"), workspace.table("open"))
     for number, (event_minute, arrival_minute) in enumerate([(0, 0), (35, 35), (29, 39), (75, 75)]):
         content = payload(f"e{number}", time=at(minutes=event_minute))
-        messages = frame(spark, "topic_messages", [(0, number, at(minutes=arrival_minute), content)])
+        arrival = at(minutes=arrival_minute)
+        messages = frame(spark, "topic_messages", [(0, number, arrival, content)])
         tracker.write(decode_json(messages), Batch("test", number))
     assert tuples(tracker.closed.read()) == [("u", at(), at(minutes=35), 3, 0)]
     assert tuples(tracker.open_events.read(), "event_id") == [("e3",)]
