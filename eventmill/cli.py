@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmill.functions.time import HOUR, SECOND
+from eventmill.functions.times import HOUR, SECOND
 from eventmill.ingest.bronze import rebuild_silver
 from eventmill.ingest.decode import DECODERS
 from eventmill.ingest.publish import publish_events
@@ -87,10 +87,11 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def maintain(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Daily: cluster silver, compact gold and list the files that have expired."""
-    lake, now = Lakehouse(spark, args.lake), datetime.now(UTC)
+    lake = Lakehouse(spark, args.lake)
     daily_maintenance(
-        lake.silver, lake.minute_counts, now, args.cluster_by, retention=args.retention
+        lake.silver, lake.minute_counts, cluster_by=args.cluster_by, retention=args.retention
     )
+    now = datetime.now(UTC)
     silver = expired_files(lake.silver, now, args.retention)
     gold = expired_files(lake.minute_counts, now, args.retention)
     lake.expired_files.replace(silver.unionByName(gold))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import map_text
+from eventmill.functions.containers import map_text
 
 # The event types that senders may use. The order is that of the Avro enum.
 EVENT_TYPES = ("click", "view", "purchase")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from eventmill.events import EVENT_TYPES, source
 from eventmill.features.history import features_as_of
 from eventmill.features.view import USER_ACTIVITY, FeatureView
-from eventmill.functions.numbers import divide_up
-from eventmill.functions.time import HOUR, micros, micros_between, period_end, utc_date
+from eventmill.functions.numeric import divide_up
+from eventmill.functions.times import HOUR, micros, micros_between, period_end, utc_date
 
 
 def late_arrivals(events: DataFrame, view: FeatureView = USER_ACTIVITY) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import is_purchase
 from eventmill.features.view import USER_ACTIVITY, FeatureView
-from eventmill.functions.time import DAY, MICROSECOND, shift
+from eventmill.functions.times import DAY, MICROSECOND, shift
 from eventmill.operators.asof import fold_as_of
 from eventmill.operators.ordered import highest, total
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmill.features import audits, history, snapshot
 from eventmill.features.view import USER_ACTIVITY
-from eventmill.functions.time import latest_time
+from eventmill.functions.times import latest_time
 from eventmill.sources.datasets import load
 from eventmill.sources.workspace import Workspace
 

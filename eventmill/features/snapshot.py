@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.features.view import USER_ACTIVITY, FeatureView
-from eventmill.functions.time import later, shift, time_literal
+from eventmill.functions.times import later, shift, time_literal
 from eventmill.operators.joins import lookup_join
 from eventmill.operators.pick import last_by
 from eventmill.sources.tables import Table

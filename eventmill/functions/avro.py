@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import EVENT_TYPES, metadata_or_empty
 from eventmill.functions import avro_body
-from eventmill.functions.collections import has_repeats, map_keeping_last
+from eventmill.functions.containers import has_repeats, map_keeping_last
 
 FIRST_SCHEMA = 1
 SCHEMA_WITH_APP_VERSION = 2

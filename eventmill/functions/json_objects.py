@@ -8,7 +8,7 @@ the text's own hash. The parser finds it at the top level only if that brace clo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import bind
+from eventmill.functions.containers import bind
 
 FINAL_BRACE = r"\}[ \t\r\n]*+\z"
 STRICT_OPTIONS = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import is_purchase, source
-from eventmill.functions.time import floor_time, micros, micros_between, utc_date
+from eventmill.functions.times import floor_time, micros, micros_between, utc_date
 from eventmill.operators.gaps import with_sessions
 from eventmill.operators.ordered import lowest, with_overall, with_previous
 

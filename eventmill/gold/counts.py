@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.events import source
-from eventmill.functions.time import DAY, HOUR, MINUTE, floor_time, shift, utc_date
+from eventmill.functions.times import DAY, HOUR, MINUTE, floor_time, shift, utc_date
 from eventmill.sources.tables import Table
 
 # 2^15 registers: at most 32 KiB a sketch and a standard error of about 0.6 percent.

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER
-from eventmill.functions.collections import map_of
-from eventmill.functions.json import is_json_object, json_type
-from eventmill.functions.numbers import divide_down
-from eventmill.functions.time import HOUR, MINUTE, floor_time, micros_between
+from eventmill.functions.containers import map_of
+from eventmill.functions.json_objects import is_json_object, json_type
+from eventmill.functions.numeric import divide_down
+from eventmill.functions.times import HOUR, MINUTE, floor_time, micros_between
 from eventmill.ingest.contract import with_violations
 from eventmill.operators.ordered import with_previous
 from eventmill.operators.pick import first_by
@@ -22,7 +22,6 @@ EXPECTED_JSON_TYPES = {
     "timestamp": "number",
     "metadata": "object",
 }
-OFFSETS_PER_SLICE = 32_768
 
 
 def reconcile_deliveries(decoded: DataFrame) -> DataFrame:
@@ -96,17 +95,12 @@ def duplicate_deliveries(decoded: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE) -> DataFrame:
+def offset_gaps(messages: DataFrame) -> DataFrame:
     """Every run of offsets that is missing between two messages of a topic's partition."""
     partition = ["topic", "partition_id"]
     offset, before = F.col("msg_offset"), F.col("previous.msg_offset")
-    neighbours = with_previous(
-        messages.select(*partition, "msg_offset", "broker_time"),
-        partition,
-        ["msg_offset"],
-        ["broker_time"],
-        slices=divide_down(offset, offsets_per_slice),
-    )
+    positions = messages.select(*partition, "msg_offset", "broker_time")
+    neighbours = with_previous(positions, partition, ["msg_offset"], ["broker_time"])
     return neighbours.where(offset > before + 1).select(
         *partition,
         (before + 1).alias("first_missing"),

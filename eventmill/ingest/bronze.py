@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER, MESSAGE_COLUMNS, SILVER_COLUMNS
-from eventmill.functions.time import utc_date
+from eventmill.functions.times import utc_date
 from eventmill.ingest.contract import accepted, rejected, with_violations
 from eventmill.ingest.decode import DECODERS
 from eventmill.operators.pick import first_by

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.functions import avro
-from eventmill.functions.collections import bind, has_repeats, map_keeping_last, once
-from eventmill.functions.json import is_intact, is_json_object, parse_sealed
-from eventmill.functions.time import from_epoch_millis
+from eventmill.functions.containers import bind, has_repeats, map_keeping_last, once
+from eventmill.functions.json_objects import is_intact, is_json_object, parse_sealed
+from eventmill.functions.times import from_epoch_millis
 from eventmill.session import configure
 
 # The members of a JSON event.

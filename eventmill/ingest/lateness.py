@@ -7,14 +7,12 @@ figures here are the worst case, a watermark that moves with every message.
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER
-from eventmill.functions.time import (
+from eventmill.functions.times import (
     MINUTE,
-    SECOND,
-    floor_time,
     micros,
     micros_between,
     period_end,
@@ -27,21 +25,15 @@ from eventmill.sources.workspace import checkpoint
 PROFILED_DELAY_MINUTES = (0, 1, 5, 10, 30, 60)
 
 
-def with_high_mark(decoded: DataFrame, slices: Column | None = None) -> DataFrame:
-    """Add ``window_end`` and ``high_mark`` to the messages that have an event time.
+def high_marks(decoded: DataFrame) -> DataFrame:
+    """The arrival, ``window_end`` and ``high_mark`` of every message that has an event time.
 
     The high mark is the greatest event time of all earlier arrivals, in any partition.
-    ``slices`` is passed on to ``running``.
     """
-    marked = running(
-        decoded.dropna(subset="event_time"),
-        [],
-        ARRIVAL_ORDER,
-        {"high_mark": highest("event_time")},
-        slices=slices,
-        inclusive=False,
-    )
-    return marked.withColumn("window_end", period_end("event_time", MINUTE))
+    times = decoded.select(*ARRIVAL_ORDER, "event_time").dropna(subset="event_time")
+    mark = {"high_mark": highest("event_time")}
+    marked = running(times, [], ARRIVAL_ORDER, mark, inclusive=False)
+    return marked.withColumn("window_end", period_end("event_time", MINUTE)).drop("event_time")
 
 
 def late_messages(
@@ -52,12 +44,12 @@ def late_messages(
     ``earlier_mark`` is the high mark that the batches before this one left.
     """
     high_mark = F.greatest("high_mark", time_literal(earlier_mark))
-    return (
-        with_high_mark(decoded, slices=floor_time("broker_time", SECOND))
+    late = (
+        high_marks(decoded)
         .withColumn("watermark_time", shift(high_mark, -delay))
         .where(F.col("window_end") <= F.col("watermark_time"))
-        .drop("high_mark")
     )
+    return decoded.join(late.drop("high_mark"), list(ARRIVAL_ORDER))
 
 
 def lateness_profile(
@@ -69,7 +61,7 @@ def lateness_profile(
     # The high mark takes several passes; only the first should pay for decoding.
     times = checkpoint(decoded.select(*ARRIVAL_ORDER, "event_time"))
     minutes = (
-        with_high_mark(times)
+        high_marks(times)
         .groupBy("window_end")
         .agg(F.count("*").alias("messages"), F.array(*late).alias("late"))
     )

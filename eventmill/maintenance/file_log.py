@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmill.functions.numbers import divide_down, divide_up
-from eventmill.functions.time import utc_date
+from eventmill.functions.numeric import divide_down, divide_up
+from eventmill.functions.times import utc_date
 from eventmill.maintenance.files import RETENTION, is_expired
 from eventmill.maintenance.rewrite import TARGET_FILE_BYTES
 from eventmill.operators.asof import fold_as_of

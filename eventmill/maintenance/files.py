@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import shift, time_literal
+from eventmill.functions.times import shift, time_literal
 from eventmill.sources.tables import Table
 
 # How long a retired file stays readable for queries that started before it was replaced.

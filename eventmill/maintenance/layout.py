@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.numbers import divide_down
+from eventmill.functions.numeric import divide_down
 from eventmill.operators.ranks import value_counts, with_ranks
 
 BUCKET_BITS = 8

@@ -12,19 +12,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import map_of
-from eventmill.functions.numbers import divide_up
+from eventmill.functions.containers import map_of
+from eventmill.functions.numeric import divide_up
 from eventmill.maintenance.files import live_files
 from eventmill.maintenance.layout import clustered, row_position
 from eventmill.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
+SMALLEST_TARGET_BYTES = 2**19
 
 
 class RowCountError(RuntimeError):
     """A rewrite gained or lost rows and was not published."""
 
 
+def parallel_target(table: Table) -> int:
+    """The usual target file size, lowered for a table too small to give every core a file."""
+    share = table.folder.size("data") // table.spark.sparkContext.defaultParallelism
+    return min(TARGET_FILE_BYTES, max(SMALLEST_TARGET_BYTES, share))
+
+
 def publish_rewrite(
     original: DataFrame,
     arranged: DataFrame,

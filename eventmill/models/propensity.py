@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.features.history import features_as_of
-from eventmill.functions.time import seconds_between
+from eventmill.functions.times import seconds_between
 from eventmill.models.classifier import fit_classifier, with_probability
 
 FEATURES = ("last_action", "staleness")

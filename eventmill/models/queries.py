@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import latest_time, shift, time_literal
+from eventmill.functions.times import latest_time, shift, time_literal
 from eventmill.models import lag_forecast, propensity, segments
 from eventmill.sources.datasets import load
 from eventmill.sources.workspace import Workspace, checkpoint

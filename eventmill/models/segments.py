@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.numbers import divide_down
-from eventmill.functions.time import HOUR, micros, micros_between
+from eventmill.functions.numeric import divide_down
+from eventmill.functions.times import HOUR, micros, micros_between
 from eventmill.gold.users import user_metrics
 
 TRAITS = ("total_events", "total_purchases", "idle_hours")

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import shift
+from eventmill.functions.times import shift
 from eventmill.monitoring import series
 from eventmill.operators.gaps import streaks, with_streak_start
 

@@ -6,8 +6,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmill.functions.numbers import is_finite
-from eventmill.functions.time import MICROSECOND, MINUTE, SECOND, floor_time, micros, micros_between
+from eventmill.functions.numeric import is_finite
+from eventmill.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    floor_time,
+    micros,
+    micros_between,
+)
 from eventmill.monitoring import series
 from eventmill.monitoring.series import SERIES
 from eventmill.operators.gaps import silences

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import MINUTE
+from eventmill.functions.times import MINUTE
 from eventmill.monitoring import alerts, analysis, series, service_levels
 from eventmill.sources.datasets import load
 from eventmill.sources.workspace import Workspace

@@ -11,8 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmill.functions.numbers import is_finite
-from eventmill.functions.time import floor_time, micros, seconds_between, shift
+from eventmill.functions.numeric import is_finite
+from eventmill.functions.times import floor_time, micros, seconds_between, shift
 from eventmill.operators.ordered import overlapping_blocks, with_previous
 
 # The names under which the broker and the stream job export their metrics.

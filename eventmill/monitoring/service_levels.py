@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.numbers import nan_to_null
-from eventmill.functions.time import HOUR, MINUTE, floor_time
+from eventmill.functions.numeric import nan_to_null
+from eventmill.functions.times import HOUR, MINUTE, floor_time
 from eventmill.monitoring import series
 
 MEASURES = ("kafka_lag", "throughput", "latency")

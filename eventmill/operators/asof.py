@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import row_hash
+from eventmill.functions.containers import row_hash
 from eventmill.operators.ordered import Fold, running
 
 

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import floor_time, micros, micros_between
+from eventmill.functions.times import floor_time, micros, micros_between
 
 WIDEST_SESSION_CELL = timedelta(minutes=10)
 STEPS_PER_SLICE = 1_440

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import row_hash
+from eventmill.functions.containers import row_hash
 from eventmill.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.numbers import divide_down, divide_up
+from eventmill.functions.numeric import divide_down, divide_up
 from eventmill.operators.ordered import running, total
 from eventmill.session import shuffle_partitions
 

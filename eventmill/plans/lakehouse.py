@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmill.functions.time import latest_time
+from eventmill.functions.times import latest_time
 from eventmill.ingest.bronze import bronze_table, land
 from eventmill.ingest.decode import DECODERS
 from eventmill.ingest.merge import insert_new_events

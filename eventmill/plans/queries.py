@@ -1,22 +1,22 @@
 """The entry points, run over a copy of a data set's silver table and its recorded messages."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.events import ARRIVAL_ORDER
-from eventmill.functions.time import SECOND, latest_time
+from eventmill.functions.times import SECOND, latest_time
 from eventmill.ingest.decode import decode_json
-from eventmill.ingest.merge import new_events
-from eventmill.maintenance.files import RETENTION, apply_retention, live_files, retired_files
-from eventmill.maintenance.rewrite import cluster, compact
+from eventmill.maintenance.audit import SilverAudit
+from eventmill.maintenance.files import RETENTION, apply_retention
+from eventmill.maintenance.rewrite import cluster, compact, parallel_target
 from eventmill.plans.lakehouse import Lakehouse
 from eventmill.plans.refresh import refresh, set_aside_anonymous
 from eventmill.sources.datasets import load, load_spread
 from eventmill.sources.replay import Replay
-from eventmill.sources.tables import Batch, Table
+from eventmill.sources.tables import Batch
 from eventmill.sources.workspace import Workspace, checkpoint
 from eventmill.streaming import runner
 from eventmill.streaming.landing import silver_sink
@@ -49,37 +49,25 @@ def maintenance_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, "live-maintenance")
     lake = _lake_with_silver(workspace, data_dir)
-    silver, messages = lake.silver, load(spark, data_dir, "topic_messages")
-    original = load(spark, data_dir, "silver_events").select("event_id")
-    arrivals = checkpoint(decode_json(messages).select("event_id", *ARRIVAL_ORDER))
-    inserts = checkpoint(new_events(arrivals, original))
-    last_arrival = F.max(F.struct(*ARRIVAL_ORDER))
-    topic = Replay(messages, workspace.path("topic"), batches=5).release(1)
-    sink = silver_sink(silver, lake.refused_messages)
-    ingest = runner.start(decode_json(topic.stream()), sink, lake.checkpoints, timedelta(0))
+    decoded = decode_json(load_spread(spark, data_dir, "topic_messages"))
+    audit, findings = SilverAudit(load(spark, data_dir, "silver_events"), decoded), []
+    topic = Replay(load(spark, data_dir, "topic_messages"), workspace.path("topic"), batches=5)
+    stream = decode_json(topic.release(1).stream())
+    sink = silver_sink(lake.silver, lake.refused_messages)
+    ingest = runner.start(stream, sink, lake.checkpoints, interval=timedelta(0))
     try:
         ingest.processAllAvailable()
-        pinned, end = silver.read(), latest_time(topic.released_rows(), "broker_time")
-        steps = {
-            "compact": lambda: compact(silver),
-            "cluster": lambda: cluster(silver, ["user_id"]),
-            "refresh": lambda: refresh(
-                set_aside_anonymous(pinned, lake.anonymous_events), lake.serving, end
-            ),
-            "expire": lambda: apply_retention(silver, datetime.now(UTC) + RETENTION + SECOND),
-        }
-        audits = []
+        steps = _steps_beside_ingest(lake, latest_time(topic.released_rows(), "broker_time"))
         for number, (name, step) in enumerate(steps.items(), start=1):
             topic.release(1)
             step()
             ingest.processAllAvailable()
-            released = F.struct(*ARRIVAL_ORDER) <= topic.released_rows().agg(last_arrival).scalar()
-            figures = _audit(silver, original.union(inserts.where(released).select("event_id")))
-            labels = (F.lit(number).alias("step_number"), F.lit(name).alias("step"))
-            audits.append(checkpoint(figures.select(*labels, "*")))
+            figures = checkpoint(audit.check(lake.silver, topic.released_rows()))
+            labels = F.lit(number).alias("step_number"), F.lit(name).alias("step")
+            findings.append(figures.select(*labels, "*"))
     finally:
         ingest.stop()
-    return reduce(DataFrame.unionByName, audits)
+    return reduce(DataFrame.unionByName, findings)
 
 
 def _lake_with_silver(workspace: Workspace, data_dir: str) -> Lakehouse:
@@ -88,15 +76,12 @@ def _lake_with_silver(workspace: Workspace, data_dir: str) -> Lakehouse:
     return lake
 
 
-def _audit(silver: Table, expected_ids: DataFrame) -> DataFrame:
-    """Compare the ids in ``silver`` with the expected ones by their number and summed hashes."""
-    side = F.col("side")
-    held = silver.read().select("event_id", F.lit(1).alias("side"))
-    totals = held.union(expected_ids.withColumn("side", F.lit(-1))).agg(
-        F.count_if(side > 0).alias("row_count"),
-        F.count_if(side < 0).alias("expected_rows"),
-        (F.sum(F.xxhash64("event_id").cast("decimal(28, 0)") * side) == 0).alias("consistent"),
-    )
-    files = {"live_files": live_files(silver), "retired_files": retired_files(silver)}
-    file_counts = {name: listing.agg(F.count("*")).scalar() for name, listing in files.items()}
-    return totals.fillna({"consistent": True}).withColumns(file_counts)
+def _steps_beside_ingest(lake: Lakehouse, end: datetime | None) -> dict[str, Callable[[], object]]:
+    silver, target_bytes = lake.silver, parallel_target(lake.silver)
+    before_rewrites = set_aside_anonymous(silver.read(), lake.anonymous_events)
+    return {
+        "compact": lambda: compact(silver, target_bytes),
+        "cluster": lambda: cluster(silver, ["user_id"], target_bytes),
+        "refresh": lambda: refresh(before_rewrites, lake.serving, end),
+        "expire": lambda: apply_retention(silver, datetime.now(UTC) + RETENTION + SECOND),
+    }

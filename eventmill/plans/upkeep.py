@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from eventmill.maintenance.files import RETENTION, apply_retention
 from eventmill.maintenance.rewrite import TARGET_FILE_BYTES, cluster, compact
@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 def daily_maintenance(
     silver: Table,
     gold: Table,
-    now: datetime,
+    now: datetime | None = None,
     cluster_by: Sequence[str] = ("user_id",),
     target_bytes: int = TARGET_FILE_BYTES,
     retention: timedelta = RETENTION,
@@ -22,12 +22,14 @@ def daily_maintenance(
     """Run the three steps in order and return how many files of each table were deleted.
 
     A step that fails stops the later ones. Streams and readers can keep running throughout.
+    ``now`` stands in for the clock, by which files are retired and expire.
     """
     cluster(silver, cluster_by, target_bytes, now)
     compact(gold, target_bytes, now)
+    as_of = now or datetime.now(UTC)
     deleted = {
-        "silver": apply_retention(silver, now, retention),
-        "gold": apply_retention(gold, now, retention),
+        "silver": apply_retention(silver, as_of, retention),
+        "gold": apply_retention(gold, as_of, retention),
     }
     log.info("maintenance finished; files deleted: %s", deleted)
     return deleted

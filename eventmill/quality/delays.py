@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.events import source
-from eventmill.functions.time import HOUR, floor_time, utc_date
+from eventmill.functions.times import HOUR, floor_time, utc_date
 from eventmill.operators.ranks import percentile, value_counts, with_ranks
 
 # The latency target and the gold stream's watermark delay, in milliseconds.

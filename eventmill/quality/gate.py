@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import EVENT_TYPES, source
-from eventmill.functions.time import shift
+from eventmill.functions.times import shift
 from eventmill.sources.tables import MissingTableError, read_stored
 from eventmill.sources.workspace import checkpoint
 

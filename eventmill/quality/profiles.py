@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.events import source
-from eventmill.functions.time import utc_date
+from eventmill.functions.times import utc_date
 from eventmill.quality.gate import INVALID_TYPE, NULL_USER, verdict
 
 

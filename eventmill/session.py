@@ -1,9 +1,12 @@
 """The Spark session and the few settings that the library depends on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 REQUIRED_SETTINGS = {
     # The default INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -36,4 +39,19 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share a shuffle in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the stateful queries that first start inside this block ``count`` state stores.
+
+    Spark takes that number from the shuffle width and keeps it for the life of the checkpoint.
+    Every store is committed in every batch, however little it holds. ``None`` changes nothing.
+    """
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

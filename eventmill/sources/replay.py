@@ -13,7 +13,7 @@ from eventmill.sources.folders import Folder
 from eventmill.sources.topics import file_stream
 
 DEFAULT_BATCHES = 3
-MIN_ROWS_PER_FILE = 2_500
+MIN_ROWS_PER_FILE = 5_000
 MAX_ROWS_PER_FILE = 2_000_000
 # Range boundaries come from a sample, so files aim at this share of their limit.
 FILL_FACTOR = 0.8

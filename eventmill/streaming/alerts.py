@@ -2,7 +2,7 @@
 
 A stateful function per consumer group would put the largest group's samples into one task. Here
 each micro-batch goes through the same distributed evaluation as the history does, and two small
-tables carry over what the next batch needs: each series' recent samples and each group's
+tables carry over what the next batch needs: each series' newest sample and each group's
 unfinished runs of breaches.
 """
 
@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventmill.functions.time import EPOCH, MICROSECOND, later, latest_time, shift, time_literal
+from eventmill.functions.times import EPOCH, MICROSECOND, later, latest_time, shift, time_literal
 from eventmill.monitoring.alerts import HIGH_LAG, TotalAbove
+from eventmill.monitoring.series import SERIES
 from eventmill.operators.gaps import streaks
+from eventmill.operators.pick import last_by
 from eventmill.sources.tables import Batch, Table
 from eventmill.sources.workspace import cached
 
@@ -45,7 +47,8 @@ class AlertNotifier:
             # More samples of the newest instant may follow, so a tick exactly there has to wait.
             self._evaluate(selected, clock - MICROSECOND if clock else None, batch)
             still_valid = shift("sample_time", self.rule.grid.lookback) >= time_literal(clock)
-            self.recent_samples.replace(selected.where(still_valid).distinct(), batch)
+            newest = last_by(selected.where(still_valid), SERIES, ["sample_time"])
+            self.recent_samples.replace(newest, batch)
 
     def finish(self) -> None:
         """Declare the input complete, which releases a tick exactly on its last sample."""
@@ -74,7 +77,10 @@ class AlertNotifier:
             self.open_runs.replace(unfinished.hint("rebalance"), batch, notes)
 
     def _runs(self, totals: DataFrame) -> DataFrame:
-        """The unfinished runs, continued by the new ticks, and the runs that begin among those."""
+        """The unfinished runs, continued by the new ticks, and the runs that begin among those.
+
+        ``ended_at`` is the tick after a run's last breach, so a streak starting there continues it.
+        """
         step = self.rule.grid.step
         breaches = totals.where(F.col("value") > self.rule.threshold)
         begun = streaks(breaches, ["subject"], "tick", step).select(
@@ -100,6 +106,7 @@ class AlertNotifier:
         return runs
 
     def _due(self, runs: DataFrame) -> DataFrame:
+        """The notifications of the runs that fired, as far as they are due and not yet sent."""
         ticks = self._notification_ticks()
         notifications = (
             F.struct(

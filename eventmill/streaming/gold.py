@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.features.view import USER_ACTIVITY, FeatureView
-from eventmill.functions.time import micros
+from eventmill.functions.times import micros
 from eventmill.ingest.merge import insert_new_events
 from eventmill.sources.tables import Batch, KeyedTable, Table
 from eventmill.streaming.runner import Sink

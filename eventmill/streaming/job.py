@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmill.ingest.decode import DECODERS
@@ -23,6 +24,7 @@ class IngestJob:
     The source, its start position and its intake cap belong to the stream that the job is given;
     see ``sources.topics``. With an ``interval`` of ``None`` the job ends once it has caught up.
     ``wall_clock`` stamps events with the time of their micro-batch instead of their arrival.
+    ``state_stores`` is how many partitions gold's state has, by default the shuffle width.
     ``bronze`` also keeps the raw messages, and ``progress`` a row for every micro-batch.
     """
 
@@ -35,6 +37,7 @@ class IngestJob:
     watermark_delay: timedelta = WATERMARK_DELAY
     count_retries: bool = True
     wall_clock: bool = False
+    state_stores: int | None = None
     bronze: Table | None = None
     progress: Table | None = None
 
@@ -45,16 +48,16 @@ class IngestJob:
             decoded = decoded.withColumn("ingestion_timestamp", F.current_timestamp())
         counts = closed_minute_counts(decoded, self.watermark_delay, self.count_retries)
         outputs = {
-            "silver": (decoded, silver_sink(self.silver, self.quarantine)),
-            "gold": (counts, closed_window_sink(self.gold)),
+            "silver": (decoded, silver_sink(self.silver, self.quarantine), None),
+            "gold": (counts, closed_window_sink(self.gold), self.state_stores),
         }
         if self.bronze is not None:
-            outputs["bronze"] = (messages, bronze_sink(self.bronze))
+            outputs["bronze"] = (messages, bronze_sink(self.bronze), None)
         queries = {}
         try:
-            for name, (stream, sink) in outputs.items():
+            for name, (stream, sink, stores) in outputs.items():
                 checkpoint = f"{self.checkpoints}/{name}"
-                queries[name] = runner.start(stream, sink, checkpoint, self.interval)
+                queries[name] = runner.start(stream, sink, checkpoint, self.interval, stores)
         except Exception:
             for query in queries.values():
                 query.stop()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmill.functions.collections import map_of
+from eventmill.functions.containers import map_of
 from eventmill.monitoring.series import BATCH_SECONDS, CONSUMER_LAG, MESSAGES_IN, PROCESSING_SECONDS
 from eventmill.sources.tables import Batch, Table
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import metadata_size, metadata_text, source
-from eventmill.functions.time import MINUTE, floor_time
+from eventmill.functions.times import MINUTE, floor_time
 from eventmill.gold.counts import add_minute_counts, minute_counts
 from eventmill.gold.users import add_user_metrics, user_metrics
 from eventmill.ingest.bronze import bronze_table
@@ -20,7 +20,7 @@ from eventmill.streaming import gold, landing, watch
 from eventmill.streaming.alerts import AlertNotifier
 from eventmill.streaming.job import IngestJob
 from eventmill.streaming.progress import progress_samples
-from eventmill.streaming.runner import drain
+from eventmill.streaming.runner import await_first_batch, drain, supervise
 from eventmill.streaming.sessions import SessionTracker
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -65,12 +65,18 @@ def stream_gold_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest job on half the topic, resume it for the rest, and count both outputs."""
+    """Let the ingest job stop with half the topic unread, resume it, and count both outputs.
+
+    A catch-up run ends where the topic ended when it began. The second half arrives meanwhile.
+    """
     workspace = Workspace(spark, "ingest-job")
     topic = Replay(load(spark, data_dir, "topic_messages"), workspace.path("topic"), batches=4)
     job = _ingest_job(workspace)
-    job.run(topic.release(batches=2).stream())
-    job.run(topic.release().stream())
+    first_run = job.start(topic.release(batches=2).stream()).values()
+    await_first_batch(first_run)
+    topic.release()
+    supervise(first_run, draining=True)
+    job.run(topic.stream())
     window = ["window_start", "event_type"]
     silver_counts = (
         job.silver.read()
@@ -212,6 +218,7 @@ def _ingest_job(workspace: Workspace, **options) -> IngestJob:
         quarantine=workspace.table("quarantine"),
         checkpoints=workspace.path("checkpoints"),
         interval=None,
+        state_stores=workspace.spark.sparkContext.defaultParallelism,
         **options,
     )
 
@@ -221,7 +228,8 @@ def _closed_minutes(spark: SparkSession, data_dir: str, count_retries: bool) ->
     table = workspace.table("gold")
     decoded = decode_json(_topic(workspace, data_dir))
     counts = gold.closed_minute_counts(decoded, count_retries=count_retries)
-    drain(counts, gold.closed_window_sink(table), workspace.path("checkpoint"))
+    cores = spark.sparkContext.defaultParallelism
+    drain(counts, gold.closed_window_sink(table), workspace.path("checkpoint"), state_stores=cores)
     return table.read()
 
 

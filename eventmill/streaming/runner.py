@@ -1,11 +1,13 @@
 """Start and supervise streaming queries whose output goes through a sink function."""
 
+import time
 from collections.abc import Callable, Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from eventmill.session import state_partitions
 from eventmill.sources.tables import Batch
 
 Sink = Callable[[DataFrame, Batch], None]
@@ -14,7 +16,11 @@ POLL_SECONDS = 5
 
 
 def start(
-    stream: DataFrame, sink: Sink, checkpoint: str, interval: timedelta | None = None
+    stream: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    interval: timedelta | None = None,
+    state_stores: int | None = None,
 ) -> StreamingQuery:
     """Feed ``sink`` a micro-batch every ``interval``; without one, until the input is used up.
 
@@ -29,16 +35,22 @@ def start(
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", str(checkpoint))
     if interval is None:
-        return writer.trigger(availableNow=True).start()
-    milliseconds = interval // timedelta(milliseconds=1)
-    return writer.trigger(processingTime=f"{milliseconds} milliseconds").start()
+        writer.trigger(availableNow=True)
+    else:
+        writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+    with state_partitions(stream.sparkSession, state_stores):
+        return writer.start()
 
 
 def drain(
-    stream: DataFrame, sink: Sink, checkpoint: str, interval: timedelta | None = None
+    stream: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    interval: timedelta | None = None,
+    state_stores: int | None = None,
 ) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
-    query = start(stream, sink, checkpoint, interval)
+    query = start(stream, sink, checkpoint, interval, state_stores)
     try:
         if interval is None:
             query.awaitTermination()
@@ -48,6 +60,12 @@ def drain(
         query.stop()
 
 
+def await_first_batch(queries: Collection[StreamingQuery]) -> None:
+    """Wait until every query has finished a micro-batch or has ended."""
+    while any(query.isActive and query.lastProgress is None for query in queries):
+        time.sleep(0.05)
+
+
 def supervise(
     queries: Collection[StreamingQuery],
     draining: bool = False,

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import latest_time, micros, micros_between, shift, time_literal
+from eventmill.functions.times import latest_time, micros, micros_between, shift, time_literal
 from eventmill.gold.behaviour import SESSION_GAP, session_events, summarise_sessions
 from eventmill.sources.tables import Batch, Table
 from eventmill.sources.workspace import cached

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER, MESSAGE_COLUMNS
-from eventmill.functions.time import MINUTE, floor_time, later, latest_time, shift
+from eventmill.functions.times import MINUTE, floor_time, later, latest_time, shift
 from eventmill.ingest.lateness import late_messages
 from eventmill.operators.gaps import silences
 from eventmill.operators.pick import last_by

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmill.functions.numbers import is_finite, nan_to_null
-from eventmill.functions.time import parse_iso, seconds_between, utc_date
+from eventmill.functions.numeric import is_finite, nan_to_null
+from eventmill.functions.times import parse_iso, seconds_between, utc_date
 from eventmill.monitoring.service_levels import MEASURES, SERVICE_LEVELS, ServiceLevels
 from eventmill.operators.ordered import overlapping_blocks, running, total
 from eventmill.operators.ranks import numbered

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import map_text
+from eventmill.functions.containers import map_text
 from eventmill.sources.datasets import load, load_run_tables, load_spread
 from eventmill.sources.tables import Table
 from eventmill.sources.workspace import Workspace

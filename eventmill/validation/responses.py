@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import once
-from eventmill.functions.json import is_json_object
+from eventmill.functions.containers import once
+from eventmill.functions.json_objects import is_json_object
 
 # Where an answer keeps its series and the first one's number, and how numbers are spelt there.
 RESULTS_PATH = "$.data.result"

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.collections import map_of
-from eventmill.functions.numbers import is_finite
-from eventmill.functions.time import iso_text
+from eventmill.functions.containers import map_of
+from eventmill.functions.numeric import is_finite
+from eventmill.functions.times import iso_text
 from eventmill.monitoring.service_levels import MEASURES, SERVICE_LEVELS, ServiceLevels
 from eventmill.sources.tables import Batch, Table
 from eventmill.sources.workspace import checkpoint

@@ -33,7 +33,7 @@ def test_a_day_in_the_lakehouse(spark, tmp_path):
     served = [("a", 1, "view"), ("b", 1, "purchase")]
     assert tuples(lake.serving.read(), "user_id", "total_events", "feature_type") == served
 
-    assert run("maintain", "--lake", root, "--retention", "-1") == 0
+    assert run("maintain", "--lake", root, "--retention", "0") == 0
     assert lake.expired_files.read().count() > 0
     ingest(1, payload("e", "a"), payload("g", None, time=at(hours=1)))
     assert tuples(lake.silver.read(), "event_id") == [("e",), ("f",), ("g",)]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import MICROSECOND
+from eventmill.functions.times import MICROSECOND
 from eventmill.maintenance import files, queries, rewrite
 from eventmill.maintenance.file_log import compaction_bins
 from eventmill.maintenance.sql import FILE_STATES

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventmill.functions.time import SECOND
+from eventmill.functions.times import SECOND
 from eventmill.operators import gaps, joins, ordered, ranks
 from eventmill.operators.asof import fold_as_of
 from eventmill.operators.pick import first_by, last_by

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmill.features.snapshot import END_NOTE, materialize
 from eventmill.features.view import USER_ACTIVITY
-from eventmill.functions.time import time_literal
+from eventmill.functions.times import time_literal
 from eventmill.gold.counts import backfill_minute_counts
 from eventmill.gold.users import apply_load, incremental_table, user_metrics
 from eventmill.ingest.bronze import land, rebuild_silver

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventmill.events import ARRIVAL_ORDER
-from eventmill.functions.time import MINUTE
+from eventmill.functions.times import MINUTE
 from eventmill.ingest.decode import decode_json
 from eventmill.ingest.sql import DECODED_MESSAGES
 from eventmill.monitoring.series import CONSUMER_LAG
@@ -43,10 +43,10 @@ def crashing_writes(monkeypatch):
             crashed.add(table.folder.root)
             raise OSError("planned crash")
 
-    def drain_with_restarts(*arguments):
+    def drain_with_restarts(*arguments, **options):
         while True:
             try:
-                return runner.drain(*arguments)
+                return runner.drain(*arguments, **options)
             except StreamingQueryException as error:
                 if "planned crash" not in str(error):
                     raise
@@ -133,6 +133,25 @@ def test_a_restarted_job_loses_and_doubles_nothing(spark, data_dir):
     assert_counts_every_timely_message([(*row[:2], row[3]) for row in result], data_dir)
 
 
+def test_a_job_that_is_stopped_in_the_middle_of_a_batch_resumes(spark, workspace, rough_data_dir):
+    messages = load(spark, rough_data_dir, "topic_messages")
+    topic = Replay(messages, workspace.path("topic"), batches=6).release()
+    tables = [workspace.table(name) for name in ("silver", "gold", "quarantine")]
+    job = IngestJob(*tables, workspace.path("checkpoints"), interval=None, wall_clock=True)
+    for query in job.start(topic.stream()).values():
+        runner.await_first_batch([query])
+        query.stop()
+    assert job.silver.version().number < 6
+    job.run(topic.stream())
+    decoded = decode_json(messages)
+    ids = decoded.select("event_id").dropna().distinct()
+    assert tuples(job.silver.read(), "event_id") == tuples(ids)
+    last_arrival = max(tuples(messages, "broker_time"))
+    assert min(tuples(job.silver.read(), "ingestion_timestamp")) > last_arrival
+    assert job.quarantine.read().count() == decoded.where("event_id IS NULL").count()
+    assert_counts_every_timely_message(tuples(job.gold.read().drop("window_end")), rough_data_dir)
+
+
 def test_the_job_ends_when_one_output_fails(spark, workspace):
     messages = frame(spark, "topic_messages", [(0, 0, at(), payload("e"))])
     silver = workspace.store("silver", spark.sql("SELECT 'x' AS event_id, 1 AS user_id"))

@@ -115,6 +115,9 @@ def test_upserts_rewrite_only_what_is_cheap(spark, tmp_path, rewrite_bytes, fold
         table.upsert(spark.range(size).withColumn("n", F.lit(1)), Batch("loader", number))
     assert tuples(table.read().groupBy("n").count()) == [(1, 19_998), (2, 1), (3, 1)]
     assert len(table.version().folders) == folders
+    if folders > 1:
+        with pytest.raises(ValueError, match="KeyedTable"):
+            read_stored(spark, tmp_path)
 
 
 def test_plain_parquet_is_read_from_a_folder_or_a_glob(spark, tmp_path):
