@@ -80,7 +80,10 @@ def gate(spark: SparkSession, args: argparse.Namespace) -> bool:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Hourly: validate silver, rebuild the user metrics and materialise the features."""
     lake = Lakehouse(spark, args.lake)
-    result = hourly_refresh(spark, lake.silver.folder.root, lake.serving, args.end, args.lookback)
+    quarantine = lake.anonymous_events if args.set_aside_anonymous else None
+    result = hourly_refresh(
+        spark, lake.silver.folder.root, lake.serving, args.end, args.lookback, quarantine
+    )
     log.info("refresh: %s", result.status)
     return True
 
@@ -178,6 +181,9 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(refresh, "lake")
     options.add_argument("--end", type=_utc_time, default=datetime.now(UTC), metavar="ISO_TIME")
     options.add_argument("--lookback", type=_hours, default=timedelta(0), metavar="HOURS")
+    options.add_argument(
+        "--set-aside-anonymous", action="store_true", help="quarantine rows without a user first"
+    )
 
     options = command(maintain, "lake")
     options.add_argument("--cluster-by", nargs="+", default=["user_id"], metavar="COLUMN")

@@ -20,11 +20,14 @@ def features_as_of(
 ) -> DataFrame:
     """Add the features and event time of the entity's newest row at the time of each request.
 
-    They are null if there is no row within the view's time to live, both ends included.
+    They are null if there is no row within the view's time to live, both ends included. History
+    outside the reach of all requests is skipped in the scan.
     """
+    earliest = requests.agg(shift(F.min(request_time), -view.ttl)).scalar()
+    latest = requests.agg(F.max(request_time)).scalar()
     matched = fold_as_of(
         requests,
-        view.rows(source),
+        view.rows(source).where(F.col(view.event_time).between(earliest, latest)),
         [view.key],
         probe_at=request_time,
         change_at=view.event_time,

@@ -7,24 +7,29 @@ from pyspark.sql import functions as F
 
 from eventmill.events import is_purchase, source
 from eventmill.functions.times import floor_time, micros, micros_between, utc_date
-from eventmill.operators.gaps import with_sessions
+from eventmill.operators.gaps import Sessions
 from eventmill.operators.ordered import lowest, with_overall, with_previous
 
 SESSION_GAP = timedelta(minutes=30)
+USER_SESSIONS = Sessions(("user_id",), "event_time", SESSION_GAP)
 SLICE_WIDTH = timedelta(minutes=10)
 FUNNEL_STEPS = ("view", "click", "purchase")
 
 
-def session_events(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The events that have a user and a time, each with the session that it belongs to."""
-    return with_sessions(_user_events(events), ["user_id"], "event_time", gap)
+def sessions_of(events: DataFrame, rule: Sessions = USER_SESSIONS) -> DataFrame:
+    """One row per session of the events that have a user and a time."""
+    usable = _user_events(events)
+    return count_session_events(usable, rule.merge(rule.spans(usable)), rule)
 
 
-def summarise_sessions(events: DataFrame) -> DataFrame:
-    """One row per session of ``session_events``, counting each event id once."""
-    session = ["user_id", "session_number", "session_start", "session_end"]
-    ids = events.groupBy(*session, "event_id").agg(F.bool_or(is_purchase()).alias("purchased"))
-    return ids.groupBy(*session).agg(
+def count_session_events(events: DataFrame, sessions: DataFrame, rule: Sessions) -> DataFrame:
+    """Add ``event_count`` and ``purchase_count`` to ``sessions``, counting each event id once."""
+    ids = (
+        rule.assign(events, sessions)
+        .groupBy(*sessions.columns, "event_id")
+        .agg(F.bool_or(is_purchase()).alias("purchased"))
+    )
+    return ids.groupBy(*sessions.columns).agg(
         F.count("event_id").alias("event_count"),
         F.count(F.when(F.col("purchased"), F.col("event_id"))).alias("purchase_count"),
     )

@@ -35,8 +35,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, split at pauses of 30 minutes or more."""
-    events = behaviour.session_events(load(spark, data_dir, "silver_events"))
-    return behaviour.summarise_sessions(events)
+    return behaviour.sessions_of(load(spark, data_dir, "silver_events"))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from eventmill.functions.json_objects import is_json_object, json_type
 from eventmill.functions.numeric import divide_down
 from eventmill.functions.times import HOUR, MINUTE, floor_time, micros_between
 from eventmill.ingest.contract import with_violations
+from eventmill.operators.joins import narrowed
 from eventmill.operators.ordered import with_previous
 from eventmill.operators.pick import first_by
 from eventmill.session import configure
@@ -74,8 +75,9 @@ def duplicate_deliveries(decoded: DataFrame, silver: DataFrame) -> DataFrame:
         F.min("broker_time").alias("first_arrival"),
         divide_down(spread, 1000).alias("spread_ms"),
     )
+    relevant = narrowed(silver, messages, "event_id")
     copies = messages.select("event_id", "content", F.lit(False).alias("stored")).unionByName(
-        silver.select("event_id", content, F.lit(True).alias("stored"))
+        relevant.select("event_id", content, F.lit(True).alias("stored"))
     )
     contents = copies.groupBy("event_id").agg(
         F.count_if("stored").alias("stored_rows"), F.count_distinct("content").alias("versions")

@@ -7,6 +7,7 @@ time, and the pieces are then joined up. Keys and times must not be null.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,30 +19,52 @@ WIDEST_SESSION_CELL = timedelta(minutes=10)
 STEPS_PER_SLICE = 1_440
 
 
-def with_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """Add ``session_number``, ``session_start`` and ``session_end`` to rows with a key and a time.
-
-    A pause of ``gap`` or more starts a new session.
-    """
-    celled = rows.withColumn("_cell", floor_time(time, min(gap, WIDEST_SESSION_CELL)))
-    cells = celled.groupBy(*keys, "_cell").agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last")
-    )
-    in_order = Window.partitionBy(*keys).orderBy("_cell")
-    continues = micros_between(F.lag("_last").over(in_order), "_first") < micros(gap)
-    session = Window.partitionBy(*keys, "session_number")
-    sessions = (
-        cells.withColumn("_starts", F.when(continues, 0).otherwise(1))
-        .withColumn("session_number", F.sum("_starts").over(in_order))
-        .select(
-            *keys,
-            "_cell",
-            "session_number",
-            F.min("_first").over(session).alias("session_start"),
-            F.max("_last").over(session).alias("session_end"),
+@dataclass(frozen=True)
+class Sessions:
+    """Splits each key's rows into sessions wherever their ``time`` pauses for ``gap`` or more."""
+
+    keys: tuple[str, ...]
+    time: str
+    gap: timedelta
+
+    def spans(self, rows: DataFrame) -> DataFrame:
+        """A ``session_start`` and ``session_end`` for every cell that has rows."""
+        cells = rows.groupBy(*self.keys, self._cell(self.time).alias("_cell"))
+        bounds = F.min(self.time).alias("session_start"), F.max(self.time).alias("session_end")
+        return cells.agg(*bounds).drop("_cell")
+
+    def merge(self, spans: DataFrame) -> DataFrame:
+        """Join spans, which may overlap, into sessions with a ``session_number`` from 1 per key."""
+        in_order = Window.partitionBy(*self.keys).orderBy("session_start")
+        reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        continues = micros_between(reached, "session_start") < micros(self.gap)
+        return (
+            spans.withColumn("_starts", F.when(continues, 0).otherwise(1))
+            .withColumn("session_number", F.sum("_starts").over(in_order))
+            .groupBy(*self.keys, "session_number")
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+            )
         )
-    )
-    return celled.join(sessions, [*keys, "_cell"]).drop("_cell")
+
+    def assign(self, rows: DataFrame, sessions: DataFrame) -> DataFrame:
+        """The rows that belong to one of ``sessions``, each with that session's columns.
+
+        No two sessions of a key share a cell, so this is an equality join that spreads a hot key.
+        """
+        width = F.lit(micros(self._cell_width))
+        cells = F.sequence(self._cell("session_start"), self._cell("session_end"), width)
+        covered = sessions.withColumn("_cell", F.explode(cells))
+        celled = rows.withColumn("_cell", self._cell(self.time))
+        return celled.join(covered, [*self.keys, "_cell"]).drop("_cell")
+
+    @property
+    def _cell_width(self) -> timedelta:
+        return min(self.gap, WIDEST_SESSION_CELL)
+
+    def _cell(self, time: str) -> Column:
+        return F.unix_micros(floor_time(time, self._cell_width))
 
 
 def silences(

@@ -22,6 +22,16 @@ def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
+def narrowed(
+    stored: DataFrame, incoming: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """``stored`` without the keys that ``incoming`` lacks if that needs no shuffle, else whole."""
+    incoming_keys = incoming.select(key).dropna()
+    if fits_broadcast(incoming_keys, broadcast_bytes):
+        return stored.join(F.broadcast(incoming_keys), key, "left_semi")
+    return stored
+
+
 def keys_to_exclude(
     stored: DataFrame, incoming: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

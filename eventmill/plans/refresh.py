@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from eventmill.features.snapshot import materialize
 from eventmill.gold.users import user_metrics
-from eventmill.quality.gate import GateResult, enforce_gate, run_gate
-from eventmill.sources.tables import Table
+from eventmill.quality.gate import GateResult, enforce_gate, skip_gate
+from eventmill.sources.tables import MissingTableError, Table, read_stored
 
 
 @dataclass(frozen=True)
@@ -19,11 +19,6 @@ class ServingTables:
     user_metrics: Table
     features: Table
 
-    def rebuild(self, events: DataFrame, end: datetime | None, lookback: timedelta) -> None:
-        """Replace the user metrics, then materialise the features up to ``end``."""
-        self.user_metrics.replace(user_metrics(events))
-        materialize(events, self.features, end, lookback=lookback)
-
     def read(self) -> DataFrame:
         """Each user's metrics beside the type and time of the event that is served for them."""
         served = self.features.read().select(
@@ -46,7 +41,8 @@ def refresh(
     its table in one go, so running again after a failure gives the same tables.
     """
     result = enforce_gate(events)
-    serving.rebuild(events, end, lookback)
+    serving.user_metrics.replace(user_metrics(events))
+    materialize(events, serving.features, end, lookback=lookback)
     return result
 
 
@@ -56,9 +52,19 @@ def hourly_refresh(
     serving: ServingTables,
     end: datetime | None,
     lookback: timedelta = timedelta(0),
+    quarantine: Table | None = None,
 ) -> GateResult:
-    """``refresh`` from one version of a stored table; skipped if there is no table yet."""
-    return run_gate(spark, silver_path, then=lambda events: serving.rebuild(events, end, lookback))
+    """``refresh`` from one version of a stored table; skipped if there is no table yet.
+
+    Given a ``quarantine``, rows without a user are set aside there instead of blocking the gate.
+    """
+    try:
+        events = read_stored(spark, silver_path)
+    except MissingTableError:
+        return skip_gate(spark, silver_path)
+    if quarantine is not None:
+        events = set_aside_anonymous(events, quarantine)
+    return refresh(events, serving, end, lookback)
 
 
 def set_aside_anonymous(events: DataFrame, quarantine: Table) -> DataFrame:

@@ -1,7 +1,7 @@
 """The quality gate that stands between silver and everything built from it."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
@@ -104,26 +104,20 @@ def enforce_gate(events: DataFrame, rules: Sequence[Rule] = GATE_RULES) -> GateR
     return GateResult("passed", report)
 
 
-def run_gate(
-    spark: SparkSession,
-    path: str,
-    rules: Sequence[Rule] = GATE_RULES,
-    then: Callable[[DataFrame], None] | None = None,
-) -> GateResult:
-    """``enforce_gate`` on a stored table, and if it opens pass the very same rows to ``then``.
+def skip_gate(spark: SparkSession, path: str, rules: Sequence[Rule] = GATE_RULES) -> GateResult:
+    """The result for a table that does not exist yet."""
+    log.warning("there is no table at %s yet, so the quality gate is skipped", path)
+    findings = [(rule.name, rule.severity, None, None, "skipped", None) for rule in rules]
+    return GateResult("skipped", spark.createDataFrame(findings, REPORT_SCHEMA))
 
-    A missing table is reported as skipped; any other read error is raised.
-    """
+
+def run_gate(spark: SparkSession, path: str, rules: Sequence[Rule] = GATE_RULES) -> GateResult:
+    """``enforce_gate`` on a stored table. A missing table is skipped; other read errors raise."""
     try:
         events = read_stored(spark, path)
     except MissingTableError:
-        log.warning("there is no table at %s yet, so the quality gate is skipped", path)
-        findings = [(rule.name, rule.severity, None, None, "skipped", None) for rule in rules]
-        return GateResult("skipped", spark.createDataFrame(findings, REPORT_SCHEMA))
-    result = enforce_gate(events, rules)
-    if then is not None:
-        then(events)
-    return result
+        return skip_gate(spark, path, rules)
+    return enforce_gate(events, rules)
 
 
 def acceptance_check(spark: SparkSession, path: str) -> DataFrame:

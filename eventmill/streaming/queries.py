@@ -187,7 +187,9 @@ def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build user sessions from the stream, including those still open when it ends."""
     workspace = Workspace(spark, "stream-sessions")
-    tracker = SessionTracker(workspace.table("closed"), workspace.table("open-events"))
+    tracker = SessionTracker(
+        workspace.table("closed"), workspace.table("open-spans"), workspace.table("waiting-events")
+    )
     drain(decode_json(_topic(workspace, data_dir)), tracker.write, workspace.path("checkpoint"))
     return tracker.sessions()
 

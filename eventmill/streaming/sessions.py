@@ -1,8 +1,8 @@
 """User sessions from a stream whose events are out of order.
 
 Spark's ``session_window`` keeps a user's whole session in one task's state, and exact counts of
-distinct ids would have to live there too. The busiest user never pauses, so the events of open
-sessions are kept in a table instead, where they are spread like any other rows.
+distinct ids would have to live there too. The busiest user may never pause, so here sessions grow
+as mere spans of time. Their events wait in a table and are counted once, when the session closes.
 """
 
 from dataclasses import dataclass
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.functions.times import latest_time, micros, micros_between, shift, time_literal
-from eventmill.gold.behaviour import SESSION_GAP, session_events, summarise_sessions
-from eventmill.sources.tables import Batch, Table
+from eventmill.gold.behaviour import USER_SESSIONS, count_session_events
+from eventmill.operators.gaps import Sessions
+from eventmill.sources.tables import CHEAP_REWRITE_BYTES, Batch, Table
 from eventmill.sources.workspace import cached
 
 EVENT_COLUMNS = ("user_id", "event_id", "event_type", "event_time")
@@ -28,9 +29,11 @@ class SessionTracker:
     """
 
     closed: Table
-    open_events: Table
-    gap: timedelta = SESSION_GAP
+    open_spans: Table
+    waiting_events: Table
+    rule: Sessions = USER_SESSIONS
     max_skew: timedelta = timedelta(minutes=10)
+    rewrite_bytes: int = CHEAP_REWRITE_BYTES
 
     def write(self, decoded: DataFrame, batch: Batch) -> None:
         """The sink: add one micro-batch."""
@@ -38,19 +41,35 @@ class SessionTracker:
         usable = decoded.dropna(subset=["event_id", "user_id"]).where(plausible)
         with cached(usable.select(*EVENT_COLUMNS, "broker_time")) as arrivals:
             clock = time_literal(latest_time(arrivals, "broker_time"))
-            over = (shift("session_end", self.gap + self.max_skew) <= clock).eqNullSafe(True)
-            pending = self.open_events.with_stored(arrivals.select(*EVENT_COLUMNS))
-            with cached(session_events(pending.distinct(), self.gap)) as events:
-                # The open events move last, so a repeated batch starts from the same ones.
-                self.closed.append(_sessions(events.where(over)), batch)
-                still_open = events.where(~over).select(*EVENT_COLUMNS)
-                self.open_events.replace(still_open.hint("rebalance"), batch)
+            over = (shift("session_end", self.rule.gap + self.max_skew) <= clock).eqNullSafe(True)
+            events = arrivals.select(*EVENT_COLUMNS)
+            spans = self.open_spans.with_stored(self.rule.spans(events))
+            with cached(self.rule.merge(spans).drop("session_number")) as sessions:
+                # Each write reads only what is written after it, so a batch can be repeated.
+                everything = self.waiting_events.with_stored(events)
+                self.closed.append(self._counted(sessions.where(over), everything), batch)
+                self._keep_waiting(events, sessions.where(~over), batch)
+                self.open_spans.replace(sessions.where(~over).hint("rebalance"), batch)
 
     def sessions(self) -> DataFrame:
         """The closed sessions, and the open ones as they stand now."""
-        still_open = _sessions(session_events(self.open_events.read(), self.gap))
+        still_open = self._counted(self.open_spans.read(), self.waiting_events.read())
         return self.closed.read().unionByName(still_open)
 
+    def _counted(self, sessions: DataFrame, events: DataFrame) -> DataFrame:
+        """The filter lets the scan skip the old events of sessions that are not being counted."""
+        since = sessions.agg(F.min("session_start")).scalar()
+        return count_session_events(events.where(F.col("event_time") >= since), sessions, self.rule)
 
-def _sessions(events: DataFrame) -> DataFrame:
-    return summarise_sessions(events).drop("session_number")
+    def _keep_waiting(self, events: DataFrame, still_open: DataFrame, batch: Batch) -> None:
+        """Store the new events of open sessions, and drop those of closed ones when it pays.
+
+        That is while the table is small, and afterwards each time that it has doubled.
+        """
+        table = self.waiting_events
+        sizes = [table.folder.size(name) for name in table.version().folders]
+        if sizes and sizes[0] > self.rewrite_bytes + sum(sizes[1:]):
+            write = table.append
+        else:
+            write, events = table.replace, table.with_stored(events)
+        write(self.rule.assign(events, still_open).select(*EVENT_COLUMNS).distinct(), batch)

@@ -40,6 +40,7 @@ def test_a_day_in_the_lakehouse(spark, tmp_path):
     counts = tuples(lake.minute_counts.read(), "event_type", "event_count")
     assert counts == [("purchase", 1), ("view", 1)]
     assert run("refresh", "--lake", root) == 1
+    assert run("refresh", "--lake", root, "--set-aside-anonymous") == 0
 
     assert run("rebuild", "--lake", root, "--into", tmp_path / "rebuilt") == 0
     rebuilt = Lakehouse(spark, tmp_path / "rebuilt").silver.read()

@@ -120,7 +120,8 @@ def test_a_streak_runs_on_across_many_slices(spark):
 def test_a_pause_of_exactly_the_gap_starts_a_session(spark):
     times = [at(), at(minutes=3, microseconds=-1), at(minutes=6, microseconds=-1)]
     events = spark.createDataFrame([("u", time) for time in times], "user string, time timestamp")
-    sessions = gaps.with_sessions(events, ["user"], "time", timedelta(minutes=3))
+    rule = gaps.Sessions(("user",), "time", timedelta(minutes=3))
+    sessions = rule.assign(events, rule.merge(rule.spans(events)))
     assert tuples(sessions, "time", "session_number") == list(zip(times, [1, 1, 2], strict=True))
 
 

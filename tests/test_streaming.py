@@ -213,15 +213,22 @@ def test_a_stall_is_recorded_while_it_lasts_and_closed_afterwards(spark, workspa
     assert after(2, (0, 12)) == [(0, at(minutes=10), at(minutes=12))]
 
 
+def test_sessions_stay_right_while_closed_ones_linger_in_state(spark, workspace, rough_data_dir):
+    tracker = SessionTracker(*map(workspace.table, ("closed", "spans", "events")), rewrite_bytes=0)
+    topic = Replay(load(spark, rough_data_dir, "topic_messages"), workspace.path("in"), batches=7)
+    runner.drain(decode_json(topic.release().stream()), tracker.write, workspace.path("checkpoint"))
+    assert_matches_sql(tracker.sessions(), rough_data_dir, sql.STREAM_USER_SESSIONS)
+
+
 def test_a_late_event_joins_sessions_and_closed_ones_leave_the_state(spark, workspace):
-    tracker = SessionTracker(workspace.table("closed"), workspace.table("open"))
+    tracker = SessionTracker(*map(workspace.table, ("closed", "spans", "events")))
     for number, (event_minute, arrival_minute) in enumerate([(0, 0), (35, 35), (29, 39), (75, 75)]):
         content = payload(f"e{number}", time=at(minutes=event_minute))
         arrival = at(minutes=arrival_minute)
         messages = frame(spark, "topic_messages", [(0, number, arrival, content)])
         tracker.write(decode_json(messages), Batch("test", number))
     assert tuples(tracker.closed.read()) == [("u", at(), at(minutes=35), 3, 0)]
-    assert tuples(tracker.open_events.read(), "event_id") == [("e3",)]
+    assert tuples(tracker.waiting_events.read(), "event_id") == [("e3",)]
 
 
 def test_samples_of_one_instant_may_span_batches(spark, workspace):
