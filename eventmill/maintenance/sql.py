@@ -47,3 +47,9 @@ SELECT *,
     (sum(bytes_added - bytes_removed) OVER so_far)::BIGINT AS live_bytes
 FROM days WINDOW so_far AS (PARTITION BY table_root ORDER BY commit_date)
 """
+
+SMALL_LIVE_FILES = f"""
+WITH {FILE_STATES}
+SELECT table_root, file_path, size_bytes
+FROM states WHERE action_kind = 'add' AND size_bytes < 134217728
+"""

@@ -1,6 +1,6 @@
 """The final tables of the streaming queries in DuckDB SQL. The tests hold the queries to it.
 
-The watermarked counts have none, because what they drop depends on batch boundaries.
+The watermarked counts have only bounds, because what they drop depends on batch boundaries.
 """
 
 from eventmill.features.sql import SNAPSHOT_COLUMNS
@@ -106,3 +106,47 @@ SELECT subject AS consumer_group, tick, notification, active_since, value AS tot
 FROM notifications JOIN reported USING (subject) LEFT JOIN group_lag USING (subject, tick)
 WHERE tick <= last_sample
 """
+
+WATERMARKS_OF_USED = """
+watermarked AS (
+    SELECT *,
+        date_trunc('minute', event_time) AS window_start,
+        window_start + INTERVAL 1 MINUTE AS window_end,
+        max(event_time) OVER (ORDER BY arrival ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+            - INTERVAL 10 MINUTE AS watermark,
+        window_end <= max(event_time) OVER () - INTERVAL 10 MINUTE AS closed
+    FROM used
+)"""
+
+MINUTE_COUNT_BOUNDS = f"""
+WITH {DECODED_MESSAGES},
+used AS (SELECT * FROM decoded WHERE event_time IS NOT NULL),
+{WATERMARKS_OF_USED}
+SELECT
+    window_start, event_type,
+    count(*) FILTER (watermark IS NULL OR window_end > watermark) AS at_least,
+    count(*) AS at_most
+FROM watermarked WHERE closed GROUP BY window_start, event_type
+"""
+
+DEDUPLICATED_COUNT_BOUNDS = f"""
+WITH {DECODED_MESSAGES},
+used AS (SELECT * FROM decoded WHERE event_time IS NOT NULL AND event_id IS NOT NULL),
+{WATERMARKS_OF_USED},
+certain AS (
+    SELECT event_id, true AS must_count FROM watermarked GROUP BY event_id
+    HAVING count(DISTINCT (event_time, event_type)) = 1
+        AND arg_min(watermark IS NULL OR event_time > watermark, arrival)
+)
+SELECT
+    window_start, event_type,
+    count(DISTINCT event_id) FILTER (must_count) AS at_least,
+    count(DISTINCT event_id) AS at_most
+FROM watermarked LEFT JOIN certain USING (event_id) WHERE closed GROUP BY window_start, event_type
+"""
+
+SILVER_ROWS_PER_MINUTE = f"""
+WITH {DECODED_MESSAGES}
+SELECT date_trunc('minute', event_time) AS window_start, event_type, count(*) AS silver_count
+FROM first_arrivals GROUP BY ALL
+"""

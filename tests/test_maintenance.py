@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from eventmill.functions.times import MICROSECOND
 from eventmill.maintenance import files, queries, rewrite
 from eventmill.maintenance.file_log import compaction_bins
-from eventmill.maintenance.sql import FILE_STATES
+from eventmill.maintenance.sql import SMALL_LIVE_FILES
 from eventmill.plans.queries import maintenance_during_ingest
 from eventmill.plans.upkeep import daily_maintenance
 from eventmill.sources.datasets import load
 from eventmill.sources.tables import Table
-from tests.support import START, assert_same_rows, frame, records, run_sql, tuples
+from tests.support import START, assert_matches_sql, frame, records, tuples
 
 TARGET = rewrite.TARGET_FILE_BYTES
 
@@ -167,13 +167,9 @@ def test_silver_stays_consistent_under_concurrent_maintenance(spark, data_dir):
 
 
 def test_compaction_plan_obeys_both_size_laws(spark, data_dir):
-    plan = tuples(queries.compaction_plan(spark, data_dir))
-    small = f"""
-        WITH {FILE_STATES} SELECT table_root, file_path, size_bytes
-        FROM states WHERE action_kind = 'add' AND size_bytes < {TARGET}
-    """
-    expected = [tuple(row.values()) for row in run_sql(data_dir, small).to_pylist()]
-    assert_same_rows([row[:3] for row in plan], expected)
+    result = queries.compaction_plan(spark, data_dir)
+    assert_matches_sql(result.drop("bin_number", "bin_bytes"), data_dir, SMALL_LIVE_FILES)
+    plan = tuples(result)
     bins = defaultdict(lambda: defaultdict(int))
     for root, _, size, number, _ in plan:
         bins[root][number] += size

@@ -10,9 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from eventmill.features.sql import POINT_IN_TIME_FEATURES
-from eventmill.gold.sql import GOLD_USER_METRICS
-from eventmill.models import lag_forecast, queries, segments
+from eventmill.models import lag_forecast, queries, segments, sql
 from eventmill.monitoring.series import CONSUMER_LAG
 from tests.support import (
     assert_matches_sql,
@@ -32,13 +30,8 @@ def log_loss(pairs):
 
 
 def test_propensity_is_no_worse_than_conversion_rates_by_type(spark, data_dir):
-    query = f"""
-        SELECT request_id, event_type, converted,
-            found.request_time > max(found.request_time) OVER () - INTERVAL 96 HOUR AS scored
-        FROM ({POINT_IN_TIME_FEATURES}) AS found JOIN feature_requests USING (request_id)
-        WHERE found.request_time IS NOT NULL
-    """
-    requests = [tuple(row.values()) for row in run_sql(data_dir, query).to_pylist()]
+    labelled = run_sql(data_dir, sql.LABELLED_REQUESTS).to_pylist()
+    requests = [tuple(row.values()) for row in labelled]
     result = tuples(queries.purchase_propensity_model(spark, data_dir))
     assert_same_rows([row[:2] for row in result], [row[:2] for row in requests if row[3]])
     chances = {request_id: chance for request_id, _, chance in result}
@@ -69,13 +62,7 @@ def test_propensity_ignores_scored_labels_and_later_events(spark, tmp_path_facto
 
 def test_segments_are_compact(spark, data_dir):
     result = queries.user_segments(spark, data_dir)
-    traits = f"""
-        SELECT * EXCLUDE (last_active), greatest(0, least(720, (
-            (SELECT epoch_us(max(ingestion_timestamp)) FROM silver_events) - epoch_us(last_active)
-        ) // 3600000000)) AS idle_hours
-        FROM ({GOLD_USER_METRICS}) WHERE user_id IS NOT NULL
-    """
-    assert_matches_sql(result.drop("segment"), data_dir, traits)
+    assert_matches_sql(result.drop("segment"), data_dir, sql.USER_TRAITS)
     rows = np.array(tuples(result.drop("user_id"))).reshape(-1, 4)
     assert len(np.unique(rows, axis=0)) == len(np.unique(rows[:, :3], axis=0))
     if len(np.unique(rows, axis=0)) >= 100:

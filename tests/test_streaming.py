@@ -1,6 +1,5 @@
 """Streams under watermarks, restarts, repeated batches and failures."""
 
-from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -8,9 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventmill.events import ARRIVAL_ORDER
-from eventmill.functions.times import MINUTE
 from eventmill.ingest.decode import decode_json
-from eventmill.ingest.sql import DECODED_MESSAGES
 from eventmill.monitoring.series import CONSUMER_LAG
 from eventmill.sources.datasets import load
 from eventmill.sources.replay import Replay
@@ -57,34 +54,14 @@ def crashing_writes(monkeypatch):
     assert crashed
 
 
-def messages_with_time(data_dir, condition="true"):
-    """The decoded messages in arrival order, each with its window and the watermark before it."""
-    query = f"""
-        WITH {DECODED_MESSAGES}
-        SELECT event_id, event_type, event_time, date_trunc('minute', event_time) AS window_start,
-            max(event_time) OVER (ORDER BY arrival ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
-                - INTERVAL 10 MINUTE AS watermark,
-            max(event_time) OVER () - INTERVAL 10 MINUTE AS last_watermark
-        FROM decoded WHERE event_time IS NOT NULL AND {condition} ORDER BY arrival
-    """
-    rows = run_sql(data_dir, query).to_pylist()
-    return [row for row in rows if row["window_start"] + MINUTE <= row["last_watermark"]]
-
-
-def assert_counts_between(counts, least, most):
-    counted = {(start, kind): count for start, kind, count in counts}
-    assert len(counted) == len(counts)
-    for group in counted.keys() | most.keys():
-        assert least[group] <= counted.get(group, 0) <= most[group], group
-
-
-def assert_counts_every_timely_message(counts, data_dir):
-    least, most = Counter(), Counter()
-    for row in messages_with_time(data_dir):
-        group = (row["window_start"], row["event_type"])
-        most[group] += 1
-        least[group] += row["watermark"] is None or row["window_start"] + MINUTE > row["watermark"]
-    assert_counts_between(counts, least, most)
+def assert_counts_within(bounds_sql, result, data_dir, count="event_count"):
+    rows = tuples(result, "window_start", "event_type", count)
+    counted = {(start, kind): number for start, kind, number in rows}
+    assert len(counted) == len(rows)
+    for bounds in run_sql(data_dir, bounds_sql).to_pylist():
+        group = (bounds["window_start"], bounds["event_type"])
+        assert bounds["at_least"] <= counted.pop(group, 0) <= bounds["at_most"], group
+    assert not counted
 
 
 @pytest.mark.usefixtures("crashing_writes")
@@ -95,42 +72,25 @@ def test_crashes_between_writes_change_nothing(spark, rough_data_dir, query, sta
 
 @pytest.mark.usefixtures("crashing_writes")
 def test_a_repeated_batch_of_closed_windows_keeps_the_state(spark, rough_data_dir):
-    result = queries.stream_gold_minute_counts(spark, rough_data_dir).drop("window_end")
-    assert_counts_every_timely_message(tuples(result), rough_data_dir)
+    result = queries.stream_gold_minute_counts(spark, rough_data_dir)
+    assert_counts_within(sql.MINUTE_COUNT_BOUNDS, result, rough_data_dir)
 
 
 def test_minute_counts_lose_only_late_messages(spark, data_dir):
-    result = queries.stream_gold_minute_counts(spark, data_dir).drop("window_end")
-    assert_counts_every_timely_message(tuples(result), data_dir)
+    result = queries.stream_gold_minute_counts(spark, data_dir)
+    assert_counts_within(sql.MINUTE_COUNT_BOUNDS, result, data_dir)
 
 
 def test_deduplicated_counts_take_a_timely_event_exactly_once(spark, data_dir):
-    deliveries = defaultdict(list)
-    for row in messages_with_time(data_dir, "event_id IS NOT NULL"):
-        deliveries[row["event_id"]].append(row)
-    changing = f"""
-        WITH {DECODED_MESSAGES} SELECT event_id FROM decoded WHERE event_time IS NOT NULL
-        GROUP BY event_id HAVING count(DISTINCT (event_time, event_type)) > 1
-    """
-    changed = set(run_sql(data_dir, changing)["event_id"].to_pylist())
-    least, most = Counter(), Counter()
-    for event_id, (first, *retries) in deliveries.items():
-        most.update({(row["window_start"], row["event_type"]) for row in (first, *retries)})
-        timely = first["watermark"] is None or first["event_time"] > first["watermark"]
-        least[first["window_start"], first["event_type"]] += timely and event_id not in changed
-    assert_counts_between(tuples(queries.stream_gold_dedup_counts(spark, data_dir)), least, most)
+    result = queries.stream_gold_dedup_counts(spark, data_dir)
+    assert_counts_within(sql.DEDUPLICATED_COUNT_BOUNDS, result, data_dir)
 
 
 def test_a_restarted_job_loses_and_doubles_nothing(spark, data_dir):
-    result = tuples(queries.stream_silver_gold_restart(spark, data_dir))
-    silver = f"""
-        WITH {DECODED_MESSAGES}
-        SELECT date_trunc('minute', event_time), event_type, count(*)
-        FROM first_arrivals GROUP BY ALL
-    """
-    expected = {tuple(row.values()) for row in run_sql(data_dir, silver).to_pylist()}
-    assert {row[:3] for row in result if row[2]} == expected
-    assert_counts_every_timely_message([(*row[:2], row[3]) for row in result], data_dir)
+    result = queries.stream_silver_gold_restart(spark, data_dir)
+    in_silver, in_gold = result.where("silver_count > 0"), result.where("gold_count > 0")
+    assert_matches_sql(in_silver.drop("gold_count"), data_dir, sql.SILVER_ROWS_PER_MINUTE)
+    assert_counts_within(sql.MINUTE_COUNT_BOUNDS, in_gold, data_dir, "gold_count")
 
 
 def test_a_job_that_is_stopped_in_the_middle_of_a_batch_resumes(spark, workspace, rough_data_dir):
@@ -149,7 +109,7 @@ def test_a_job_that_is_stopped_in_the_middle_of_a_batch_resumes(spark, workspace
     last_arrival = max(tuples(messages, "broker_time"))
     assert min(tuples(job.silver.read(), "ingestion_timestamp")) > last_arrival
     assert job.quarantine.read().count() == decoded.where("event_id IS NULL").count()
-    assert_counts_every_timely_message(tuples(job.gold.read().drop("window_end")), rough_data_dir)
+    assert_counts_within(sql.MINUTE_COUNT_BOUNDS, job.gold.read(), rough_data_dir)
 
 
 def test_the_job_ends_when_one_output_fails(spark, workspace):
