@@ -13,11 +13,10 @@ from eventmill.functions.times import HOUR, SECOND
 from eventmill.ingest.bronze import rebuild_silver
 from eventmill.ingest.decode import DECODERS
 from eventmill.ingest.publish import publish_events
-from eventmill.maintenance.files import RETENTION, expired_files
+from eventmill.maintenance.files import RETENTION
 from eventmill.monitoring.alerts import incidents
 from eventmill.plans.lakehouse import Lakehouse
 from eventmill.plans.refresh import hourly_refresh
-from eventmill.plans.upkeep import daily_maintenance
 from eventmill.quality.gate import GateBlockedError, acceptance_check, run_gate
 from eventmill.session import build_session
 from eventmill.sources import topics
@@ -89,15 +88,8 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def maintain(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Daily: cluster silver, compact gold and list the files that have expired."""
-    lake = Lakehouse(spark, args.lake)
-    daily_maintenance(
-        lake.silver, lake.minute_counts, cluster_by=args.cluster_by, retention=args.retention
-    )
-    now = datetime.now(UTC)
-    silver = expired_files(lake.silver, now, args.retention)
-    gold = expired_files(lake.minute_counts, now, args.retention)
-    lake.expired_files.replace(silver.unionByName(gold))
+    """Daily: cluster silver, compact the other tables and list the files no longer needed."""
+    Lakehouse(spark, args.lake).maintain(args.cluster_by, args.retention)
     return True
 
 

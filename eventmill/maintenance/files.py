@@ -14,12 +14,12 @@ RETENTION = timedelta(hours=168)
 
 
 def live_files(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
-    """``folder``, ``path`` and ``length`` of the live files, or of those in ``folders``."""
+    """``folder``, ``path``, ``length`` and ``modified_at`` of the live files or of ``folders``."""
     return _list_files(table, table.version().folders if folders is None else folders)
 
 
 def retired_files(table: Table) -> DataFrame:
-    """``folder``, ``path``, ``length`` and ``retired_at`` of replaced files still on storage."""
+    """Like ``live_files``, for replaced files that are still on storage; adds ``retired_at``."""
     pointers = table.spark.read.schema("published_at timestamp, retired array<string>")
     versions = [table.folder.path("versions")] if table.exists() else []
     retirements = pointers.json(versions, pathGlobFilter="*.json").select(
@@ -38,6 +38,14 @@ def expired_files(table: Table, now: datetime, retention: timedelta = RETENTION)
     return retired_files(table).where(is_expired("retired_at", time_literal(now), retention))
 
 
+def abandoned_files(table: Table, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
+    """The files of writes that were never published and are too old to be still under way."""
+    stored = _list_files(table, ["data"] if table.folder.exists("data") else [])
+    published = live_files(table).select("path").union(retired_files(table).select("path"))
+    old = stored.where(is_expired("modified_at", time_literal(now), retention))
+    return old.join(published, "path", "left_anti")
+
+
 def apply_retention(table: Table, now: datetime, retention: timedelta = RETENTION) -> int:
     """Delete the expired files that this ``table`` object wrote itself, and return their number.
 
@@ -53,4 +61,4 @@ def _list_files(table: Table, folders: Sequence[str]) -> DataFrame:
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     folder = F.regexp_extract("path", r".*/(data/write=.*)/[^/]+$", 1).alias("folder")
     files = listing.load([table.folder.path(name) for name in folders])
-    return files.select(folder, "path", "length")
+    return files.select(folder, "path", "length", F.col("modificationTime").alias("modified_at"))

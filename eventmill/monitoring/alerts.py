@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.functions.times import shift
 from eventmill.monitoring import series
 from eventmill.operators.gaps import streaks, with_streak_start
+from eventmill.operators.pick import last_by
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -36,8 +37,21 @@ class AlertRule(ABC):
         return math.ceil(self.hold / self.grid.step) * self.grid.step
 
     @abstractmethod
+    def select(self, samples: DataFrame) -> DataFrame:
+        """The samples that the rule looks at, each with the ``subject`` that it is about."""
+
+    @abstractmethod
+    def evaluate(self, selected: DataFrame) -> DataFrame:
+        """``value`` and whether it is ``breaching``, per ``subject`` and ``tick`` with a value."""
+
+    def still_needed(self, selected: DataFrame, now: Column) -> DataFrame:
+        """Those of the samples up to ``now`` that can affect a tick from ``now`` on."""
+        valid = selected.where(shift("sample_time", self.grid.lookback) >= now)
+        return last_by(valid, series.SERIES, ["sample_time"])
+
     def breaches(self, samples: DataFrame) -> DataFrame:
         """``subject``, ``tick`` and ``value`` wherever the condition is true."""
+        return self.evaluate(self.select(samples)).where("breaching").drop("breaching")
 
     def states(self, samples: DataFrame) -> DataFrame:
         """The breaches with ``active_since``, ``alert_state``, ``severity`` and ``summary``."""
@@ -73,16 +87,12 @@ class TotalAbove(AlertRule):
     threshold: float
 
     def select(self, samples: DataFrame) -> DataFrame:
-        """The samples that the rule looks at, with their label as ``subject``."""
         return series.select_samples(samples, self.metric, subject=self.label)
 
-    def totals(self, selected: DataFrame) -> DataFrame:
-        """The summed ``value`` per subject and tick, breaching or not."""
+    def evaluate(self, selected: DataFrame) -> DataFrame:
         instants = series.instant_values(selected, self.grid)
-        return instants.groupBy("subject", "tick").agg(F.sum("sample_value").alias("value"))
-
-    def breaches(self, samples: DataFrame) -> DataFrame:
-        return self.totals(self.select(samples)).where(F.col("value") > self.threshold)
+        totals = instants.groupBy("subject", "tick").agg(F.sum("sample_value").alias("value"))
+        return totals.withColumn("breaching", F.col("value") > self.threshold)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -91,12 +101,15 @@ class MeanAbove(AlertRule):
 
     threshold: float
 
-    def breaches(self, samples: DataFrame) -> DataFrame:
-        instants = series.instant_values(series.select_samples(samples, self.metric), self.grid)
-        means = instants.groupBy("tick").agg(
+    def select(self, samples: DataFrame) -> DataFrame:
+        return series.select_samples(samples, self.metric).withColumn("subject", F.lit(""))
+
+    def evaluate(self, selected: DataFrame) -> DataFrame:
+        instants = series.instant_values(selected, self.grid)
+        means = instants.groupBy("subject", "tick").agg(
             F.count("*").alias("series_count"), F.avg("sample_value").alias("value")
         )
-        return means.where(F.col("value") > self.threshold).withColumn("subject", F.lit(""))
+        return means.withColumn("breaching", F.col("value") > self.threshold)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -105,13 +118,20 @@ class CounterStalled(AlertRule):
 
     within: timedelta
 
-    def breaches(self, samples: DataFrame) -> DataFrame:
-        selected = series.select_samples(samples, self.metric)
-        rates = series.counter_rates(selected, {"rate": self.within}, self.grid)
-        return rates.where(F.col("rate") == 0).select(
-            F.col("series_id").alias("subject"), "tick", F.col("newest_value").alias("value")
+    def select(self, samples: DataFrame) -> DataFrame:
+        return series.select_samples(samples, self.metric).withColumn("subject", F.col("series_id"))
+
+    def evaluate(self, selected: DataFrame) -> DataFrame:
+        return series.counter_rates(selected, {"rate": self.within}, self.grid).select(
+            F.col("series_id").alias("subject"),
+            "tick",
+            F.col("newest_value").alias("value"),
+            (F.col("rate") == 0).alias("breaching"),
         )
 
+    def still_needed(self, selected: DataFrame, now: Column) -> DataFrame:
+        return selected.where(shift("sample_time", self.within) >= now).distinct()
+
 
 # The platform's alert rules.
 HIGH_LAG = TotalAbove(

@@ -82,7 +82,7 @@ def counter_rates(
         overlapping_blocks(selected, time, micros(grid.block), longest)
         .withColumn("since", F.lag("sample_time").over(in_order))
         .withColumn("rise", _rise(F.lag("sample_value").over(in_order)))
-        .where(F.col("since").isNotNull())
+        .where(F.col("since") < F.col("sample_time"))
     )
 
     def rate(span: timedelta) -> Column:

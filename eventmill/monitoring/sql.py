@@ -52,20 +52,22 @@ group_lag AS (
 )"""
 
 ALERT_STATES = f"""{SERIES_AT_TICKS},
-breaches AS (
-    SELECT 'HighKafkaLag' AS alert_name, 'critical' AS severity, 2 AS hold_minutes, *
-    FROM group_lag WHERE value > 50000
+evaluations AS (
+    SELECT
+        'HighKafkaLag' AS alert_name, 'critical' AS severity, 2 AS hold_minutes,
+        subject, tick, value, value > 50000 AS breaching
+    FROM group_lag
     UNION ALL BY NAME
     SELECT
         'SparkHighProcessingTime' AS alert_name, 'warning' AS severity, 5 AS hold_minutes,
-        '' AS subject, tick, avg(value) AS value, count(*) AS series_count
-    FROM instants WHERE metric = 'spark_streaming_batch_processing_time_seconds'
-    GROUP BY tick HAVING avg(instants.value) > 30
+        '' AS subject, tick, avg(value) AS value, avg(instants.value) > 30 AS breaching,
+        count(*) AS series_count
+    FROM instants WHERE metric = 'spark_streaming_batch_processing_time_seconds' GROUP BY tick
     UNION ALL BY NAME
     SELECT
         'PipelineStalled' AS alert_name, 'critical' AS severity, 10 AS hold_minutes,
-        series_id AS subject, tick, value
-    FROM instants WHERE metric = 'kafka_topic_partition_current_offset' AND rate_5m = 0
+        series_id AS subject, tick, value, rate_5m = 0 AS breaching
+    FROM instants WHERE metric = 'kafka_topic_partition_current_offset' AND rate_5m IS NOT NULL
 ),
 states AS (
     SELECT *,
@@ -75,7 +77,7 @@ states AS (
         SELECT *,
             epoch(tick) / 15 - row_number() OVER (PARTITION BY alert_name, subject ORDER BY tick)
                 AS run
-        FROM breaches
+        FROM evaluations WHERE breaching
     )
 ),
 incidents AS (

@@ -1,4 +1,8 @@
-"""The standard set of tables under one root, and a batch load that goes through all of them."""
+"""The standard set of tables under one root, and the jobs that go through all of them."""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +10,10 @@ from eventmill.functions.times import latest_time
 from eventmill.ingest.bronze import bronze_table, land
 from eventmill.ingest.decode import DECODERS
 from eventmill.ingest.merge import insert_new_events
+from eventmill.maintenance.files import RETENTION, abandoned_files, expired_files
+from eventmill.maintenance.rewrite import compact
 from eventmill.plans.refresh import ServingTables, refresh, set_aside_anonymous
+from eventmill.plans.upkeep import daily_maintenance
 from eventmill.quality.gate import GateResult
 from eventmill.sources.tables import Batch, Table
 
@@ -28,7 +35,7 @@ class Lakehouse:
         self.invalid_messages = Table(spark, f"{root}/quarantine/invalid_messages")
         self.anonymous_events = Table(spark, f"{root}/quarantine/anonymous_events")
         self.progress = Table(spark, f"{root}/monitoring/progress")
-        self.expired_files = Table(spark, f"{root}/maintenance/expired_files")
+        self.unneeded_files = Table(spark, f"{root}/maintenance/unneeded_files")
 
     def load(self, messages: DataFrame, batch: Batch, wire_format: str = "json") -> GateResult:
         """Take raw messages through bronze, silver and the gate to the serving tables.
@@ -40,3 +47,27 @@ class Lakehouse:
         insert_new_events(decoded, self.silver, self.refused_messages, batch)
         events = set_aside_anonymous(self.silver.read(), self.anonymous_events)
         return refresh(events, self.serving, end=latest_time(messages, "broker_time"))
+
+    def maintain(
+        self, cluster_by: Sequence[str] = ("user_id",), retention: timedelta = RETENTION
+    ) -> None:
+        """The daily maintenance, and compaction of the other tables that the stream appends to.
+
+        Afterwards ``unneeded_files`` lists the expired and the abandoned files of every table.
+        """
+        daily_maintenance(
+            self.silver, self.minute_counts, cluster_by=cluster_by, retention=retention
+        )
+        for table in (self.bronze, self.refused_messages, self.progress):
+            compact(table)
+        now = datetime.now(UTC)
+        listings = (
+            find(table, now, retention).select("path", "length")
+            for table in self._tables()
+            for find in (expired_files, abandoned_files)
+        )
+        self.unneeded_files.replace(reduce(DataFrame.union, listings).hint("rebalance"))
+
+    def _tables(self) -> list[Table]:
+        members = (*vars(self).values(), *vars(self.serving).values())
+        return [member for member in members if isinstance(member, Table)]

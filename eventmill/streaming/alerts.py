@@ -1,23 +1,21 @@
-"""Evaluate a lag rule on streaming samples and notify when it fires and when it resolves.
+"""Evaluate an alert rule on streaming samples and notify when it fires and when it resolves.
 
-A stateful function per consumer group would put the largest group's samples into one task. Here
-each micro-batch goes through the same distributed evaluation as the history does, and two small
-tables carry over what the next batch needs: each series' newest sample and each group's
+A stateful function per subject would put all samples of the largest consumer group into one task.
+Here each micro-batch goes through the same distributed evaluation as the history does, and two
+small tables carry over what the next batch needs: each series' latest samples and each subject's
 unfinished runs of breaches.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmill.functions.times import EPOCH, MICROSECOND, later, latest_time, shift, time_literal
-from eventmill.monitoring.alerts import HIGH_LAG, TotalAbove
-from eventmill.monitoring.series import SERIES
+from eventmill.monitoring.alerts import AlertRule
 from eventmill.operators.gaps import streaks
-from eventmill.operators.pick import last_by
 from eventmill.sources.tables import Batch, Table
 from eventmill.sources.workspace import cached
 
@@ -31,14 +29,20 @@ RUN_SCHEMA = (
 class AlertNotifier:
     """Takes metric samples in time order and appends ``firing`` and ``resolved`` notifications.
 
-    A notification is held back until its subject has reported at or after its tick, so a group
+    A notification is held back until its subject has reported at or after its tick, so one
     that merely went silent is not announced as resolved.
     """
 
     notifications: Table
     open_runs: Table
     recent_samples: Table
-    rule: TotalAbove = HIGH_LAG
+    rule: AlertRule
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str, rule: AlertRule) -> "AlertNotifier":
+        """The notifier of ``rule`` that keeps its three tables under ``root``."""
+        names = ("notifications", "open_runs", "recent_samples")
+        return cls(*(Table(spark, f"{root}/{name}") for name in names), rule)
 
     def write(self, samples: DataFrame, batch: Batch) -> None:
         """The sink: evaluate the ticks that this micro-batch completes."""
@@ -46,9 +50,8 @@ class AlertNotifier:
             clock = latest_time(selected, "sample_time")
             # More samples of the newest instant may follow, so a tick exactly there has to wait.
             self._evaluate(selected, clock - MICROSECOND if clock else None, batch)
-            still_valid = shift("sample_time", self.rule.grid.lookback) >= time_literal(clock)
-            newest = last_by(selected.where(still_valid), SERIES, ["sample_time"])
-            self.recent_samples.replace(newest, batch)
+            needed = self.rule.still_needed(selected, time_literal(clock))
+            self.recent_samples.replace(needed, batch)
 
     def finish(self) -> None:
         """Declare the input complete, which releases a tick exactly on its last sample."""
@@ -64,8 +67,8 @@ class AlertNotifier:
             F.least(F.max("sample_time"), time_literal(through)).alias("due_through")
         )
         with (
-            cached(self.rule.totals(selected).where(is_new)) as totals,
-            cached(self._runs(totals).join(reported, "subject", "left")) as runs,
+            cached(self.rule.evaluate(selected).where(is_new)) as evaluated,
+            cached(self._runs(evaluated).join(reported, "subject", "left")) as runs,
         ):
             self.notifications.append(self._due(runs).hint("rebalance"), batch)
             unfinished = (
@@ -76,14 +79,13 @@ class AlertNotifier:
             notes = {"through": later(since, through)}
             self.open_runs.replace(unfinished.hint("rebalance"), batch, notes)
 
-    def _runs(self, totals: DataFrame) -> DataFrame:
+    def _runs(self, evaluated: DataFrame) -> DataFrame:
         """The unfinished runs, continued by the new ticks, and the runs that begin among those.
 
         ``ended_at`` is the tick after a run's last breach, so a streak starting there continues it.
         """
         step = self.rule.grid.step
-        breaches = totals.where(F.col("value") > self.rule.threshold)
-        begun = streaks(breaches, ["subject"], "tick", step).select(
+        begun = streaks(evaluated.where("breaching"), ["subject"], "tick", step).select(
             "subject",
             F.col("streak_start").alias("seam"),
             shift("streak_end", step).alias("ended_at"),
@@ -99,7 +101,7 @@ class AlertNotifier:
         for kind, tick in self._notification_ticks().items():
             runs = (
                 runs.withColumn("tick", tick)
-                .join(totals, ["subject", "tick"], "left")
+                .join(evaluated.select("subject", "tick", "value"), ["subject", "tick"], "left")
                 .withColumn(f"{kind}_value", F.coalesce("value", f"{kind}_value"))
                 .drop("tick", "value")
             )
@@ -120,7 +122,8 @@ class AlertNotifier:
             runs.where(ticks["firing"] < ticks["resolved"])
             .select("*", F.inline(F.array(*notifications)))
             .where(_by("tick", F.col("due_through")) & ~_by("tick", F.col("notified_through")))
-            .select("subject", "tick", "notification", "active_since", "value")
+            .withColumn("alert_name", F.lit(self.rule.name))
+            .select("alert_name", "subject", "tick", "notification", "active_since", "value")
         )
 
     def _notification_ticks(self) -> dict[str, Column]:

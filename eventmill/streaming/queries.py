@@ -1,7 +1,8 @@
 """The streaming jobs, run to completion over a replay of a data set's recorded input."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from eventmill.gold.counts import add_minute_counts, minute_counts
 from eventmill.gold.users import add_user_metrics, user_metrics
 from eventmill.ingest.bronze import bronze_table
 from eventmill.ingest.decode import decode_avro, decode_json
+from eventmill.monitoring.alerts import ALERT_RULES, HIGH_LAG, AlertRule
 from eventmill.sources.datasets import load, load_topics
 from eventmill.sources.replay import Replay
 from eventmill.sources.tables import KeyedTable
@@ -20,7 +22,7 @@ from eventmill.streaming import gold, landing, watch
 from eventmill.streaming.alerts import AlertNotifier
 from eventmill.streaming.job import IngestJob
 from eventmill.streaming.progress import progress_samples
-from eventmill.streaming.runner import await_first_batch, drain, supervise
+from eventmill.streaming.runner import await_first_batch, drain, fan_out, supervise
 from eventmill.streaming.sessions import SessionTracker
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -196,16 +198,26 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lag_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the consumer lag alert on streaming samples; list when it fired and resolved."""
-    workspace = Workspace(spark, "stream-lag")
-    notifier = AlertNotifier(
-        workspace.table("notifications"), workspace.table("runs"), workspace.table("recent")
-    )
+    names = {"subject": "consumer_group", "value": "total_lag"}
+    return _notifications(spark, data_dir, [HIGH_LAG]).drop("alert_name").withColumnsRenamed(names)
+
+
+def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate every alert rule on streaming samples; list when each fired and resolved."""
+    return _notifications(spark, data_dir, ALERT_RULES)
+
+
+def _notifications(spark: SparkSession, data_dir: str, rules: Sequence[AlertRule]) -> DataFrame:
+    workspace = Workspace(spark, "stream-alerts")
     samples = load(spark, data_dir, "metric_samples")
     feed = Replay(samples, workspace.path("feed"), ["sample_time"]).release()
-    drain(feed.stream(), notifier.write, workspace.path("checkpoint"))
-    notifier.finish()
-    names = {"subject": "consumer_group", "value": "total_lag"}
-    return notifier.notifications.read().withColumnsRenamed(names)
+    notifiers = [AlertNotifier.under(spark, workspace.path(rule.name), rule) for rule in rules]
+    sink = fan_out([notifier.write for notifier in notifiers])
+    relevant = feed.stream().where(F.col("metric").isin([rule.metric for rule in rules]))
+    drain(relevant, sink, workspace.path("checkpoint"))
+    for notifier in notifiers:
+        notifier.finish()
+    return reduce(DataFrame.unionByName, (notifier.notifications.read() for notifier in notifiers))
 
 
 def _topic(workspace: Workspace, data_dir: str, table: str = "topic_messages") -> DataFrame:

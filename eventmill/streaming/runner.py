@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmill.session import state_partitions
 from eventmill.sources.tables import Batch
+from eventmill.sources.workspace import cached
 
 Sink = Callable[[DataFrame, Batch], None]
 
@@ -60,6 +61,17 @@ def drain(
         query.stop()
 
 
+def fan_out(sinks: Collection[Sink]) -> Sink:
+    """One sink that feeds several, reading each micro-batch from its source only once."""
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            for sink in sinks:
+                sink(rows, batch)
+
+    return write
+
+
 def await_first_batch(queries: Collection[StreamingQuery]) -> None:
     """Wait until every query has finished a micro-batch or has ended."""
     while any(query.isActive and query.lastProgress is None for query in queries):

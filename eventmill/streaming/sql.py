@@ -90,23 +90,38 @@ user_events AS (
 SELECT * EXCLUDE (session_number) FROM sessions
 """
 
-STREAM_LAG_ALERT = f"""
+STREAM_ALERT_NOTIFICATIONS = f"""
 WITH {ALERT_STATES},
 notifications AS (
     SELECT
-        subject, active_since,
+        alert_name, subject, active_since,
         unnest([fired_at, resolved_at]) AS tick, unnest(['firing', 'resolved']) AS notification
-    FROM incidents WHERE alert_name = 'HighKafkaLag'
+    FROM incidents
 ),
 reported AS (
-    SELECT consumer_group AS subject, max(sample_time) AS last_sample
-    FROM samples WHERE metric = 'kafka_consumergroup_lag' GROUP BY ALL
+    SELECT
+        CASE metric WHEN 'kafka_consumergroup_lag' THEN 'HighKafkaLag'
+            WHEN 'spark_streaming_batch_processing_time_seconds' THEN 'SparkHighProcessingTime'
+            WHEN 'kafka_topic_partition_current_offset' THEN 'PipelineStalled'
+        END AS alert_name,
+        CASE metric WHEN 'kafka_consumergroup_lag' THEN consumer_group
+            WHEN 'kafka_topic_partition_current_offset' THEN series_id ELSE ''
+        END AS subject,
+        max(sample_time) AS last_sample
+    FROM samples GROUP BY 1, 2
 )
-SELECT subject AS consumer_group, tick, notification, active_since, value AS total_lag
-FROM notifications JOIN reported USING (subject) LEFT JOIN group_lag USING (subject, tick)
+SELECT alert_name, subject, tick, notification, active_since, value
+FROM notifications
+JOIN reported USING (alert_name, subject)
+LEFT JOIN evaluations USING (alert_name, subject, tick)
 WHERE tick <= last_sample
 """
 
+STREAM_LAG_ALERT = f"""
+SELECT subject AS consumer_group, tick, notification, active_since, value AS total_lag
+FROM ({STREAM_ALERT_NOTIFICATIONS}) WHERE alert_name = 'HighKafkaLag'
+"""
+
 WATERMARKS_OF_USED = """
 watermarked AS (
     SELECT *,

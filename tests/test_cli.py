@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventmill.cli import main
+from eventmill.maintenance.files import live_files
 from eventmill.plans.lakehouse import Lakehouse
 from eventmill.sources.tables import Table, read_stored
 from tests.plain_codecs import write_avro
@@ -34,7 +35,9 @@ def test_a_day_in_the_lakehouse(spark, tmp_path):
     assert tuples(lake.serving.read(), "user_id", "total_events", "feature_type") == served
 
     assert run("maintain", "--lake", root, "--retention", "0") == 0
-    assert lake.expired_files.read().count() > 0
+    unneeded = lake.unneeded_files.read()
+    assert unneeded.count() > 0
+    assert unneeded.join(live_files(lake.silver), "path").isEmpty()
     ingest(1, payload("e", "a"), payload("g", None, time=at(hours=1)))
     assert tuples(lake.silver.read(), "event_id") == [("e",), ("f",), ("g",)]
     counts = tuples(lake.minute_counts.read(), "event_type", "event_count")

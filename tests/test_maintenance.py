@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections import defaultdict
+from datetime import UTC, datetime
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -152,6 +153,15 @@ def test_files_of_an_earlier_run_are_listed_but_not_deleted(spark, fragmented):
     assert files.expired_files(table, much_later).count() == 5
 
 
+def test_an_unpublished_write_counts_as_abandoned_only_once_it_is_old(fragmented):
+    table = fragmented("silver")
+    rewrite.compact(table)
+    staged = table.stage(table.read())
+    now = datetime.now(UTC)
+    assert files.abandoned_files(table, now).isEmpty()
+    assert tuples(files.abandoned_files(table, now + 2 * files.RETENTION), "folder") == [(*staged,)]
+
+
 def test_a_failed_step_stops_the_later_ones(fragmented):
     silver, gold = fragmented("silver"), fragmented("gold")
     with pytest.raises(Exception, match="no_such_column"):

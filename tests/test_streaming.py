@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from eventmill.events import ARRIVAL_ORDER
 from eventmill.ingest.decode import decode_json
+from eventmill.monitoring.alerts import HIGH_LAG
 from eventmill.monitoring.series import CONSUMER_LAG
 from eventmill.sources.datasets import load
 from eventmill.sources.replay import Replay
@@ -192,7 +193,7 @@ def test_a_late_event_joins_sessions_and_closed_ones_leave_the_state(spark, work
 
 
 def test_samples_of_one_instant_may_span_batches(spark, workspace):
-    notifier = AlertNotifier(*(workspace.table(name) for name in ("sent", "runs", "recent")))
+    notifier = AlertNotifier.under(spark, workspace.root, HIGH_LAG)
 
     def sample(series_id, seconds, value):
         return (CONSUMER_LAG, series_id, {"consumergroup": "g"}, at(seconds=seconds), value)
