@@ -18,6 +18,7 @@ from eventmill.functions.times import shift
 from eventmill.monitoring import series
 from eventmill.operators.gaps import streaks, with_streak_start
 from eventmill.operators.pick import last_by
+from eventmill.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -55,7 +56,9 @@ class AlertRule(ABC):
 
     def states(self, samples: DataFrame) -> DataFrame:
         """The breaches with ``active_since``, ``alert_state``, ``severity`` and ``summary``."""
-        active = with_streak_start(self.breaches(samples), ["subject"], "tick", self.grid.step)
+        # Streaks take two passes. Breaches are few and costly to find, so they are found once.
+        breaches = checkpoint(self.breaches(samples))
+        active = with_streak_start(breaches, ["subject"], "tick", self.grid.step)
         held = F.col("tick") >= shift("active_since", self.hold)
         return active.withColumnRenamed("streak_start", "active_since").withColumns(
             {

@@ -17,7 +17,7 @@ from eventmill.functions.times import EPOCH, MICROSECOND, later, latest_time, sh
 from eventmill.monitoring.alerts import AlertRule
 from eventmill.operators.gaps import streaks
 from eventmill.sources.tables import Batch, Table
-from eventmill.sources.workspace import cached
+from eventmill.sources.workspace import cached, checkpoint
 
 RUN_SCHEMA = (
     "subject string, active_since timestamp, ended_at timestamp, firing_value double, "
@@ -66,18 +66,15 @@ class AlertNotifier:
         reported = selected.groupBy("subject").agg(
             F.least(F.max("sample_time"), time_literal(through)).alias("due_through")
         )
-        with (
-            cached(self.rule.evaluate(selected).where(is_new)) as evaluated,
-            cached(self._runs(evaluated).join(reported, "subject", "left")) as runs,
-        ):
-            self.notifications.append(self._due(runs).hint("rebalance"), batch)
-            unfinished = (
-                runs.where(~_by("ended_at", F.col("due_through")))
-                .withColumn("notified_through", F.greatest("notified_through", "due_through"))
-                .drop("due_through")
-            )
-            notes = {"through": later(since, through)}
-            self.open_runs.replace(unfinished.hint("rebalance"), batch, notes)
+        evaluated = checkpoint(self.rule.evaluate(selected).where(is_new))
+        runs = checkpoint(self._runs(evaluated).join(reported, "subject", "left"))
+        self.notifications.append(self._due(runs), batch)
+        unfinished = (
+            runs.where(~_by("ended_at", F.col("due_through")))
+            .withColumn("notified_through", F.greatest("notified_through", "due_through"))
+            .drop("due_through")
+        )
+        self.open_runs.replace(unfinished, batch, notes={"through": later(since, through)})
 
     def _runs(self, evaluated: DataFrame) -> DataFrame:
         """The unfinished runs, continued by the new ticks, and the runs that begin among those.
