@@ -12,6 +12,8 @@ BROADCAST_BYTES = 64 * 2**20
 # What a hash table spends on a row and on each of its fields, besides the values.
 ROW_OVERHEAD_BYTES = 48
 FIELD_OVERHEAD_BYTES = 8
+# Salts are hashed to partitions, so it takes several for each to even out the collisions.
+SALTS_PER_PARTITION = 8
 
 
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
@@ -53,18 +55,19 @@ def lookup_join(
     """Left join ``rows``, in which some keys may be hot, to a ``lookup`` with one row per key.
 
     A small lookup is broadcast. Otherwise each key that would overfill a shuffle partition is
-    salted across all of them. Fewer keys than there are partitions can be that frequent, so the
-    list of them is always small.
+    salted in proportion to its rows. Fewer keys than there are partitions can be that frequent, so
+    the list of them is always small.
     """
     keys = list(keys)
     if fits_broadcast(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), keys, "left")
     partitions = shuffle_partitions(rows.sparkSession)
+    filled = F.col("count") * partitions / rows.agg(F.count("*")).scalar()
     hot_keys = F.broadcast(
         rows.groupBy(*keys)
         .count()
-        .where(F.col("count") * partitions > rows.agg(F.count("*")).scalar())
-        .select(*keys, F.lit(partitions).alias("_salts"))
+        .where(filled > 1)
+        .select(*keys, F.ceil(filled * SALTS_PER_PARTITION).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
     # A row with a null key matches nothing, so it may go anywhere.

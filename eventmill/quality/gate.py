@@ -132,7 +132,7 @@ def acceptance_check(spark: SparkSession, path: str) -> DataFrame:
     # A damaged file shows only when it is scanned, so the scan has to happen here.
     try:
         counts = read_stored(spark, path).agg(*measures.values()).first()
-    except (MissingTableError, PySparkException, Py4JJavaError) as error:
+    except (MissingTableError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("cannot read %s: %s", path, error)
         counts = [None] * len(measures)
     failure = (

@@ -8,10 +8,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from eventmill.ingest import queries
+from eventmill.ingest.audits import field_drift
 from eventmill.ingest.decode import decode_avro, decode_json
 from eventmill.ingest.publish import publish_events
 from eventmill.sources.datasets import TOPIC_TABLES
 from eventmill.streaming.queries import ingest_avro_messages
+from eventmill.validation.responses import read_responses
 from tests.plain_codecs import (
     TYPES,
     avro_block,
@@ -141,6 +143,18 @@ def test_odd_avro_payloads(spark):
     assert_decodes_like(spark, decode_avro, read_avro, ODD_AVRO)
 
 
+def test_hostile_json_stops_no_reader(spark):
+    values = ["[" * 50_000, "[" * 900 + "]" * 900, "1e999999999", "1e-999999999", "9" * 5_000]
+    values += ['"\\ud800"', '"\\u0000"', '"$1\\\\"', '{"a":' * 900 + "1" + "}" * 900]
+    members = ("event_id", "timestamp", "metadata", "data")
+    bodies = [f'{{"{member}":{value},"user_id":7}}' for member in members for value in values]
+    messages = frame(spark, "topic_messages", [(0, 0, START, body.encode()) for body in bodies])
+    answers = [(number, "latency", START, 200, body) for number, body in enumerate(bodies)]
+    assert len(records(decode_json(messages))) == len(bodies)
+    assert len(records(read_responses(frame(spark, "metric_responses", answers)))) == len(bodies)
+    assert ("user_id", "wrong_type") in tuples(field_drift(messages), "field_name", "drift")
+
+
 def test_avro_batch_without_any_body(spark):
     assert_decodes_like(spark, decode_avro, read_avro, [None, b"{}", HEADER])
 
