@@ -85,18 +85,20 @@ def stall_sink(stalls: KeyedTable, heads: Table, after: timedelta = STALL_AFTER)
     """
 
     def write(messages: DataFrame, batch: Batch) -> None:
-        arrivals = heads.with_stored(messages.select(*ARRIVAL_ORDER))
-        clock = arrivals.agg(F.max("broker_time")).scalar()
-        found = silences(arrivals, ["partition_id"], "broker_time", after, clock, ["msg_offset"])
-        changes = found.select(
-            "partition_id",
-            "last_seen",
-            F.col("msg_offset").alias("last_offset"),
-            shift("last_seen", after).alias("stalled_at"),
-            "resumed_at",
-        )
-        # The heads move last, so a repeated batch starts from the same ones.
-        stalls.upsert(changes, batch)
-        heads.replace(last_by(arrivals, ["partition_id"], ARRIVAL_ORDER), batch)
+        with cached(heads.with_stored(messages.select(*ARRIVAL_ORDER))) as arrivals:
+            # The heads move last, so a repeated batch starts from the same ones.
+            stalls.upsert(_stalls_among(arrivals, after), batch)
+            heads.replace(last_by(arrivals, ["partition_id"], ARRIVAL_ORDER), batch)
 
     return write
+
+
+def _stalls_among(arrivals: DataFrame, after: timedelta) -> DataFrame:
+    clock = arrivals.agg(F.max("broker_time")).scalar()
+    return silences(arrivals, ["partition_id"], "broker_time", after, clock, ["msg_offset"]).select(
+        "partition_id",
+        "last_seen",
+        F.col("msg_offset").alias("last_offset"),
+        shift("last_seen", after).alias("stalled_at"),
+        "resumed_at",
+    )

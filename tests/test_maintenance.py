@@ -13,11 +13,13 @@ from eventmill.functions.times import MICROSECOND
 from eventmill.maintenance import files, queries, rewrite
 from eventmill.maintenance.file_log import compaction_bins
 from eventmill.maintenance.sql import SMALL_LIVE_FILES
+from eventmill.plans.lakehouse import Lakehouse
 from eventmill.plans.queries import maintenance_during_ingest
+from eventmill.plans.refresh import refresh
 from eventmill.plans.upkeep import daily_maintenance
 from eventmill.sources.datasets import load
 from eventmill.sources.tables import Table
-from tests.support import START, assert_matches_sql, frame, records, tuples
+from tests.support import START, assert_matches_sql, event, frame, records, tuples
 
 TARGET = rewrite.TARGET_FILE_BYTES
 
@@ -193,3 +195,14 @@ def test_bins_of_tiny_files_are_almost_full(spark):
     rows = [("t", 1, START, "add", f"f{n}", 10, None, None, None) for n in range(980)]
     plan = compaction_bins(frame(spark, "file_actions", rows), target_bytes=1_000)
     assert plan.agg(F.max("bin_number")).first()[0] <= 11
+
+
+def test_a_refresh_sees_one_version_whatever_happens_to_silver_meanwhile(spark, tmp_path):
+    lake = Lakehouse(spark, tmp_path)
+    for event_id in "ab":
+        lake.silver.append(frame(spark, "silver_events", [event(event_id)]))
+    events = lake.silver.read()
+    lake.silver.append(frame(spark, "silver_events", [event("c", user_id=None)]))
+    daily_maintenance(lake.silver, lake.minute_counts)
+    assert refresh(events, lake.serving, START).status == "passed"
+    assert tuples(lake.serving.read(), "user_id", "total_events") == [("u", 2)]
