@@ -207,6 +207,6 @@ def test_samples_of_one_instant_may_span_batches(spark, workspace):
     for _ in range(2):
         notifier.finish()
     assert tuples(notifier.notifications.read()) == [
-        ("g", at(seconds=120), "firing", at(), 70_000.0),
-        ("g", at(seconds=135), "resolved", at(), 5.0),
+        (HIGH_LAG.name, "g", at(seconds=120), "firing", at(), 70_000.0),
+        (HIGH_LAG.name, "g", at(seconds=135), "resolved", at(), 5.0),
     ]
