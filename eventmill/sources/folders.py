@@ -47,7 +47,7 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create(self, name: str, content: bytes) -> bool:
         """Make a small file appear in one step. False, and nothing changes, if it exists."""
         draft = f"{name}.{uuid4().hex}.draft"
         with _CREATE_LOCK:
@@ -55,7 +55,7 @@ class Folder:
                 return False
             stream = self._store.create(self._locate(draft), False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
             return self._store.rename(self._locate(draft), self._locate(name))
