@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -21,14 +22,14 @@ from pyspark.sql import functions as F
 
 from eventmill.llm.lexicon import Lexicon
 from eventmill.llm.runtime import Scratch, arrow_function, distribute, map_batches, whole_text
-from eventmill.llm.words import concatenated, cut, is_space, offsets_of, utf8
+from eventmill.llm.words import concatenated, cut, is_space, lists, offsets_of, utf8
 
 # How byte-level tokenizers split a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The bytes that a vocabulary file writes as themselves; the others follow from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# Longer words stay out of the lexicon, which bounds its size.
-LEXICON_WORD_BYTES = 48
+# Longer words are merged one by one and stay out of the lexicon, which bounds its size.
+SHORT_WORD_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,35 @@ class Vocabulary:
             for chunk in chunks
         ]
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of one word: the best merge first, the leftmost of equals, in n log n steps."""
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word: the best merge first, and the leftmost of equals."""
+        added = pc.is_in(words, pa.array(list(self.added_ids), words.type))
+        apart = pc.or_(added, pc.greater(pc.binary_length(words), SHORT_WORD_BYTES))
+        short = self._merge_short(words.filter(pc.invert(apart)))
+        long = pa.array(map(self._merge_long, words.filter(apart).to_pylist()), short.type)
+        return _interleaved(apart.to_numpy(zero_copy_only=False), long, short)
+
+    def _merge_short(self, words: pa.Array) -> pa.ListArray:
+        """All words take one merge per step, together, until none has any left."""
+        data, offsets = utf8(words)
+        ids, no_rank = np.array(self.byte_ids, np.int64)[data], len(self.merges)
+        pairs = pa.array(self.merges[:, 0].astype(np.int64) << 32 | self.merges[:, 1])
+        # A rank belongs to the pair that starts at its place, so a word's last id has none.
+        ranks, stale = np.full(len(ids), no_rank), np.arange(len(ids) - 1)
+        while len(stale):
+            ranks[stale] = pc.index_in(ids[stale] << 32 | ids[stale + 1], pairs).fill_null(no_rank)
+            ranks[offsets[1:] - 1] = no_rank
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), offsets[:-1])
+            merging = best >> 32 < no_rank
+            rank, at = np.divmod(best[merging], 2**32)
+            ids[at] = self.merges[rank, 2]
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at + 1)
+            offsets, at = offsets - offsets_of(merging), at - np.arange(len(at))
+            stale = np.concatenate([at[at > 0] - 1, at[at < len(ids) - 1]])
+        return lists(offsets, ids.astype(np.int32))
+
+    def _merge_long(self, word: str) -> list[int]:
+        """Merge one word with a heap, in n log n steps however long it is."""
         if word in self.added_ids:
             return [self.added_ids[word]]
         # The closing None is the neighbour of both ends.
@@ -128,15 +156,13 @@ class Encoder:
         """The ids of each text."""
         split = _Split.of(texts, self.vocabulary)
         known, listed = Lexicon.open(SparkFiles.get(self.lexicon_file)).look_up(split.words)
-        unseen = split.words.filter(~known).to_pylist()
-        merged = pa.array([self.vocabulary.merge(word) for word in unseen], listed.type)
-        places = np.where(known, np.arange(len(known)), len(known) + np.cumsum(~known) - 1)
-        by_word = pa.concat_arrays([listed, merged])
-        by_chunk = concatenated(by_word, places[split.word_codes], split.word_offsets)
+        merged = self.vocabulary.merge(split.words.filter(~known))
+        by_word = _interleaved(known, listed.filter(known), merged)
+        by_chunk = concatenated(by_word, split.word_codes, split.word_offsets)
         return concatenated(by_chunk, split.chunk_codes, split.chunk_offsets)
 
 
-def compile_encoder(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 200_000) -> Encoder:
+def compile_encoder(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 65_536) -> Encoder:
     """Count the words of every ``text`` and compile at most ``max_words`` frequent ones.
 
     Words of equal frequency get in or stay out together, and those seen once stay out.
@@ -151,7 +177,7 @@ def compile_encoder(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 20
     scratch = Scratch(docs.sparkSession, "lexicon")
     counts = scratch.store(
         map_batches(docs.select(whole_text().alias("text")), count, "word string, uses bigint")
-        .where(F.octet_length("word") <= LEXICON_WORD_BYTES)
+        .where(F.octet_length("word") <= SHORT_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
         .where("uses > 1")
@@ -159,9 +185,10 @@ def compile_encoder(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 20
     ranks = counts.groupBy("uses").count().orderBy(F.desc("uses")).take(max_words + 1)
     fitting = np.searchsorted(np.cumsum([words for _, words in ranks]), max_words, "right")
     too_rare = ranks[fitting].uses if fitting < len(ranks) else 0
-    frequent = counts.where(F.col("uses") > too_rare).toArrow()["word"].to_pylist()
+    frequent = counts.where(F.col("uses") > too_rare).toArrow()["word"].combine_chunks()
     scratch.release(counts)
-    lexicon = Lexicon.compile({word.encode(): vocabulary.merge(word) for word in frequent})
+    words, ids = frequent.cast(pa.binary()).to_pylist(), vocabulary.merge(frequent).to_pylist()
+    lexicon = Lexicon.compile(dict(zip(words, ids, strict=True)))
     return Encoder(vocabulary, distribute(docs.sparkSession, lexicon.to_bytes(), ".lexicon"))
 
 
@@ -216,6 +243,12 @@ class _Split:
         )
 
 
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next value of ``first`` wherever ``is_first``, and elsewhere the next of ``second``."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -1,12 +1,17 @@
-"""Document fingerprints by winnowing, as built-in column expressions only.
+"""Document fingerprints by winnowing, with built-in functions only.
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting".
 Every run of ``gram`` tokens gets a rolling hash. Of every ``window`` consecutive hashes the least
 is kept, the rightmost of equals, with its position. Two texts that share ``gram + window - 1``
 tokens are therefore sure to share a mark, and a match of fewer than ``gram`` tokens leaves none.
+
+Spark interprets functions over arrays but compiles those over rows. So each window is a row for a
+moment, inside one generated loop, and only the windows that bring a new mark leave that loop.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +21,7 @@ from eventmill.llm.runtime import whole_text
 
 # A token is a word, cut after 32 characters, or one character of a script written without spaces
 # (Thai, Lao, kana and Han).
-TOKEN = r"[^\s฀-໿⺀-鿿]{1,32}|\S"
-# Appending copies an array, so the hash rolls over this many positions and then starts afresh.
-ROLL_LENGTH = 16
-MARKS_TYPE = "array<struct<position:int,hash:bigint>>"
+TOKEN = r"[^\s\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]{1,32}|\S"
 
 
 @dataclass(frozen=True)
@@ -27,76 +29,61 @@ class Winnowing:
     """The length of a hashed run of tokens, and how many consecutive hashes compete."""
 
     gram: int = 5
-    window: int = 6
+    window: int = 8
 
     def __post_init__(self):
-        if not (1 <= self.gram < 64 and self.window >= 1):
-            raise ValueError("gram must lie between 1 and 63, and window must be positive")
+        if not (1 <= self.gram < 64 and self.window >= 3):
+            raise ValueError("gram must lie between 1 and 63, and window must be at least 3")
 
     @property
     def guarantee(self) -> int:
         """A shared passage of this many tokens always leaves a shared mark."""
         return self.gram + self.window - 1
 
-    def marks(self, text: Column | str) -> Column:
-        """The ``(position, hash)`` marks of a whole text, by position in tokens from 0.
-
-        Case and the amount of white space do not matter. A null or blank text has no marks, and
-        any other has at least one: a text shorter than a gram is hashed as a whole.
-        """
-        tokens = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(TOKEN), 0)
-        return bind(
-            F.transform(tokens, lambda token: F.xxhash64(token)),
-            lambda values: F.when(
-                F.size(values) > 0, bind(self.rolling_hashes(values), self.winnow)
-            ).otherwise(F.array().cast(MARKS_TYPE)),
-        )
 
-    def rolling_hashes(self, values: Column) -> Column:
-        """The cyclic polynomial hash of every gram of a non-empty array of 64-bit values.
-
-        Each follows from the one before: rotate it, take the leaving value out and put the
-        entering one in.
-        """
-        length = F.least(F.size(values), F.lit(self.gram))
-        last = F.size(values) - length
-
-        def afresh(start: Column) -> Column:
-            return F.aggregate(
-                F.sequence(start, start + length - 1),
-                F.lit(0).cast("bigint"),
-                lambda so_far, at: _rotated(so_far, 1).bitwiseXOR(values[at]),
-            )
-
-        def roll(hashes: Column, at: Column) -> Column:
-            leaving, entering = _rotated(values[at - 1], self.gram), values[at + self.gram - 1]
-            rolled = _rotated(F.element_at(hashes, -1), 1).bitwiseXOR(leaving).bitwiseXOR(entering)
-            return F.concat(hashes, F.array(F.when(F.size(hashes) > 0, rolled).otherwise(afresh(at))))
-
-        def stretch(start: Column) -> Column:
-            positions = F.sequence(start, F.least(start + ROLL_LENGTH - 1, last))
-            return F.aggregate(positions, F.array().cast("array<bigint>"), roll)
-
-        return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(ROLL_LENGTH)), stretch))
-
-    def winnow(self, hashes: Column) -> Column:
-        """The marks of a non-empty array of hashes. Too few for a window make one window."""
-
-        def rightmost_least(start: Column) -> Column:
-            backwards = F.array(*(F.get(hashes, start + n) for n in reversed(range(self.window))))
-            from_end = bind(backwards, lambda found: F.array_position(found, F.array_min(found)))
-            return start + self.window - from_end.cast("int")
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - self.window, F.lit(0)))
-        return F.transform(
-            F.array_distinct(F.transform(starts, rightmost_least)),
-            lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")),
+def fingerprint(
+    docs: DataFrame, winnowing: Winnowing = Winnowing(), keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Replace each whole ``text`` by its ``marks``: ``(position, hash)``, in tokens from 0.
+
+    Case and the amount of white space do not matter, and equal texts get equal marks. A null or
+    blank text has none; one that is too short for a window has exactly one. Other columns are kept,
+    and rows that repeat the same ``keys`` become one. Texts are never shuffled, and neither are the
+    marks if ``docs`` is already partitioned by some of the keys.
+    """
+    named = {f"key_{number}": name for number, name in enumerate(keys)}
+    others = [docs[f"`{name}`"] for name in docs.drop("text", "marks").columns]
+    tokens = F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), 0)
+    hashed = F.transform(tokens, lambda token: F.xxhash64(token))
+    texts = docs.select(
+        *(docs[name].alias(alias) for alias, name in named.items()),
+        F.struct(*others).alias("row"),
+        bind(hashed, lambda values: _padded(values, winnowing)).alias("values"),
+    )
+    start, hashes = F.col("start"), [F.col(f"hash_{n}") for n in range(winnowing.window + 1)]
+    leaving, *staying, entering = hashes
+    windows = _windows(texts, winnowing).withColumn("staying", F.least(*staying))
+    windows = windows.withColumn("least", F.least("staying", entering))
+    is_new = (start == 0) | (entering <= F.col("staying")) | (leaving < F.col("staying"))
+    from_right = F.array_position(F.array(*reversed(hashes[1:])), F.col("least")).cast("int")
+    mark = F.struct(
+        (start + winnowing.window - from_right).alias("position"), F.col("least").alias("hash")
+    )
+    # A document's other columns travel with its first window only.
+    found = F.struct(
+        F.when(F.col("values")[0] > 0, mark).alias("mark"),
+        F.when(start == 0, F.col("row")).alias("row"),
+    )
+    return (
+        windows.select(*named, F.inline(F.when(is_new, F.array(found))))
+        .groupBy(*named)
+        .agg(F.any_value("row", True).alias("row"), F.collect_set("mark").alias("marks"))
+        .select(
+            *(F.col(alias).alias(name) for alias, name in named.items()),
+            *(F.col("row")[name].alias(name) for name in docs.drop("text", "marks", *keys).columns),
+            F.sort_array("marks").alias("marks"),
         )
-
-
-def fingerprint(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
-    """Add the ``marks`` of each ``text``. Equal texts get equal marks; nothing is shuffled."""
-    return docs.withColumn("marks", winnowing.marks("text"))
+    )
 
 
 def resemblance(marks: Column, other_marks: Column) -> Column:
@@ -108,8 +95,38 @@ def resemblance(marks: Column, other_marks: Column) -> Column:
 
 def marks_text(marks: Column) -> Column:
     """A fingerprint as ``position:HASH,position:HASH`` with hexadecimal hashes."""
-    entries = F.transform(marks, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"])))
-    return F.array_join(entries, ",")
+
+    def entry(mark: Column) -> Column:
+        return F.concat_ws(":", mark["position"], F.hex(mark["hash"]))
+
+    return F.array_join(F.transform(marks, entry), ",")
+
+
+def _padded(values: Column, winnowing: Winnowing) -> Column:
+    """The number of values, the values, and their joint hash as often as a window still needs."""
+    filling = F.array_repeat(F.xxhash64(values), winnowing.guarantee - F.size(values))
+    return F.concat(F.array(F.size(values).cast("bigint")), values, filling)
+
+
+def _windows(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """One row per window: its ``start``, its hashes from ``hash_1`` on, and the one before them.
+
+    The hash is a cyclic polynomial. Each follows from the last: rotate it, take the leaving value
+    out and put the entering one in.
+    """
+    starts = F.sequence(F.lit(0), F.size("values") - winnowing.guarantee - 1)
+
+    def value(offset: int) -> Column:
+        return F.get("values", F.col("start") + offset)
+
+    terms = (_rotated(value(n), winnowing.gram - 1 - n) for n in range(winnowing.gram))
+    windows = texts.withColumn("start", F.explode(starts))
+    windows = windows.withColumn("hash_0", reduce(lambda total, term: total.bitwiseXOR(term), terms))
+    for n in range(winnowing.window):
+        change = _rotated(value(n), winnowing.gram).bitwiseXOR(value(n + winnowing.gram))
+        rolled = _rotated(F.col(f"hash_{n}"), 1).bitwiseXOR(change)
+        windows = windows.withColumn(f"hash_{n + 1}", rolled)
+    return windows
 
 
 def _rotated(value: Column, bits: int) -> Column:

@@ -38,7 +38,7 @@ class Lexicon:
             arcs = []
             for label, branch in groupby(group, lambda entry: entry[0][depth : depth + 1]):
                 branch = list(branch)
-                agreed = commonprefix([ids for _, ids in branch])
+                agreed = commonprefix([ids for _, ids in branch]) if branch[1:] else branch[0][1]
                 target = state_for(branch, depth + 1, len(agreed)) if label else 0
                 arcs.append((label[0] if label else END, target, agreed[emitted:]))
             return states.setdefault(tuple(sorted(arcs)), len(states))

@@ -14,6 +14,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def scan_licenses(
     overlapping ones the one with more aligned words wins, then the better covered, then the earlier
     template. A null, empty or unlicensed text has no matches and a null family.
 
-    Every match holds its template's first key word, so texts without any never leave the JVM.
+    Every match holds its template's first key word, so texts without any are not split up.
     Nothing is shuffled, and repeated rows get equal results.
     """
     by_key_word = defaultdict(list)
@@ -73,10 +74,8 @@ def scan_licenses(
         if not wording.key_words or not set(wording.key_words) <= set(wording.words):
             raise ValueError(f"a template of {template.license} lacks its key words")
         by_key_word[wording.key_words[0]].append(wording)
-    cues = [*by_key_word, *(odd for odd, usual in SPELLINGS.items() if usual in by_key_word)]
-    cued = F.lower(whole_text()).rlike(f"(?<![a-z])(?:{'|'.join(map(re.escape, cues))})(?![a-z])")
     scan = partial(_scan_batch, dict(by_key_word), min_coverage)
-    matches = arrow_function(docs.sparkSession, scan, MATCHES_SCHEMA)(F.when(cued, whole_text()))
+    matches = arrow_function(docs.sparkSession, scan, MATCHES_SCHEMA)(whole_text())
     strictest_first = F.lit(list(reversed(FAMILIES)))
     ranked = F.transform(
         matches["family"],
@@ -159,6 +158,9 @@ def _scan(by_key_word: dict[str, list[_Wording]], min_coverage: float, text: str
     words, candidates = words_of(text), []
     for at, word in enumerate(words):
         for wording in by_key_word.get(word, ()):
+            reach = 2 * len(wording.words) + LEAST_GAP
+            if not set(wording.key_words).issubset(words[max(0, at - reach) : at + reach]):
+                continue
             aligned = _aligned_around(words, at, wording)
             coverage = len(aligned) / len(wording.words)
             if coverage >= min_coverage and {words[n] for n in aligned} >= set(wording.key_words):
@@ -181,5 +183,8 @@ def _merit(candidate: tuple[list[int], float, Template]) -> tuple:
 def _scan_batch(
     by_key_word: dict[str, list[_Wording]], min_coverage: float, texts: pa.Array
 ) -> pa.Array:
-    matches = [_scan(by_key_word, min_coverage, text) if text else [] for text in texts.to_pylist()]
+    cues = [*by_key_word, *(odd for odd, usual in SPELLINGS.items() if usual in by_key_word)]
+    any_cue = f"(^|[^a-z])({'|'.join(map(re.escape, cues))})([^a-z]|$)"
+    cued = pc.if_else(pc.match_substring_regex(texts, any_cue, ignore_case=True), texts, None)
+    matches = [_scan(by_key_word, min_coverage, text) if text else [] for text in cued.to_pylist()]
     return pa.array(matches, pa.list_(MATCH_TYPE))

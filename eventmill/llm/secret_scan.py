@@ -42,7 +42,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 # The tokens that the model judges.
-CANDIDATES = Rule("random", f"[{TOKEN_CHARACTERS}]{{16,}}")
+CANDIDATES = Rule("random", f"(?<![{TOKEN_CHARACTERS}])[{TOKEN_CHARACTERS}]{{16,}}")
 KINDS = [rule.kind for rule in (*RULES, CANDIDATES)]
 
 
