@@ -1,7 +1,7 @@
 """Connected components: of a whole table of links on Spark, and of one small tile in a task."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.llm.runtime import Scratch
@@ -16,32 +16,24 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     never multiply and a chain halves. No neighbours are gathered: minima are aggregated before the
     shuffle, and both sides of the joins are stored, so that Spark can split a hot id's partition.
     """
-    first, second = (F.col(name) for name in links.columns)
-    links = links.where(first != second).select(
-        F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
-    )
+    links = _ordered(links, *map(F.col, links.columns))
+    has_extra = True
     while True:
-        parents = scratch.store(
-            links.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("label"))
-        )
-        joined = links.join(parents.toDF("high", "above_high"), "high").join(
-            parents.toDF("low", "above_low"), "low", "left"
-        )
-        to_parent = F.col("low") == F.col("above_high")
-        one = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
-        other = F.coalesce("above_low", "low")
-        moved = scratch.store(
-            joined.where(one != other).select(
-                F.greatest(one, other).alias("high"),
-                F.least(one, other).alias("low"),
-                (~to_parent | F.col("above_low").isNotNull()).alias("changed"),
-            )
-        )
-        if moved.where("changed").isEmpty():
-            scratch.release(links, moved)
-            return parents
+        # Once only links to parents are left, each id has one and there is nothing to aggregate.
+        smallest = links.groupBy("high").agg(F.min("low").alias("low"))
+        parents = scratch.store(smallest) if has_extra else links.select("high", "low")
+        steps = parents.withColumn("extra", F.lit(False))
+        if has_extra:
+            others = links.join(parents.toDF("high", "parent"), "high").where("low != parent")
+            steps = steps.union(others.select("parent", "low", F.lit(True)))
+        steps = steps.join(parents.toDF("low", "above"), "low", "left")
+        flags = F.col("extra"), F.col("above").isNotNull().alias("skipped")
+        moved = scratch.store(_ordered(steps, F.col("high"), F.coalesce("above", "low"), *flags))
         scratch.release(links, parents)
         links = moved
+        has_extra, skipped = links.agg(F.max("extra"), F.max("skipped")).first()
+        if not (has_extra or skipped):
+            return links.select(F.col("high").alias("id"), F.col("low").alias("label"))
 
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -65,3 +57,8 @@ def smallest_reached(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
     roots, smallest = local_roots(len(ids), left, right), ids.copy()
     np.minimum.at(smallest, roots, ids)
     return smallest[roots]
+
+
+def _ordered(rows: DataFrame, one: Column, other: Column, *also: Column) -> DataFrame:
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return rows.where(one != other).select(*ends, *also)

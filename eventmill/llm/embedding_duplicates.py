@@ -114,7 +114,7 @@ def near_duplicate_vectors(
         .join(links, "id", "left")
         .selectExpr("digest", "label AS root", "copies - 1 + coalesce(links, 0) AS n_links")
     )
-    scratch.release(distinct, found, labels)
+    scratch.release(distinct, found)
     component = F.coalesce("root", "vec_id")
     return rows.join(outcomes, "digest", "left").select(
         "vec_id",

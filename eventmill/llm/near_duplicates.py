@@ -116,7 +116,7 @@ def near_duplicate_groups(docs: DataFrame, settings: ChosenPath = ChosenPath())
     copies = signed.join(distinct.where("copies > 1").select("digest", "id"), "digest")
     links = with_labels(copies, labels).select("doc_id", "label").union(labels)
     groups = connected_components(scratch.store(links), scratch)
-    scratch.release(distinct, labels)
+    scratch.release(distinct)
     return with_labels(signed.withColumnRenamed("doc_id", "id"), groups).select(
         F.col("id").alias("doc_id"),
         "n_shingles",
@@ -147,10 +147,9 @@ def _search(
     # Most documents are alone in all their nodes by now. Their texts are not read again.
     crowded = scratch.store(nodes.groupBy("node").count().where("count > 1").select("node"))
     members = scratch.store(nodes.join(crowded, "node", "left_semi").select("node", "id", "tree"))
-    suspects = scratch.store(members.select("id").distinct())
-    texts = scratch.store(filter_by_keys(texts, suspects))
-    signatures = scratch.store(filter_by_keys(signatures, suspects))
-    scratch.release(crowded, suspects)
+    signatures = scratch.store(filter_by_keys(signatures, members.select("id")))
+    texts = scratch.store(filter_by_keys(texts, signatures.select("id")))
+    scratch.release(crowded)
 
     scouting = F.col("tree") <= SCOUT_TREES
     frontier, waiting = (members.where(which).drop("tree") for which in (scouting, ~scouting))
@@ -159,8 +158,7 @@ def _search(
         mixed = _mixed_nodes(frontier, labels, settings, scratch)
         links = _compare(_tiles(mixed, settings), signatures, texts, settings, scratch)
         if not links.isEmpty():
-            earlier, labels = labels, connected_components(labels.union(links), scratch)
-            scratch.release(earlier)
+            labels = connected_components(labels.union(links), scratch)
         large = mixed.where("NOT small").select("node", "id").join(signatures, "id")
         children = scratch.store(_descend(large, settings).select("node", "id"))
         scratch.release(frontier, mixed, links)
@@ -236,7 +234,10 @@ def _compare(
     blocks = scratch.store(screened.distinct())
     if blocks.isEmpty():
         return blocks.drop("block")
-    members = blocks.join(filter_by_keys(texts, blocks.select("id")).distinct(), "id")
+    # Repeated rows shrink to one before the shuffle, which the join then shares.
+    wanted = filter_by_keys(texts, blocks.select("id")).groupBy("id")
+    wanted = wanted.agg(F.explode(F.collect_set("text")).alias("text"))
+    members = blocks.join(wanted, "id")
     links = scratch.store(
         map_groups(members, "block", partial(_confirm, settings), "id bigint, label bigint")
     )
