@@ -76,7 +76,8 @@ def labelled_samples(docs: DataFrame, per_kind: int = 6000, sample_docs: int = 2
     """Samples for users who have no labelled table: ``token, is_random``.
 
     There are ``per_kind`` random strings in the usual encodings of keys, as many identifiers made
-    of ``CODE_WORDS``, and at most as many made of phrases from ``sample_docs`` of ``docs``.
+    of ``CODE_WORDS``, and at most as many made of phrases from ``sample_docs`` of ``docs``. Runs
+    of one character, as in rulers and placeholders, count as ordinary too.
     """
     numbers = docs.sparkSession.range(per_kind, numPartitions=1)
     words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
@@ -89,9 +90,12 @@ def labelled_samples(docs: DataFrame, per_kind: int = 6000, sample_docs: int = 2
         .limit(per_kind)
     )
     ordinary = numbers.select(F.concat_ws(" ", *picks).alias("phrase")).union(corpus_phrases)
-    return numbers.select(
-        _random_string(F.col("id")).alias("token"), F.lit(True).alias("is_random")
-    ).union(ordinary.select(_identifier(F.col("phrase")), F.lit(False)))
+    key = _random_string(F.col("id"))
+    character = F.substring(F.lit(ALPHABET), (F.col("id") % (len(ALPHABET) - 1) + 1).cast("int"), 1)
+    runs = numbers.where(F.col("id") < per_kind // 5).select(F.repeat(character, 6))
+    ordinary = ordinary.select(_identifier(F.col("phrase"))).union(runs)
+    random = numbers.select(key.alias("token"), F.lit(True).alias("is_random"))
+    return random.union(ordinary.withColumn("is_random", F.lit(False)))
 
 
 def _steps(token: Column) -> Column:
