@@ -36,13 +36,16 @@ def map_of(values: Mapping[str, Column | str]) -> Column:
 
 
 def map_keeping_last(keys: Column, values: Column) -> Column:
-    """Build a map from two arrays; of a repeated key the last value counts."""
-    unique = F.array_distinct(keys)
+    """Build a map from two arrays by sorting; of a repeated key the last value counts."""
+    entries = F.transform(
+        F.zip_with(keys, values, lambda key, value: F.struct(key.alias("key"), value)),
+        lambda entry, position: F.struct(entry["key"].alias("key"), position, entry.alias("entry")),
+    )
 
-    def last_value(key: Column) -> Column:
-        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+    def last_of_runs(runs: Column) -> Column:
+        return F.filter(runs, lambda own, n: ~F.get(runs, n + 1)["key"].eqNullSafe(own["key"]))
 
-    return F.map_from_arrays(unique, F.transform(unique, last_value))
+    return F.map_from_entries(bind(F.sort_array(entries), last_of_runs)["entry"])
 
 
 def map_text(mapping: Column) -> Column:

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from eventmill.functions.containers import bind
 
 FINAL_BRACE = r"\}[ \t\r\n]*+\z"
+# A value that may be a number with a fraction or an exponent; this can also match within a string.
+MAYBE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+# From the last match on: what needs no protection (strings, short integers), then a number value.
+NEXT_FRAGILE_NUMBER = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,8 +45,38 @@ def is_json_object(raw: Column) -> Column:
     return bind(parse_sealed(raw), lambda parsed: is_intact(parsed, raw))
 
 
+def with_numbers_quoted(raw: Column) -> Column:
+    """``raw`` with fractions and long integers as marked strings; null unless it is UTF-8.
+
+    The parser would respell such numbers, and refuses very long ones.
+    """
+    text, (opening, closing) = raw.cast("string"), _number_marks(raw)
+    quoted = F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"'))
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, NEXT_FRAGILE_NUMBER, quoted))
+
+
+def with_numbers_restored(value: Column, raw: Column) -> Column:
+    """A string that was read from ``with_numbers_quoted(raw)``, with its numbers as sent."""
+    opening, closing = _number_marks(raw)
+    for mark in (F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"')), opening, closing):
+        value = F.replace(value, mark)
+    return value
+
+
+def stored_type(value: Column) -> Column:
+    """The outermost type of a variant, such as BIGINT or OBJECT.
+
+    ``schema_of_variant`` alone would descend into it, and deep nesting can overflow the stack.
+    """
+    return (
+        F.when(F.try_variant_get(value, "$", "map<string, variant>").isNotNull(), "OBJECT")
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
 def json_type(variant_type: Column) -> Column:
-    """The JSON type behind a type name from ``schema_of_variant``, such as BIGINT or OBJECT."""
+    """The JSON type behind a ``stored_type``."""
     name = F.lower(variant_type)
     return (
         F.when(name.isin("string", "boolean", "object", "array"), name)
@@ -50,3 +87,7 @@ def json_type(variant_type: Column) -> Column:
 
 def _seal(raw: Column) -> Column:
     return F.xxhash64(raw).cast("string")
+
+
+def _number_marks(raw: Column) -> tuple[Column, Column]:
+    return F.format_string("<%s<", _seal(raw)), F.format_string(">%s>", _seal(raw))

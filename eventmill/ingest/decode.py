@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from eventmill.functions import avro
 from eventmill.functions.containers import bind, has_repeats, map_keeping_last, once
-from eventmill.functions.json_objects import is_intact, is_json_object, parse_sealed
+from eventmill.functions.json_objects import (
+    MAYBE_FRACTION,
+    is_intact,
+    is_json_object,
+    parse_sealed,
+    stored_type,
+    with_numbers_quoted,
+    with_numbers_restored,
+)
 from eventmill.functions.times import from_epoch_millis
 from eventmill.session import configure
 
@@ -24,25 +32,27 @@ JSON_FIELDS = (
     "timestamp bigint",
     "metadata map<string, string>",
 )
-DECODED_COLUMNS = ("event_id", "user_id", "event_type", "timestamp_ms", "metadata", "fault")
+TEXT_FIELDS = ("event_id", "user_id", "event_type")
+DECODED_COLUMNS = (*TEXT_FIELDS, "timestamp_ms", "metadata", "fault")
 
 
 def decode_json(messages: DataFrame) -> DataFrame:
     """Decode JSON payloads. The only fault is ``unreadable``: not one complete object in UTF-8.
 
     Unknown members are dropped, and one of the wrong type does not spoil the others: where a
-    string belongs it becomes its JSON text, elsewhere null.
+    string belongs it becomes its JSON text, with numbers spelled as sent, and elsewhere null.
     """
     configure(messages.sparkSession)
     payload, parsed, event = F.col("payload"), F.col("_parsed"), F.col("_event")
-    fitting = F.when(is_intact(parsed, payload), parsed.dropFields("_seal", "_error"))
+    plain = is_intact(parsed, payload) & ~payload.cast("string").rlike(MAYBE_FRACTION)
+    fitting = F.when(plain, parsed.dropFields("_seal", "_error"))
     read = messages.withColumn("_parsed", parse_sealed(payload, *JSON_FIELDS)).select(
         *messages.columns, once(fitting.otherwise(_salvage(payload))).alias("_event")
     )
     metadata = event["metadata"]
     keys, values = F.map_keys(metadata), F.map_values(metadata)
     fields = {
-        **{name: event[name] for name in ("event_id", "user_id", "event_type")},
+        **{name: event[name] for name in TEXT_FIELDS},
         "timestamp_ms": event["timestamp"],
         "metadata": F.when(has_repeats(keys), map_keeping_last(keys, values)).otherwise(metadata),
         "fault": F.when(event.isNull(), "unreadable"),
@@ -95,20 +105,31 @@ DECODERS = {"json": decode_json, "avro": decode_avro, "any": decode_any}
 
 def _salvage(payload: Column) -> Column:
     """The slower reading, for the few payloads that do not fit the schema; null if unreadable."""
-    text = payload.cast("string")
 
+    def restored(event: Column) -> Column:
+        texts = {name: with_numbers_restored(event[name], payload) for name in TEXT_FIELDS}
+        metadata = F.transform_values(
+            event["metadata"], lambda _, value: with_numbers_restored(value, payload)
+        )
+        for name, value in {**texts, "metadata": metadata}.items():
+            event = event.withField(name, value)
+        return event
+
+    return bind(bind(with_numbers_quoted(payload), _read_leniently), restored)
+
+
+def _read_leniently(text: Column) -> Column:
     def type_of(member: str) -> Column:
-        value = F.try_variant_get(F.try_parse_json(text), f"$.{member}", "variant")
-        return F.schema_of_variant(value)
+        return stored_type(F.try_variant_get(F.try_parse_json(text), f"$.{member}", "variant"))
 
     # Where a repeated name ends on the wrong type, the lenient parser keeps an earlier value.
     def last_values_only(event: Column) -> Column:
         timestamp = F.when(type_of("timestamp") == "BIGINT", event["timestamp"])
-        metadata = F.when(type_of("metadata").startswith("OBJECT"), event["metadata"])
+        metadata = F.when(type_of("metadata") == "OBJECT", event["metadata"])
         return event.withField("timestamp", timestamp).withField("metadata", metadata)
 
     lenient = F.from_json(text, ", ".join(JSON_FIELDS))
-    return F.when(is_json_object(payload), bind(lenient, last_values_only))
+    return F.when(is_json_object(text), bind(lenient, last_values_only))
 
 
 def _with_times(events: DataFrame) -> DataFrame:

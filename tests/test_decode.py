@@ -1,6 +1,7 @@
 """The JSON and Avro decoders and the Avro encoder. All payloads are made up for the tests."""
 
 import json
+import time
 from collections import Counter
 
 import pytest
@@ -71,6 +72,13 @@ ODD_JSON = [
     b'{"metadata":{"a":"1"},"metadata":5}',
     b'{"metadata":"{\\"a\\":\\"1\\"}","event_id":"a"}',
     b'{"metadata":[1,{"user_id":"inner"}],"event_id":"a"}',
+    b'{"event_id":12345678.5,"user_id":0.0001,"event_type":"x:1.5","timestamp":7}',
+    b'{"event_id":"a\\":1.5,","metadata":{"k":-0.0001,"j":[12345678.5,{"i":0.0001},"2.50"]}}',
+    b'{"event_id":"a","timestamp":5,"unknown":' + b"9" * 1_100 + b"}",
+    b'{"event_id":' + b"9" * 1_100 + b"}",
+    b'{"event_id":"a","x":1.5,2.5:1}',
+    b'{"event_id":"a","x":01.5}',
+    b'{"event_id":"a","x":1.}',
 ]
 
 HEADER = b"\x00\x00\x00\x00\x01"
@@ -272,3 +280,26 @@ def test_message_rejection_trend(spark, data_dir):
             rejected.update((*hour, reason) for reason in reasons(read_any(message["payload"])))
     expected = [(*key, count, count / arrived[key[:2]]) for key, count in rejected.items()]
     assert_same_rows(tuples(queries.message_rejection_trend(spark, data_dir)), expected)
+
+
+def decoded_one(spark, decode, payload):
+    (row,) = records(decode(frame(spark, "topic_messages", [(0, 0, START, payload)])))
+    return row
+
+
+def test_numbers_keep_the_spelling_in_which_they_were_sent(spark):
+    row = decoded_one(spark, decode_json, b'{"event_id": 1e400, "user_id": [1.50, 2E-3]}')
+    assert (row["event_id"], row["user_id"]) == ("1e400", "[1.50,2E-3]")
+
+
+def test_a_huge_map_with_a_repeated_key_decodes_whole_and_soon(spark):
+    entries = [*((f"key{number}", "old") for number in range(50_000)), ("key7", "new")]
+    members = ",".join(f'"{key}":"{value}"' for key, value in entries)
+    payloads = {
+        decode_json: ('{"metadata":{' + members + "}}").encode(),
+        decode_avro: write_avro("e", "u", 0, 1, [avro_block(entries)]),
+    }
+    for decode, payload in payloads.items():
+        started = time.monotonic()
+        assert decoded_one(spark, decode, payload)["metadata"] == dict(entries)
+        assert time.monotonic() - started < 15
