@@ -12,6 +12,9 @@ from eventmill.features.view import USER_ACTIVITY, FeatureView
 from eventmill.functions.numeric import divide_up
 from eventmill.functions.times import HOUR, micros, micros_between, period_end, utc_date
 
+# The 99.9th percentile of the chi-square distribution for four classes.
+CHI_SQUARE_LIMIT = 16.27
+
 
 def late_arrivals(events: DataFrame, view: FeatureView = USER_ACTIVITY) -> DataFrame:
     """The entities with rows that were stored only after the hourly run that covered them.
@@ -83,8 +86,9 @@ def type_drift(events: DataFrame, baseline_days: int = 7, limit: float = 0.2) ->
     """Per sender and ingestion date, how far the mix of the ``event_type`` feature has moved.
 
     ``drift`` is the population stability index against the preceding ``baseline_days``, null
-    without any. Invalid and null types form one class, and every class starts from one event so
-    that an absent class cannot make the index infinite.
+    without any. Invalid and null types form one class. Both shares of a class have the same floor,
+    half an event of the smaller side, so an absent class keeps the index finite and an unchanged
+    mix gives 0. A day has ``drifted`` if it exceeds ``limit`` by more than chance would explain.
     """
     classes = {name: F.count_if(F.col("event_type") == name) for name in EVENT_TYPES}
     classes["other"] = F.count("*") - sum(classes.values())
@@ -94,14 +98,18 @@ def type_drift(events: DataFrame, baseline_days: int = 7, limit: float = 0.2) ->
     by_date = Window.partitionBy("source").orderBy(F.unix_date("ingest_date"))
     baseline = by_date.rangeBetween(-baseline_days, -1)
 
+    rows, baseline_rows = F.col("row_count"), F.col("baseline_rows")
+    floor = 0.5 / F.least(rows, baseline_rows)
+    sampling_error = CHI_SQUARE_LIMIT * (1 / rows + 1 / baseline_rows)
+
     def contribution(name: str) -> Column:
-        now = (F.col(name) + 1) / (F.col("row_count") + len(classes))
-        usual = (F.sum(name).over(baseline) + 1) / (F.col("baseline_rows") + len(classes))
+        now = F.greatest(F.col(name) / rows, floor)
+        usual = F.greatest(F.sum(name).over(baseline) / baseline_rows, floor)
         return (now - usual) * F.log(now / usual)
 
     return (
         days.withColumn("baseline_rows", F.sum("row_count").over(baseline))
-        .withColumn("drift", sum(map(contribution, classes)))
-        .withColumn("drifted", (F.col("drift") > limit).eqNullSafe(True))
+        .withColumn("drift", F.when(baseline_rows > 0, sum(map(contribution, classes))))
+        .withColumn("drifted", (F.col("drift") > limit + sampling_error).eqNullSafe(True))
         .drop(*classes)
     )

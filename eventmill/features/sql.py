@@ -141,8 +141,9 @@ shares AS (
     SELECT
         source, ingest_date, count(*) AS row_count,
         (sum(count(*)) OVER week_before)::BIGINT AS baseline_rows,
-        (count(*) FILTER (own_class = class) + 1) / (row_count + 4) AS today,
-        (sum(count(*) FILTER (own_class = class)) OVER week_before + 1) / (baseline_rows + 4)
+        0.5 / least(row_count, baseline_rows) AS lowest,
+        greatest(count(*) FILTER (own_class = class) / row_count, lowest) AS today,
+        greatest(sum(count(*) FILTER (own_class = class)) OVER week_before / baseline_rows, lowest)
             AS usual
     FROM classed GROUP BY source, ingest_date, class
     WINDOW week_before AS (
@@ -152,6 +153,7 @@ shares AS (
 )
 SELECT
     source, ingest_date, row_count, baseline_rows,
-    sum((today - usual) * ln(today / usual)) AS drift, coalesce(drift > 0.2, false) AS drifted
+    if(baseline_rows > 0, sum((today - usual) * ln(today / usual)), NULL) AS drift,
+    coalesce(drift > 0.2 + 16.27 * (1 / row_count + 1 / baseline_rows), false) AS drifted
 FROM shares GROUP BY source, ingest_date, row_count, baseline_rows
 """

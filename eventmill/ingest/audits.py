@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER
 from eventmill.functions.containers import map_of
-from eventmill.functions.json_objects import is_json_object, json_type
+from eventmill.functions.json_objects import is_json_object, json_type, stored_type
 from eventmill.functions.numeric import divide_down
 from eventmill.functions.times import HOUR, MINUTE, floor_time, micros_between
 from eventmill.ingest.contract import with_violations
@@ -120,7 +120,7 @@ def field_drift(messages: DataFrame) -> DataFrame:
         "broker_time", F.try_parse_json(F.col("payload").cast("string")).alias("document")
     )
     members = documents.lateralJoin(spark.tvf.variant_explode(F.col("document").outer()))
-    stored_as = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("stored_as")
+    stored_as = stored_type(F.col("value")).alias("stored_as")
     seen = (
         members.groupBy(F.col("key").alias("field_name"), stored_as)
         .agg(
@@ -190,14 +190,25 @@ def broken_first_deliveries(decoded: DataFrame) -> DataFrame:
 def partition_balance(messages: DataFrame) -> DataFrame:
     """Per topic and hour, the busiest partition and how many times the mean load it took.
 
-    A micro-batch reads each partition in one task, so the busiest one sets its duration.
+    The mean is over all ``partitions`` that have had a message by then, silent ones included. A
+    micro-batch reads each partition in one task, so the busiest one sets its duration.
     """
     hour = floor_time("broker_time", HOUR).alias("hour_start")
+    first_hour = F.min("hour_start").over(Window.partitionBy("topic", "partition_id"))
     loads = messages.groupBy("topic", hour, "partition_id").count()
     busiest = F.min_by("partition_id", F.struct(-F.col("count"), "partition_id"))
-    return loads.groupBy("topic", "hour_start").agg(
-        F.count("*").alias("active_partitions"),
-        F.sum("count").alias("messages"),
-        busiest.alias("busiest_partition"),
-        (F.max("count") / F.avg("count")).alias("imbalance"),
+    so_far = Window.partitionBy("topic").orderBy("hour_start")
+    return (
+        loads.withColumn("is_new", F.col("hour_start") == first_hour)
+        .groupBy("topic", "hour_start")
+        .agg(
+            F.count_if("is_new").alias("partitions"),
+            F.count("*").alias("active_partitions"),
+            F.sum("count").alias("messages"),
+            busiest.alias("busiest_partition"),
+            F.max("count").alias("most"),
+        )
+        .withColumn("partitions", F.sum("partitions").over(so_far))
+        .withColumn("imbalance", F.col("most") * F.col("partitions") / F.col("messages"))
+        .drop("most")
     )

@@ -202,10 +202,18 @@ WITH {BOTH_TOPICS},
 loads AS (
     SELECT topic, date_trunc('hour', broker_time) AS hour_start, partition_id, count(*) AS taken
     FROM topics GROUP BY ALL
+),
+hours AS (
+    SELECT
+        topic, hour_start,
+        (
+            SELECT count(DISTINCT partition_id) FROM loads AS past
+            WHERE past.topic = loads.topic AND past.hour_start <= loads.hour_start
+        ) AS partitions,
+        count(*) AS active_partitions, sum(taken)::BIGINT AS messages,
+        first(partition_id ORDER BY taken DESC, partition_id) AS busiest_partition,
+        max(taken) AS most
+    FROM loads GROUP BY topic, hour_start
 )
-SELECT
-    topic, hour_start, count(*) AS active_partitions, sum(taken)::BIGINT AS messages,
-    first(partition_id ORDER BY taken DESC, partition_id) AS busiest_partition,
-    max(taken) * active_partitions / messages AS imbalance
-FROM loads GROUP BY topic, hour_start
+SELECT * EXCLUDE (most), most * partitions / messages AS imbalance FROM hours
 """
