@@ -1,12 +1,19 @@
 """As-of joins: what had happened for a key up to some moment, without a range join."""
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.containers import row_hash
-from eventmill.operators.ordered import Fold, running
+from eventmill.operators.ordered import Fold
+from eventmill.session import shuffle_partitions
+
+# A key is cut after every so many of its sampled rows: into slices of a quarter of a partition.
+SAMPLES_PER_SLICE = 10
+SLICES_PER_PARTITION = 4
 
 
 def fold_as_of(
@@ -21,29 +28,79 @@ def fold_as_of(
     """Add to every probe the ``folds`` of its key's changes at or before its position.
 
     ``highest(struct(time, ...))`` gives the classic as-of join and ``total(...)`` a balance. The
-    folds are null if there is no such change, or if the probe's key or position is null.
+    folds are null if there is no such change, or if the probe's key or position is null. Positions
+    are timestamps, integers or text.
 
-    Both sides are laid on one timeline and swept once, so the work is their sum and not their
-    product. The timeline is cut into equally large ranges. Changes at the same position are
-    combined first and probes at the same position can be split, so no range can be overfilled.
+    Both sides are laid on one timeline, shuffled once and swept once. A sample of bounded size
+    finds the hot keys and cuts them into slices; one row per slice carries their folds across.
     """
-    steps = (
-        changes.where(_all_present(*keys, change_at))
-        .groupBy(*keys, F.col(change_at).alias("_at"))
-        .agg(*(fold.result().alias(name) for name, fold in folds.items()))
-        .withColumn("_is_probe", F.lit(False))
-    )
     placeable = _all_present(*keys, probe_at)
-    questions = probes.where(placeable).withColumns(
-        {"_at": F.col(probe_at), "_is_probe": F.lit(True), "_tie": row_hash(probes)}
+    steps = changes.where(_all_present(*keys, change_at)).select(
+        *keys,
+        _place(changes, keys, change_at, F.lit(-1).cast("bigint")),
+        *(_column(fold.value).alias(name) for name, fold in folds.items()),
+    )
+    questions = probes.where(placeable).select(
+        "*", _place(probes, keys, probe_at, F.shiftrightunsigned(row_hash(probes), 1))
+    )
+    timeline = _with_slices(questions.unionByName(steps, allowMissingColumns=True))
+    is_probe, number = F.col("_place.tie") >= 0, F.col("_slice")
+
+    before = Window.partitionBy(*keys).orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        timeline.where(number >= 0)
+        .groupBy(*keys, "_slice")
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+        .withColumns({f"_carried_{n}": fold.aggregate(n).over(before) for n, fold in folds.items()})
+        .drop(*folds)
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_place.at", "_place.tie")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = (
+        # Changes exactly on a cut share their slice with no probe, so any number of them is fine.
+        timeline.where(is_probe | (number % 2 == 0))
+        .withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
+        .where(is_probe)
+        .join(F.broadcast(carried), [*keys, "_slice"], "left")
+        .withColumns({n: fold.merge(F.col(f"_carried_{n}"), F.col(n)) for n, fold in folds.items()})
+        .select(*probes.columns, *folds)
     )
-    timeline = questions.unionByName(steps, allowMissingColumns=True)
-    order = ["_at", "_is_probe", "_tie"]
-    swept = running(timeline, keys, order, {name: fold.of(name) for name, fold in folds.items()})
-    answers = swept.where("_is_probe").select(*probes.columns, *folds)
     return answers.unionByName(probes.where(~placeable), allowMissingColumns=True)
 
 
+def _place(rows: DataFrame, keys: Sequence[str], at: str, tie: Column) -> Column:
+    """Where a row lies on the timeline. At one position changes come before probes."""
+    position = F.unix_micros(at) if dict(rows.dtypes)[at] == "timestamp" else F.col(at)
+    key = F.xxhash64(F.lit(0), *(F.col(name).cast("string") for name in keys))
+    return F.struct(key.alias("key"), position.alias("at"), tie.alias("tie")).alias("_place")
+
+
+def _with_slices(timeline: DataFrame) -> DataFrame:
+    """Add ``_slice``: -2 for ordinary keys, else twice the cuts passed, plus one if on a cut."""
+    wanted = SAMPLES_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(timeline.sparkSession)
+    share = min(1.0, wanted / max(timeline.count(), 1))
+    sample = sorted(timeline.select("_place.*").sample(share, seed=0).collect())
+    posts = sample[::SAMPLES_PER_SLICE]
+    cuts = sorted({post for last, post in pairwise(posts) if last.key == post.key})
+    place, kind = F.col("_place"), dict(timeline.dtypes)["_place"]
+    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), f"array<{kind}>")
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) < place, passed + stride).otherwise(passed)
+
+    def numbered(passed: Column) -> Column:
+        return 2 * passed + F.get(table, passed).eqNullSafe(place).cast("int")
+
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length() or 1))])
+    is_hot = place["key"].isin({cut.key for cut in cuts})
+    number = F.when(is_hot, F.aggregate(strides, F.lit(0), bisect, numbered)).otherwise(-2)
+    return timeline.withColumn("_slice", number)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def _all_present(first: str, *others: str) -> Column:
     present = F.col(first).isNotNull()
     for name in others:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from eventmill.features.history import features_as_of
 from eventmill.gold.users import user_metrics
 from eventmill.ingest.audits import reconcile_deliveries
 from eventmill.ingest.decode import decode_any, decode_json
@@ -74,6 +75,15 @@ def test_rates_push_their_metrics_down_and_never_shuffle_the_fan_out(spark, plan
     assert not re.search(r"hashpartitioning\(.*tick", text)
 
 
+def test_the_as_of_join_shuffles_whole_rows_once_and_needs_no_checkpoint(plan, table):
+    text = plan(features_as_of(table("feature_requests"), table("silver_events")))
+    # The other two exchanges carry one row per slice of a hot key, aggregated before they move.
+    assert text.count("hashpartitioning") == 3
+    assert "partial_max" in text
+    assert (steps(text, "BroadcastHashJoin"), steps(text, "SortMergeJoin")) == (1, 0)
+    assert not re.search("ExistingRDD|rangepartitioning", text)
+
+
 def test_requests_for_one_user_at_one_instant_are_spread_over_the_tasks(spark):
     alike = spark.range(8_000).withColumns({"user": F.lit("hot"), "at": F.lit(1)})
     folds = {"seen": total("at")}
