@@ -12,18 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmill.functions.times import HOUR, SECOND
 from eventmill.ingest.bronze import rebuild_silver
 from eventmill.ingest.decode import DECODERS
-from eventmill.ingest.publish import publish_events
+from eventmill.ingest.publish import publish_events, publish_to_folder
 from eventmill.maintenance.files import RETENTION
+from eventmill.maintenance.rewrite import TARGET_FILE_BYTES
 from eventmill.monitoring.alerts import incidents
 from eventmill.plans.lakehouse import Lakehouse
 from eventmill.plans.refresh import hourly_refresh
-from eventmill.quality.gate import GateBlockedError, acceptance_check, run_gate
+from eventmill.quality.acceptance import Finding, accept_with_restarts, all_passed, inspect_table
+from eventmill.quality.gate import (
+    MAX_EVENT_AGE,
+    MIN_ROWS,
+    GateBlockedError,
+    acceptance_check,
+    run_gate,
+)
 from eventmill.session import build_session
 from eventmill.sources import topics
 from eventmill.sources.datasets import load_run_tables
 from eventmill.sources.tables import Table, read_stored
-from eventmill.streaming.job import TRIGGER_INTERVAL, IngestJob
-from eventmill.validation.runs import run_reports, run_validation_cycle
+from eventmill.streaming.job import TRIGGER_INTERVAL
+from eventmill.validation.runs import validate_and_report
 
 log = logging.getLogger(__name__)
 
@@ -44,30 +52,35 @@ QUERY_PACKAGES = (
 def ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Stream a topic into bronze, silver and the gold minute counts."""
     lake = Lakehouse(spark, args.lake)
-    if args.kafka:
-        topic = topics.KafkaTopic(args.kafka, args.topic, args.start, args.max_messages)
-        messages = topic.stream(spark)
-    else:
-        folder = topics.FolderTopic(args.folder, args.start, args.max_messages)
-        messages = folder.stream(spark, lake.checkpoints)
-    job = IngestJob(
-        silver=lake.silver,
-        gold=lake.minute_counts,
-        quarantine=lake.refused_messages,
-        checkpoints=lake.checkpoints,
+    job = lake.ingest_job(
         interval=None if args.catch_up else args.interval,
         wire_format=args.format,
         count_retries=not args.drop_retries,
         wall_clock=args.wall_clock,
         bronze=lake.bronze,
-        progress=lake.progress,
+        samples=lake.samples,
     )
-    job.run(messages)
+    if args.kafka:
+        topic = topics.KafkaTopic(args.kafka, args.topic, args.start, args.max_messages)
+        job.run(topic.stream(spark))
+    else:
+        job.run_on_folder(topics.FolderTopic(args.folder, args.start, args.max_messages))
     return True
 
 
+def accept(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Check silver's volume, freshness and quality; after a failure catch up and check again."""
+    silver = Lakehouse(spark, args.lake).silver.folder.root
+    attempts = accept_with_restarts(
+        lambda: _inspect(spark, silver, args), lambda: ingest(spark, args)
+    )
+    return all_passed(attempts[-1])
+
+
 def gate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check an event table against the quality rules."""
+    if args.live:
+        return all_passed(_inspect(spark, args.table, args))
     if args.strict:
         finding = acceptance_check(spark, args.table).first()
         log.info("strict gate: %s", finding.asDict())
@@ -89,7 +102,8 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def maintain(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Daily: cluster silver, compact the other tables and list the files no longer needed."""
-    Lakehouse(spark, args.lake).maintain(args.cluster_by, args.retention)
+    lake = Lakehouse(spark, args.lake)
+    lake.maintain(args.cluster_by, args.retention, args.file_bytes, args.now)
     return True
 
 
@@ -104,11 +118,11 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Send an event table as Avro messages."""
+    events, quarantine = read_stored(spark, args.table), Table(spark, args.quarantine)
     if args.kafka:
-        send = topics.KafkaTopic(args.kafka, args.topic).send
+        publish_events(events, topics.KafkaTopic(args.kafka, args.topic).send, quarantine)
     else:
-        send = Table(spark, args.folder).append
-    publish_events(read_stored(spark, args.table), send, Table(spark, args.quarantine))
+        publish_to_folder(events, topics.FolderTopic(args.folder), quarantine)
     return True
 
 
@@ -120,10 +134,8 @@ def alerts(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Judge validation runs, append them to the run history and write their reports."""
-    runs, checks, responses = load_run_tables(spark, args.data)
-    result = run_validation_cycle(runs, checks, responses, Table(spark, args.history))
-    Table(spark, args.reports, file_format="json").append(run_reports(result.verdicts, checks))
-    return result.passed
+    history, reports = Table(spark, args.history), Table(spark, args.reports, file_format="json")
+    return validate_and_report(*load_run_tables(spark, args.data), history, reports).passed
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -159,16 +171,16 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{name}", required=True, metavar="PATH")
         return subparser
 
-    options = _with_topic(command(ingest, "lake"))
-    options.add_argument("--start", choices=("earliest", "latest"), default="latest")
-    options.add_argument("--format", choices=DECODERS, default="json")
-    options.add_argument("--max-messages", type=int, default=topics.MAX_MESSAGES_PER_BATCH)
+    options = _with_intake(command(ingest, "lake"), start="latest")
     options.add_argument("--interval", type=_seconds, default=TRIGGER_INTERVAL, metavar="SECONDS")
     options.add_argument("--catch-up", action="store_true", help="end when no input is left")
-    options.add_argument("--drop-retries", action="store_true", help="count an event once in gold")
-    options.add_argument("--wall-clock", action="store_true", help="stamp events when stored")
 
-    command(gate, "table").add_argument("--strict", action="store_true", help="fail on any finding")
+    options = _with_expectations(command(gate, "table"))
+    options.add_argument("--strict", action="store_true", help="fail on any finding")
+    options.add_argument("--live", action="store_true", help="also on low volume or stale events")
+
+    options = _with_expectations(_with_intake(command(accept, "lake"), start="earliest"))
+    options.set_defaults(catch_up=True)
 
     options = command(refresh, "lake")
     options.add_argument("--end", type=_utc_time, default=datetime.now(UTC), metavar="ISO_TIME")
@@ -180,6 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(maintain, "lake")
     options.add_argument("--cluster-by", nargs="+", default=["user_id"], metavar="COLUMN")
     options.add_argument("--retention", type=_hours, default=RETENTION, metavar="HOURS")
+    options.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    options.add_argument("--now", type=_utc_time, metavar="ISO_TIME")
 
     options = command(rebuild, "lake", "into")
     options.add_argument("--first-date", type=date.fromisoformat)
@@ -207,6 +221,29 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _inspect(spark: SparkSession, path: str, args: argparse.Namespace) -> list[Finding]:
+    as_of = args.as_of or datetime.now(UTC)
+    findings = inspect_table(spark, path, as_of, args.min_rows, args.max_age)
+    log.info("acceptance: %s", findings)
+    return findings
+
+
+def _with_expectations(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    options.add_argument("--min-rows", type=int, default=MIN_ROWS)
+    options.add_argument("--max-age", type=_seconds, default=MAX_EVENT_AGE, metavar="SECONDS")
+    options.add_argument("--as-of", type=_utc_time, metavar="ISO_TIME")
+    return options
+
+
+def _with_intake(options: argparse.ArgumentParser, start: str) -> argparse.ArgumentParser:
+    options.add_argument("--start", choices=("earliest", "latest"), default=start)
+    options.add_argument("--format", choices=DECODERS, default="json")
+    options.add_argument("--max-messages", type=int, default=topics.MAX_MESSAGES_PER_BATCH)
+    options.add_argument("--drop-retries", action="store_true", help="count an event once in gold")
+    options.add_argument("--wall-clock", action="store_true", help="stamp events when stored")
+    return _with_topic(options)
+
+
 def _with_topic(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     where = options.add_mutually_exclusive_group(required=True)
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")

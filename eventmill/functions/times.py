@@ -89,10 +89,19 @@ def time_literal(moment: datetime | None) -> Column:
 
 def latest_time(rows: DataFrame, column: str) -> datetime | None:
     """Compute the greatest value of a timestamp column now; ``None`` if there is none."""
-    instant = rows.agg(F.unix_micros(F.max(column))).first()[0]
-    return None if instant is None else EPOCH + instant * MICROSECOND
+    return _moment(rows, F.max(column))
+
+
+def earliest_time(rows: DataFrame, column: str) -> datetime | None:
+    """Compute the least value of a timestamp column now; ``None`` if there is none."""
+    return _moment(rows, F.min(column))
 
 
 def later(first: datetime | None, second: datetime | None) -> datetime | None:
     """The later of two moments, either of which may be unknown."""
     return max(filter(None, (first, second)), default=None)
+
+
+def _moment(rows: DataFrame, aggregate: Column) -> datetime | None:
+    instant = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if instant is None else EPOCH + instant * MICROSECOND

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import is_purchase
-from eventmill.sources.tables import Batch, KeyedTable
+from eventmill.sources.keyed import KeyedTable, hash_buckets
+from eventmill.sources.tables import Batch
 
 LOAD_WRITER = "incremental-load"
 
@@ -29,10 +30,11 @@ def add_user_metrics(parts: DataFrame, *also: Column) -> DataFrame:
     )
 
 
-def incremental_table(spark: SparkSession, path: str) -> KeyedTable:
+def incremental_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
     """The user metrics table that ``apply_load`` keeps current, with each user's ``last_load``."""
     last_load = F.max("last_load").alias("last_load")
-    return KeyedTable(spark, path, lambda parts: add_user_metrics(parts, last_load))
+    bucket = hash_buckets(spark, "user_id", buckets)
+    return KeyedTable(spark, path, lambda parts: add_user_metrics(parts, last_load), bucket)
 
 
 def apply_load(events: DataFrame, gold: KeyedTable, load_number: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER, MESSAGE_COLUMNS, SILVER_COLUMNS
 from eventmill.ingest.decode import decode_any
+from eventmill.ingest.id_filter import IdIndex
 from eventmill.operators.joins import keys_to_exclude
 from eventmill.operators.pick import first_by
 from eventmill.sources.tables import Batch, Table
@@ -44,7 +45,7 @@ def insert_new_events(
     """Merge decoded messages into ``silver``, which is created if absent and never updated.
 
     Merging the same messages again adds nothing to either table. One job at a time may insert into
-    a table; maintenance can run beside it.
+    a table; maintenance can run beside it, and keeps the ``IdIndex`` that spares most of the scan.
     """
     columns = [*SILVER_COLUMNS, *extra_columns]
     with cached(_dropping_used_payloads(decoded)) as messages:
@@ -52,7 +53,7 @@ def insert_new_events(
         if batch is None and quarantine.exists():
             refused = refused.join(quarantine.read(), list(ARRIVAL_ORDER), "left_anti")
         quarantine.append(refused.hint("rebalance"), batch)
-        stored = silver.read() if silver.exists() else None
+        stored = IdIndex(silver).stored_ids(messages) if silver.exists() else None
         fresh = new_events(messages.select(*columns, *ARRIVAL_ORDER), stored)
         silver.append(fresh.select(*columns), batch)
 

@@ -1,7 +1,8 @@
 """Publish an event table as schema-tagged Avro messages."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from eventmill.functions.avro import encode_event
 from eventmill.ingest.contract import accepted, rejected, with_violations
 from eventmill.sources.tables import Table
+from eventmill.sources.topics import FolderTopic
 
 log = logging.getLogger(__name__)
 
+# Stored events are sent in the order in which they were first ingested.
+SENDING_ORDER = ("ingestion_timestamp", "timestamp_ms", "user_id", "event_type")
+
 
 class PublishReport(NamedTuple):
     """What became of the input rows; the two counts add up to their number."""
@@ -22,17 +27,26 @@ class PublishReport(NamedTuple):
 
 
 def publish_events(
-    events: DataFrame, send: Callable[[DataFrame], None], quarantine: Table
+    events: DataFrame,
+    send: Callable[[DataFrame], None],
+    quarantine: Table,
+    also: Sequence[str] = (),
 ) -> PublishReport:
     """Encode the events that satisfy the contract and quarantine the others with their reasons.
 
-    ``send`` receives rows of ``event_id`` and ``payload``, for example ``Table.append`` or
-    ``KafkaTopic.send``. The id is for tracing only; messages have no key.
+    ``send`` receives rows of ``event_id``, the columns ``also`` and ``payload``, for example
+    ``Table.append`` or ``KafkaTopic.send``. The id is for tracing only; messages have no key.
     """
     checked = with_violations(events)
     quarantine.append(rejected(checked))
-    send(accepted(checked).select("event_id", encode_event().alias("payload")))
+    send(accepted(checked).select("event_id", *also, encode_event().alias("payload")))
     valid = F.size("reasons") == 0
     report = PublishReport(*checked.agg(F.count_if(valid), F.count_if(~valid)).first())
     log.info("published %d events and rejected %d", *report)
     return report
+
+
+def publish_to_folder(events: DataFrame, topic: FolderTopic, quarantine: Table) -> PublishReport:
+    """``publish_events`` to a folder that the ingest job can read, arriving when first ingested."""
+    send = partial(topic.send, order=SENDING_ORDER)
+    return publish_events(events, send, quarantine, SENDING_ORDER)

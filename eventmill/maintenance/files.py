@@ -1,8 +1,10 @@
 """The data files of a stored table, live and retired, and their retention."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ from eventmill.sources.tables import Table
 RETENTION = timedelta(hours=168)
 
 
+class RetentionReport(NamedTuple):
+    """What became of a table's expired files: each was either deleted or left on storage."""
+
+    files_deleted: int = 0
+    bytes_freed: int = 0
+    files_left: int = 0
+    bytes_left: int = 0
+
+
 def live_files(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
     """``folder``, ``path``, ``length`` and ``modified_at`` of the live files or of ``folders``."""
     return _list_files(table, table.version().folders if folders is None else folders)
@@ -20,12 +31,21 @@ def live_files(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
 
 def retired_files(table: Table) -> DataFrame:
     """Like ``live_files``, for replaced files that are still on storage; adds ``retired_at``."""
-    pointers = table.spark.read.schema("published_at timestamp, retired array<string>")
-    versions = [table.folder.path("versions")] if table.exists() else []
-    retirements = pointers.json(versions, pathGlobFilter="*.json").select(
-        F.explode("retired").alias("folder"), F.col("published_at").alias("retired_at")
+    reader = table.spark.read.schema("retired_at timestamp, folders array<string>")
+    records = [table.folder.path("retired")] if table.folder.exists("retired") else []
+    retirements = (
+        reader.json(records, pathGlobFilter="*.json")
+        .select(F.explode("folders").alias("folder"), "retired_at")
+        .groupBy("folder")
+        .agg(F.max("retired_at").alias("retired_at"))
     )
-    return _list_files(table, ["data"] if versions else []).join(retirements, "folder")
+    # A retirement is recorded just before it takes effect, and that step may have failed.
+    return _files_not_live(table).join(retirements, "folder")
+
+
+def stored_files(table: Table) -> DataFrame:
+    """Like ``live_files``, for all of the table's data files on storage."""
+    return _list_files(table, ["data"] if table.folder.exists("data") else [])
 
 
 def is_expired(retired_at: Column | str, as_of: Column, retention: timedelta) -> Column:
@@ -40,20 +60,42 @@ def expired_files(table: Table, now: datetime, retention: timedelta = RETENTION)
 
 def abandoned_files(table: Table, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
     """The files of writes that were never published and are too old to be still under way."""
-    stored = _list_files(table, ["data"] if table.folder.exists("data") else [])
-    published = live_files(table).select("path").union(retired_files(table).select("path"))
-    old = stored.where(is_expired("modified_at", time_literal(now), retention))
-    return old.join(published, "path", "left_anti")
+    old = _files_not_live(table).where(is_expired("modified_at", time_literal(now), retention))
+    return old.join(retired_files(table), "path", "left_anti")
 
 
-def apply_retention(table: Table, now: datetime, retention: timedelta = RETENTION) -> int:
-    """Delete the expired files that this ``table`` object wrote itself, and return their number.
+def apply_retention(
+    table: Table, now: datetime, retention: timedelta = RETENTION
+) -> RetentionReport:
+    """Delete the expired files that this ``table`` object wrote itself, and account for the rest.
 
     Files from earlier runs are never deleted here. They stay in ``expired_files``, a list that is
     safe to hand to the storage's own clean-up.
     """
-    files_in = dict(expired_files(table, now, retention).groupBy("folder").count().collect())
-    return sum(files_in[folder] for folder in table.discard(files_in))
+    own_writes = _names(table, table.folder.reserved, "write").withColumn("own", F.lit(True))
+    sizes = (
+        expired_files(table, now, retention)
+        .withColumn("write", F.substring_index("folder", "/", 2))
+        .join(own_writes, "write", "left")
+        .groupBy(F.when(F.col("own"), F.col("folder")).otherwise("").alias("own_folder"))
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .collect()
+    )
+    deleted = set(table.discard([size.own_folder for size in sizes]))
+    gone = [size for size in sizes if size.own_folder in deleted]
+    left = [size for size in sizes if size.own_folder not in deleted]
+    return RetentionReport(
+        *(sum(size[unit] for size in part) for part in (gone, left) for unit in ("files", "bytes"))
+    )
+
+
+def _files_not_live(table: Table) -> DataFrame:
+    stored = stored_files(table)
+    return stored.join(_names(table, table.version().folders, "folder"), "folder", "left_anti")
+
+
+def _names(table: Table, names: Iterable[str], column: str) -> DataFrame:
+    return table.spark.createDataFrame(pa.table({column: pa.array(list(names), pa.string())}))
 
 
 def _list_files(table: Table, folders: Sequence[str]) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.functions.numeric import divide_down
+from eventmill.operators.asof import fold_as_of
+from eventmill.operators.ordered import total
 from eventmill.operators.ranks import value_counts, with_ranks
+from eventmill.sources.workspace import checkpoint
 
 BUCKET_BITS = 8
 BUCKETS = 2**BUCKET_BITS
@@ -68,6 +71,26 @@ def file_number() -> Column:
     return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int") + 1
 
 
+def overlapping_file_pairs(rows: DataFrame, column: str) -> Column:
+    """For rows read from Parquet: the pairs of files that each begin before the other ends.
+
+    These are all pairs less those in which one file ends at or before the other's start, which one
+    sweep counts. Two files that hold only the same single value are such a pair both ways.
+    """
+    by_file = rows.dropna(subset=column).groupBy("_metadata.file_path")
+    files = checkpoint(by_file.agg(F.min(column).alias("low"), F.max(column).alias("high")))
+    swept = fold_as_of(
+        files, files, [], probe_at="low", change_at="high", folds={"ended": total(F.lit(1))}
+    )
+    single = F.count_if(F.col("low") == F.col("high"))
+    starts = swept.groupBy("low").agg(
+        F.count("*").alias("files"),
+        (F.zeroifnull(F.sum("ended")) - F.shiftright(single * (single + 1), 1)).alias("apart"),
+    )
+    pairs = F.shiftright(F.sum("files") * (F.sum("files") - 1), 1) - F.sum("apart")
+    return starts.agg(F.zeroifnull(pairs)).scalar()
+
+
 def _rank_bucket(rows: DataFrame, name: str) -> Column:
     """The expression for ``BUCKETS`` times the share of ``rows`` that have a smaller value."""
     value = F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)

@@ -1,11 +1,13 @@
 """The maintenance jobs, run over the tables of a data set."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.maintenance import file_log
+from eventmill.maintenance import file_log, storage_audit
+from eventmill.maintenance.files import RETENTION
 from eventmill.maintenance.layout import ZOrder, file_number, sort_into_files
 from eventmill.maintenance.rewrite import TARGET_FILE_BYTES, publish_rewrite
 from eventmill.sources.datasets import load, table_path
@@ -69,6 +71,22 @@ def table_storage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_log.storage_history(load(spark, data_dir, "file_actions"))
 
 
+def orphan_file_audit(
+    spark: SparkSession, data_dir: str, retention: timedelta = RETENTION
+) -> DataFrame:
+    """A dry run: store the list of files that no commit names, judged at the log's last commit."""
+    actions, listing = (load(spark, data_dir, name) for name in ("file_actions", "storage_listing"))
+    as_of = actions.agg(F.max("committed_at")).scalar()
+    orphans = storage_audit.orphan_files(listing, actions, as_of, retention)
+    return Workspace(spark, "orphans").store("orphans", orphans).read()
+
+
+def restorable_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each version of each table can still be restored from the files on storage."""
+    actions, listing = (load(spark, data_dir, name) for name in ("file_actions", "storage_listing"))
+    return storage_audit.restorable_versions(actions, listing)
+
+
 def _silver_files(spark: SparkSession, data_dir: str, min_files: int) -> int:
     stored_bytes = Folder(spark, table_path(data_dir, "silver_events")).size()
     return max(min_files, math.ceil(stored_bytes / TARGET_FILE_BYTES))

@@ -5,7 +5,6 @@ agree, and it leaves alone whatever a stream has appended in the meantime.
 """
 
 import math
-import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -16,39 +15,33 @@ from eventmill.functions.containers import map_of
 from eventmill.functions.numeric import divide_up
 from eventmill.maintenance.files import live_files
 from eventmill.maintenance.layout import clustered, row_position
-from eventmill.sources.tables import Table
+from eventmill.sources.tables import Table, ranges_of
 
 TARGET_FILE_BYTES = 128 * 2**20
-SMALLEST_TARGET_BYTES = 2**19
 
 
 class RowCountError(RuntimeError):
     """A rewrite gained or lost rows and was not published."""
 
 
-def parallel_target(table: Table) -> int:
-    """The usual target file size, lowered for a table too small to give every core a file."""
-    share = table.folder.size("data") // table.spark.sparkContext.defaultParallelism
-    return min(TARGET_FILE_BYTES, max(SMALLEST_TARGET_BYTES, share))
-
-
 def publish_rewrite(
     original: DataFrame,
     arranged: DataFrame,
     table: Table,
     retired: Sequence[str] = (),
     now: datetime | None = None,
-    label: str = "rewritten",
+    clustered_by: Sequence[str] = (),
 ) -> None:
     """Write ``arranged`` and, if it has the row counts of ``original``, swap it for ``retired``."""
-    staged = table.stage(arranged, label)
-    partition = [table.partition_by] if table.partition_by else []
+    staged = table.stage(arranged)
+    partition = [name for name in arranged.columns if name == table.partition_column]
     before = original.select(*partition, F.lit(1).alias("balance"))
     after = table.scan(staged, arranged.schema).select(*partition, F.lit(-1).alias("balance"))
     balances = before.unionByName(after).groupBy(*partition).agg(F.sum("balance").alias("balance"))
     if not balances.where(F.col("balance") != 0).isEmpty():
         raise RowCountError(table.folder.root)
-    table.publish(staged, retired, arranged.schema, now=now)
+    layout = {"layout": [list(clustered_by), ranges_of(staged)]}
+    table.publish(staged, retired, arranged.schema, notes=layout, now=now)
 
 
 def cluster(
@@ -56,21 +49,21 @@ def cluster(
     columns: Sequence[str],
     target_bytes: int = TARGET_FILE_BYTES,
     now: datetime | None = None,
-    everything: bool = False,
 ) -> None:
-    """Cluster by ``columns``, into files of about ``target_bytes``, what is not so clustered yet.
+    """Cluster the whole table by ``columns``, into files of about ``target_bytes``.
 
-    A daily run therefore rewrites one day's rows and not the table's whole history. With
-    ``everything`` the outputs of earlier runs are merged in as well.
+    New rows span all values, so they are merged with the old ones: afterwards no two files overlap,
+    however many runs there have been. A table that has not changed since is left alone.
     """
-    label = "by-" + "-".join(columns)
-    done = re.compile(rf"data/write={re.escape(label)}-[0-9a-f]+(/|$)")
-    folders = [name for name in table.version().folders if everything or not done.match(name)]
+    version = table.version()
+    if version.notes.get("layout") == [list(columns), version.live]:
+        return
+    folders = version.folders
     stored_bytes = live_files(table, folders).agg(F.sum("length")).first()[0]
     if stored_bytes:
         rows = table.read(folders)
         arranged = clustered(rows, columns, math.ceil(stored_bytes / target_bytes))
-        publish_rewrite(rows, arranged, table, folders, now, label)
+        publish_rewrite(rows, arranged, table, folders, now, columns)
 
 
 def compact(
@@ -82,7 +75,7 @@ def compact(
     task, so a partition with a third of the table gets a third of the tasks.
     """
     parent_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    partition = parent_folder if table.partition_by else F.lit("")
+    partition = parent_folder if table.partition_column else F.lit("")
     plan = (
         live_files(table)
         .withColumn("partition", partition)

@@ -53,3 +53,46 @@ WITH {FILE_STATES}
 SELECT table_root, file_path, size_bytes
 FROM states WHERE action_kind = 'add' AND size_bytes < 134217728
 """
+
+ORPHAN_FILE_AUDIT = """
+SELECT DISTINCT table_root, file_path, size_bytes, modified_at, CASE
+    WHEN table_root NOT IN (SELECT table_root FROM file_actions) THEN 'unknown_table'
+    WHEN modified_at IS NULL THEN 'unknown_age'
+    WHEN modified_at + INTERVAL 168 HOUR < (SELECT max(committed_at) FROM file_actions)
+        THEN 'expired'
+    ELSE 'recent'
+END AS verdict
+FROM storage_listing ANTI JOIN file_actions USING (table_root, file_path)
+WHERE len(list_filter(string_split(file_path, '/'), lambda part: left(part, 1) IN ('_', '.'))) = 0
+"""
+
+RESTORABLE_TABLE_VERSIONS = """
+WITH versions AS (
+    SELECT table_root, commit_version, max(committed_at) AS committed_at
+    FROM file_actions GROUP BY ALL
+),
+stored AS (SELECT DISTINCT table_root, file_path, size_bytes AS stored_bytes FROM storage_listing),
+spells AS (
+    SELECT
+        table_root AS root, action_kind, size_bytes, commit_version AS since,
+        lead(commit_version) OVER (PARTITION BY table_root, file_path ORDER BY since) AS until,
+        CASE
+            WHEN starts_with(file_path, '/') OR contains(file_path, '://')
+                OR list_contains(string_split(file_path, '/'), '..') THEN 'external'
+            WHEN stored_bytes IS NULL THEN 'missing'
+            WHEN stored_bytes != size_bytes THEN 'damaged'
+        END AS state
+    FROM file_actions LEFT JOIN stored USING (table_root, file_path)
+)
+SELECT
+    table_root, commit_version, committed_at,
+    count(root) AS live_files, coalesce(sum(size_bytes), 0)::BIGINT AS live_bytes,
+    count(*) FILTER (state = 'external') AS external_files,
+    count(*) FILTER (state = 'missing') AS missing_files,
+    count(*) FILTER (state = 'damaged') AS damaged_files,
+    missing_files + damaged_files = 0 AS restorable
+FROM versions LEFT JOIN spells
+    ON root = table_root AND action_kind = 'add' AND since <= commit_version
+    AND commit_version < coalesce(until, 9223372036854775807)
+GROUP BY table_root, commit_version, committed_at
+"""

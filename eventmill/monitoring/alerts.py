@@ -168,3 +168,14 @@ ALERT_RULES = (HIGH_LAG, SLOW_BATCHES, STALLED_OFFSETS)
 def incidents(samples: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
     """The incidents of a whole group of rules."""
     return reduce(DataFrame.unionByName, (rule.incidents(samples) for rule in rules))
+
+
+def alert_states(samples: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
+    """``alert_name, subject, tick, alert_state`` wherever any of the rules is pending or firing."""
+    states = (
+        rule.states(samples).select(
+            F.lit(rule.name).alias("alert_name"), "subject", "tick", "alert_state"
+        )
+        for rule in rules
+    )
+    return reduce(DataFrame.union, states)

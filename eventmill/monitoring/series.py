@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmill.functions.containers import map_of
 from eventmill.functions.numeric import is_finite
 from eventmill.functions.times import floor_time, micros, seconds_between, shift
 from eventmill.operators.ordered import overlapping_blocks, with_previous
@@ -41,6 +42,18 @@ class Grid:
 SCRAPE_GRID = Grid()
 
 
+def labelled(measured: DataFrame, labels: Mapping[str, Column | str]) -> DataFrame:
+    """Rows of ``metric, sample_time, sample_value`` as samples of the series with ``labels``."""
+    pattern = "{" + ",".join(f'{label}="%s"' for label in labels) + "}"
+    return measured.select(
+        "metric",
+        F.format_string(pattern, *map(F.lit, labels.values())).alias("series_id"),
+        map_of(labels).alias("series_labels"),
+        "sample_time",
+        F.col("sample_value").cast("double"),
+    )
+
+
 def select_samples(samples: DataFrame, *metrics: str, **labels: str) -> DataFrame:
     """The finite samples of ``metrics`` (default: all), each once.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventmill.functions.numeric import nan_to_null
 from eventmill.functions.times import HOUR, MINUTE, floor_time
 from eventmill.monitoring import series
+from eventmill.monitoring.alerts import HIGH_LAG, STALLED_OFFSETS
 
 MEASURES = ("kafka_lag", "throughput", "latency")
 
@@ -38,6 +39,34 @@ class ServiceLevels:
 SERVICE_LEVELS = ServiceLevels()
 
 
+def ingest_health(
+    samples: DataFrame, states: DataFrame, levels: ServiceLevels = SERVICE_LEVELS
+) -> DataFrame:
+    """One consumer's traffic, lag, lag verdict and ``alert_states`` at each sampled tick."""
+
+    def summed(metric: str) -> Column:
+        return F.sum(F.when(F.col("metric") == metric, F.col("sample_value"))).cast("bigint")
+
+    name, state = F.col("alert_name"), F.col("alert_state")
+    stalled = (name == STALLED_OFFSETS.name) & (state == "firing")
+    alerts = states.groupBy("tick").agg(
+        F.min(F.when(name == HIGH_LAG.name, state)).alias("lag_alert"),
+        F.count_if(stalled).alias("stalled_partitions"),
+    )
+    caught_up = F.col("kafka_lag") < levels.max_lag_messages
+    return (
+        samples.where(F.col("metric").isin(series.MESSAGES_IN, series.CONSUMER_LAG))
+        .groupBy(F.col("sample_time").alias("tick"))
+        .agg(
+            summed(series.MESSAGES_IN).alias("arrived"),
+            summed(series.CONSUMER_LAG).alias("kafka_lag"),
+        )
+        .withColumn("kafka_lag_sla", F.when(caught_up, "PASSED").otherwise("FAILED"))
+        .join(alerts, "tick", "left")
+        .fillna({"lag_alert": "inactive", "stalled_partitions": 0})
+    )
+
+
 def first_series(value: Column) -> Column:
     """Aggregate: the ``value`` of the smallest series id that has one."""
     return F.min_by(value, F.when(value.isNotNull(), F.col("series_id")))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.times import floor_time, micros, micros_between
+from eventmill.operators.joins import lookup_join
 
 WIDEST_SESSION_CELL = timedelta(minutes=10)
 STEPS_PER_SLICE = 1_440
@@ -51,13 +52,14 @@ class Sessions:
     def assign(self, rows: DataFrame, sessions: DataFrame) -> DataFrame:
         """The rows that belong to one of ``sessions``, each with that session's columns.
 
-        No two sessions of a key share a cell, so this is an equality join that spreads a hot key.
+        No two sessions of a key share a cell, so this is a lookup; a crowded cell is salted.
         """
         width = F.lit(micros(self._cell_width))
         cells = F.sequence(self._cell("session_start"), self._cell("session_end"), width)
         covered = sessions.withColumn("_cell", F.explode(cells))
         celled = rows.withColumn("_cell", self._cell(self.time))
-        return celled.join(covered, [*self.keys, "_cell"]).drop("_cell")
+        found = lookup_join(celled, covered, [*self.keys, "_cell"])
+        return found.dropna(subset="session_start").drop("_cell")
 
     @property
     def _cell_width(self) -> timedelta:

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmill.functions.times import latest_time
 from eventmill.ingest.bronze import bronze_table, land
 from eventmill.ingest.decode import DECODERS
+from eventmill.ingest.id_filter import IdIndex
 from eventmill.ingest.merge import insert_new_events
-from eventmill.maintenance.files import RETENTION, abandoned_files, expired_files
-from eventmill.maintenance.rewrite import compact
+from eventmill.maintenance.files import RETENTION, RetentionReport, abandoned_files, expired_files
+from eventmill.maintenance.rewrite import TARGET_FILE_BYTES, compact
 from eventmill.plans.refresh import ServingTables, refresh, set_aside_anonymous
 from eventmill.plans.upkeep import daily_maintenance
 from eventmill.quality.gate import GateResult
 from eventmill.sources.tables import Batch, Table
+from eventmill.streaming.job import IngestJob
 
 
 class Lakehouse:
@@ -26,6 +28,7 @@ class Lakehouse:
         self.checkpoints = f"{root}/checkpoints"
         self.bronze = bronze_table(spark, f"{root}/bronze")
         self.silver = Table(spark, f"{root}/silver")
+        self.silver_ids = IdIndex(self.silver)
         self.minute_counts = Table(spark, f"{root}/gold/minute_counts")
         self.serving = ServingTables(
             user_metrics=Table(spark, f"{root}/gold/user_metrics"),
@@ -34,7 +37,7 @@ class Lakehouse:
         self.refused_messages = Table(spark, f"{root}/quarantine/messages")
         self.invalid_messages = Table(spark, f"{root}/quarantine/invalid_messages")
         self.anonymous_events = Table(spark, f"{root}/quarantine/anonymous_events")
-        self.progress = Table(spark, f"{root}/monitoring/progress")
+        self.samples = Table(spark, f"{root}/monitoring/samples")
         self.unneeded_files = Table(spark, f"{root}/maintenance/unneeded_files")
 
     def load(self, messages: DataFrame, batch: Batch, wire_format: str = "json") -> GateResult:
@@ -48,26 +51,37 @@ class Lakehouse:
         events = set_aside_anonymous(self.silver.read(), self.anonymous_events)
         return refresh(events, self.serving, end=latest_time(messages, "broker_time"))
 
+    def ingest_job(self, **options) -> IngestJob:
+        """The streaming job that feeds this lakehouse, with further ``IngestJob`` options."""
+        tables = self.silver, self.minute_counts, self.refused_messages
+        return IngestJob(*tables, self.checkpoints, **options)
+
     def maintain(
-        self, cluster_by: Sequence[str] = ("user_id",), retention: timedelta = RETENTION
-    ) -> None:
-        """The daily maintenance, and compaction of the other tables that the stream appends to.
+        self,
+        cluster_by: Sequence[str] = ("user_id",),
+        retention: timedelta = RETENTION,
+        target_bytes: int = TARGET_FILE_BYTES,
+        now: datetime | None = None,
+    ) -> dict[str, RetentionReport]:
+        """The daily maintenance, a new id index, and compaction of the other appended tables.
 
         Afterwards ``unneeded_files`` lists the expired and the abandoned files of every table.
         """
-        daily_maintenance(
-            self.silver, self.minute_counts, cluster_by=cluster_by, retention=retention
+        reports = daily_maintenance(
+            self.silver, self.minute_counts, now, cluster_by, target_bytes, retention
         )
-        for table in (self.bronze, self.refused_messages, self.progress):
-            compact(table)
-        now = datetime.now(UTC)
+        self.silver_ids.rebuild()
+        for table in (self.bronze, self.refused_messages, self.samples):
+            compact(table, target_bytes, now)
+        now = now or datetime.now(UTC)
         listings = (
             find(table, now, retention).select("path", "length")
             for table in self._tables()
             for find in (expired_files, abandoned_files)
         )
         self.unneeded_files.replace(reduce(DataFrame.union, listings).hint("rebalance"))
+        return reports
 
     def _tables(self) -> list[Table]:
-        members = (*vars(self).values(), *vars(self.serving).values())
+        members = (*vars(self).values(), *vars(self.serving).values(), self.silver_ids.table)
         return [member for member in members if isinstance(member, Table)]

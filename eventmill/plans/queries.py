@@ -1,6 +1,8 @@
 """The entry points, run over a copy of a data set's silver table and its recorded messages."""
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -9,16 +11,20 @@ from pyspark.sql import functions as F
 
 from eventmill.functions.times import SECOND, latest_time
 from eventmill.ingest.decode import decode_json
+from eventmill.ingest.publish import publish_to_folder
 from eventmill.maintenance.audit import SilverAudit
 from eventmill.maintenance.files import RETENTION, apply_retention
-from eventmill.maintenance.rewrite import cluster, compact, parallel_target
+from eventmill.maintenance.rewrite import cluster, compact
 from eventmill.plans.lakehouse import Lakehouse
 from eventmill.plans.refresh import refresh, set_aside_anonymous
-from eventmill.sources.datasets import load, load_spread
-from eventmill.sources.replay import Replay
+from eventmill.quality.acceptance import accept_with_restarts, all_passed, inspect_table
+from eventmill.sources.datasets import load, load_spread, table_path
+from eventmill.sources.replay import REPLAY_BATCH_ROWS, Replay
 from eventmill.sources.tables import Batch
+from eventmill.sources.topics import FolderTopic
 from eventmill.sources.workspace import Workspace, checkpoint
 from eventmill.streaming import runner
+from eventmill.streaming.job import IngestJob
 from eventmill.streaming.landing import silver_sink
 
 
@@ -40,10 +46,51 @@ def topic_to_gold_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def maintenance_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact, cluster, refresh from and expire silver, each while the stream inserts a batch.
+def publish_ingest_refresh(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
+    """Publish the events as Avro, stream them into an empty lakehouse, and refresh from it."""
+    workspace = Workspace(spark, "whole-chain")
+    events, lake = load_spread(spark, data_dir, "silver_events"), Lakehouse(spark, workspace.root)
+    topic = FolderTopic(workspace.path("topic"), "earliest")
+    sent = publish_to_folder(events, topic, workspace.table("unsent")).sent
+    job = _catch_up_job(lake, wire_format="avro")
+    job.run_on_folder(replace(topic, max_messages=min(max_messages, sent // 2 + 1)))
+    silver = lake.silver.read() if lake.silver.exists() else events.limit(0)
+    refresh(silver, lake.serving, end=latest_time(events, "ingestion_timestamp"))
+    return lake.serving.read()
 
-    One row per step, taken once that batch is in. ``consistent`` says that silver then held its
+
+def self_healing_acceptance(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
+    """Check a silver table whose ingest is down, restarting it after each failed attempt.
+
+    One row per attempt and rule. The clock stands at the topic's last arrival.
+    """
+    lake = _lake_with_silver(Workspace(spark, "acceptance"), data_dir)
+    topic = FolderTopic(table_path(data_dir, "topic_messages"), "earliest", max_messages)
+    as_of = latest_time(load(spark, data_dir, "topic_messages"), "broker_time")
+    attempts = accept_with_restarts(
+        lambda: inspect_table(spark, lake.silver.folder.root, as_of),
+        lambda: _catch_up_job(lake).run_on_folder(topic),
+    )
+    exit_code = 0 if all_passed(attempts[-1]) else 1
+    rows = [
+        (number, rule_name, observed, "PASSED" if passed else "FAILED", exit_code)
+        for number, findings in enumerate(attempts, start=1)
+        for rule_name, observed, passed in findings
+    ]
+    schema = "attempt int, rule_name string, observed bigint, outcome string, exit_code int"
+    return spark.createDataFrame(rows, schema)
+
+
+def maintenance_during_ingest(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
+    """Compact, cluster, refresh from and expire silver, each while the stream inserts batches.
+
+    One row per step, taken once they are in. ``consistent`` says that silver then held its
     original rows and each new event released so far, exactly once. The refresh reads the version
     from before both rewrites, and retention runs with the clock moved past the retention time.
     """
@@ -51,15 +98,17 @@ def maintenance_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_silver(workspace, data_dir)
     decoded = decode_json(load_spread(spark, data_dir, "topic_messages"))
     audit, findings = SilverAudit(load(spark, data_dir, "silver_events"), decoded), []
-    topic = Replay(load(spark, data_dir, "topic_messages"), workspace.path("topic"), batches=5)
-    stream = decode_json(topic.release(1).stream())
+    messages = load(spark, data_dir, "topic_messages")
+    topic = Replay(messages, workspace.path("topic"), batches=5, max_rows=max_messages)
+    a_fifth = math.ceil(topic.waiting_batches / 5)
+    stream = decode_json(topic.release(a_fifth).stream())
     sink = silver_sink(lake.silver, lake.refused_messages)
     ingest = runner.start(stream, sink, lake.checkpoints, interval=timedelta(0))
     try:
         ingest.processAllAvailable()
         steps = _steps_beside_ingest(lake, latest_time(topic.released_rows(), "broker_time"))
         for number, (name, step) in enumerate(steps.items(), start=1):
-            topic.release(1)
+            topic.release(a_fifth)
             step()
             ingest.processAllAvailable()
             figures = checkpoint(audit.check(lake.silver, topic.released_rows()))
@@ -76,12 +125,17 @@ def _lake_with_silver(workspace: Workspace, data_dir: str) -> Lakehouse:
     return lake
 
 
+def _catch_up_job(lake: Lakehouse, **options) -> IngestJob:
+    cores = lake.silver.spark.sparkContext.defaultParallelism
+    return lake.ingest_job(interval=None, state_stores=cores, **options)
+
+
 def _steps_beside_ingest(lake: Lakehouse, end: datetime | None) -> dict[str, Callable[[], object]]:
-    silver, target_bytes = lake.silver, parallel_target(lake.silver)
+    silver = lake.silver
     before_rewrites = set_aside_anonymous(silver.read(), lake.anonymous_events)
     return {
-        "compact": lambda: compact(silver, target_bytes),
-        "cluster": lambda: cluster(silver, ["user_id"], target_bytes),
+        "compact": lambda: compact(silver),
+        "cluster": lambda: cluster(silver, ["user_id"]),
         "refresh": lambda: refresh(before_rewrites, lake.serving, end),
         "expire": lambda: apply_retention(silver, datetime.now(UTC) + RETENTION + SECOND),
     }

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from eventmill.maintenance.files import RETENTION, apply_retention
+from eventmill.maintenance.files import RETENTION, RetentionReport, apply_retention
 from eventmill.maintenance.rewrite import TARGET_FILE_BYTES, cluster, compact
 from eventmill.sources.tables import Table
 
@@ -18,8 +18,8 @@ def daily_maintenance(
     cluster_by: Sequence[str] = ("user_id",),
     target_bytes: int = TARGET_FILE_BYTES,
     retention: timedelta = RETENTION,
-) -> dict[str, int]:
-    """Run the three steps in order and return how many files of each table were deleted.
+) -> dict[str, RetentionReport]:
+    """Run the three steps in order and tell what became of each table's expired files.
 
     A step that fails stops the later ones. Streams and readers can keep running throughout.
     ``now`` stands in for the clock, by which files are retired and expire.
@@ -27,9 +27,12 @@ def daily_maintenance(
     cluster(silver, cluster_by, target_bytes, now)
     compact(gold, target_bytes, now)
     as_of = now or datetime.now(UTC)
-    deleted = {
+    reports = {
         "silver": apply_retention(silver, as_of, retention),
         "gold": apply_retention(gold, as_of, retention),
     }
-    log.info("maintenance finished; files deleted: %s", deleted)
-    return deleted
+    for name, report in reports.items():
+        level = logging.WARNING if report.files_left else logging.INFO
+        text = "%s: deleted %d expired files (%d bytes); %d of earlier runs (%d bytes) are left"
+        log.log(level, text, name, *report)
+    return reports

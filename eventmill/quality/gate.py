@@ -120,6 +120,15 @@ def run_gate(spark: SparkSession, path: str, rules: Sequence[Rule] = GATE_RULES)
     return enforce_gate(events, rules)
 
 
+def measure_table(spark: SparkSession, path: str, counts: Sequence[Column]) -> list[int | None]:
+    """Compute aggregates of a stored table now; all are ``None`` if it is missing or damaged."""
+    try:
+        return list(read_stored(spark, path).agg(*counts).first())
+    except (MissingTableError, ValueError, PySparkException, Py4JJavaError) as error:
+        log.error("cannot read %s: %s", path, error)
+        return [None] * len(counts)
+
+
 def acceptance_check(spark: SparkSession, path: str) -> DataFrame:
     """The strict gate, in one row: any violation fails it, and so does an unreadable table."""
     either = F.expr(NULL_USER.condition) | F.expr(INVALID_TYPE.condition)
@@ -129,12 +138,7 @@ def acceptance_check(spark: SparkSession, path: str) -> DataFrame:
         "invalid_types": INVALID_TYPE.violations(),
         "bad_rows": F.count_if(either),
     }
-    # A damaged file shows only when it is scanned, so the scan has to happen here.
-    try:
-        counts = read_stored(spark, path).agg(*measures.values()).first()
-    except (MissingTableError, ValueError, PySparkException, Py4JJavaError) as error:
-        log.error("cannot read %s: %s", path, error)
-        counts = [None] * len(measures)
+    counts = measure_table(spark, path, list(measures.values()))
     failure = (
         F.when(F.col("total_rows").isNull(), "unreadable")
         .when(F.col("null_users") > 0, NULL_USER.name)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.quality import delays, gate, profiles
+from eventmill.quality.repair import repair_silver
 from eventmill.sources.datasets import load, table_path
+from eventmill.sources.workspace import Workspace
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +56,23 @@ def approx_ingest_delay_percentiles(spark: SparkSession, data_dir: str) -> DataF
 def sender_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the senders whose timestamps are missing, in the wrong unit or implausible."""
     return delays.clock_faults(load(spark, data_dir, "silver_events"))
+
+
+def repair_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of silver, and list every row as kept or with its reason for quarantine."""
+    workspace = Workspace(spark, "repair")
+    silver = workspace.store("silver", load(spark, data_dir, "silver_events"))
+    quarantine = workspace.table("quarantine")
+    repair_silver(silver, quarantine)
+    rows = silver.read().withColumn("reason", F.lit("kept"))
+    if quarantine.exists():
+        rows = rows.unionByName(quarantine.read().drop("origin"))
+    return rows.select(
+        "event_id",
+        "user_id",
+        "event_type",
+        "timestamp_ms",
+        "event_time",
+        "ingestion_timestamp",
+        F.col("reason").alias("disposition"),
+    )

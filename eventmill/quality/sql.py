@@ -132,3 +132,19 @@ SELECT
     min(ingestion_timestamp) AS first_seen, max(ingestion_timestamp) AS last_seen
 FROM judged WHERE fault IS NOT NULL GROUP BY source, fault
 """
+
+REPAIR_SILVER_TABLE = """
+SELECT event_id, user_id, event_type, timestamp_ms, event_time, ingestion_timestamp, CASE
+    WHEN event_id IS NULL THEN 'null_event_id'
+    WHEN user_id IS NULL THEN 'null_user_id'
+    WHEN row_number() OVER writes > 1 THEN 'duplicate'
+    ELSE 'kept'
+END AS disposition
+FROM silver_events
+WINDOW writes AS (
+    PARTITION BY event_id, user_id IS NULL
+    ORDER BY
+        ingestion_timestamp, timestamp_ms NULLS FIRST, user_id, event_type NULLS FIRST,
+        event_time NULLS FIRST
+)
+"""

@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system API, so any URI that Spark can read works."""
 
 import threading
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -77,6 +78,18 @@ class Folder:
         self._reserved.add(name)
         return name
 
+    def claim(self, names: Iterable[str]) -> str:
+        """Make and reserve the first of ``names`` that no other writer has made."""
+        free = (name for name in names if not self.exists(name))
+        name = next(name for name in free if self.create(f"{name}/_claimed", b""))
+        self._reserved.add(name)
+        return name
+
+    @property
+    def reserved(self) -> frozenset[str]:
+        """The subfolders that this object has reserved and not deleted."""
+        return frozenset(self._reserved)
+
     def owns(self, name: str) -> bool:
         """Whether ``name`` is, or lies directly in, a subfolder that this object has reserved."""
         parent, _, last_segment = name.rpartition("/")
@@ -88,6 +101,7 @@ class Folder:
             raise PermissionError(f"{self.path(name)} was not made in this run")
         if not self._store.delete(self._locate(name), True):
             raise OSError(f"could not delete {self.path(name)}")
+        self._reserved.discard(name)
 
     def _locate(self, name: str):
         return self._new_path(self.path(name))

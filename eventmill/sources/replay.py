@@ -1,30 +1,87 @@
-"""Play a stored table back as a stream, to backfill a streaming job from recorded input."""
+"""Feed rows to a file stream in order and in micro-batches of bounded size.
+
+Spark's file source can limit only the number of files in a batch, so rows are first cut into files
+of bounded length. That serves a live folder of files of any size, and a backfill from a table.
+"""
 
 import math
 import re
 import time
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.events import ARRIVAL_ORDER
 from eventmill.session import configure
 from eventmill.sources.folders import Folder
-from eventmill.sources.topics import file_stream
 
 DEFAULT_BATCHES = 3
+# A backfill is after throughput, so its batches are far larger than those of a live job.
+REPLAY_BATCH_ROWS = 10_000_000
 MIN_ROWS_PER_FILE = 5_000
 MAX_ROWS_PER_FILE = 2_000_000
 # Range boundaries come from a sample, so files aim at this share of their limit.
 FILL_FACTOR = 0.8
 
 
+class Spool:
+    """A folder whose files reach a stream, at most ``max_rows`` a batch, when they are released."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, max_rows: int, files_per_batch: int
+    ):
+        if max_rows < 1:
+            raise ValueError("a batch must be allowed at least one row")
+        self._spark = configure(spark)
+        self._folder = Folder(spark, path)
+        self._schema = schema
+        self._clock = 0
+        self.max_rows = max_rows
+        self.files_per_batch = files_per_batch
+
+    def cut(self, rows: DataFrame, total: int, order: Sequence[str], batches: int = 1) -> list[str]:
+        """Write ``total`` rows as at least ``batches`` batches and name the files in order."""
+        batches = max(batches, math.ceil(total / (self.max_rows * FILL_FACTOR)))
+        ranges = rows.repartitionByRange(batches * self.files_per_batch, *order)
+        writer = ranges.sortWithinPartitions(*order).write
+        writer = writer.option("maxRecordsPerFile", self.max_rows // self.files_per_batch)
+        waiting = f"waiting/{uuid4().hex}"
+        writer.parquet(self._folder.path(waiting))
+        names = sorted(self._folder.names(f"{waiting}/part-*"), key=_written_order)
+        return [f"{waiting}/{name}" for name in names]
+
+    def release(self, files: Sequence[str], name: str) -> None:
+        """Show ``files`` to the stream in one step, so that it cannot see a later one first."""
+        gathered = f"waiting/{uuid4().hex}"
+        for file in files:
+            # The stream takes files in the order of their modification times.
+            self._clock = max(self._clock + 1, time.time_ns() // 10**6)
+            self._folder.set_modified(file, self._clock)
+            self._folder.move(file, f"{gathered}/{file.rpartition('/')[2]}")
+        if files:
+            self._folder.move(gathered, f"released/{name}")
+
+    def last_release(self) -> str | None:
+        """The greatest name that was given to ``release``."""
+        return self._folder.last_name("released/*")
+
+    def stream(self) -> DataFrame:
+        """The released rows, now and later, as a streaming DataFrame."""
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self._folder.path("released/*"))
+
+    def released_rows(self) -> DataFrame:
+        """The rows released so far, as a batch DataFrame."""
+        return self._spark.read.schema(self._schema).parquet(self._folder.path("released/*"))
+
+
 class Replay:
-    """Every row of a table, unchanged, in files that a file stream picks up in ``order``.
+    """Every row of a table, unchanged, for a stream that takes them in ``order``.
 
-    The rows are range-partitioned into about ``batches`` micro-batches, or into as many more as
-    it takes to keep each within ``max_rows``. A batch is several files, so that it is written and
-    read in parallel. Files reach the stream when they are released.
+    There are about ``batches`` micro-batches, or as many more as it takes to keep each within
+    ``max_rows``. A batch is several files, so that it is written and read in parallel.
     """
 
     def __init__(
@@ -33,49 +90,39 @@ class Replay:
         path: str,
         order: Sequence[str] = ARRIVAL_ORDER,
         batches: int = DEFAULT_BATCHES,
-        max_rows: int | None = None,
+        max_rows: int = REPLAY_BATCH_ROWS,
     ):
-        self._spark = configure(rows.sparkSession)
-        self._schema = rows.schema.toDDL()
-        self._folder = Folder(self._spark, path)
-        total = max(1, rows.count())
-        if max_rows is not None:
-            batches = max(batches, math.ceil(total / (max_rows * FILL_FACTOR)))
-        self._files_per_batch = self._file_count(math.ceil(total / batches))
-        file_limit = max_rows // self._files_per_batch if max_rows else 0
-        ranges = rows.repartitionByRange(batches * self._files_per_batch, *order)
-        writer = ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", file_limit)
-        writer.parquet(self._folder.path("waiting"))
-        self._waiting = sorted(self._folder.names("waiting/part-*"), key=_written_order)
-        self._clock = int(time.time()) - len(self._waiting)
+        spark, self.size = rows.sparkSession, rows.count()
+        batch_rows = min(max_rows, self.size // batches + 1)
+        files = files_for(batch_rows, spark.sparkContext.defaultParallelism)
+        self._spool = Spool(spark, path, rows.schema.toDDL(), max_rows, files)
+        self._waiting = self._spool.cut(rows, self.size, order, batches)
+
+    @property
+    def waiting_batches(self) -> int:
+        """How many batches have not been released yet."""
+        return math.ceil(len(self._waiting) / self._spool.files_per_batch)
 
     def release(self, batches: int | None = None) -> "Replay":
         """Show the stream the next ``batches`` batches, by default all that are left."""
-        count = len(self._waiting) if batches is None else batches * self._files_per_batch
-        released, self._waiting = self._waiting[:count], self._waiting[count:]
-        for name in released:
-            self._clock += 1
-            self._folder.move(f"waiting/{name}", f"next/{name}")
-            self._folder.set_modified(f"next/{name}", self._clock * 1000)
-        if released:
-            # One move for all of them, so that a running stream cannot see a later file first.
-            self._folder.move("next", f"released/{self._clock}")
+        count = len(self._waiting) if batches is None else batches * self._spool.files_per_batch
+        self._spool.release(self._waiting[:count], uuid4().hex)
+        self._waiting = self._waiting[count:]
         return self
 
     def stream(self) -> DataFrame:
         """The released rows, now and later, as a streaming DataFrame."""
-        path = self._folder.path("released")
-        return file_stream(self._spark, path, self._schema, self._files_per_batch)
+        return self._spool.stream()
 
     def released_rows(self) -> DataFrame:
         """The rows released so far, as a batch DataFrame."""
-        return self._spark.read.schema(self._schema).parquet(self._folder.path("released/*"))
+        return self._spool.released_rows()
+
 
-    def _file_count(self, batch_rows: int) -> int:
-        """A file per core, unless that would make the files tiny or huge."""
-        cores = self._spark.sparkContext.defaultParallelism
-        fewest = math.ceil(batch_rows / MAX_ROWS_PER_FILE)
-        return max(fewest, min(cores, batch_rows // MIN_ROWS_PER_FILE))
+def files_for(batch_rows: int, readers: int) -> int:
+    """How many files make up a batch: one per reader, unless they would be tiny or huge."""
+    fewest = math.ceil(batch_rows / MAX_ROWS_PER_FILE)
+    return max(fewest, min(readers, batch_rows // MIN_ROWS_PER_FILE))
 
 
 def _written_order(file_name: str) -> tuple[int, int]:

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmill.sources.tables import Table
+from eventmill.sources.tables import NO_GRACE, Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,6 +56,10 @@ class Workspace:
         """The table ``name`` in this workspace, which need not exist yet."""
         return Table(self.spark, self.path(name))
 
+    def state(self, name: str) -> Table:
+        """Like ``table``, for a stream's own state, whose replaced copies are deleted."""
+        return Table(self.spark, self.path(name), grace=NO_GRACE)
+
     def store(self, name: str, rows: DataFrame) -> Table:
         """Make ``rows`` the contents of the table ``name``."""
         table = self.table(name)

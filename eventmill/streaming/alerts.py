@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from eventmill.functions.times import EPOCH, MICROSECOND, later, latest_time, shift, time_literal
 from eventmill.monitoring.alerts import AlertRule
 from eventmill.operators.gaps import streaks
-from eventmill.sources.tables import Batch, Table
+from eventmill.sources.tables import NO_GRACE, Batch, Table
 from eventmill.sources.workspace import cached, checkpoint
 
 RUN_SCHEMA = (
@@ -41,8 +41,9 @@ class AlertNotifier:
     @classmethod
     def under(cls, spark: SparkSession, root: str, rule: AlertRule) -> "AlertNotifier":
         """The notifier of ``rule`` that keeps its three tables under ``root``."""
-        names = ("notifications", "open_runs", "recent_samples")
-        return cls(*(Table(spark, f"{root}/{name}") for name in names), rule)
+        names = ("open_runs", "recent_samples")
+        state = (Table(spark, f"{root}/{name}", grace=NO_GRACE) for name in names)
+        return cls(Table(spark, f"{root}/notifications"), *state, rule)
 
     def write(self, samples: DataFrame, batch: Batch) -> None:
         """The sink: evaluate the ticks that this micro-batch completes."""

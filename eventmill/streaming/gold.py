@@ -13,36 +13,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.features.view import USER_ACTIVITY, FeatureView
-from eventmill.functions.times import micros
+from eventmill.functions.times import MINUTE, micros, period_end, shift
 from eventmill.ingest.merge import insert_new_events
-from eventmill.sources.tables import Batch, KeyedTable, Table
+from eventmill.sources.keyed import KeyedTable, hash_buckets
+from eventmill.sources.tables import Batch, Table
 from eventmill.streaming.runner import Sink
 
 WATERMARK_DELAY = timedelta(minutes=10)
 RETRY_SALTS = 1_024
+# Spark's first watermark is the epoch itself, so times are moved on by this much while in state.
+CLOCK_OFFSET = MINUTE
+# The name of an observed metric: a batch's messages per end of their window, in epoch seconds on
+# the watermark's clock. It is exact for a batch that reaches into at most so many minutes.
+WINDOW_ENDS, MAX_OBSERVED_MINUTES = "window_ends", 100_000
 
 
 def closed_minute_counts(
-    decoded: DataFrame, delay: timedelta = WATERMARK_DELAY, count_retries: bool = True
+    decoded: DataFrame,
+    delay: timedelta = WATERMARK_DELAY,
+    count_retries: bool = True,
+    observed: bool = False,
 ) -> DataFrame:
     """Counts per minute and event type, each emitted once, ``delay`` after the minute has ended.
 
     Without ``count_retries``, messages need an id, and ids are remembered for about ``delay``.
+    ``observed`` adds ``WINDOW_ENDS`` to the progress reports, from which late messages are counted.
     """
     required = ["event_time"] if count_retries else ["event_time", "event_id"]
     events = (
         decoded.dropna(subset=required)
         .select(*required, "event_type", (F.col("msg_offset") % RETRY_SALTS).alias("salt"))
+        .withColumn("event_time", shift("event_time", CLOCK_OFFSET))
         .withWatermark("event_time", f"{micros(delay)} microseconds")
     )
     if not count_retries:
         # Deduplication has no partial step, so a storm of retries is first thinned out in shares.
         events = events.dropDuplicatesWithinWatermark(["event_id", "salt"])
         events = events.dropDuplicatesWithinWatermark(["event_id"])
+    if observed:
+        end = F.unix_seconds(period_end("event_time", MINUTE))
+        histogram = F.histogram_numeric(end, F.lit(MAX_OBSERVED_MINUTES))
+        events = events.observe(WINDOW_ENDS, histogram.alias("histogram"))
     counts = events.groupBy(F.window("event_time", "1 minute"), "event_type").count()
     return counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        shift("window.start", -CLOCK_OFFSET).alias("window_start"),
+        shift("window.end", -CLOCK_OFFSET).alias("window_end"),
         "event_type",
         F.col("count").alias("event_count"),
     )
@@ -84,7 +99,8 @@ def feature_snapshot(
 
     Ties go by the stored columns alone, so that batch boundaries cannot change the winner.
     """
-    return KeyedTable(spark, path, replace(view, tie_breakers=()).latest)
+    newest = replace(view, tie_breakers=()).latest
+    return KeyedTable(spark, path, newest, hash_buckets(spark, view.key))
 
 
 def feature_sink(snapshot: KeyedTable, view: FeatureView = USER_ACTIVITY) -> Sink:

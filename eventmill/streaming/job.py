@@ -1,5 +1,6 @@
 """The streaming entry point: one decoded stream feeds silver and the gold minute counts."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmill.ingest.decode import DECODERS
 from eventmill.sources.tables import Table
+from eventmill.sources.topics import FolderIntake, FolderTopic
 from eventmill.streaming import runner
 from eventmill.streaming.gold import WATERMARK_DELAY, closed_minute_counts, closed_window_sink
 from eventmill.streaming.landing import bronze_sink, silver_sink
@@ -25,7 +27,8 @@ class IngestJob:
     see ``sources.topics``. With an ``interval`` of ``None`` the job ends once it has caught up.
     ``wall_clock`` stamps events with the time of their micro-batch instead of their arrival.
     ``state_stores`` is how many partitions gold's state has, by default the shuffle width.
-    ``bronze`` also keeps the raw messages, and ``progress`` a row for every micro-batch.
+    ``bronze`` also keeps the raw messages, and ``samples`` the job's own metrics, in the
+    columns that the alert rules read and labelled with ``instance``.
     """
 
     silver: Table
@@ -39,14 +42,17 @@ class IngestJob:
     wall_clock: bool = False
     state_stores: int | None = None
     bronze: Table | None = None
-    progress: Table | None = None
+    samples: Table | None = None
+    instance: str = "ingest"
 
     def start(self, messages: DataFrame) -> dict[str, StreamingQuery]:
         """Start, or resume, one query per output and return them by name."""
         decoded = DECODERS[self.wire_format](messages)
         if self.wall_clock:
             decoded = decoded.withColumn("ingestion_timestamp", F.current_timestamp())
-        counts = closed_minute_counts(decoded, self.watermark_delay, self.count_retries)
+        counts = closed_minute_counts(
+            decoded, self.watermark_delay, self.count_retries, observed=self.samples is not None
+        )
         outputs = {
             "silver": (decoded, silver_sink(self.silver, self.quarantine), None),
             "gold": (counts, closed_window_sink(self.gold), self.state_stores),
@@ -64,13 +70,34 @@ class IngestJob:
             raise
         return queries
 
-    def run(self, messages: DataFrame) -> None:
-        """Run until any output ends or fails; the others are then stopped too."""
+    def run(
+        self,
+        messages: DataFrame,
+        topic_size: Callable[[], int | None] = lambda: None,
+        feeders: Sequence[StreamingQuery] = (),
+    ) -> None:
+        """Run until any output or any of ``feeders`` ends or fails; the others then stop too.
+
+        ``topic_size`` tells how many messages have arrived, for a source that reports no lag.
+        """
         queries = self.start(messages)
 
         def report() -> None:
-            if self.progress is not None:
+            if self.samples is not None:
                 for name, query in queries.items():
-                    record_progress(name, query, self.progress)
+                    record_progress(name, query, self.samples, self.instance, topic_size())
+
+        watched = [*queries.values(), *feeders]
+        runner.supervise(watched, draining=self.interval is None, on_poll=report)
 
-        runner.supervise(queries.values(), draining=self.interval is None, on_poll=report)
+    def run_on_folder(self, topic: FolderTopic) -> None:
+        """``run`` on a folder of message files, which are cut to the topic's cap on the way."""
+        intake = FolderIntake(self.silver.spark, topic, self.checkpoints)
+        checkpoint = f"{self.checkpoints}/relay"
+        relay = runner.start(intake.arrivals(), intake.relay, checkpoint, self.interval)
+        try:
+            if self.interval is None:
+                relay.awaitTermination()
+            self.run(intake.messages(), intake.size, [relay])
+        finally:
+            relay.stop()

@@ -1,110 +1,110 @@
 """Turn the progress of streaming queries into samples that the alerts and service levels read."""
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmill.functions.containers import map_of
-from eventmill.monitoring.series import BATCH_SECONDS, CONSUMER_LAG, MESSAGES_IN, PROCESSING_SECONDS
+from eventmill.monitoring import series
 from eventmill.sources.tables import Batch, Table
+from eventmill.streaming.gold import WINDOW_ENDS
 
 ROWS_PER_SECOND = "spark_streaming_processed_rows_per_second"
 DROPPED_LATE_ROWS = "spark_streaming_dropped_late_rows_total"
+# Spark's name for a stateful aggregate. It sees partial counts, so its own figure is too low.
+AGGREGATE_OPERATOR = "stateStoreSave"
 
-# The part of Spark's progress report that is kept.
-REPORT_SCHEMA = (
-    "batchId bigint, timestamp timestamp, numInputRows bigint, "
-    "durationMs struct<triggerExecution: bigint>, "
-    "stateOperators array<struct<numRowsDroppedByWatermark: bigint>>, "
-    "sources array<struct<endOffset: string, latestOffset: string>>"
-)
 
+class Totals(NamedTuple):
+    """What a query has consumed and dropped so far, and its last watermark in epoch seconds."""
 
-def record_progress(name: str, query: StreamingQuery, table: Table) -> None:
-    """Append a row for each micro-batch of ``query`` that ``table`` does not have yet."""
-    version, writer = table.version(), str(query.id)
-    finished = [
-        report
-        for report in query.recentProgress
-        if "addBatch" in report.durationMs and not version.includes(Batch(writer, report.batchId))
-    ]
-    if finished:
-        texts = F.explode(F.lit([report.json for report in finished])).alias("report")
-        reports = table.spark.range(1, numPartitions=1).select(F.lit(name).alias("query"), texts)
-        table.append(batch_figures(reports), Batch(writer, finished[-1].batchId))
+    consumed: int = 0
+    dropped: int = 0
+    watermark: float = 0.0
 
 
-def batch_figures(reports: DataFrame) -> DataFrame:
-    """The figures of each JSON progress ``report`` of a ``query``.
+def record_progress(
+    name: str, query: StreamingQuery, samples: Table, instance: str, topic_size: int | None = None
+) -> None:
+    """Append samples for the micro-batches of ``query`` that ``samples`` does not have yet.
 
-    ``dropped_rows`` is what Spark's state operators turned away as late. They see a windowed count
-    after partial aggregation, so one such row may stand for several messages.
+    The counters are stored in the same step, so they carry on after a restart.
     """
-    report = reports.select("query", F.from_json("report", REPORT_SCHEMA).alias("parsed"))
-    milliseconds = F.col("durationMs.triggerExecution")
-    return report.select("query", "parsed.*").select(
-        "query",
-        F.col("batchId").alias("batch_id"),
-        F.timestamp_millis(F.unix_millis("timestamp") + milliseconds).alias("finished_at"),
-        (milliseconds / 1000).alias("seconds"),
-        F.col("numInputRows").alias("input_rows"),
-        _sum(F.col("stateOperators.numRowsDroppedByWatermark")).alias("dropped_rows"),
-        _sum(F.transform("sources", _offsets_behind)).alias("offsets_behind"),
-    )
+    version, writer = samples.version(), str(query.id)
+    reports = [
+        json.loads(report.json)
+        for report in query.recentProgress
+        if "addBatch" in report.durationMs and not version.includes(Batch(writer, report.batchId))
+    ]
+    if reports:
+        before = Totals(*version.notes.get(writer, ()))
+        rows, totals = progress_samples(samples.spark, reports, instance, name, before, topic_size)
+        samples.append(rows, Batch(writer, reports[-1]["batchId"]), notes={writer: totals})
 
 
 def progress_samples(
-    batches: DataFrame, instance: str, topic_size: Column | None = None
-) -> DataFrame:
-    """Metric samples for each recorded batch, labelled with ``instance`` and the query.
-
-    Kafka reports the lag itself. For a source that does not, such as a replay, it is ``topic_size``
-    minus the messages consumed so far.
+    spark: SparkSession,
+    reports: Sequence[Mapping],
+    instance: str,
+    query: str,
+    totals: Totals = Totals(),
+    topic_size: int | None = None,
+) -> tuple[DataFrame, Totals]:
+    """Metric samples for consecutive progress reports of a query, and the totals after them.
+
+    Kafka reports the lag itself. For a source that does not, it is ``topic_size`` minus the
+    messages consumed so far.
     """
-    so_far = Window.partitionBy("query").orderBy("batch_id")
-    totals = batches.withColumns(
-        {
-            "consumed": F.sum("input_rows").over(so_far),
-            "dropped": F.sum("dropped_rows").over(so_far),
+    readings = []
+    for report in reports:
+        watermark = report.get("eventTime", {}).get("watermark")
+        totals = Totals(
+            totals.consumed + report["numInputRows"],
+            totals.dropped + _late_messages(report, totals.watermark),
+            datetime.fromisoformat(watermark).timestamp() if watermark else totals.watermark,
+        )
+        seconds = max(report["durationMs"]["triggerExecution"], 1) / 1000
+        values = {
+            series.BATCH_SECONDS: seconds,
+            series.PROCESSING_SECONDS: seconds,
+            ROWS_PER_SECOND: report["numInputRows"] / seconds,
+            series.MESSAGES_IN: totals.consumed,
+            series.CONSUMER_LAG: _lag(report, totals.consumed, topic_size),
+            DROPPED_LATE_ROWS: totals.dropped,
         }
+        finished_at = datetime.fromisoformat(report["timestamp"]) + timedelta(seconds=seconds)
+        readings.append({"sample_time": finished_at.isoformat(), "values": values})
+    schema = "array<struct<sample_time: timestamp, values: map<string, double>>>"
+    measured = (
+        spark.range(1, numPartitions=1)
+        .select(F.inline(F.from_json(F.lit(json.dumps(readings)), schema)))
+        .select("sample_time", F.explode("values").alias("metric", "sample_value"))
+        .dropna()
     )
-    measures = {
-        BATCH_SECONDS: F.col("seconds"),
-        PROCESSING_SECONDS: F.col("seconds"),
-        ROWS_PER_SECOND: F.try_divide("input_rows", "seconds"),
-        MESSAGES_IN: F.col("consumed"),
-        CONSUMER_LAG: F.coalesce("offsets_behind", F.lit(topic_size) - F.col("consumed")),
-        DROPPED_LATE_ROWS: F.col("dropped"),
-    }
-    values = map_of({metric: value.cast("double") for metric, value in measures.items()})
-    labels = {
-        "consumergroup": F.concat_ws("-", F.lit(instance), "query"),
-        "instance": F.lit(instance),
-        "query": F.col("query"),
-    }
-    label_pattern = "{" + ",".join(f'{label}="%s"' for label in labels) + "}"
-    return (
-        totals.select("*", F.explode(values).alias("metric", "sample_value"))
-        .where(F.col("sample_value").isNotNull())
-        .select(
-            "metric",
-            F.format_string(label_pattern, *labels.values()).alias("series_id"),
-            map_of(labels).alias("series_labels"),
-            F.col("finished_at").alias("sample_time"),
-            "sample_value",
-        )
+    labels = {"consumergroup": f"{instance}-{query}", "instance": instance, "query": query}
+    return series.labelled(measured, labels), totals
+
+
+def _late_messages(report: Mapping, earlier_watermark: float) -> int:
+    """Spark judges a batch's rows by the watermark of the batch before it."""
+    ends = report.get("observedMetrics", {}).get(WINDOW_ENDS, {}).get("histogram") or []
+    operators = (op for op in report["stateOperators"] if op["operatorName"] != AGGREGATE_OPERATOR)
+    in_closed_windows = sum(round(end["y"]) for end in ends if end["x"] <= earlier_watermark)
+    return in_closed_windows + sum(op["numRowsDroppedByWatermark"] for op in operators)
+
+
+def _lag(report: Mapping, consumed: int, topic_size: int | None) -> int | None:
+    if topic_size is not None:
+        return max(topic_size - consumed, 0)
+    (source,) = report["sources"]
+    if not source["description"].startswith("Kafka"):
+        return None
+    latest, reached = (
+        sum(offset for topic in source[name].values() for offset in topic.values())
+        for name in ("latestOffset", "endOffset")
     )
-
-
-def _offsets_behind(source: Column) -> Column:
-    """How far a Kafka source's partitions are behind in total; null for other sources."""
-
-    def offset_total(text: Column) -> Column:
-        topics = F.map_values(F.from_json(text, "map<string, map<string, bigint>>"))
-        return _sum(F.flatten(F.transform(topics, F.map_values)))
-
-    return offset_total(source["latestOffset"]) - offset_total(source["endOffset"])
-
-
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
+    return latest - reached

@@ -1,4 +1,7 @@
-"""The streaming jobs, run to completion over a replay of a data set's recorded input."""
+"""The streaming jobs, run to completion over a replay of a data set's recorded input.
+
+No micro-batch of any of them holds more than ``max_messages`` rows.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -6,24 +9,36 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventmill.events import metadata_size, metadata_text, source
-from eventmill.functions.times import MINUTE, floor_time
+from eventmill.functions.times import (
+    DAY,
+    EPOCH,
+    HOUR,
+    MINUTE,
+    earliest_time,
+    floor_time,
+    time_literal,
+)
 from eventmill.gold.counts import add_minute_counts, minute_counts
 from eventmill.gold.users import add_user_metrics, user_metrics
 from eventmill.ingest.bronze import bronze_table
 from eventmill.ingest.decode import decode_avro, decode_json
-from eventmill.monitoring.alerts import ALERT_RULES, HIGH_LAG, AlertRule
-from eventmill.sources.datasets import load, load_topics
-from eventmill.sources.replay import Replay
-from eventmill.sources.tables import KeyedTable
+from eventmill.ingest.id_filter import IdIndex
+from eventmill.monitoring.alerts import ALERT_RULES, HIGH_LAG, AlertRule, alert_states
+from eventmill.monitoring.service_levels import ingest_health
+from eventmill.sources.datasets import load, load_topics, table_path
+from eventmill.sources.keyed import KeyedTable, hash_buckets, time_buckets
+from eventmill.sources.replay import REPLAY_BATCH_ROWS, Replay
+from eventmill.sources.topics import MAX_MESSAGES_PER_BATCH, FolderIntake, FolderTopic
 from eventmill.sources.workspace import Workspace
 from eventmill.streaming import gold, landing, watch
 from eventmill.streaming.alerts import AlertNotifier
 from eventmill.streaming.job import IngestJob
-from eventmill.streaming.progress import progress_samples
 from eventmill.streaming.runner import await_first_batch, drain, fan_out, supervise
 from eventmill.streaming.sessions import SessionTracker
+from eventmill.streaming.topic_monitor import TopicMonitor
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,12 +46,12 @@ Transform = Callable[[DataFrame], DataFrame]
 def stream_silver_ingest(
     spark: SparkSession,
     data_dir: str,
-    max_messages: int | None = None,
+    max_messages: int = REPLAY_BATCH_ROWS,
     interval: timedelta | None = None,
 ) -> DataFrame:
     """Stream the JSON messages into an insert-only silver table with one row per event id.
 
-    A replay runs flat out unless it is given an intake cap per batch and a trigger ``interval``.
+    A replay runs flat out unless it is given a trigger ``interval``.
     """
     workspace = Workspace(spark, "stream-silver")
     silver = workspace.table("silver")
@@ -56,25 +71,32 @@ def stream_silver_ingest(
     )
 
 
-def stream_gold_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_minute_counts(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Stream append-only counts per minute and type, closing each minute after ten more."""
-    return _closed_minutes(spark, data_dir, count_retries=True)
+    return _closed_minutes(spark, data_dir, max_messages, count_retries=True)
 
 
-def stream_gold_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_dedup_counts(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Stream append-only minute counts in which a retried event counts once."""
-    return _closed_minutes(spark, data_dir, count_retries=False).drop("window_end")
+    return _closed_minutes(spark, data_dir, max_messages, count_retries=False).drop("window_end")
 
 
-def stream_silver_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_gold_restart(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Let the ingest job stop with half the topic unread, resume it, and count both outputs.
 
     A catch-up run ends where the topic ended when it began. The second half arrives meanwhile.
     """
     workspace = Workspace(spark, "ingest-job")
-    topic = Replay(load(spark, data_dir, "topic_messages"), workspace.path("topic"), batches=4)
+    messages = load(spark, data_dir, "topic_messages")
+    topic = Replay(messages, workspace.path("topic"), batches=4, max_rows=max_messages)
     job = _ingest_job(workspace)
-    first_run = job.start(topic.release(batches=2).stream()).values()
+    first_run = job.start(topic.release((topic.waiting_batches + 1) // 2).stream()).values()
     await_first_batch(first_run)
     topic.release()
     supervise(first_run, draining=True)
@@ -90,22 +112,68 @@ def stream_silver_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_counts.union(gold_counts).groupBy(*window).agg(*sums)
 
 
-def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_metrics(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Run the ingest job and store its throughput, batch times, lag and late rows as samples."""
     workspace = Workspace(spark, "ingest-progress")
-    progress = workspace.table("progress")
-    _ingest_job(workspace, progress=progress).run(_topic(workspace, data_dir))
-    topic_size = load(spark, data_dir, "topic_messages").agg(F.count("*")).scalar()
-    samples = workspace.store("samples", progress_samples(progress.read(), "ingest", topic_size))
+    messages, samples = load(spark, data_dir, "topic_messages"), workspace.table("samples")
+    topic = Replay(messages, workspace.path("topic"), max_rows=max_messages).release()
+    _ingest_job(workspace, samples=samples).run(topic.stream(), lambda: topic.size)
     return samples.read().drop("series_labels")
 
 
-def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capped_catchup(
+    spark: SparkSession, data_dir: str, max_messages: int = MAX_MESSAGES_PER_BATCH
+) -> DataFrame:
+    """Work off the waiting topic into a filled silver; list each message's outcome and batch.
+
+    The live folder source reads the topic's files as they are, and keeps the cap itself.
+    """
+    workspace = Workspace(spark, "catch-up")
+    silver = workspace.store("silver", load(spark, data_dir, "silver_events"))
+    IdIndex(silver).rebuild()
+    topic = FolderTopic(table_path(data_dir, "topic_messages"), "earliest", max_messages)
+    intake, ledger = FolderIntake(spark, topic, workspace.root), workspace.table("ledger")
+    drain(intake.arrivals(), intake.relay, workspace.path("relay"))
+    sink = landing.ledger_sink(silver, workspace.table("quarantine"), ledger)
+    drain(decode_json(intake.messages()), sink, workspace.path("checkpoint"))
+    return ledger.scan(ledger.version().folders, StructType.fromDDL(landing.LEDGER_SCHEMA))
+
+
+def ingest_outage_monitoring(
+    spark: SparkSession,
+    data_dir: str,
+    max_messages: int = REPLAY_BATCH_ROWS,
+    stop_after: timedelta = HOUR,
+    outage: timedelta = 4 * HOUR,
+) -> DataFrame:
+    """Stop the silver writer and resume it; show per tick its lag, service level and alerts."""
+    workspace = Workspace(spark, "outage")
+    messages = load(spark, data_dir, "topic_messages")
+    stopped_at = (earliest_time(messages, "broker_time") or EPOCH) + stop_after
+    samples, tallies = workspace.table("samples"), workspace.state("tallies")
+    monitor = TopicMonitor(samples, tallies, stopped_at, stopped_at + outage)
+    insert = landing.silver_sink(workspace.table("silver"), workspace.table("quarantine"))
+    sink = monitor.around(lambda raw, batch: insert(decode_json(raw), batch))
+    in_time = F.col("broker_time") < time_literal(stopped_at)
+    for part, batches in ((in_time, 1), (~in_time, 2)):
+        path = workspace.path("topic")
+        topic = Replay(messages.where(part), path, batches=batches, max_rows=max_messages)
+        drain(topic.release().stream(), sink, workspace.path("checkpoint"))
+    monitor.finish()
+    states = workspace.store("alert-states", alert_states(samples.read()))
+    return ingest_health(samples.read(), states.read())
+
+
+def stream_bronze_landing(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Land every raw message of both topics in bronze, and list each with its payload's digest."""
     workspace = Workspace(spark, "stream-bronze")
     bronze = bronze_table(spark, workspace.path("bronze"))
-    topics = Replay(load_topics(spark, data_dir), workspace.path("topics")).release()
-    drain(topics.stream(), landing.bronze_sink(bronze), workspace.path("checkpoint"))
+    topics = Replay(load_topics(spark, data_dir), workspace.path("topics"), max_rows=max_messages)
+    drain(topics.release().stream(), landing.bronze_sink(bronze), workspace.path("checkpoint"))
     return bronze.read().select(
         "topic",
         "partition_id",
@@ -117,11 +185,13 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_avro_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_avro_messages(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Stream the Avro topic knowing only schema 1, and list what became of every message."""
     workspace = Workspace(spark, "stream-avro")
     events, quarantine = workspace.table("events"), workspace.table("quarantine")
-    decoded = decode_avro(_topic(workspace, data_dir, "avro_messages"), schemas=[1])
+    decoded = decode_avro(_topic(workspace, data_dir, max_messages, "avro_messages"), schemas=[1])
     drain(decoded, landing.event_log_sink(events, quarantine), workspace.path("checkpoint"))
     accepted = events.read().select(
         "partition_id",
@@ -139,78 +209,101 @@ def ingest_avro_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
-def stream_gold_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_late_corrections(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Keep minute counts exactly equal to silver, correcting old windows as late events arrive."""
-    return _exact_totals(spark, data_dir, minute_counts, add_minute_counts)
+    by_date = time_buckets("window_start", DAY)
+    return _exact_totals(spark, data_dir, max_messages, minute_counts, add_minute_counts, by_date)
 
 
-def stream_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_metrics(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Keep the per-user gold metrics current straight from the message stream."""
-    return _exact_totals(spark, data_dir, user_metrics, add_user_metrics)
+    by_user = hash_buckets(spark, "user_id")
+    return _exact_totals(spark, data_dir, max_messages, user_metrics, add_user_metrics, by_user)
 
 
-def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_features(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Push each user's newest event from the stream into a copy of the serving snapshot."""
     workspace = Workspace(spark, "stream-features")
     snapshot = gold.feature_snapshot(spark, workspace.path("snapshot"))
     snapshot.replace(load(spark, data_dir, "online_features"))
-    decoded = decode_json(_topic(workspace, data_dir))
+    decoded = decode_json(_topic(workspace, data_dir, max_messages))
     drain(decoded, gold.feature_sink(snapshot), workspace.path("checkpoint"))
     return snapshot.read()
 
 
-def stream_late_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_event_log(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Keep the messages that arrive after their minute has closed in a side table."""
     workspace = Workspace(spark, "stream-late")
     late = workspace.table("late")
-    decoded = decode_json(_topic(workspace, data_dir))
+    decoded = decode_json(_topic(workspace, data_dir, max_messages))
     drain(decoded, watch.late_event_sink(late), workspace.path("checkpoint"))
     return late.read().drop("broker_time", "payload")
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Apply the quality gate's rules to the stream in sliding five-minute windows."""
     workspace = Workspace(spark, "stream-quality")
     windows = watch.quality_windows(spark, workspace.path("windows"))
-    decoded = decode_json(_topic(workspace, data_dir))
+    decoded = decode_json(_topic(workspace, data_dir, max_messages))
     drain(decoded, watch.quality_sink(windows), workspace.path("checkpoint"))
     return windows.read()
 
 
-def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_partition_stalls(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Report the partitions that receive nothing for ten minutes or more."""
     workspace = Workspace(spark, "stream-stalls")
     stalls = watch.stall_table(spark, workspace.path("stalls"))
-    sink = watch.stall_sink(stalls, workspace.table("heads"))
-    drain(_topic(workspace, data_dir).drop("payload"), sink, workspace.path("checkpoint"))
+    sink = watch.stall_sink(stalls, workspace.state("heads"))
+    arrivals = _topic(workspace, data_dir, max_messages).drop("payload")
+    drain(arrivals, sink, workspace.path("checkpoint"))
     return stalls.read()
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Build user sessions from the stream, including those still open when it ends."""
     workspace = Workspace(spark, "stream-sessions")
-    tracker = SessionTracker(
-        workspace.table("closed"), workspace.table("open-spans"), workspace.table("waiting-events")
-    )
-    drain(decode_json(_topic(workspace, data_dir)), tracker.write, workspace.path("checkpoint"))
+    tracker = SessionTracker.under(spark, workspace.root)
+    decoded = decode_json(_topic(workspace, data_dir, max_messages))
+    drain(decoded, tracker.write, workspace.path("checkpoint"))
     return tracker.sessions()
 
 
-def stream_lag_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lag_alert(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Evaluate the consumer lag alert on streaming samples; list when it fired and resolved."""
     names = {"subject": "consumer_group", "value": "total_lag"}
-    return _notifications(spark, data_dir, [HIGH_LAG]).drop("alert_name").withColumnsRenamed(names)
+    notifications = _notifications(spark, data_dir, max_messages, [HIGH_LAG])
+    return notifications.drop("alert_name").withColumnsRenamed(names)
 
 
-def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_notifications(
+    spark: SparkSession, data_dir: str, max_messages: int = REPLAY_BATCH_ROWS
+) -> DataFrame:
     """Evaluate every alert rule on streaming samples; list when each fired and resolved."""
-    return _notifications(spark, data_dir, ALERT_RULES)
+    return _notifications(spark, data_dir, max_messages, ALERT_RULES)
 
 
-def _notifications(spark: SparkSession, data_dir: str, rules: Sequence[AlertRule]) -> DataFrame:
+def _notifications(
+    spark: SparkSession, data_dir: str, max_rows: int, rules: Sequence[AlertRule]
+) -> DataFrame:
     workspace = Workspace(spark, "stream-alerts")
     samples = load(spark, data_dir, "metric_samples")
-    feed = Replay(samples, workspace.path("feed"), ["sample_time"]).release()
+    feed = Replay(samples, workspace.path("feed"), ["sample_time"], max_rows=max_rows).release()
     notifiers = [AlertNotifier.under(spark, workspace.path(rule.name), rule) for rule in rules]
     sink = fan_out([notifier.write for notifier in notifiers])
     relevant = feed.stream().where(F.col("metric").isin([rule.metric for rule in rules]))
@@ -220,9 +313,11 @@ def _notifications(spark: SparkSession, data_dir: str, rules: Sequence[AlertRule
     return reduce(DataFrame.unionByName, (notifier.notifications.read() for notifier in notifiers))
 
 
-def _topic(workspace: Workspace, data_dir: str, table: str = "topic_messages") -> DataFrame:
+def _topic(
+    workspace: Workspace, data_dir: str, max_messages: int, table: str = "topic_messages"
+) -> DataFrame:
     messages = load(workspace.spark, data_dir, table)
-    return Replay(messages, workspace.path("topic")).release().stream()
+    return Replay(messages, workspace.path("topic"), max_rows=max_messages).release().stream()
 
 
 def _ingest_job(workspace: Workspace, **options) -> IngestJob:
@@ -237,10 +332,12 @@ def _ingest_job(workspace: Workspace, **options) -> IngestJob:
     )
 
 
-def _closed_minutes(spark: SparkSession, data_dir: str, count_retries: bool) -> DataFrame:
+def _closed_minutes(
+    spark: SparkSession, data_dir: str, max_messages: int, count_retries: bool
+) -> DataFrame:
     workspace = Workspace(spark, "stream-counts")
     table = workspace.table("gold")
-    decoded = decode_json(_topic(workspace, data_dir))
+    decoded = decode_json(_topic(workspace, data_dir, max_messages))
     counts = gold.closed_minute_counts(decoded, count_retries=count_retries)
     cores = spark.sparkContext.defaultParallelism
     drain(counts, gold.closed_window_sink(table), workspace.path("checkpoint"), state_stores=cores)
@@ -248,11 +345,17 @@ def _closed_minutes(spark: SparkSession, data_dir: str, count_retries: bool) ->
 
 
 def _exact_totals(
-    spark: SparkSession, data_dir: str, summarise: Transform, combine: Transform
+    spark: SparkSession,
+    data_dir: str,
+    max_messages: int,
+    summarise: Transform,
+    combine: Transform,
+    bucket: str,
 ) -> DataFrame:
     workspace = Workspace(spark, "stream-totals")
-    table = KeyedTable(spark, workspace.path("gold"), combine)
+    table = KeyedTable(spark, workspace.path("gold"), combine, bucket)
     silver, quarantine = workspace.table("silver"), workspace.table("quarantine")
     sink = gold.exact_totals_sink(silver, quarantine, table, summarise)
-    drain(decode_json(_topic(workspace, data_dir)), sink, workspace.path("checkpoint"))
+    decoded = decode_json(_topic(workspace, data_dir, max_messages))
+    drain(decoded, sink, workspace.path("checkpoint"))
     return table.read()

@@ -2,19 +2,21 @@
 
 Spark's ``session_window`` keeps a user's whole session in one task's state, and exact counts of
 distinct ids would have to live there too. The busiest user may never pause, so here sessions grow
-as mere spans of time. Their events wait in a table and are counted once, when the session closes.
+as mere spans of time. Their events wait in folders by hour and are counted once, when the session
+closes. A batch reads and rewrites only the hours of the sessions that it closes.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.functions.times import latest_time, micros, micros_between, shift, time_literal
+from eventmill.functions.times import HOUR, latest_time, micros, micros_between, shift, time_literal
 from eventmill.gold.behaviour import USER_SESSIONS, count_session_events
 from eventmill.operators.gaps import Sessions
-from eventmill.sources.tables import CHEAP_REWRITE_BYTES, Batch, Table
+from eventmill.sources.keyed import time_buckets
+from eventmill.sources.tables import NO_GRACE, Batch, Table
 from eventmill.sources.workspace import cached
 
 EVENT_COLUMNS = ("user_id", "event_id", "event_type", "event_time")
@@ -33,7 +35,16 @@ class SessionTracker:
     waiting_events: Table
     rule: Sessions = USER_SESSIONS
     max_skew: timedelta = timedelta(minutes=10)
-    rewrite_bytes: int = CHEAP_REWRITE_BYTES
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str) -> "SessionTracker":
+        """The tracker that keeps its three tables under ``root``."""
+        by_hour = f"{time_buckets('event_time', HOUR)} AS event_hour"
+        return cls(
+            Table(spark, f"{root}/closed"),
+            Table(spark, f"{root}/open_spans", grace=NO_GRACE),
+            Table(spark, f"{root}/waiting_events", by_hour, grace=NO_GRACE),
+        )
 
     def write(self, decoded: DataFrame, batch: Batch) -> None:
         """The sink: add one micro-batch."""
@@ -46,30 +57,21 @@ class SessionTracker:
             spans = self.open_spans.with_stored(self.rule.spans(events))
             with cached(self.rule.merge(spans).drop("session_number")) as sessions:
                 # Each write reads only what is written after it, so a batch can be repeated.
-                everything = self.waiting_events.with_stored(events)
-                self.closed.append(self._counted(sessions.where(over), everything), batch)
-                self._keep_waiting(events, sessions.where(~over), batch)
+                closing, waiting = sessions.where(over), self.waiting_events
+                folders = waiting.partition_folders(_hours_of(closing))
+                events = waiting.with_stored(events, folders)
+                self.closed.append(count_session_events(events, closing, self.rule), batch)
+                left = self.rule.assign(events, sessions.where(~over)).select(*EVENT_COLUMNS)
+                waiting.replace(left.distinct(), batch, folders=folders)
                 self.open_spans.replace(sessions.where(~over).hint("rebalance"), batch)
 
     def sessions(self) -> DataFrame:
         """The closed sessions, and the open ones as they stand now."""
-        still_open = self._counted(self.open_spans.read(), self.waiting_events.read())
-        return self.closed.read().unionByName(still_open)
-
-    def _counted(self, sessions: DataFrame, events: DataFrame) -> DataFrame:
-        """The filter lets the scan skip the old events of sessions that are not being counted."""
-        since = sessions.agg(F.min("session_start")).scalar()
-        return count_session_events(events.where(F.col("event_time") >= since), sessions, self.rule)
+        events, spans = self.waiting_events.read(), self.open_spans.read()
+        return self.closed.read().unionByName(count_session_events(events, spans, self.rule))
 
-    def _keep_waiting(self, events: DataFrame, still_open: DataFrame, batch: Batch) -> None:
-        """Store the new events of open sessions, and drop those of closed ones when it pays.
 
-        That is while the table is small, and afterwards each time that it has doubled.
-        """
-        table = self.waiting_events
-        sizes = [table.folder.size(name) for name in table.version().folders]
-        if sizes and sizes[0] > self.rewrite_bytes + sum(sizes[1:]):
-            write = table.append
-        else:
-            write, events = table.replace, table.with_stored(events)
-        write(self.rule.assign(events, still_open).select(*EVENT_COLUMNS).distinct(), batch)
+def _hours_of(sessions: DataFrame) -> list[int]:
+    first, last = (F.expr(time_buckets(name, HOUR)) for name in ("session_start", "session_end"))
+    hours = sessions.select(F.explode(F.sequence(first, last))).distinct()
+    return [hour for (hour,) in hours.collect()]

@@ -165,3 +165,55 @@ WITH {DECODED_MESSAGES}
 SELECT date_trunc('minute', event_time) AS window_start, event_type, count(*) AS silver_count
 FROM first_arrivals GROUP BY ALL
 """
+
+MESSAGE_OUTCOMES = f"""
+WITH {DECODED_MESSAGES},
+inserted AS (SELECT arrival FROM first_arrivals ANTI JOIN silver_events USING (event_id))
+SELECT partition_id, msg_offset, CASE
+    WHEN event_id IS NULL THEN 'quarantined'
+    WHEN arrival IN (SELECT arrival FROM inserted) THEN 'inserted'
+    ELSE 'duplicate'
+END AS outcome
+FROM decoded
+"""
+
+INGEST_OUTAGE_MONITORING = """
+WITH messages AS (
+    SELECT
+        partition_id, msg_offset, epoch_us(broker_time) AS arrived_at,
+        min(epoch_us(broker_time)) OVER () + 3600000000 AS stop, stop + 14400000000 AS resumption
+    FROM topic_messages
+),
+ticks AS (
+    SELECT unnest(generate_series(
+        (min(arrived_at) + 14999999) // 15000000 * 15000000, max(arrived_at), 15000000
+    )) AS now
+    FROM messages
+),
+partitions AS (
+    SELECT
+        now, count(*) AS arrived,
+        count(*) FILTER (arrived_at >= stop AND now < resumption) AS lag,
+        min(arrived_at) <= now - 615000000 AS watched_long_enough,
+        max(msg_offset) = min(max(msg_offset)) OVER (
+            PARTITION BY partition_id ORDER BY now RANGE 900000000 PRECEDING
+        ) AS unmoved
+    FROM ticks JOIN messages ON arrived_at <= now GROUP BY now, partition_id
+),
+totals AS (
+    SELECT
+        now, sum(arrived)::BIGINT AS arrived, sum(lag)::BIGINT AS kafka_lag,
+        count(*) FILTER (watched_long_enough AND unmoved) AS stalled_partitions
+    FROM partitions GROUP BY now
+)
+SELECT
+    make_timestamptz(now) AS tick, arrived, kafka_lag,
+    if(kafka_lag < 1000, 'PASSED', 'FAILED') AS kafka_lag_sla,
+    CASE
+        WHEN kafka_lag <= 50000 THEN 'inactive'
+        WHEN min(kafka_lag) OVER (ORDER BY now RANGE 120000000 PRECEDING) > 50000 THEN 'firing'
+        ELSE 'pending'
+    END AS lag_alert,
+    stalled_partitions
+FROM totals
+"""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import ARRIVAL_ORDER, MESSAGE_COLUMNS
-from eventmill.functions.times import MINUTE, floor_time, later, latest_time, shift
+from eventmill.functions.times import DAY, MINUTE, floor_time, later, latest_time, shift
 from eventmill.ingest.lateness import late_messages
 from eventmill.operators.gaps import silences
 from eventmill.operators.pick import last_by
 from eventmill.quality.gate import INVALID_TYPE, NULL_USER, verdict
-from eventmill.sources.tables import Batch, KeyedTable, Table
+from eventmill.sources.keyed import KeyedTable, time_buckets
+from eventmill.sources.tables import Batch, Table
 from eventmill.sources.workspace import cached
 from eventmill.streaming.gold import WATERMARK_DELAY
 from eventmill.streaming.runner import Sink
@@ -46,7 +47,7 @@ def quality_windows(spark: SparkSession, path: str) -> KeyedTable:
         warnings = F.col("invalid_types") + F.col("unreadable")
         return sums.withColumn("verdict", verdict(F.col("null_users"), warnings))
 
-    return KeyedTable(spark, path, add_up)
+    return KeyedTable(spark, path, add_up, time_buckets("window_start", DAY))
 
 
 def quality_sink(windows: KeyedTable, window_minutes: int = 5) -> Sink:
@@ -72,9 +73,11 @@ def quality_sink(windows: KeyedTable, window_minutes: int = 5) -> Sink:
 
 def stall_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``stall_sink``, in which a stall that has ended replaces its open record."""
-    return KeyedTable(
-        spark, path, lambda stalls: last_by(stalls, ["partition_id", "last_seen"], ["resumed_at"])
-    )
+
+    def latest(stalls: DataFrame) -> DataFrame:
+        return last_by(stalls, ["partition_id", "last_seen"], ["resumed_at"])
+
+    return KeyedTable(spark, path, latest, time_buckets("last_seen", DAY))
 
 
 def stall_sink(stalls: KeyedTable, heads: Table, after: timedelta = STALL_AFTER) -> Sink:

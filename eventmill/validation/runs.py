@@ -73,15 +73,25 @@ def run_validation_cycle(
     The history has no key, so give a ``batch`` if the cycle may be retried.
     """
     verdicts = checkpoint(judge_runs(runs, checks, responses, levels))
-    recorded_at = F.regexp_replace(iso_text("finished_at"), r"\.000000\z", "").alias("recorded_at")
-    entries = verdicts.select(
-        "deployment", recorded_at, "throughput", "latency", "kafka_lag", "status"
-    )
-    history.append(entries, batch)
-    result = CycleResult(verdicts, verdicts.where(F.col("status") == "FAILED").count())
-    if not result.passed:
-        log.warning("%d validation runs failed", result.failed_runs)
-    return result
+    history.append(_history_entries(verdicts), batch)
+    return _cycle_result(verdicts)
+
+
+def validate_and_report(
+    runs: DataFrame, checks: DataFrame, responses: DataFrame, history: Table, reports: Table
+) -> CycleResult:
+    """Judge the runs, and add those without a report to ``history`` and then to ``reports``.
+
+    A scheduler may repeat this with the same runs after a failure at any point: nothing is doubled,
+    and the result is the same.
+    """
+    unreported = verdicts = checkpoint(judge_runs(runs, checks, responses))
+    if reports.exists():
+        unreported = verdicts.join(reports.read(), "run_id", "left_anti")
+    batch = Batch(reports.folder.root, reports.version().number)
+    history.append(_history_entries(unreported), batch)
+    reports.append(run_reports(unreported, checks), batch)
+    return _cycle_result(verdicts)
 
 
 def run_reports(verdicts: DataFrame, checks: DataFrame) -> DataFrame:
@@ -132,6 +142,20 @@ def flakiness(runs: DataFrame, checks: DataFrame) -> DataFrame:
     return counts.withColumn("heal_rate", F.try_divide("healed", "first_failures"))
 
 
+def _history_entries(verdicts: DataFrame) -> DataFrame:
+    recorded_at = F.regexp_replace(iso_text("finished_at"), r"\.000000\z", "").alias("recorded_at")
+    return verdicts.select(
+        "deployment", recorded_at, "throughput", "latency", "kafka_lag", "status"
+    )
+
+
+def _cycle_result(verdicts: DataFrame) -> CycleResult:
+    result = CycleResult(verdicts, verdicts.where(F.col("status") == "FAILED").count())
+    if not result.passed:
+        log.warning("%d validation runs failed", result.failed_runs)
+    return result
+
+
 def _measures(responses: DataFrame) -> DataFrame:
     """Per run, a struct for each measure that was answered; its value is null if not finite."""
     value = F.when(is_finite("metric_value"), F.col("metric_value"))

@@ -46,6 +46,7 @@ def tables(seed):
         "metric_responses": _with_copies(dice, _responses(dice)),
         "run_history": _with_copies(dice, [_recorded_run(dice) for _ in range(300)]),
         "file_actions": _file_actions(dice),
+        "storage_listing": _with_copies(dice, _listed_files(dice)),
     }
 
 
@@ -206,3 +207,15 @@ def _file_actions(dice):
         for version in range(25)
         for path in dice.sample(paths, 6)
     ]
+
+
+def _listed_files(dice):
+    paths = [f"f{number}" for number in range(100)]
+    paths += ["F1", " f2", "é", "_log/0", "d/.crc", "d/_x/y", "d/e_f", "e..f", "g/../h"]
+    # The log ends at hour 288, so hour 120 is exactly as old as retention allows.
+    times = [None, at(hours=119), at(hours=120), at(hours=300)]
+    return [
+        (root, path, dice.choice([0, 1, 900]), dice.choice(times))
+        for root in ("x/silver", "x/gold", "z/silver")
+        for path in dice.sample(paths, 100)
+    ]

@@ -81,6 +81,12 @@ SCHEMAS = {
         "min_user_id": TEXT,
         "max_user_id": TEXT,
     },
+    "storage_listing": {
+        "table_root": TEXT,
+        "file_path": TEXT,
+        "size_bytes": LONG,
+        "modified_at": TIME,
+    },
 }
 
 

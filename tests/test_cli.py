@@ -45,11 +45,42 @@ def test_a_day_in_the_lakehouse(spark, tmp_path):
     assert run("refresh", "--lake", root) == 1
     assert run("refresh", "--lake", root, "--set-aside-anonymous") == 0
 
+    assert run("alerts", "--samples", lake.samples.folder.root, "--output", tmp_path / "fired") == 0
+    lag = lake.samples.read().where("metric = 'kafka_consumergroup_lag'")
+    assert set(tuples(lag, "sample_value")) == {(0,)}
+
     assert run("rebuild", "--lake", root, "--into", tmp_path / "rebuilt") == 0
     rebuilt = Lakehouse(spark, tmp_path / "rebuilt").silver.read()
     assert tuples(rebuilt, "event_id", "deliveries") == [("e", 3), ("f", 1)]
 
 
+def test_published_events_can_be_ingested_accepted_and_served(spark, tmp_path):
+    events = [event("e", "a"), event("e", "a"), event("f", "a", "purchase"), event("g", None)]
+    table = f"{write_dataset(tmp_path, silver_events=events)}/silver_events.parquet"
+    topic, lake = ["--folder", tmp_path / "topic"], ["--lake", tmp_path / "lake"]
+    for _ in range(2):
+        assert run("publish", "--table", table, *topic, "--quarantine", tmp_path / "unsent") == 0
+    positions = tuples(read_stored(spark, str(tmp_path / "topic")), "partition_id", "msg_offset")
+    assert len(set(positions)) == 6
+    expectations = ["--min-rows", 1, "--as-of", START.isoformat()]
+    assert run("accept", *lake, *topic, "--format", "avro", *expectations) == 0
+    assert run("ingest", *lake, *topic, "--format", "avro", "--catch-up") == 0
+    assert run("refresh", *lake, "--end", START.isoformat()) == 0
+    served = Lakehouse(spark, tmp_path / "lake").serving.read()
+    assert tuples(served, "user_id", "total_events", "feature_type") == [("a", 2, "purchase")]
+
+
+def test_the_live_gate_fails_on_volume_or_freshness_alone(tmp_path):
+    table = f"{write_dataset(tmp_path, silver_events=[event('e')])}/silver_events.parquet"
+
+    def gate(path, min_rows, seconds_later):
+        clock = at(seconds=seconds_later).isoformat()
+        return run("gate", "--table", path, "--live", "--min-rows", min_rows, "--as-of", clock)
+
+    assert gate(table, 0, 600) == 0
+    assert [gate(table, 1, 600), gate(table, 0, 601), gate(tmp_path / "absent", 0, 0)] == [1, 1, 1]
+
+
 def test_only_the_strict_gate_fails_on_a_warning(tmp_path):
     write_dataset(tmp_path, silver_events=[event("e", event_type="signup")])
     table = tmp_path / "silver_events.parquet"
@@ -63,7 +94,7 @@ def test_validation_creates_then_extends_the_history(spark, tmp_path):
     for run_id, exit_code in [(1, 0), (2, 1)]:
         runs = [(run_id, "site", at(microseconds=250 * exit_code))]
         write_dataset(tmp_path, validation_runs=runs, check_results=passing)
-        assert run("validate", "--data", tmp_path, *outputs) == exit_code
+        assert [run("validate", "--data", tmp_path, *outputs) for _ in range(2)] == [exit_code] * 2
     assert tuples(read_stored(spark, tmp_path / "history")) == [
         ("site", "2025-03-09T05:00:00", 0.0, 0.0, 0.0, "SUCCESS"),
         ("site", "2025-03-09T05:00:00.000250", 0.0, 0.0, 0.0, "FAILED"),

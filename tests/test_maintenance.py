@@ -3,14 +3,15 @@
 from bisect import bisect_left
 from collections import defaultdict
 from datetime import UTC, datetime
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventmill.functions.times import MICROSECOND
-from eventmill.maintenance import files, queries, rewrite
+from eventmill.functions.times import DAY, MICROSECOND
+from eventmill.maintenance import files, layout, queries, rewrite
 from eventmill.maintenance.file_log import compaction_bins
 from eventmill.maintenance.sql import SMALL_LIVE_FILES
 from eventmill.plans.lakehouse import Lakehouse
@@ -22,6 +23,7 @@ from eventmill.sources.tables import Table
 from tests.support import START, assert_matches_sql, event, frame, records, tuples
 
 TARGET = rewrite.TARGET_FILE_BYTES
+NOTHING_EXPIRED = dict.fromkeys(["silver", "gold"], (0, 0, 0, 0))
 
 
 def nulls_first(value):
@@ -88,20 +90,35 @@ def test_z_order_narrows_the_stored_statistics_of_both_columns(spark, tmp_path):
     assert [sum(widths) / len(widths) < 100 for widths in spans.values()] == [True, True]
 
 
-def test_clustering_again_rewrites_only_what_came_since(spark, fragmented):
-    table = fragmented("silver")
-    rewrite.cluster(table, ["user_id"])
-    (first_run,) = table.version().folders
-    table.append(spark.range(5).withColumn("user_id", F.col("id")))
-    rewrite.cluster(table, ["user_id"])
-    assert (table.version().folders[0], len(table.version().folders)) == (first_run, 2)
-    rewrite.cluster(table, ["user_id"], everything=True)
-    assert (files.live_files(table).count(), table.read().count()) == (1, 1_005)
+def test_separate_daily_runs_keep_user_ranges_apart_and_account_for_expired_files(spark, tmp_path):
+    retired_bytes = []
+    for day in range(3):
+        silver, gold = (Table(spark, tmp_path / name) for name in ("silver", "gold"))
+        silver.append(spark.range(1_000, numPartitions=2).withColumn("user_id", F.col("id") % 97))
+        retired_bytes.append([size for (size,) in tuples(files.live_files(silver), "length")])
+        options = {"target_bytes": 3_000, "retention": DAY / 2}
+        report = daily_maintenance(silver, gold, START + day * DAY, **options)["silver"]
+        expired = sum(retired_bytes[:day], [])
+        assert report == (0, 0, len(expired), sum(expired))
+    rows = records(silver.read().select("user_id", layout.file_number().alias("file_number")))
+    assert len(silver.version().folders) == 1
+    assert len(assert_files_cover_consecutive_ranges(rows, "user_id")) > 2
+    assert len(rows) == 3_000
+
+
+def test_overlapping_files_are_counted_like_a_comparison_of_all_pairs(spark, tmp_path):
+    ranges = ["ac", "bd", "cc", "cc", "ce", "az", "zz", "ac"]
+    for number, users in enumerate([*ranges, [None]]):
+        column = pa.array(list(users), pa.string())
+        pq.write_table(pa.table({"user_id": column}), tmp_path / f"{number}.parquet")
+    pairs = layout.overlapping_file_pairs(spark.read.parquet(str(tmp_path)), "user_id")
+    expected = sum(a[0] < b[1] and b[0] < a[1] for a, b in combinations(ranges, 2))
+    assert tuples(spark.range(1).select(pairs)) == [(expected,)]
 
 
 def test_tables_that_do_not_exist_yet_need_no_maintenance(workspace):
     deleted = daily_maintenance(workspace.table("silver"), workspace.table("gold"), START)
-    assert deleted == {"silver": 0, "gold": 0}
+    assert deleted == NOTHING_EXPIRED
 
 
 def test_compaction_sizes_each_partition_by_its_own_bytes(spark, tmp_path):
@@ -139,10 +156,11 @@ def test_a_rewrite_that_loses_a_row_is_not_published(fragmented):
 
 def test_retention_counts_from_retirement_and_spares_the_limit(fragmented):
     silver, gold = fragmented("silver"), fragmented("gold")
-    assert daily_maintenance(silver, gold, START) == {"silver": 0, "gold": 0}
-    assert files.apply_retention(silver, START + files.RETENTION) == 0
+    assert daily_maintenance(silver, gold, START) == NOTHING_EXPIRED
+    assert files.apply_retention(silver, START + files.RETENTION) == (0, 0, 0, 0)
     a_week_on = START + files.RETENTION + MICROSECOND
-    assert daily_maintenance(silver, gold, a_week_on) == {"silver": 5, "gold": 5}
+    reports = daily_maintenance(silver, gold, a_week_on).values()
+    assert [(report.files_deleted, report.files_left) for report in reports] == [(5, 0), (5, 0)]
     assert files.retired_files(silver).isEmpty()
     assert silver.read().count() == gold.read().count() == 1_000
 
@@ -151,7 +169,7 @@ def test_files_of_an_earlier_run_are_listed_but_not_deleted(spark, fragmented):
     table = Table(spark, fragmented("silver").folder.root)
     rewrite.compact(table, now=START)
     much_later = START + 2 * files.RETENTION
-    assert files.apply_retention(table, much_later) == 0
+    assert files.apply_retention(table, much_later)[:3] == (0, 0, 5)
     assert files.expired_files(table, much_later).count() == 5
 
 

@@ -1,16 +1,19 @@
 """The ingest job's own metrics."""
 
-import json
+import pytest
 
 from eventmill.monitoring import alerts, series
+from eventmill.plans.lakehouse import Lakehouse
+from eventmill.sources.replay import Replay
 from eventmill.streaming import progress
 from eventmill.streaming.queries import stream_progress_metrics
-from tests.support import at, records, stored, tuples
+from tests.support import at, frame, payload, records, stored, tuples
 
 
 def kafka_report(number):
     """A progress report in the form of Spark's Kafka source, made up for the test."""
     source = {
+        "description": "KafkaV2[Subscribe[events]]",
         "endOffset": {"events": {"0": 100, "1": 50}},
         "latestOffset": {"events": {"0": 40_100, "1": 20_050}},
     }
@@ -19,15 +22,14 @@ def kafka_report(number):
         "timestamp": at(seconds=30 * number - 2).isoformat(),
         "numInputRows": 1_000,
         "durationMs": {"triggerExecution": 2_000},
-        "stateOperators": [{"numRowsDroppedByWatermark": 3}],
+        "stateOperators": [{"operatorName": "dedupe", "numRowsDroppedByWatermark": 3}],
         "sources": [source],
     }
 
 
 def test_kafka_progress_feeds_the_lag_alert(spark):
-    reports = [("silver", json.dumps(kafka_report(number))) for number in range(2)]
-    batches = progress.batch_figures(spark.createDataFrame(reports, "query string, report string"))
-    samples = progress.progress_samples(batches, "site")
+    reports = [kafka_report(number) for number in range(2)]
+    samples, _ = progress.progress_samples(spark, reports, "site", "silver")
     assert dict(tuples(samples.groupBy("metric").max("sample_value"))) == {
         series.BATCH_SECONDS: 2,
         series.PROCESSING_SECONDS: 2,
@@ -55,3 +57,21 @@ def test_a_replay_reports_every_message_and_ends_without_lag(spark, typical_data
         assert min(values(series.BATCH_SECONDS, query)) > 0
     assert values(progress.DROPPED_LATE_ROWS, "gold")[-1] > 0
     assert values(progress.DROPPED_LATE_ROWS, "silver")[-1] == 0
+
+
+@pytest.mark.parametrize("count_retries", [True, False])
+def test_the_late_counter_equals_what_gold_lost_across_restarts(spark, workspace, count_retries):
+    lake, sent = Lakehouse(spark, workspace.root), 0
+    options = {"samples": lake.samples, "count_retries": count_retries, "state_stores": 1}
+    # Minutes of event time, one list per run. The last message closes all earlier windows.
+    for minutes in ([0, 60], [1, 1, 1, 2, 55, 61], [1, 1, 300]):
+        contents = [payload(f"e{sent + n}", time=at(minutes=m)) for n, m in enumerate(minutes)]
+        rows = [(0, sent + n, at(seconds=sent), content) for n, content in enumerate(contents)]
+        topic = Replay(frame(spark, "topic_messages", rows), workspace.path("topic"), batches=1)
+        lake.ingest_job(interval=None, **options).run(topic.release().stream())
+        sent += len(rows)
+    of_gold = lake.samples.read().where("series_labels['query'] = 'gold'")
+    totals = dict(tuples(of_gold.groupBy("metric").max("sample_value")))
+    counted = sum(count for (count,) in tuples(lake.minute_counts.read(), "event_count"))
+    assert totals[series.MESSAGES_IN] == sent
+    assert totals[progress.DROPPED_LATE_ROWS] == sent - 1 - counted == 6

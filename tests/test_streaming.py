@@ -1,5 +1,6 @@
 """Streams under watermarks, restarts, repeated batches and failures."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -7,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventmill.events import ARRIVAL_ORDER
+from eventmill.functions.times import EPOCH
 from eventmill.ingest.decode import decode_json
 from eventmill.monitoring.alerts import HIGH_LAG
 from eventmill.monitoring.series import CONSUMER_LAG
 from eventmill.sources.datasets import load
 from eventmill.sources.replay import Replay
 from eventmill.sources.tables import Batch, Table
-from eventmill.sources.topics import FolderTopic, KafkaTopic, from_kafka
+from eventmill.sources.topics import FolderIntake, FolderTopic, KafkaTopic, from_kafka
 from eventmill.streaming import queries, runner, sql, watch
 from eventmill.streaming.alerts import AlertNotifier
 from eventmill.streaming.job import IngestJob
@@ -27,6 +29,7 @@ from tests.support import (
     run_sql,
     stated_queries,
     tuples,
+    write_dataset,
 )
 
 
@@ -136,16 +139,74 @@ def test_a_replay_keeps_arrival_order_and_its_cap(spark, workspace, rough_data_d
     assert sum(batches, []) == sorted(tuples(messages, *ARRIVAL_ORDER))
 
 
-def test_a_latest_start_is_fixed_by_the_first_run(spark, tmp_path):
-    inbox, seen = tmp_path / "inbox", []
-    inbox.mkdir()
-    for offset in range(3):
-        message = (0, offset, at(seconds=offset), b"{}")
-        pq.write_table(arrow_table("topic_messages", [message]), inbox / f"{offset}.parquet")
-        stream = FolderTopic(str(inbox)).stream(spark, str(tmp_path))
-        offsets = stream.select("msg_offset")
-        runner.drain(offsets, lambda rows, _: seen.extend(tuples(rows)), tmp_path / "checkpoint")
-    assert seen == [(1,), (2,)]
+def deliver(inbox, name, *positions):
+    """Put a file of messages, given as partition, offset and second of arrival, in a folder."""
+    inbox.mkdir(exist_ok=True)
+    rows = [(part, offset, at(seconds=second), b"{}") for part, offset, second in positions]
+    pq.write_table(arrow_table("topic_messages", rows), inbox / f"{name}.parquet")
+
+
+def take_in(spark, topic, checkpoints):
+    """The positions in each batch of one run over a folder topic."""
+    intake, batches = FolderIntake(spark, topic, str(checkpoints)), []
+    runner.drain(intake.arrivals(), intake.relay, checkpoints / "relay")
+    runner.drain(
+        intake.messages(),
+        lambda rows, _: batches.append(sorted(tuples(rows, "partition_id", "msg_offset"))),
+        checkpoints / "consumer",
+    )
+    return batches
+
+
+def test_a_latest_start_is_fixed_by_the_first_run_and_spares_a_lagging_partition(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    topic = FolderTopic(str(inbox))
+    deliver(inbox, "a", (0, 7, 100), (1, 0, 10))
+    assert take_in(spark, topic, tmp_path) == []
+    deliver(inbox, "b", (1, 1, 11), (1, 2, 100), (2, 0, 5))
+    assert take_in(spark, topic, tmp_path) == [[(1, 1), (1, 2), (2, 0)]]
+    deliver(inbox, "c", (0, 8, 101))
+    assert take_in(spark, topic, tmp_path) == [[(0, 8)]]
+
+
+def test_an_oversized_file_arrives_whole_within_the_cap(spark, tmp_path):
+    deliver(tmp_path / "inbox", "large", *((0, offset, offset) for offset in range(30_000)))
+    batches = take_in(spark, FolderTopic(str(tmp_path / "inbox"), "earliest"), tmp_path)
+    assert max(map(len, batches)) <= 10_000
+    assert sum(batches, []) == [(0, offset) for offset in range(30_000)]
+
+
+def test_a_repeated_relay_batch_is_released_once(spark, tmp_path):
+    intake = FolderIntake(spark, FolderTopic(str(tmp_path / "inbox")), str(tmp_path))
+    for number in (0, 0, 1):
+        intake.relay(frame(spark, "topic_messages", [(0, number, at(), None)]), Batch("r", number))
+    assert intake.size() == 2
+
+
+def assert_every_message_is_accounted_for(spark, data_dir, cap):
+    ledger = queries.stream_capped_catchup(spark, data_dir, cap)
+    assert_matches_sql(ledger.drop("batch_number"), data_dir, sql.MESSAGE_OUTCOMES)
+    arrivals = ledger.join(load(spark, data_dir, "topic_messages"), ["partition_id", "msg_offset"])
+    numbers = [row[-1] for row in sorted(tuples(arrivals, *ARRIVAL_ORDER, "batch_number"))]
+    sizes = Counter(numbers)
+    assert numbers == sorted(numbers)
+    assert list(sizes) == list(range(1, len(sizes) + 1))
+    assert max(sizes.values(), default=0) <= cap
+    assert len(sizes) <= 2 + 2 * len(numbers) / cap
+
+
+@pytest.mark.usefixtures("crashing_writes")
+def test_a_capped_catch_up_accounts_for_every_message(spark, rough_data_dir, empty_data):
+    assert_every_message_is_accounted_for(spark, rough_data_dir, 150)
+    assert_every_message_is_accounted_for(spark, empty_data, 150)
+
+
+def test_a_first_message_at_the_epoch_is_counted(spark, tmp_path):
+    contents = [payload("first", time=EPOCH), payload("second")]
+    messages = [(0, offset, at(seconds=offset), text) for offset, text in enumerate(contents)]
+    data_dir = write_dataset(tmp_path, topic_messages=messages)
+    counts = queries.stream_gold_dedup_counts(spark, data_dir)
+    assert tuples(counts) == [(EPOCH, "view", 1)]
 
 
 def test_kafka_records_become_messages(spark):
@@ -174,15 +235,15 @@ def test_a_stall_is_recorded_while_it_lasts_and_closed_afterwards(spark, workspa
     assert after(2, (0, 12)) == [(0, at(minutes=10), at(minutes=12))]
 
 
-def test_sessions_stay_right_while_closed_ones_linger_in_state(spark, workspace, rough_data_dir):
-    tracker = SessionTracker(*map(workspace.table, ("closed", "spans", "events")), rewrite_bytes=0)
+def test_sessions_are_the_same_in_many_small_batches(spark, workspace, rough_data_dir):
+    tracker = SessionTracker.under(spark, workspace.root)
     topic = Replay(load(spark, rough_data_dir, "topic_messages"), workspace.path("in"), batches=7)
     runner.drain(decode_json(topic.release().stream()), tracker.write, workspace.path("checkpoint"))
     assert_matches_sql(tracker.sessions(), rough_data_dir, sql.STREAM_USER_SESSIONS)
 
 
 def test_a_late_event_joins_sessions_and_closed_ones_leave_the_state(spark, workspace):
-    tracker = SessionTracker(*map(workspace.table, ("closed", "spans", "events")))
+    tracker = SessionTracker.under(spark, workspace.root)
     for number, (event_minute, arrival_minute) in enumerate([(0, 0), (35, 35), (29, 39), (75, 75)]):
         content = payload(f"e{number}", time=at(minutes=event_minute))
         arrival = at(minutes=arrival_minute)
@@ -192,6 +253,25 @@ def test_a_late_event_joins_sessions_and_closed_ones_leave_the_state(spark, work
     assert tuples(tracker.waiting_events.read(), "event_id") == [("e3",)]
 
 
+def test_a_user_who_never_pauses_neither_pins_state_nor_is_rewritten(spark, workspace):
+    tracker = SessionTracker.under(spark, workspace.root)
+
+    def hour_of_traffic(hour, *others):
+        visits = [("busy", minute) for minute in (0, 20, 40, 59)] + [(u, 1) for u in others]
+        times = [(user, at(hours=hour, minutes=minute)) for user, minute in visits]
+        rows = [(0, 0, time, payload(f"{user}{time}", user, time=time)) for user, time in times]
+        tracker.write(decode_json(frame(spark, "topic_messages", rows)), Batch("test", hour))
+
+    hour_of_traffic(0)
+    first_hour = tracker.waiting_events.version().folders
+    hour_of_traffic(1, "guest")
+    hour_of_traffic(2, "guest")
+    assert set(first_hour) < set(tracker.waiting_events.version().folders)
+    assert tuples(tracker.waiting_events.read().groupBy("user_id").count()) == [("busy", 12)]
+    counts = tuples(tracker.sessions(), "user_id", "event_count")
+    assert counts == [("busy", 12), ("guest", 1), ("guest", 1)]
+
+
 def test_samples_of_one_instant_may_span_batches(spark, workspace):
     notifier = AlertNotifier.under(spark, workspace.root, HIGH_LAG)
 

@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from eventmill.maintenance.files import live_files, stored_files
+from eventmill.maintenance.rewrite import compact
+from eventmill.sources.keyed import KeyedTable, hash_buckets
 from eventmill.sources.tables import (
+    NO_GRACE,
     Batch,
     ConcurrentRewriteError,
-    KeyedTable,
     MissingTableError,
     SchemaChangeError,
     Table,
@@ -105,19 +108,60 @@ def test_a_filter_on_the_partition_column_skips_folders(spark, tmp_path):
     assert ids(table.read().where("part = 1")) == [1, 1, 3, 3]
 
 
-@pytest.mark.parametrize(("rewrite_bytes", "folders"), [(0, 3), (5_000, 2), (2**30, 1)])
-def test_upserts_rewrite_only_what_is_cheap(spark, tmp_path, rewrite_bytes, folders):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    table = KeyedTable(spark, tmp_path, add_up, rewrite_bytes)
-    for number, size in [(1, 20_000), (2, 2), (2, 2), (3, 1)]:
-        table.upsert(spark.range(size).withColumn("n", F.lit(1)), Batch("loader", number))
-    assert tuples(table.read().groupBy("n").count()) == [(1, 19_998), (2, 1), (3, 1)]
-    assert len(table.version().folders) == folders
-    if folders > 1:
-        with pytest.raises(ValueError, match="KeyedTable"):
-            read_stored(spark, tmp_path)
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def ones(spark, size):
+    return spark.range(size).withColumn("n", F.lit(1))
+
+
+@pytest.mark.parametrize("buckets", [1, 20])
+def test_any_reader_sees_one_row_per_key_before_and_after_compaction(spark, tmp_path, buckets):
+    def counts():
+        return tuples(read_stored(spark, tmp_path).groupBy("n").count())
+
+    table = KeyedTable(spark, tmp_path, add_up, hash_buckets(spark, "id", buckets))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 12_000 // buckets)
+    try:
+        for number, size in [(1, 20_000), (2, 2), (2, 2), (3, 1)]:
+            table.upsert(ones(spark, size), Batch("loader", number))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert counts() == [(1, 19_998), (2, 1), (3, 1)]
+    compact(Table(spark, tmp_path))
+    assert live_files(table).count() == buckets
+    assert counts() == [(1, 19_998), (2, 1), (3, 1)]
+    before = set(table.version().folders)
+    table.upsert(ones(spark, 1))
+    assert len(before - set(table.version().folders)) == 1
+    assert counts() == [(1, 19_998), (2, 1), (4, 1)]
+
+
+def test_the_buckets_of_the_first_write_stay(spark, tmp_path):
+    for buckets in (3, 7):
+        table = KeyedTable(spark, tmp_path, add_up, hash_buckets(spark, "id", buckets))
+        table.upsert(ones(spark, 50))
+    assert tuples(table.read().groupBy("n").count()) == [(2, 50)]
+    assert len(table.version().folders) == 3
+
+
+def test_the_pointer_does_not_grow_with_appends(spark, table):
+    schema = spark.range(0).schema
+    for number in range(1, 1_001):
+        table.publish([f"data/write={number}"], [], schema, Batch("stream", number))
+    first, last = (table.folder.size(f"versions/{number:010d}.json") for number in (1, 1_000))
+    assert len(table.version().folders) == 1_000
+    assert last < first + 20
+
+
+def test_state_clears_away_its_own_replaced_copies_only(spark, tmp_path):
+    Table(spark, tmp_path).replace(spark.range(1, numPartitions=1))
+    state = Table(spark, tmp_path, grace=NO_GRACE)
+    for _ in range(5):
+        state.replace(state.read().selectExpr("id + 1 AS id"))
+    assert ids(state.read()) == [5]
+    assert tuples(stored_files(state), "folder") == [(f"data/write={n}",) for n in (1, 5, 6)]
 
 
 def test_plain_parquet_is_read_from_a_folder_or_a_glob(spark, tmp_path):
