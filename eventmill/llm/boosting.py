@@ -84,7 +84,7 @@ def _best_split(
     sums = np.empty((2, len(bins), leaves * BINS))
     for feature, column in enumerate(bins):
         cells = leaf * BINS + column
-        sums[:, feature] = [np.bincount(cells, part, leaves * BINS) for part in (slopes, curvatures)]
+        sums[:, feature] = [np.bincount(cells, one, leaves * BINS) for one in (slopes, curvatures)]
     left = sums.reshape(2, len(bins), leaves, BINS).cumsum(axis=3)
     gains = sum(slope**2 / (curve + LEAF_PENALTY) for slope, curve in (left, left[..., -1:] - left))
     gains = gains.sum(axis=1)[:, :-1]

@@ -48,7 +48,8 @@ HINTS = {
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related share side sidebar social "
     "teaser trending widget",
-    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
+    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice "
+    "paywall popup",
     "advert": "ad ads advert advertisement advertising promo promotion sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
     "comment": "comment comments discussion feedback replies reply responses thread",

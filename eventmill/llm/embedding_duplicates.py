@@ -130,7 +130,8 @@ def _with_digests(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = F.expr("vec_id IS NOT NULL AND label IS NOT NULL") & finite
     digest = F.unhex(F.md5(F.to_json(F.struct("label", "embedding"))))
-    return rows.withColumn("digest", F.when(usable & F.exists("embedding", lambda x: x != 0), digest))
+    has_direction = F.exists("embedding", lambda x: x != 0)
+    return rows.withColumn("digest", F.when(usable & has_direction, digest))
 
 
 def _tiles(distinct: DataFrame, tile_size: int, scratch: Scratch) -> DataFrame:

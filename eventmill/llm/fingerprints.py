@@ -121,7 +121,7 @@ def _windows(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
 
     terms = (_rotated(value(n), winnowing.gram - 1 - n) for n in range(winnowing.gram))
     windows = texts.withColumn("start", F.explode(starts))
-    windows = windows.withColumn("hash_0", reduce(lambda total, term: total.bitwiseXOR(term), terms))
+    windows = windows.withColumn("hash_0", reduce(lambda one, other: one.bitwiseXOR(other), terms))
     for n in range(winnowing.window):
         change = _rotated(value(n), winnowing.gram).bitwiseXOR(value(n + winnowing.gram))
         rolled = _rotated(F.col(f"hash_{n}"), 1).bitwiseXOR(change)

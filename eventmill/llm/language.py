@@ -81,8 +81,8 @@ class _Spellings:
         letters = np.insert(points[is_letter], ends[1:], ord(" "))
         offsets = ends + np.arange(len(ends))
         grams, hashes = [], np.zeros(len(letters), np.uint64)
-        for _ in range(ORDERS):
-            hashes = mix(previous(hashes, offsets) + GOLDEN * np.full_like(hashes, len(grams)) + letters)
+        for order in range(ORDERS):
+            hashes = mix((previous(hashes, offsets) + order) * GOLDEN + letters)
             grams.append((hashes & (BUCKETS - 1)).astype(np.intp))
         return cls(grams, offsets, classify(letters[offsets[:-1]], _script_of))
 
@@ -158,7 +158,8 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     counts = np.zeros((BUCKETS + OTHER_SCRIPT + 1, len(languages)))
     language = pc.index_in(tally["lang"], pa.array(languages)).to_numpy()
     counts[tally["cell"].to_numpy(), language] = tally["uses"].to_numpy()
-    grams, scripts = (part / np.maximum(part.sum(axis=0), 1) for part in np.split(counts, [BUCKETS]))
+    parts = np.split(counts, [BUCKETS])
+    grams, scripts = (part / np.maximum(part.sum(axis=0), 1) for part in parts)
     candidates = scripts >= LEAST_SCRIPT_SHARE
     # A script that no language is known to use rules out none.
     candidates[~candidates.any(axis=1)] = True
@@ -220,7 +221,8 @@ def _in_code_points(texts: pa.Array, owners: np.ndarray, *places: np.ndarray) ->
     """Turn byte positions in a batch into code points from the start of their texts."""
     data, offsets = utf8(texts)
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    origin, *counted = (at - np.searchsorted(continuations, at) for at in (offsets[owners], *places))
+    positions = offsets[owners], *places
+    origin, *counted = (at - np.searchsorted(continuations, at) for at in positions)
     return [(at - origin).astype(np.int32) for at in counted]
 
 

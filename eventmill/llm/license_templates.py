@@ -89,8 +89,8 @@ BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of i
     be used to endorse or promote products derived from this software without specific prior
     written permission."""
 # The file header that the GNU licences recommend, and what each fills in.
-GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the GNU
-    {kind} General Public License as published by the Free Software Foundation, either version
+GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
+    GNU {kind} General Public License as published by the Free Software Foundation, either version
     {version} of the License, or (at your option) any later version."""
 GNU_KINDS = {"GPL-2.0": "", "GPL-3.0": "", "LGPL-2.1": "Lesser", "LGPL-3.0": "Lesser"}
 GNU_KINDS |= {"AGPL-3.0": "Affero"}

@@ -70,7 +70,8 @@ def scan_licenses(
     """
     by_key_word = defaultdict(list)
     for template in standard_templates() if templates is None else templates:
-        wording = _Wording(template, words_of(template.text), words_of(" ".join(template.key_words)))
+        key_words = words_of(" ".join(template.key_words))
+        wording = _Wording(template, words_of(template.text), key_words)
         if not wording.key_words or not set(wording.key_words) <= set(wording.words):
             raise ValueError(f"a template of {template.license} lacks its key words")
         by_key_word[wording.key_words[0]].append(wording)

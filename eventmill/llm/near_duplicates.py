@@ -281,7 +281,8 @@ def _confirm(settings: ChosenPath, batch: pa.RecordBatch, blocks: list[slice]) -
     labels, links = batch["label"].to_numpy(), []
     for block in blocks:
         common, union = sets.overlaps(block)
-        reached = smallest_reached(labels[block], *np.nonzero(100 * common >= settings.percent * union))
+        linked = 100 * common >= settings.percent * np.maximum(union, 1)
+        reached = smallest_reached(labels[block], *linked.nonzero())
         moved = reached != labels[block]
         links.append((labels[block][moved], reached[moved]))
     return long_columns(links, "id", "label")

@@ -182,7 +182,9 @@ class _Composer(Random):
     def wrapped(self, inner: str, kind: str | None = None) -> str:
         if self.random() < 0.55:
             return inner
-        return self.part(kind, inner) if kind else f'<div class="{self.choice(WRAPPERS)}">{inner}</div>'
+        if kind:
+            return self.part(kind, inner)
+        return f'<div class="{self.choice(WRAPPERS)}">{inner}</div>'
 
     def block(self, least: int, most: int, *tags: str) -> str:
         return "<{0}>{1}</{0}>".format(self.choice(tags or ("p",)), self.words(least, most))

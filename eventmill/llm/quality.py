@@ -131,7 +131,8 @@ def train_quality_model(
     documents. An empty table gives a model that scores every text with words 0.5.
     """
     vote = arrow_function(docs.sparkSession, partial(_vote_lists, labellers), "array<tinyint>")
-    tally = sorted(docs.select(vote(whole_text()).alias("votes")).groupBy("votes").count().collect())
+    ballots = docs.select(vote(whole_text()).alias("votes"))
+    tally = sorted(ballots.groupBy("votes").count().collect())
     label_model = LabelModel.fit(
         np.array([votes for votes, _ in tally]).reshape(-1, len(labellers)),
         np.array([count for _, count in tally]),
@@ -165,8 +166,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 def cast_votes(labellers: Sequence[Labeller], texts: pa.Array) -> np.ndarray:
     """For each text and labeller ``GOOD``, ``JUNK`` or 0."""
     words = Words.of(texts)
-    flaws = Flaws.of(words)
-    votes = [labeller.vote * (labeller.applies(flaws) & (words.counts > 0)) for labeller in labellers]
+    flaws, has_words = Flaws.of(words), words.counts > 0
+    votes = [labeller.vote * (labeller.applies(flaws) & has_words) for labeller in labellers]
     return np.column_stack(votes).astype(np.int8)
 
 

@@ -137,7 +137,7 @@ def _identifier(phrase: Column) -> Column:
     pascal = F.translate(F.initcap(phrase), " ", "")
     camel = F.concat(F.substring(phrase, 1, 1), F.substr(pascal, F.lit(2)))
     snake, kebab, path, joined = (F.translate(phrase, " ", gap) for gap in ("_", "-", "/", ""))
-    name = _one_of(phrase, camel, pascal, snake, kebab, path, joined, *map(F.upper, (snake, joined)))
+    names = camel, pascal, snake, kebab, path, joined, F.upper(snake), F.upper(joined)
     digits = F.substring(F.abs(F.hash(phrase).cast("bigint")).cast("string"), 2, 4)
-    ending = _one_of(phrase, F.lit(""), F.lit(""), digits, *(F.concat(F.lit(g), digits) for g in "_-"))
-    return F.concat(name, ending)
+    numbers = (F.concat(F.lit(gap), digits) for gap in ("", "_", "-"))
+    return F.concat(_one_of(phrase, *names), _one_of(phrase, F.lit(""), F.lit(""), *numbers))

@@ -118,13 +118,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.transform(F.sequence(F.lit(0), F.size(items), length), block)
 
     def carried(blocks: Column) -> Column:
-        ends = F.array_compact(F.transform(blocks, lambda block: F.try_element_at(block, F.lit(-1))))
-        return bind(
-            fold(ends),
-            lambda carries: F.transform(
-                blocks, lambda block, n: F.transform(block, lambda value: combine(carries[n], value))
-            ),
-        )
+        def continued(block: Column, carry: Column) -> Column:
+            return F.transform(block, lambda value: combine(carry, value))
+
+        ends = F.transform(blocks, lambda block: F.try_element_at(block, F.lit(-1)))
+        return F.array_compact(F.zip_with(blocks, fold(F.array_compact(ends)), continued))
 
     return F.concat(F.array(F.lit(0)), F.flatten(bind(bind(values, blocks_of), carried)))
 
@@ -161,7 +159,9 @@ def _named_spans(spans: Column) -> Column:
     """Name the kinds of sorted spans, and drop random tokens that an earlier span covers."""
 
     def uncovered(reached: Column) -> Column:
-        return F.filter(spans, lambda span, n: (span["rank"] < len(RULES)) | (span["end"] > reached[n]))
+        return F.filter(
+            spans, lambda span, n: (span["rank"] < len(RULES)) | (span["end"] > reached[n])
+        )
 
     return F.transform(
         bind(running(spans["end"], F.greatest), uncovered),
@@ -188,7 +188,7 @@ def _covered(text: Column, spans: Column, placeholder: str) -> Column:
         rest = part(F.element_at(reached, -1), F.shiftright(F.length(wide), 2))
         return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
 
+    ends = running(spans["end"], F.greatest)
     return bind(
-        F.encode(text, "UTF-32"),
-        lambda wide: bind(running(spans["end"], F.greatest), lambda reached: rebuilt(wide, reached)),
+        F.encode(text, "UTF-32"), lambda wide: bind(ends, lambda reached: rebuilt(wide, reached))
     )

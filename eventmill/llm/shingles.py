@@ -54,7 +54,8 @@ class ShingleSets:
         values, filled = (self.hashes >> 32).astype(np.uint32), np.flatnonzero(self.sizes)
         tokens = np.zeros((len(self.sizes), SIGNATURE_TOKENS), TOKEN_TYPE)
         for position, multiplier in enumerate(multipliers | 1):
-            tokens[filled, position] = np.minimum.reduceat(values * multiplier, self.offsets[filled])
+            permuted = values * multiplier
+            tokens[filled, position] = np.minimum.reduceat(permuted, self.offsets[filled])
         return pa.array([row.tobytes() for row in tokens], pa.binary())
 
     def overlaps(self, group: slice) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,8 @@ CLASHING = (
 def prose(seed, words=60, lang="en"):
     """Random words of an invented language."""
     dice = Random(seed)
-    return " ".join("".join(dice.choices(SYLLABLES[lang], k=dice.randint(1, 4))) for _ in range(words))
+    drawn = (dice.choices(SYLLABLES[lang], k=dice.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def document(doc_id, text, lang="en", source="web"):
@@ -75,7 +76,7 @@ ODD_ROWS = [
     document(7, prose(6)),
     document(8, LONG_TEXT),
     document(9, "z" * 100_000),
-    document(-10, "nul \x00 \U0001f600 中文 ﻿"),
+    document(-10, "nul \x00 \U0001f600 中文 \ufeff"),
     document(None, prose(11)),
     (None,) * 5,
 ]

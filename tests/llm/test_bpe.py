@@ -15,8 +15,9 @@ from eventmill.llm.queries import TOKENIZER_FILE, document_tokens
 from tests.llm.support import ODD_ROWS, by_id, numbered, prose
 from tests.support import records
 
-PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　aéß中1٣.!'\x00", "'s", "'ll", " the", "<|endoftext|>"]
-texts = st.lists(st.sampled_from(PIECES) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)
+PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aéß中1٣.!'\x00", "'s", "'ll", " the", "<|endoftext|>"]
+characters = st.characters(exclude_categories=["Cs", "Cn"])
+texts = st.lists(st.sampled_from(PIECES) | characters).map("".join)
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
@@ -61,7 +62,7 @@ def test_any_ids_are_decoded_like_the_library(vocabulary, library, ids):
 @given(st.dictionaries(st.text("abé", max_size=4), st.lists(st.integers(0, 2), max_size=3)), texts)
 def test_the_transducer_maps_exactly_its_entries(entries, stranger):
     lexicon = Lexicon.compile({word.encode(): ids for word, ids in entries.items()})
-    asked = [*entries, *(word[:-1] for word in entries), *(word + "a" for word in entries), stranger]
+    asked = [stranger, *(near for word in entries for near in (word, word[:-1], word + "a"))]
     known, ids = lexicon.look_up(pa.array(asked))
     assert known.tolist() == [word in entries for word in asked]
     assert ids.to_pylist() == [entries.get(word, []) for word in asked]

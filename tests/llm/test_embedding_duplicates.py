@@ -28,7 +28,8 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
     points = np.vstack([points, np.repeat(points[:2], 30, axis=0)])
     labels = random.choice([1, 1, 1, 2], len(points))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(points), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     roots = components(range(len(points)), np.argwhere(linked).tolist())
     expected = [(one, linked[one].sum(), root, one == root) for one, root in roots.items()]
     rows = zip(range(len(points)), points.tolist(), labels.tolist(), strict=True)

@@ -66,7 +66,8 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs, capsys):
     assert len(marks[4]) == len(marks[-10]) == 1
     assert marks[6] == marks[7]
     assert marks[8] == plain_marks(LONG_TEXT, Winnowing())
-    assert marked.where("doc_id = 6").select("source", "start", "`a.b`").collect() == [("web", "x", "x")]
+    repeated = marked.where("doc_id = 6").select("source", "start", "`a.b`")
+    assert repeated.collect() == [("web", "x", "x")]
     assert fingerprint(no_docs).collect() == []
     marked.explain()
     assert "Python" not in capsys.readouterr().out

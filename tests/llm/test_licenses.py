@@ -50,7 +50,8 @@ def test_every_template_is_told_from_all_others(spark):
     templates = standard_templates()
     texts = [f"{prose(1)}\n{template.text}\n{prose(2)}" for template in templates]
     for template, matches in zip(templates, found_in(spark, texts), strict=True):
-        assert [(match["license"], match["coverage"]) for match in matches] == [(template.license, 1)]
+        found = [(match["license"], match["coverage"]) for match in matches]
+        assert found == [(template.license, 1)]
 
 
 def test_edited_and_repeated_notices_are_found_but_stray_words_are_not(spark):

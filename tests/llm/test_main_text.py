@@ -33,6 +33,8 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{LINKS}<td><h1>A title</h1>{FIRST}<br><br>{SECOND}</table>
         <div class="foot">Contact and imprint</div>""",
 }
+tree_nodes = st.tuples(st.integers(0, 7), st.booleans(), st.integers(-9, 9))
+markup = st.sampled_from([*'<>/ &#;![]-="x', "<p", "</div>", "<li>", "<svg>", "<a>", "&#x"])
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +50,7 @@ def test_boosted_trees_learn_an_interaction():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 7), st.booleans(), st.integers(-9, 9)), min_size=1, max_size=8))
+@given(st.lists(tree_nodes, min_size=1, max_size=8))
 def test_decoding_finds_the_best_consistent_choice(nodes):
     parents = np.array([parent % max(node, 1) for node, (parent, _, _) in enumerate(nodes)])
     is_text = np.array([text and node not in parents for node, (_, text, _) in enumerate(nodes)])
@@ -91,7 +93,7 @@ def test_every_stored_page_gives_its_article(spark, typical_data, model):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/ &#;![]-=\"x", "<p", "</div>", "<li>", "<svg>", "<a>", "&#x"])))
+@given(st.lists(markup))
 def test_no_markup_is_too_broken(model, pieces):
     assert len(main_texts(model, pa.array(["".join(pieces), "<p>next"]))) == 2
 

@@ -52,7 +52,7 @@ def test_crowded_nodes_chains_and_pairs_exactly_at_the_limit(spark):
     for seed in range(25):
         chain.append(edited(chain[-1], seed, 2))
     # Twelve words give 8 shingles; fourteen give 10, exactly at the limit, and fifteen give 11.
-    limit = [prose(f"{longer}-{n}", words) for n in range(10) for longer in (14, 15) for words in (12, longer)]
+    limit = [prose(f"pair{n}", words) for n in range(20) for words in (12, 14 + n % 2)]
     texts = [*crowd, *boilerplate, *chain, *limit, "A b", "a\tB", "É", "é", "a\xa0b"]
     Random(0).shuffle(texts)
     groups = near_duplicate_groups(numbered(spark, texts), ChosenPath(leaf_size=32))
