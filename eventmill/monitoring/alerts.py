@@ -170,7 +170,7 @@ def incidents(samples: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> D
     return reduce(DataFrame.unionByName, (rule.incidents(samples) for rule in rules))
 
 
-def alert_states(samples: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
+def active_alerts(samples: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
     """``alert_name, subject, tick, alert_state`` wherever any of the rules is pending or firing."""
     states = (
         rule.states(samples).select(

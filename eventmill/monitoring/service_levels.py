@@ -42,7 +42,7 @@ SERVICE_LEVELS = ServiceLevels()
 def ingest_health(
     samples: DataFrame, states: DataFrame, levels: ServiceLevels = SERVICE_LEVELS
 ) -> DataFrame:
-    """One consumer's traffic, lag, lag verdict and ``alert_states`` at each sampled tick."""
+    """One consumer's traffic, lag, lag verdict and ``active_alerts`` at each sampled tick."""
 
     def summed(metric: str) -> Column:
         return F.sum(F.when(F.col("metric") == metric, F.col("sample_value"))).cast("bigint")

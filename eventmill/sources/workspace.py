@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="eventmill-")
+        folder = _local_scratch().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -65,3 +66,9 @@ class Workspace:
         table = self.table(name)
         table.replace(rows)
         return table
+
+
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A new folder for this process's local sessions, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="eventmill-", ignore_cleanup_errors=True)

@@ -26,7 +26,7 @@ from eventmill.gold.users import add_user_metrics, user_metrics
 from eventmill.ingest.bronze import bronze_table
 from eventmill.ingest.decode import decode_avro, decode_json
 from eventmill.ingest.id_filter import IdIndex
-from eventmill.monitoring.alerts import ALERT_RULES, HIGH_LAG, AlertRule, alert_states
+from eventmill.monitoring.alerts import ALERT_RULES, HIGH_LAG, AlertRule, active_alerts
 from eventmill.monitoring.service_levels import ingest_health
 from eventmill.sources.datasets import load, load_topics, table_path
 from eventmill.sources.keyed import KeyedTable, hash_buckets, time_buckets
@@ -162,7 +162,7 @@ def ingest_outage_monitoring(
         topic = Replay(messages.where(part), path, batches=batches, max_rows=max_messages)
         drain(topic.release().stream(), sink, workspace.path("checkpoint"))
     monitor.finish()
-    states = workspace.store("alert-states", alert_states(samples.read()))
+    states = workspace.store("alert-states", active_alerts(samples.read()))
     return ingest_health(samples.read(), states.read())
 
 
