@@ -1,5 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-Nothing else in the library imports this package. Operators that work row by row add their result
-columns to the input and replace columns of the same names; all other columns pass through.
+Nothing else in the library imports this package. All operators read texts of any length whole, and
+turn an empty table into an empty result. Those that work row by row add their result columns to the
+input and replace columns of the same names; all other columns pass through, whatever their names.
+Each operator says what becomes of nulls, blank texts, ties and repeated rows.
 """

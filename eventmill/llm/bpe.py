@@ -7,6 +7,7 @@ work: the ids are the same with any lexicon or none.
 
 import heapq
 import json
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, pairwise
@@ -26,6 +27,19 @@ from eventmill.llm.words import concatenated, cut, is_space, lists, offsets_of,
 
 # How byte-level tokenizers split a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The letters and digits that Unicode gained after version 16, which the tokenizers library follows
+# and where they are neither.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+NEWER = re.compile(
+    "[" + re.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), NEWER_CODE_POINTS) + "]"
+)
 # The bytes that a vocabulary file writes as themselves; the others follow from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Longer words are merged one by one and stay out of the lexicon, which bounds its size.
@@ -72,13 +86,14 @@ class Vocabulary:
 
     def split(self, chunks: list[str]) -> list[list[str]]:
         """The words of each chunk. An added token is one word wherever it stands."""
-        if not self._added_token.search("\n".join(chunks)):
+        together = "\n".join(chunks)
+        if not (self._added_token.search(together) or NEWER.search(together)):
             return list(map(WORD.findall, chunks))
         return [
             [
                 word
                 for part in self._added_token.split(chunk)
-                for word in ([part] if part in self.added_ids else WORD.findall(part))
+                for word in ([part] if part in self.added_ids else _words_by_unicode_16(part))
             ]
             for chunk in chunks
         ]
@@ -195,7 +210,9 @@ def compile_encoder(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 65
 def encode(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``; a null or empty text has none.
 
-    No special tokens are added, but one that is spelled out in a text gets its id.
+    No special tokens are added, but one that is spelled out in a text gets its id. Repeated rows
+    get equal ids. A column of the result's name is replaced and others pass through; an empty
+    table stays empty.
     """
     ids = arrow_function(docs.sparkSession, encoder.encode, "array<int>")(whole_text())
     return docs.withColumn("token_ids", ids)
@@ -243,6 +260,10 @@ class _Split:
         )
 
 
+def _words_by_unicode_16(text: str) -> list[str]:
+    return [text[word.start() : word.end()] for word in WORD.finditer(NEWER.sub("?", text))]
+
+
 def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
     """The next value of ``first`` wherever ``is_first``, and elsewhere the next of ``second``."""
     places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1

@@ -85,7 +85,7 @@ def near_duplicate_vectors(
     A row with a null id or label, or whose vector is null, empty, zero or holds a null or
     non-finite value, links with nothing and is kept. Repeated rows count as one vector and each get
     its result. Other columns are ignored. Equal vectors are compared once, and a bucket of any size
-    is compared whole, in tiles of about twice ``tile_size`` vectors.
+    is compared whole, in tiles of about twice ``tile_size`` vectors. An empty table stays empty.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")

@@ -49,7 +49,7 @@ def fingerprint(
     Case and the amount of white space do not matter, and equal texts get equal marks. A null or
     blank text has none; one that is too short for a window has exactly one. Other columns are kept,
     and rows that repeat the same ``keys`` become one. Texts are never shuffled, and neither are the
-    marks if ``docs`` is already partitioned by some of the keys.
+    marks if ``docs`` is already partitioned by some of the keys. An empty table stays empty.
     """
     named = {f"key_{number}": name for number, name in enumerate(keys)}
     others = [docs[f"`{name}`"] for name in docs.drop("text", "marks").columns]

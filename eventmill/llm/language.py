@@ -176,6 +176,7 @@ def identify_language(
     predicted language's share of the letters times its posterior over those words. A text that is
     null or has no letter is ``und`` with the score 0 and no spans. Ties go to the first language by
     name, so equal texts get equal results.
+    Columns of the result's name are replaced and others pass through; an empty table stays empty.
     """
     identify = arrow_function(
         docs.sparkSession, lambda texts: model.identify(texts, switch_penalty), RESULT_SCHEMA

@@ -67,6 +67,7 @@ def scan_licenses(
 
     Every match holds its template's first key word, so texts without any are not split up.
     Nothing is shuffled, and repeated rows get equal results.
+    Columns of the result's name are replaced and others pass through; an empty table stays empty.
     """
     by_key_word = defaultdict(list)
     for template in standard_templates() if templates is None else templates:

@@ -42,6 +42,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by line feeds; ``<br>`` ends a block. A node that the model is undecided
     about is dropped. Nothing is shuffled, and repeated rows get equal results.
+    Columns of the result's name are replaced and others pass through; an empty table stays empty.
     """
     extract = arrow_function(pages.sparkSession, partial(main_texts, model), "string")
     return pages.withColumn("text", extract(whole_text("html")))

@@ -169,6 +169,7 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     ``copies`` is the rate rounded up or down by a hash of ``doc_id`` and ``text``, so that it is
     right on average and the same in every run; repeated rows are drawn alike. Null and blank texts
     have no tokens and the rate 0. Of equally likely domains the first by name is shown.
+    Columns of the result's name are replaced and others pass through; an empty table stays empty.
     """
     rated = _rated(docs, mixture)
     rated = rated.withField("copies", _copies(rated["rate"], seed))

@@ -94,7 +94,8 @@ def near_duplicate_groups(docs: DataFrame, settings: ChosenPath = ChosenPath())
     ``component_id`` is the smallest id reachable over links, each confirmed on the full sets, and
     that document is ``kept``. Null and blank texts have no shingles and link with nothing; nor do
     rows without an id, which are kept. Rows that repeat an id count as one document that has all
-    their links. Texts of any length are read whole, and other columns are ignored.
+    their links. Texts of any length are read whole, other columns are ignored, and an empty table
+    stays empty.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")

@@ -152,6 +152,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """Add ``quality_score`` (0 to 1) of each whole ``text``, and ``kept`` from ``threshold`` up.
 
     Null and blank texts score 0. Equal texts, and so repeated rows, get equal scores.
+    Columns of the result's name are replaced and others pass through; an empty table stays empty.
     """
     score = arrow_function(docs.sparkSession, model.scores, "double")(whole_text())
     return docs.withColumns({"quality_score": score, "kept": score >= threshold})

@@ -75,7 +75,11 @@ class SecretScanner:
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """Add the spans of the ``secrets`` in each whole ``text``; a null or empty text has none."""
+    """Add the spans of the ``secrets`` in each whole ``text``; a null or empty text has none.
+
+    Repeated rows get equal spans, in the order that ``SecretScanner.spans`` states.
+    Columns of the result's name are replaced and others pass through; an empty table stays empty.
+    """
     return docs.withColumn("secrets", scanner.spans("text"))
 
 

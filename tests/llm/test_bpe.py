@@ -5,7 +5,7 @@ import os
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,7 +16,7 @@ from tests.llm.support import ODD_ROWS, by_id, numbered, prose
 from tests.support import records
 
 PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aéß中1٣.!'\x00", "'s", "'ll", " the", "<|endoftext|>"]
-characters = st.characters(exclude_categories=["Cs", "Cn"])
+characters = st.characters(exclude_categories=["Cs"]) | st.from_regex(bpe.NEWER, fullmatch=True)
 texts = st.lists(st.sampled_from(PIECES) | characters).map("".join)
 
 
@@ -45,6 +45,7 @@ def expected_ids(library, text):
 
 @settings(deadline=None, max_examples=150)
 @given(st.lists(texts, min_size=1, max_size=4))
+@example(["\U000323b0's \u088f'll", "a <|endoftext|> \n b"])
 def test_any_text_is_encoded_like_the_library_and_decoded_back(encoder, library, batch):
     ids = encoder.encode(pa.array(batch))
     assert ids.to_pylist() == [expected_ids(library, text) for text in batch]
