@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -113,6 +114,31 @@ def test_forecast_warns_minutes_ahead_with_few_false_alarms(spark, tmp_path, lag
     assert len(foreseen) >= 0.9 * len(breaches)
 
 
+def test_forecast_keeps_up_with_plain_extrapolation_on_recorded_metrics(spark, typical_data):
+    data_dir = str(Path(typical_data).with_name("sf0.1"))
+    ticks = records(queries.lag_breach_forecast(spark, data_dir).where("breached IS NOT NULL"))
+    lags = {(tick["consumer_group"], tick["tick"]): tick["total_lag"] for tick in ticks}
+
+    def extrapolated(tick):
+        lag = tick["total_lag"]
+        before = lags.get((tick["consumer_group"], tick["tick"] - timedelta(minutes=1)), lag)
+        return lag + 5 * (lag - before) > 50_000
+
+    def merits(warns):
+        """The share of right warnings, and the mean seconds of warning that a breach gets."""
+        warnings = list(filter(warns, ticks))
+        leads = {(t["consumer_group"], t["breached_at"]): 0 for t in ticks if t["breached"]}
+        for tick in (tick for tick in warnings if tick["breached"]):
+            breach = tick["consumer_group"], tick["breached_at"]
+            leads[breach] = max(leads[breach], (tick["breached_at"] - tick["tick"]).seconds)
+        return np.mean([tick["breached"] for tick in warnings]), np.mean(list(leads.values()))
+
+    precision, lead = merits(lambda tick: tick["warning"])
+    plain_precision, plain_lead = merits(extrapolated)
+    assert precision >= plain_precision
+    assert lead >= plain_lead
+
+
 def test_forecast_features_do_not_depend_on_later_samples(spark, lag_history):
     samples, now = frame(spark, "metric_samples", lag_history), at(hours=2, minutes=1)
 
