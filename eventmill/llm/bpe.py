@@ -22,11 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.llm.lexicon import Lexicon
-from eventmill.llm.runtime import Scratch, arrow_function, distribute, map_batches, whole_text
+from eventmill.llm.runtime import (
+    Scratch,
+    arrow_function,
+    distribute,
+    map_batches,
+    whole_text,
+    with_fields,
+)
 from eventmill.llm.words import concatenated, cut, is_space, lists, offsets_of, utf8
 
 # How byte-level tokenizers split a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Most chunks of text are one such word of Latin letters, which is much quicker to recognise.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The letters and digits that Unicode gained after version 16, which the tokenizers library follows
 # and where they are neither.
 NEWER_CODE_POINTS = """
@@ -224,6 +233,19 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", text)
 
 
+def round_trip(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """``encode`` and then ``decode`` in one call; Spark would encode twice to chain the two."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        both = {"token_ids": ids, "decoded": encoder.vocabulary.decode(ids)}
+        return pa.record_batch(both).to_struct_array()
+
+    fields = "token_ids array<int>, decoded string"
+    result = arrow_function(docs.sparkSession, there_and_back, fields)(whole_text())
+    return with_fields(docs, result, "token_ids", "decoded")
+
+
 @dataclass(frozen=True)
 class _Split:
     """Texts as runs of distinct chunks, and those chunks as runs of distinct words."""
@@ -249,12 +271,16 @@ class _Split:
         is_cut[spaces[after_visible]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = cut(data, cuts).dictionary_encode()
-        split = vocabulary.split(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        is_word = pc.match_substring_regex(chunks.dictionary, PLAIN_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        plain = lists(np.arange(is_word.sum() + 1), chunks.dictionary.filter(is_word))
+        others = chunks.dictionary.filter(~is_word).to_numpy(zero_copy_only=False).tolist()
+        split = _interleaved(is_word, plain, pa.array(vocabulary.split(others), plain.type))
+        words = split.flatten().cast(pa.string()).dictionary_encode()
         return cls(
             words.dictionary,
             words.indices.to_numpy(),
-            offsets_of(list(map(len, split))),
+            split.offsets.to_numpy(),
             chunks.indices.to_numpy(),
             np.searchsorted(cuts, offsets),
         )
@@ -284,5 +310,6 @@ def _is_plain_byte_level(spec: dict) -> bool:
             token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in spec["added_tokens"]
         )
-        and not any(regex.search(r"\s", token["content"]) for token in spec["added_tokens"])
+        # Neither a cut at white space nor a plain word may hide an added token.
+        and not any(regex.search(r"\s|^\pL+$", token["content"]) for token in spec["added_tokens"])
     )

@@ -110,9 +110,8 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode ``docs`` with the vocabulary in a folder, by default ``$TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.Vocabulary.load(os.path.join(folder, TOKENIZER_FILE))
-    encoded = bpe.encode(docs, bpe.compile_encoder(docs, vocabulary))
     ids_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs, bpe.compile_encoder(docs, vocabulary)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids_text, 256).alias("ids_sha256"),
