@@ -18,7 +18,7 @@ from eventmill.sources.workspace import Workspace
 
 # Documents differ in length a thousandfold, so Arrow batches are bounded by bytes, not by rows.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = WeakSet()
@@ -63,7 +63,7 @@ def arrow_function(
     prepare(spark)
 
     def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+        return _frugally(function, values)
 
     return F.arrow_udf(apply, result_type)
 
@@ -73,7 +73,7 @@ def map_batches(
 ) -> DataFrame:
     """Replace each bounded batch of ``rows`` by what ``function`` makes of it."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(function, batches), schema)
+    return rows.mapInArrow(lambda batches: (_frugally(function, one) for one in batches), schema)
 
 
 def map_groups(
@@ -153,3 +153,10 @@ class Scratch:
             if any(stored is table for table in tables):
                 self._folder.delete(name)
                 del self._tables[name]
+
+
+def _frugally(function: Callable, batch: pa.Array | pa.RecordBatch) -> pa.Array | pa.RecordBatch:
+    """Arrow and NumPy each hoard what they have freed, so a reused worker would hold both peaks."""
+    result = function(batch)
+    pa.default_memory_pool().release_unused()
+    return result
