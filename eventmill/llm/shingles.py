@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
-from eventmill.llm.words import Words, offsets_of
+from eventmill.llm.words import Words
 
 # A signature holds the low bits of the minimum under each of this many permutations.
 SIGNATURE_TOKENS = 128

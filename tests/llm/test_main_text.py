@@ -109,7 +109,7 @@ def test_odd_rows_and_an_empty_table(spark, model):
         "<div>" * 5_000 + f"<article><p>{FIRST}": FIRST,
     }
     rows = [(number, None, page) for number, page in enumerate(texts)] * 2
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, text int, html string"))
-    extracted = extract_main_text(pages, model).select("page_id", "text")
+    pages = spark.createDataFrame(rows, "page_id long, text int, html string")
+    extracted = extract_main_text(with_clashing_columns(pages), model).select("page_id", "text")
     assert sorted(extracted.collect()) == sorted([*enumerate(texts.values())] * 2)
     assert extract_main_text(pages.limit(0), model).collect() == []
