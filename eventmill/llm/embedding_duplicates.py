@@ -5,6 +5,9 @@ distributions". On the unit sphere a least cosine is a greatest distance. A tabl
 one bucket if several Gaussian projections of them fall into the same cells; independent tables
 bring the recall up to a target. A pair is counted only in the first table where it meets, so tasks
 emit counts and spanning links, never pairs.
+
+Near copies crowd the same buckets in every table. Those close enough to their common centre form a
+clique, whose links are counted from its size; only its pairs with other vectors go into tiles.
 """
 
 import math
@@ -17,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.llm.cliques import cliques_of
 from eventmill.llm.components import connected_components, smallest_reached, with_labels
 from eventmill.llm.runtime import Scratch, arrow_function, long_columns, map_groups
 from eventmill.llm.words import GOLDEN, lists, mix, offsets_of
@@ -99,14 +103,16 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"))
         .withColumn("keys", arrow_function(spark, hashes.keys, "array<bigint>")("embedding"))
     )
-    found = scratch.store(
-        map_groups(
-            _tiles(distinct, tile_size, scratch).join(distinct, "digest").drop("digest"),
-            "tile",
-            partial(_compare, min_cosine),
-            "id bigint, reached bigint, links bigint",
-        )
+    buckets = scratch.store(_shared_buckets(distinct))
+    cliques = _cliques(distinct, buckets.where(F.col("size") > tile_size), min_cosine, scratch)
+    members = distinct.join(cliques.select("digest", "clique"), "digest", "left")
+    compared = map_groups(
+        _tiles(members, buckets, tile_size, scratch).join(distinct, "digest").drop("digest"),
+        "tile",
+        partial(_compare, min_cosine),
+        "id bigint, reached bigint, links bigint",
     )
+    found = scratch.store(compared.union(cliques.select(*compared.columns)))
     labels = connected_components(found.select("id", "reached"), scratch)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     outcomes = scratch.store(
@@ -114,7 +120,7 @@ def near_duplicate_vectors(
         .join(links, "id", "left")
         .selectExpr("digest", "label AS root", "copies - 1 + coalesce(links, 0) AS n_links")
     )
-    scratch.release(distinct, found)
+    scratch.release(distinct, buckets, cliques, found)
     component = F.coalesce("root", "vec_id")
     return rows.join(outcomes, "digest", "left").select(
         "vec_id",
@@ -134,36 +140,82 @@ def _with_digests(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("digest", F.when(usable & has_direction, digest))
 
 
-def _tiles(distinct: DataFrame, tile_size: int, scratch: Scratch) -> DataFrame:
-    """Cut each shared bucket into pieces, and make a tile of every piece and every two pieces."""
-    entries = distinct.select("*", F.posexplode("keys").alias("table", "key")).select(
-        "digest",
-        "table",
-        F.xxhash64("label", "table", "key").alias("bucket"),
-        F.col("keys")[0].alias("first_key"),
-    )
+def _entries(distinct: DataFrame) -> DataFrame:
+    """One row for each vector and ``table``, with its ``bucket`` there."""
+    entries = distinct.select("*", F.posexplode("keys").alias("table", "key"))
+    return entries.withColumn("bucket", F.xxhash64("label", "table", "key"))
+
+
+def _shared_buckets(distinct: DataFrame) -> DataFrame:
+    """The buckets with pairs to compare: their ``size``, and a hash of one member as ``leader``."""
+    first_key = F.col("keys")[0]
     # A later bucket holds no new pair if all its members have met in the first table.
-    has_new_pairs = (F.min("table") == 0) | (F.min("first_key") != F.max("first_key"))
-    buckets = scratch.store(
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), has_new_pairs.alias("has_new_pairs"))
+    has_new_pairs = (F.min("table") == 0) | (F.min(first_key) != F.max(first_key))
+    return (
+        _entries(distinct)
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("size"),
+            F.min(F.xxhash64("digest")).alias("leader"),
+            has_new_pairs.alias("has_new_pairs"),
+        )
         .where("size > 1 AND has_new_pairs")
-        .select("bucket", F.ceil(F.col("size") / tile_size).alias("pieces"))
+        .drop("has_new_pairs")
+    )
+
+
+def _cliques(
+    distinct: DataFrame, crowded: DataFrame, min_cosine: float, scratch: Scratch
+) -> DataFrame:
+    """Cliques in ``crowded`` buckets. Near copies all meet their least leader in some table."""
+    if crowded.isEmpty():
+        return distinct.selectExpr("digest", "id", "id clique", "id reached", "id links").limit(0)
+    met = _entries(distinct).join(crowded, "bucket")
+    crowds = met.groupBy("digest").agg(F.min("leader").alias("crowd"))
+    return cliques_of(distinct.drop("keys", "label").join(crowds, "digest"), min_cosine, scratch)
+
+
+def _tiles(members: DataFrame, buckets: DataFrame, tile_size: int, scratch: Scratch) -> DataFrame:
+    """Cut each bucket into pieces, and make a tile of every piece and every two pieces.
+
+    A bucket's largest clique is its ``core``, whose pieces meet only those of the loose members.
+    """
+    entries = _entries(members).select("digest", "clique", "table", "bucket")
+    cores = (
+        entries.dropna(subset="clique")
+        .groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "clique")).alias("largest"))
+    )
+    core_size = F.coalesce("largest.count", F.lit(0))
+    layouts = scratch.store(
+        buckets.join(cores, "bucket", "left")
+        .where(F.col("size") > core_size)
+        .select(
+            "bucket",
+            F.col("largest.clique").alias("core"),
+            F.ceil(core_size / tile_size).alias("core_pieces"),
+            F.ceil((F.col("size") - core_size) / tile_size).alias("loose_pieces"),
+        )
     )
-    dealt = entries.join(buckets, "bucket").select(
-        "*",
-        F.pmod(F.xxhash64("digest"), "pieces").alias("piece"),
-        F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("partner"),
+    in_core, loose, draw = F.expr("clique = core"), F.col("loose_pieces"), F.xxhash64("digest")
+    piece = F.when(in_core, loose + F.pmod(draw, "core_pieces")).otherwise(F.pmod(draw, loose))
+    partners = F.when(in_core, loose).otherwise(loose + F.col("core_pieces"))
+    dealt = entries.join(layouts, "bucket").select(
+        "*", piece.alias("piece"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
     )
     tile = F.xxhash64("bucket", F.least("piece", "partner"), F.greatest("piece", "partner"))
     side = F.signum(F.col("piece") - F.col("partner")).cast("tinyint")
-    return dealt.select("digest", "table", tile.alias("tile"), side.alias("side"))
+    return dealt.select("digest", "clique", "table", tile.alias("tile"), side.alias("side"))
 
 
 def _compare(min_cosine: float, batch: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
     """Per tile and linked vector: the smallest id that it reaches and its new partners."""
     ids, copies, tables, sides = (batch[n].to_numpy() for n in ("id", "copies", "table", "side"))
     labels = batch["label"].dictionary_encode().indices.to_numpy()
+    cliques = batch["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    cliques = np.where(cliques < 0, -1 - np.arange(len(ids)), cliques)
     keys = batch["keys"].flatten().to_numpy().reshape(len(ids), -1)
     values = batch["embedding"].flatten().to_numpy()
     offsets = offsets_of(pc.list_value_length(batch["embedding"]).to_numpy())
@@ -174,6 +226,7 @@ def _compare(min_cosine: float, batch: pa.RecordBatch, tiles: list[slice]) -> pa
         earlier = keys[tile, : tables[tile.start]]
         new = (earlier[lower, None] != earlier[upper]).all(axis=2)
         new &= labels[tile][lower, None] == labels[tile][upper]
+        new &= cliques[tile][lower, None] != cliques[tile][upper]
         if not sides[tile.start]:
             new &= lower[:, None] < upper
         if not new.any():

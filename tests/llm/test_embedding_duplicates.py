@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from eventmill.llm import embedding_duplicates
 from eventmill.llm.embedding_duplicates import StableHashes, near_duplicate_vectors
+from eventmill.llm.runtime import map_groups
 from tests.llm.support import components, with_clashing_columns
 from tests.support import in_order, tuples
 
@@ -38,6 +40,35 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
     assert tuples(found) == in_order(expected)
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_tight_cluster_is_counted_exactly_without_pairing_its_members(spark, monkeypatch):
+    random, tile_rows = np.random.default_rng(3), []
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "map_groups", counting)
+    centre = random.standard_normal(32)
+    # Near copies under two labels, a fringe on both sides of the limit, and exact copies.
+    noise = np.concatenate([np.full(3000, 0.004), random.uniform(0.025, 0.05, 20)])[:, None]
+    points = centre / np.linalg.norm(centre) + noise * random.standard_normal((len(noise), 32))
+    points = np.vstack([points, points[:50]])
+    labels = random.choice([1, 1, 1, 2], len(points))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    roots = np.arange(len(points))
+    while ((reached := np.where(linked, roots, len(points)).min(axis=1)) != roots).any():
+        roots = reached
+    expected = [(n, linked[n].sum() - 1, root, n == root) for n, root in enumerate(roots.tolist())]
+    points[60], points[61] = points[60] * 1e300, points[61] * 1e-300
+    rows = zip(range(len(points)), points.tolist(), labels.tolist(), strict=True)
+    found = near_duplicate_vectors(vectors(spark, rows), recall=1 - 1e-7, tile_size=40)
+    assert tuples(found) == in_order(expected)
+    tables = StableHashes.tuned(len(points), 0.98, 1 - 1e-7).tables
+    assert sum(tile_rows) < 2 * tables * len(points)
+
+
 def test_pairs_at_the_limit_meet_as_often_as_promised():
     random, angle = np.random.default_rng(2), math.acos(0.98)
     planes = np.linalg.qr(random.standard_normal((4000, 64, 2)))[0]
