@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import is_purchase, source
-from eventmill.functions.times import floor_time, micros, micros_between, utc_date
+from eventmill.functions.times import micros, micros_between, utc_date
 from eventmill.operators.gaps import Sessions
-from eventmill.operators.ordered import lowest, with_overall, with_previous
+from eventmill.operators.joins import BROADCAST_BYTES, lookup_join
+from eventmill.operators.ordered import with_previous
+from eventmill.sources.workspace import checkpoint
 
 SESSION_GAP = timedelta(minutes=30)
 USER_SESSIONS = Sessions(("user_id",), "event_time", SESSION_GAP)
-SLICE_WIDTH = timedelta(minutes=10)
 FUNNEL_STEPS = ("view", "click", "purchase")
 
 
@@ -35,32 +36,34 @@ def count_session_events(events: DataFrame, sessions: DataFrame, rule: Sessions)
     )
 
 
-def daily_funnel(events: DataFrame, slice_width: timedelta = SLICE_WIDTH) -> DataFrame:
+def daily_funnel(events: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Per date, the users who viewed, who then clicked, and who then bought.
 
-    Taking each step as early as possible is never worse, so a user's day comes down to three
-    times: the first view, the first click after it and the last purchase.
+    A user's day comes down to the first view, the last purchase and whether a click lies between.
+    The two times are aggregated before the shuffle. Only clicks look them up, and those of a busy
+    user are salted, however short the burst in which they came.
     """
-    steps = _user_events(events).where(F.col("event_type").isin(*FUNNEL_STEPS))
-    steps = steps.withColumn("event_date", utc_date("event_time"))
-    user_day = ["user_id", "event_date"]
-    view, click, purchase = (
-        F.when(F.col("event_type") == step, F.col("event_time")) for step in FUNNEL_STEPS
+    steps = _user_events(events).withColumn("event_date", utc_date("event_time"))
+    user_day, time = ["user_id", "event_date"], F.col("event_time")
+    view, click, purchase = (F.col("event_type") == step for step in FUNNEL_STEPS)
+    viewers = checkpoint(
+        steps.where(view | purchase)
+        .groupBy(*user_day)
+        .agg(F.min(F.when(view, time)).alias("viewed"), F.max(F.when(purchase, time)).alias("paid"))
+        .dropna(subset="viewed")
     )
-    slices = floor_time("event_time", slice_width)
-    viewers = (
-        with_overall(steps, user_day, {"viewed": lowest(view)}, slices)
-        .where(F.col("viewed").isNotNull())
+    clicks = steps.where(click).select(*user_day, time).distinct()
+    clickers = (
+        lookup_join(clicks, viewers, user_day, broadcast_bytes)
+        .where(time > F.col("viewed"))
         .groupBy(*user_day)
-        .agg(
-            F.min(F.when(click > F.col("viewed"), click)).alias("clicked"),
-            F.max(purchase).alias("bought"),
-        )
+        .agg(F.max(F.when(F.col("paid") > time, 3).otherwise(2)).alias("step"))
     )
-    funnel = viewers.groupBy("event_date").agg(
-        F.count("*").alias("viewers"),
-        F.count("clicked").alias("clickers"),
-        F.count_if(F.col("bought") > F.col("clicked")).alias("buyers"),
+    reached = viewers.select(*user_day, F.lit(1).alias("step")).union(clickers)
+    funnel = reached.groupBy("event_date").agg(
+        F.count_if(F.col("step") == 1).alias("viewers"),
+        F.count_if(F.col("step") >= 2).alias("clickers"),
+        F.count_if(F.col("step") == 3).alias("buyers"),
     )
     return funnel.withColumn("conversion", F.col("buyers") / F.col("viewers"))
 
