@@ -47,9 +47,10 @@ def fingerprint(
     """Replace each whole ``text`` by its ``marks``: ``(position, hash)``, in tokens from 0.
 
     Case and the amount of white space do not matter, and equal texts get equal marks. A null or
-    blank text has none; one that is too short for a window has exactly one. Other columns are kept,
-    and rows that repeat the same ``keys`` become one. Texts are never shuffled, and neither are the
-    marks if ``docs`` is already partitioned by some of the keys. An empty table stays empty.
+    blank text has none; one that is too short for a window has exactly one. Other columns are kept.
+    Rows that repeat both ``keys`` and text become one; different texts stay apart, also under a
+    null key. Texts are never shuffled, and neither are the marks if ``docs`` is already partitioned
+    by some of the keys. An empty table stays empty.
     """
     named = {f"key_{number}": name for number, name in enumerate(keys)}
     others = [docs[f"`{name}`"] for name in docs.drop("text", "marks").columns]
@@ -57,6 +58,7 @@ def fingerprint(
     hashed = F.transform(tokens, lambda token: F.xxhash64(token))
     texts = docs.select(
         *(docs[name].alias(alias) for alias, name in named.items()),
+        F.xxhash64("text").alias("text_hash"),
         F.struct(*others).alias("row"),
         bind(hashed, lambda values: _padded(values, winnowing)).alias("values"),
     )
@@ -75,8 +77,8 @@ def fingerprint(
         F.when(start == 0, F.col("row")).alias("row"),
     )
     return (
-        windows.select(*named, F.inline(F.when(is_new, F.array(found))))
-        .groupBy(*named)
+        windows.select(*named, "text_hash", F.inline(F.when(is_new, F.array(found))))
+        .groupBy(*named, "text_hash")
         .agg(F.any_value("row", True).alias("row"), F.collect_set("mark").alias("marks"))
         .select(
             *(F.col(alias).alias(name) for alias, name in named.items()),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from eventmill.llm.fingerprints import Winnowing, fingerprint, resemblance
-from tests.llm.support import LONG_TEXT, by_id, numbered, prose
+from tests.llm.support import LONG_TEXT, by_id, document, documents, numbered, prose
 
 SPARK_HASH_SEED = 42
 
@@ -59,6 +59,13 @@ def test_resemblance_is_the_jaccard_similarity_of_the_hashes(spark):
     assert spark.range(1).select(*(resemblance(*pair) for pair in pairs)).first() == (0.5, 1, 0)
 
 
+def test_different_texts_under_a_repeated_or_null_id_keep_their_own_marks(spark):
+    ids = {"a": 1, "b": 1, "c": None, "d": None}
+    docs = documents(spark, [document(ids[name], prose(name), source=name) for name in ids])
+    marks = by_id(fingerprint(docs), "marks", "source")
+    assert marks == {name: plain_marks(prose(name), Winnowing()) for name in ids}
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs, capsys):
     marked = fingerprint(odd_docs)
     marks = by_id(marked, "marks")
