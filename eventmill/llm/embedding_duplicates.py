@@ -115,12 +115,12 @@ def near_duplicate_vectors(
     found = scratch.store(compared.union(cliques.select(*compared.columns)))
     labels = connected_components(found.select("id", "reached"), scratch)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    outcomes = scratch.store(
+    outcomes = Scratch(spark, "vector-groups").store(
         with_labels(distinct.select("digest", "id", "copies"), labels)
         .join(links, "id", "left")
         .selectExpr("digest", "label AS root", "copies - 1 + coalesce(links, 0) AS n_links")
     )
-    scratch.release(distinct, buckets, cliques, found)
+    scratch.clear()
     component = F.coalesce("root", "vec_id")
     return rows.join(outcomes, "digest", "left").select(
         "vec_id",

@@ -97,7 +97,27 @@ def near_duplicate_groups(docs: DataFrame, settings: ChosenPath = ChosenPath())
     their links. Texts of any length are read whole, other columns are ignored, and an empty table
     stays empty.
     """
+    return _groups(docs, settings, Scratch(docs.sparkSession, "near-duplicates"))
+
+
+def drop_near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFrame:
+    """``docs`` with all its columns and one row of each group, that of the smallest id.
+
+    If that id is repeated, the row whose values have the least hash stays.
+    """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
+    groups = _groups(docs, settings, scratch).groupBy("doc_id", "kept").count()
+    unusual = Scratch(docs.sparkSession, "dropped").store(groups.where("NOT kept OR count > 1"))
+    scratch.clear()
+    repeated = filter_by_keys(docs, unusual.where("kept").select("doc_id"))
+    once = repeated.select(F.struct("*").alias("row")).groupBy("row.doc_id")
+    once = once.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
+    return filter_by_keys(docs, unusual.select("doc_id"), "left_anti").union(once)
+
+
+def _groups(docs: DataFrame, settings: ChosenPath, scratch: Scratch) -> DataFrame:
+    """The group of every row. Only the two tables that the result reads stay in ``scratch``."""
+    search = Scratch(docs.sparkSession, "chosen-path")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     signed = scratch.store(
         map_batches(
@@ -108,16 +128,16 @@ def near_duplicate_groups(docs: DataFrame, settings: ChosenPath = ChosenPath())
     )
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     # Equal sets shrink to one before the shuffle, however many copies there are.
-    distinct = scratch.store(
+    distinct = search.store(
         signed.where(linkable)
         .groupBy("digest", "signature")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     )
-    labels = _search(distinct.select("id", "signature"), texts, settings, scratch)
+    labels = _search(distinct.select("id", "signature"), texts, settings, search)
     copies = signed.join(distinct.where("copies > 1").select("digest", "id"), "digest")
     links = with_labels(copies, labels).select("doc_id", "label").union(labels)
-    groups = connected_components(scratch.store(links), scratch)
-    scratch.release(distinct)
+    groups = connected_components(search.store(links), scratch)
+    search.clear()
     return with_labels(signed.withColumnRenamed("doc_id", "id"), groups).select(
         F.col("id").alias("doc_id"),
         "n_shingles",
@@ -126,19 +146,6 @@ def near_duplicate_groups(docs: DataFrame, settings: ChosenPath = ChosenPath())
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFrame:
-    """``docs`` with all its columns and one row of each group, that of the smallest id.
-
-    If that id is repeated, the row whose values have the least hash stays.
-    """
-    groups = near_duplicate_groups(docs, settings).groupBy("doc_id", "kept").count()
-    unusual = Scratch(docs.sparkSession, "dropped").store(groups.where("NOT kept OR count > 1"))
-    repeated = filter_by_keys(docs, unusual.where("kept").select("doc_id"))
-    once = repeated.select(F.struct("*").alias("row")).groupBy("row.doc_id")
-    once = once.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
-    return filter_by_keys(docs, unusual.select("doc_id"), "left_anti").union(once)
-
-
 def _search(
     signatures: DataFrame, texts: DataFrame, settings: ChosenPath, scratch: Scratch
 ) -> DataFrame:

@@ -154,6 +154,10 @@ class Scratch:
                 self._folder.delete(name)
                 del self._tables[name]
 
+    def clear(self) -> None:
+        """Delete all tables that this object stored. They must not be read again."""
+        self.release(*self._tables.values())
+
 
 def _frugally(function: Callable, batch: pa.Array | pa.RecordBatch) -> pa.Array | pa.RecordBatch:
     """Arrow and NumPy each hoard what they have freed, so a reused worker would hold both peaks."""
