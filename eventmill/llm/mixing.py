@@ -6,9 +6,10 @@ expected tokens of the domains match their targets by least squares. Sources are
 fit, as a second set of groups whose memberships happen to be certain. Tokens are words.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from eventmill.llm.runtime import (
     with_fields,
 )
 from eventmill.llm.words import Words, lists
+from eventmill.operators.joins import lookup_join
 
 MAX_DOMAINS = 256
 # The fit ends when every group is this close to its target, or no group moves by a tenth of it.
@@ -37,9 +39,9 @@ class Targets:
     """The wanted mix. Weights need not add up to one, and a group that is not named gets none.
 
     Where no weights are given, a group's weight is its tokens to the power ``smoothing``, which
-    favours small groups. Sources beyond the ``max_sources`` largest are then pooled with the null
-    source. ``token_share`` is the size of the mix as a multiple of the corpus, and ``max_rate`` is
-    how often a document may be drawn.
+    favours small groups. Every source is a group, and so is the null source. ``token_share`` is
+    the size of the mix as a multiple of the corpus, and ``max_rate`` is how often a document may be
+    drawn.
     """
 
     domain_weights: Mapping[str, float] | None = None
@@ -47,7 +49,6 @@ class Targets:
     smoothing: float = 0.7
     token_share: float = 1.0
     max_rate: float = 4.0
-    max_sources: int = 1000
 
 
 @dataclass(frozen=True)
@@ -69,37 +70,40 @@ class DomainModel:
 
 
 @dataclass(frozen=True)
-class Mixture:
-    """Fitted rates. The groups are the domains, then ``sources``, then all other sources as one.
+class Descent:
+    """The part of a fit that all documents share: the allowed rates and the domains' steps.
 
     A gradient step is one number per group. Replaying the steps gives any document's rate from its
     memberships alone, so rates are never stored between passes or joined back to the texts.
     """
 
-    model: DomainModel
-    sources: list[str]
     start_rate: float
     max_rate: float
-    steps: tuple[np.ndarray, ...] = ()
-    wanted_tokens: np.ndarray | None = None
-    expected_tokens: np.ndarray | None = None
+    domain_steps: tuple[np.ndarray, ...] = ()
 
-    def memberships(self, described: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """For each document its domain posteriors and the index of its source's group."""
-        domains, sources = len(self.model.domains), pa.array(self.sources, pa.string())
-        source = pc.index_in(described["source"], sources).fill_null(len(sources)).to_numpy()
-        return described["posteriors"].flatten().to_numpy().reshape(-1, domains), domains + source
-
-    def rates(self, posteriors: np.ndarray, source: np.ndarray) -> np.ndarray:
+    def rates(self, posteriors: np.ndarray, source_steps: pa.ListArray) -> np.ndarray:
         """Take the steps with Nesterov's momentum, projecting onto the allowed rates after each."""
-        rates = before = np.full(len(source), self.start_rate)
-        for number, step in enumerate(self.steps):
+        by_source = _matrix(source_steps, len(self.domain_steps))
+        rates = before = np.full(len(posteriors), self.start_rate)
+        for number, step in enumerate(self.domain_steps):
             ahead = rates + _momentum(number) * (rates - before)
-            moved = ahead - posteriors @ step[: posteriors.shape[1]] - step[source]
+            moved = ahead - posteriors @ step - by_source[:, number]
             before, rates = rates, np.clip(moved, 0, self.max_rate)
         return rates
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """Fitted rates. ``groups`` is a stored table with a row for every domain and every source.
+
+    Among its columns are ``is_domain, name, wanted_tokens, expected_tokens`` and the ``steps``.
+    """
+
+    model: DomainModel
+    descent: Descent
+    groups: DataFrame
+
+
 def train_domain_model(labelled: DataFrame, sample_size: int = 5000) -> DomainModel:
     """Fit on at most ``sample_size`` rows of ``labelled`` (``doc_id, text, domain``).
 
@@ -126,9 +130,10 @@ def fit_mixture(
 ) -> Mixture:
     """Fit the rates of all ``docs`` (``text``, ``source``). Targets out of reach are approached.
 
-    The texts are read once. Each pass scans only memberships and returns one sum per group, so no
-    document is shuffled and a hot source costs nothing. Errors are weighed by the inverse of the
-    groups' sizes, which gives all groups the same safe step: a half, as each document is in two.
+    The texts are read once. Each pass joins the memberships to their sources' steps, by broadcast
+    if those are few and else salted for hot sources, and adds up the tokens of every group. Only
+    the domains' steps are collected. Errors are weighed by the inverse of the groups' sizes, which
+    gives all groups the same safe step: a half, as each document is in two.
     """
     scratch = Scratch(docs.sparkSession, "mixture")
     described = scratch.store(
@@ -136,31 +141,21 @@ def fit_mixture(
             docs.select(*_inputs()),
             model.describe,
             "source string, n_tokens bigint, posteriors array<double>",
-        )
-    )
-    sources = _named_sources(described, targets)
-    available = _expected_tokens(described, Mixture(model, sources, 1.0, 1.0))
-    by_domain, by_source = np.split(available, [len(model.domains)])
-    shares = np.concatenate(
-        [
-            _shares(model.domains, by_domain, targets.domain_weights, targets.smoothing),
-            _shares([*sources, None], by_source, targets.source_weights, targets.smoothing),
-        ]
+        ).withColumn("doc_id", F.monotonically_increasing_id())
     )
-    wanted, sizes = shares * targets.token_share * by_source.sum(), np.maximum(available, 1e-9)
-    start_rate = float(min(targets.token_share, targets.max_rate))
-    mixture = Mixture(model, sources, start_rate, targets.max_rate)
-    totals = before = available * start_rate
-    for number in range(max_passes):
-        ahead = totals + _momentum(number) * (totals - before)
-        step = np.where(available > 0, (ahead - wanted) / sizes / 2, 0)
-        mixture = replace(mixture, steps=(*mixture.steps, step))
-        before, totals = totals, _expected_tokens(described, mixture)
-        slack = TOLERANCE * np.where(wanted > 0, wanted, sizes / 10)
-        if (abs(totals - wanted) <= slack).all() or (abs(totals - before) <= slack / 10).all():
+    descent = Descent(float(min(targets.token_share, targets.max_rate)), targets.max_rate)
+    groups = _first_groups(described, model, targets, descent.start_rate, scratch)
+    step, _ = _progress(groups, model)
+    for _ in range(max_passes):
+        descent = replace(descent, domain_steps=(*descent.domain_steps, step))
+        stepped = groups.withColumn("steps", F.array_append("steps", _next_step()))
+        earlier, groups = groups, scratch.store(_recount(described, model, descent, stepped))
+        scratch.release(earlier)
+        step, finished = _progress(groups, model)
+        if finished:
             break
     scratch.release(described)
-    return replace(mixture, wanted_tokens=wanted, expected_tokens=totals)
+    return Mixture(model, descent, groups)
 
 
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -168,18 +163,21 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     ``copies`` is the rate rounded up or down by a hash of ``doc_id`` and ``text``, so that it is
     right on average and the same in every run; repeated rows are drawn alike. Null and blank texts
-    have no tokens and the rate 0. Of equally likely domains the first by name is shown.
+    have no tokens and the rate 0. Of equally likely domains the first by name is shown. A source
+    that the fit has not seen takes no steps of its own, so the domains alone set its rates.
     Columns of the result's name are replaced and others pass through; an empty table stays empty.
     """
-    rated = _rated(docs, mixture)
+    docs, rated, helper = _rated(docs, mixture)
     rated = rated.withField("copies", _copies(rated["rate"], seed))
-    return with_fields(docs, rated, "domain", "domain_posterior", "n_tokens", "rate", "copies")
+    fields = "domain", "domain_posterior", "n_tokens", "rate", "copies"
+    return with_fields(docs, rated, *fields).drop(helper)
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of ``docs``, as it is, as often as ``assign_rates`` draws it."""
-    copies = _copies(_rated(docs, mixture)["rate"], seed)
-    drawn = docs.select(F.struct("*").alias("row"), copies.alias("copies"))
+    docs, rated, helper = _rated(docs, mixture)
+    row = F.struct("*").dropFields(helper)
+    drawn = docs.select(row.alias("row"), _copies(rated["rate"], seed).alias("copies"))
     return drawn.select(F.inline(F.array_repeat("row", "copies")))
 
 
@@ -191,7 +189,11 @@ def _features(words: Words) -> list[np.ndarray]:
     return [words.folded_hashes]
 
 
-def _momentum(step_number: int) -> float:
+def _matrix(rows: pa.ListArray, width: int) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), width)
+
+
+def _momentum(step_number: int | Column) -> float | Column:
     return step_number / (step_number + 3)
 
 
@@ -199,60 +201,147 @@ def _copies(rate: Column, seed: int) -> Column:
     return F.floor(rate + uniform(F.lit(seed), "doc_id", "text")).cast("int")
 
 
-def _named_sources(described: DataFrame, targets: Targets) -> list[str]:
-    if targets.source_weights is not None:
-        return sorted(targets.source_weights)
-    sizes = described.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "source").take(targets.max_sources)
-    return sorted(row.source for row in largest)
+def _first_groups(
+    described: DataFrame, model: DomainModel, targets: Targets, start_rate: float, scratch: Scratch
+) -> DataFrame:
+    """Every group with its tokens and its target, before any step."""
+    tokens = F.col("available_tokens")
+    domains = described.select("n_tokens", F.posexplode("posteriors")).select(
+        F.lit(True).alias("is_domain"),
+        F.lit(model.domains).cast("array<string>")[F.col("pos")].alias("name"),
+        (F.col("col") * F.col("n_tokens")).alias("tokens"),
+    )
+    members = domains.union(described.select(F.lit(False), "source", "n_tokens"))
+    sizes = scratch.store(
+        members.groupBy("is_domain", "name").agg(F.sum("tokens").alias("available_tokens"))
+    )
+    given = targets.domain_weights
+    given = None if given is None else {name: given.get(name, 0.0) for name in model.domains}
+    shares = _with_shares(sizes.where("is_domain"), given, targets.smoothing).union(
+        _with_shares(sizes.where("NOT is_domain"), targets.source_weights, targets.smoothing)
+    )
+    total = described.agg(F.sum("n_tokens")).first()[0] or 0
+    groups = scratch.store(
+        shares.select(
+            *sizes.columns,
+            (F.col("share") * targets.token_share * total).alias("wanted_tokens"),
+            (tokens * start_rate).alias("expected_tokens"),
+            (tokens * start_rate).alias("earlier_tokens"),
+            F.array().cast("array<double>").alias("steps"),
+        )
+    )
+    scratch.release(sizes)
+    return groups
 
 
-def _shares(
-    names: Sequence[str | None],
-    available: np.ndarray,
-    given: Mapping[str, float] | None,
-    smoothing: float,
-) -> np.ndarray:
+def _with_shares(
+    groups: DataFrame, given: Mapping[str, float] | None, smoothing: float
+) -> DataFrame:
     if given is None:
-        weights = np.where(available > 0, available**smoothing, 0)
+        tokens = F.col("available_tokens")
+        weighted = groups.withColumn("weight", F.when(tokens > 0, tokens**smoothing))
+        weights = np.array([weighted.agg(F.sum("weight")).first()[0] or 0.0])
     else:
-        weights = np.array([given.get(name, 0.0) for name in names])
+        weights = np.array(list(given.values()), float)
+        table = pa.table({"named": pa.array(list(given), pa.string()), "weight": weights})
+        named = groups.sparkSession.createDataFrame(table)
+        weighted = groups.join(named, F.expr("name <=> named"), "left")
     if not (np.isfinite(weights) & (weights >= 0)).all():
         raise ValueError("weights must be finite and not negative")
-    return weights / (weights.sum() or 1)
+    share = F.coalesce("weight", F.lit(0.0)) / float(weights.sum() or 1)
+    return weighted.select(*groups.columns, share.alias("share"))
+
+
+def _next_step() -> Column:
+    available, expected = F.col("available_tokens"), F.col("expected_tokens")
+    ahead = expected + _momentum(F.size("steps")) * (expected - F.col("earlier_tokens"))
+    step = (ahead - F.col("wanted_tokens")) / F.greatest(available, F.lit(1e-9)) / 2
+    return F.when(available > 0, step).otherwise(0.0)
+
+
+def _progress(groups: DataFrame, model: DomainModel) -> tuple[np.ndarray, bool]:
+    """The domains' next step, and whether the fit has ended. All sources come as one row."""
+    wanted, expected = F.col("wanted_tokens"), F.col("expected_tokens")
+    slack = TOLERANCE * F.when(wanted > 0, wanted).otherwise(F.col("available_tokens") / 10)
+    rows = (
+        groups.groupBy("is_domain", F.when(F.col("is_domain"), F.col("name")).alias("domain"))
+        .agg(
+            F.max(_next_step()).alias("step"),
+            F.every(F.abs(expected - wanted) <= slack).alias("reached"),
+            F.every(F.abs(expected - F.col("earlier_tokens")) <= slack / 10).alias("still"),
+        )
+        .collect()
+    )
+    steps = {row.domain: row.step for row in rows if row.is_domain}
+    finished = all(row.reached for row in rows) or all(row.still for row in rows)
+    return np.array([steps.get(name, 0.0) for name in model.domains]), finished
+
+
+def _recount(
+    described: DataFrame, model: DomainModel, descent: Descent, groups: DataFrame
+) -> DataFrame:
+    """``groups`` with the tokens that each can expect after its steps."""
+    sums = map_batches(
+        _with_source_steps(described, groups, "steps"),
+        partial(_add_up, model.domains, descent),
+        "is_domain boolean, name string, tokens double",
+    )
+    return (
+        groups.unionByName(sums, allowMissingColumns=True)
+        .groupBy("is_domain", "name")
+        .agg(
+            F.max("available_tokens").alias("available_tokens"),
+            F.max("wanted_tokens").alias("wanted_tokens"),
+            F.sum("tokens").alias("expected_tokens"),
+            F.max("expected_tokens").alias("earlier_tokens"),
+            F.flatten(F.collect_list("steps")).alias("steps"),
+        )
+    )
+
+
+def _add_up(domains: list[str | None], descent: Descent, batch: pa.RecordBatch) -> pa.RecordBatch:
+    posteriors = _matrix(batch["posteriors"], len(domains))
+    tokens = descent.rates(posteriors, batch["steps"]) * batch["n_tokens"].to_numpy()
+    sources = batch["source"].dictionary_encode(null_encoding="encode")
+    names = pa.concat_arrays([pa.array(domains, sources.dictionary.type), sources.dictionary])
+    sums = np.concatenate([tokens @ posteriors, np.bincount(sources.indices.to_numpy(), tokens)])
+    is_domain = np.arange(len(names)) < len(domains)
+    return pa.record_batch({"is_domain": is_domain, "name": names, "tokens": sums})
 
 
-def _expected_tokens(described: DataFrame, mixture: Mixture) -> np.ndarray:
-    """The tokens that each group can expect under the rates of ``mixture``."""
-    groups = len(mixture.model.domains) + len(mixture.sources) + 1
+def _with_source_steps(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """Add the steps of each row's ``source`` as ``column``; null if ``groups`` lacks it."""
 
-    def add_up(batch: pa.RecordBatch) -> pa.RecordBatch:
-        posteriors, source = mixture.memberships(batch)
-        tokens = mixture.rates(posteriors, source) * batch["n_tokens"].to_numpy()
-        sums = np.bincount(source, tokens, groups)
-        sums[: posteriors.shape[1]] = tokens @ posteriors
-        return pa.record_batch({"group": np.arange(groups), "tokens": sums})
+    def key(name: str) -> Column:
+        # The null source needs a key that joins, and that no other source has.
+        marked = F.concat(F.lit("="), F.col(name).cast("string"))
+        return F.coalesce(marked, F.lit("")).alias("key")
 
-    totals = np.zeros(groups)
-    sums = map_batches(described, add_up, "group bigint, tokens double")
-    for group, tokens in sums.groupBy("group").sum("tokens").collect():
-        totals[group] = tokens
-    return totals
+    steps = groups.where("NOT is_domain").select(key("name"), "steps")
+    # The id spreads a hot source over its salts even if its rows are alike or cannot be hashed.
+    keyed = rows.select(key("source"), "doc_id", F.struct("*").alias("row"))
+    return lookup_join(keyed, steps, ["key"]).select("row.*", F.col("steps").alias(column))
 
 
-def _rated(docs: DataFrame, mixture: Mixture) -> Column:
+def _rated(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column, str]:
+    """``docs`` with a helper column, the rating of its rows, and the name of that column."""
+    helper = f"steps_{uuid4().hex}"
+    steps = F.coalesce(helper, F.array_repeat(F.lit(0.0), len(mixture.descent.domain_steps)))
     fields = "domain string, domain_posterior double, n_tokens bigint, rate double"
-    return arrow_function(docs.sparkSession, partial(_rate, mixture), fields)(F.struct(*_inputs()))
+    rate = arrow_function(docs.sparkSession, partial(_rate, mixture.model, mixture.descent), fields)
+    rated = rate(F.struct(*_inputs(), steps.alias("steps")))
+    return _with_source_steps(docs, mixture.groups, helper), rated, helper
 
 
-def _rate(mixture: Mixture, rows: pa.StructArray) -> pa.StructArray:
-    described = mixture.model.describe(pa.RecordBatch.from_struct_array(rows))
-    posteriors, source = mixture.memberships(described)
+def _rate(model: DomainModel, descent: Descent, rows: pa.StructArray) -> pa.StructArray:
+    batch = pa.RecordBatch.from_struct_array(rows)
+    described = model.describe(batch)
+    posteriors = _matrix(described["posteriors"], len(model.domains))
     tokens = described["n_tokens"].to_numpy()
     columns = {
-        "domain": pa.array(mixture.model.domains, pa.string()).take(posteriors.argmax(axis=1)),
+        "domain": pa.array(model.domains, pa.string()).take(posteriors.argmax(axis=1)),
         "domain_posterior": posteriors.max(axis=1),
         "n_tokens": tokens,
-        "rate": np.where(tokens > 0, mixture.rates(posteriors, source), 0.0),
+        "rate": np.where(tokens > 0, descent.rates(posteriors, batch["steps"]), 0.0),
     }
     return pa.record_batch(columns).to_struct_array()

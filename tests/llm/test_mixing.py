@@ -1,10 +1,13 @@
 """Mixing by soft memberships."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from eventmill.llm import mixing
 from eventmill.llm.queries import language_mixture
+from eventmill.operators import joins
 from tests.llm.support import ODD_ROWS, document, documents, prose
 from tests.support import records
 
@@ -55,6 +58,33 @@ def test_a_target_out_of_reach_takes_all_there_is(docs):
     assert np.mean([row["rate"] for row in rows if row["source"] == "web"]) < 0.6
 
 
+def test_each_of_many_sources_gets_its_own_target(spark):
+    sources = [*(f"host{n}" for n in range(1500)), *["hot"] * 600, *[None] * 30, *[""] * 5]
+    rows = [document(n, prose(n, 10 + n % 30), source=name) for n, name in enumerate(sources)]
+    docs = documents(spark, rows)
+    available, expected = Counter(), Counter()
+    for row in records(mixing.assign_rates(docs, language_mixture(docs, mixing.Targets()))):
+        available[row["source"]] += row["n_tokens"]
+        expected[row["source"]] += row["n_tokens"] * row["rate"]
+    scale = available.total() / sum(size**0.7 for size in available.values())
+    errors = [abs(expected[name] / (scale * size**0.7) - 1) for name, size in available.items()]
+    assert len(errors) == 1503
+    assert max(errors) < 0.01
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_sources_too_many_to_broadcast_get_the_same_rates(odd_docs, monkeypatch):
+    model = mixing.train_domain_model(odd_docs.selectExpr("doc_id", "text", "lang AS domain"))
+
+    def rates():
+        rated = mixing.assign_rates(odd_docs, mixing.fit_mixture(odd_docs, model, max_passes=2))
+        return [row.rate for row in rated.select("doc_id", "rate").sort("doc_id", "rate").collect()]
+
+    by_broadcast = rates()
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows, limit: False)
+    assert rates() == pytest.approx(by_broadcast)
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     mixture = language_mixture(odd_docs, mixing.Targets())
     rows = records(mixing.assign_rates(odd_docs, mixture))
