@@ -5,12 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. A match must align all ``key_words``; the rarest comes first."""
+    """One wording of a licence. A match must align all ``key_words``; the rarest comes first.
+
+    A passage that is long enough for its coverage to tell it from all others needs no key words.
+    """
 
     license: str
     family: str
     text: str
-    key_words: tuple[str, ...]
+    key_words: tuple[str, ...] = ()
 
 
 # SPDX id, family, and the names that notices use, each with the words that tell it from the others.
@@ -60,7 +63,6 @@ PASSAGES = (
         to whom the Software is furnished to do so, subject to the following conditions: The above
         copyright notice and this permission notice shall be included in all copies or substantial
         portions of the Software.""",
-        ("sublicense",),
     ),
     Template(
         "ISC",
@@ -68,7 +70,6 @@ PASSAGES = (
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
-        ("hereby",),
     ),
     Template(
         "Unlicense",
@@ -113,7 +114,7 @@ def standard_templates() -> list[Template]:
         templates.append(Template(spdx, "copyleft", header, ("gnu", *kind.split(), version)))
     return [
         *templates,
-        Template("BSD-2-Clause", "permissive", BSD_CONDITIONS, ("redistribution",)),
+        Template("BSD-2-Clause", "permissive", BSD_CONDITIONS),
         Template("BSD-3-Clause", "permissive", f"{BSD_CONDITIONS} {BSD_ENDORSEMENT}", ("endorse",)),
     ]
 

@@ -53,6 +53,8 @@ class _Wording(NamedTuple):
     template: Template
     words: list[str]
     key_words: list[str]
+    # The position among ``words`` from which an alignment starts.
+    pin: int
 
 
 def scan_licenses(
@@ -65,18 +67,19 @@ def scan_licenses(
     overlapping ones the one with more aligned words wins, then the better covered, then the earlier
     template. A null, empty or unlicensed text has no matches and a null family.
 
-    Every match holds its template's first key word, so texts without any are not split up.
+    An alignment starts at a cue: a template's first key word or, if it has none, any of so many of
+    its words that no match can lack them all. Texts without a cue are not split up.
     Nothing is shuffled, and repeated rows get equal results.
     Columns of the result's name are replaced and others pass through; an empty table stays empty.
     """
-    by_key_word = defaultdict(list)
+    by_cue = defaultdict(list)
     for template in standard_templates() if templates is None else templates:
-        key_words = words_of(" ".join(template.key_words))
-        wording = _Wording(template, words_of(template.text), key_words)
-        if not wording.key_words or not set(wording.key_words) <= set(wording.words):
+        words, key_words = words_of(template.text), words_of(" ".join(template.key_words))
+        if not words or not set(key_words) <= set(words):
             raise ValueError(f"a template of {template.license} lacks its key words")
-        by_key_word[wording.key_words[0]].append(wording)
-    scan = partial(_scan_batch, dict(by_key_word), min_coverage)
+        for pin in [words.index(key_words[0])] if key_words else _pins(words, min_coverage):
+            by_cue[words[pin]].append(_Wording(template, words, key_words, pin))
+    scan = partial(_scan_batch, dict(by_cue), min_coverage)
     matches = arrow_function(docs.sparkSession, scan, MATCHES_SCHEMA)(whole_text())
     strictest_first = F.lit(list(reversed(FAMILIES)))
     ranked = F.transform(
@@ -126,6 +129,13 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     return chain[::-1]
 
 
+def _pins(words: list[str], min_coverage: float) -> list[int]:
+    """One more position than a match may leave out, those of unique and long words first."""
+    counts, size = Counter(words), len(words)
+    rare_first = sorted(range(size), key=lambda at: (counts[words[at]], -len(words[at])))
+    return [at for lost, at in enumerate(rare_first) if (size - lost) / size >= min_coverage]
+
+
 def _unique(words: Sequence[str], start: int, end: int) -> dict[str, int]:
     counts = Counter(words[start:end])
     return {words[at]: at for at in range(start, end) if counts[words[at]] == 1}
@@ -147,8 +157,8 @@ def _outwards(text: Sequence[str], template: Sequence[str], max_gap: int) -> Ite
 
 
 def _aligned_around(words: list[str], at: int, wording: _Wording) -> list[int]:
-    """The positions in ``words`` that align with a wording whose first key word stands ``at``."""
-    pin, max_gap = wording.words.index(words[at]), max(LEAST_GAP, len(wording.words) // 4)
+    """The positions in ``words`` that align with a wording whose pinned word stands ``at``."""
+    pin, max_gap = wording.pin, max(LEAST_GAP, len(wording.words) // 4)
     head, tail = wording.words[pin::-1], wording.words[pin:]
     before = words[max(0, at + 1 - len(head) - max_gap) : at + 1][::-1]
     after = words[at : at + len(tail) + max_gap]
@@ -156,12 +166,15 @@ def _aligned_around(words: list[str], at: int, wording: _Wording) -> list[int]:
     return sorted(leftwards | {at + step for step, _ in _outwards(after, tail, max_gap)})
 
 
-def _scan(by_key_word: dict[str, list[_Wording]], min_coverage: float, text: str) -> list[tuple]:
+def _scan(by_cue: dict[str, list[_Wording]], min_coverage: float, text: str) -> list[tuple]:
     words, candidates = words_of(text), []
     for at, word in enumerate(words):
-        for wording in by_key_word.get(word, ()):
+        for wording in by_cue.get(word, ()):
             reach = 2 * len(wording.words) + LEAST_GAP
-            if not set(wording.key_words).issubset(words[max(0, at - reach) : at + reach]):
+            near = set(words[max(0, at - reach) : at + reach])
+            if not near.issuperset(wording.key_words):
+                continue
+            if sum(word in near for word in wording.words) / len(wording.words) < min_coverage:
                 continue
             aligned = _aligned_around(words, at, wording)
             coverage = len(aligned) / len(wording.words)
@@ -183,10 +196,10 @@ def _merit(candidate: tuple[list[int], float, Template]) -> tuple:
 
 
 def _scan_batch(
-    by_key_word: dict[str, list[_Wording]], min_coverage: float, texts: pa.Array
+    by_cue: dict[str, list[_Wording]], min_coverage: float, texts: pa.Array
 ) -> pa.Array:
-    cues = [*by_key_word, *(odd for odd, usual in SPELLINGS.items() if usual in by_key_word)]
+    cues = [*by_cue, *(odd for odd, usual in SPELLINGS.items() if usual in by_cue)]
     any_cue = f"(^|[^a-z])({'|'.join(map(re.escape, cues))})([^a-z]|$)"
     cued = pc.if_else(pc.match_substring_regex(texts, any_cue, ignore_case=True), texts, None)
-    matches = [_scan(by_key_word, min_coverage, text) if text else [] for text in cued.to_pylist()]
+    matches = [_scan(by_cue, min_coverage, text) if text else [] for text in cued.to_pylist()]
     return pa.array(matches, pa.list_(MATCH_TYPE))

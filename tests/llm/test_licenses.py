@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from eventmill.llm.license_templates import PASSAGES, Template, standard_templates
+from eventmill.llm.license_templates import BSD_CONDITIONS, PASSAGES, Template, standard_templates
 from eventmill.llm.licenses import align, longest_increasing, scan_licenses
 from eventmill.llm.queries import document_licenses
 from tests.llm.support import LONG_TEXT, ODD_ROWS, by_id, numbered, prose
@@ -71,6 +71,18 @@ def test_edited_and_repeated_notices_are_found_but_stray_words_are_not(spark):
     assert families == {0: "permissive", 1: "proprietary", 2: None}
 
 
+def test_no_single_word_decides_whether_a_long_passage_is_found(spark):
+    # The altered licence paragraphs are made up for this test.
+    passages = {"MIT": PASSAGES[0].text, "ISC": PASSAGES[1].text, "BSD-2-Clause": BSD_CONDITIONS}
+    spellings = ("sub license", "sub-license", "sublicence")
+    cases = [("MIT", passages["MIT"].replace("sublicense", odd)) for odd in spellings]
+    for name, text in passages.items():
+        words = text.split()
+        cases += [(name, " ".join(words[:at] + words[at + 1 :])) for at in range(len(words))]
+    found = found_in(spark, [f"{prose(1)} {text} {prose(2)}" for _, text in cases])
+    assert [[match["license"] for match in one] for one in found] == [[name] for name, _ in cases]
+
+
 def test_the_query_finds_exactly_the_stated_licences(spark, typical_data, corpus):
     phrases = {
         "Apache-2.0": "Licensed under the Apache License, Version 2.0",
