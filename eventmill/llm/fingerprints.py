@@ -29,7 +29,7 @@ class Winnowing:
     """The length of a hashed run of tokens, and how many consecutive hashes compete."""
 
     gram: int = 5
-    window: int = 8
+    window: int = 6
 
     def __post_init__(self):
         if not (1 <= self.gram < 64 and self.window >= 3):
@@ -47,7 +47,8 @@ def fingerprint(
     """Replace each whole ``text`` by its ``marks``: ``(position, hash)``, in tokens from 0.
 
     Case and the amount of white space do not matter, and equal texts get equal marks. A null or
-    blank text has none; one that is too short for a window has exactly one. Other columns are kept.
+    blank text has none; one that is too short for a window has exactly one: the least of its
+    grams, or a hash of the whole text if it is shorter than a gram. Other columns are kept.
     Rows that repeat both ``keys`` and text become one; different texts stay apart, also under a
     null key. Texts are never shuffled, and neither are the marks if ``docs`` is already partitioned
     by some of the keys. An empty table stays empty.
@@ -65,9 +66,12 @@ def fingerprint(
     start, hashes = F.col("start"), [F.col(f"hash_{n}") for n in range(winnowing.window + 1)]
     leaving, *staying, entering = hashes
     windows = _windows(texts, winnowing).withColumn("staying", F.least(*staying))
-    windows = windows.withColumn("least", F.least("staying", entering))
+    # Grams that reach into the padding do not compete, unless the text has no other.
+    grams = F.col("values")[0] - winnowing.gram + 1
+    competing = [hashes[1], *(F.when(grams >= n, hashes[n]) for n in range(2, len(hashes)))]
+    windows = windows.withColumn("least", F.least(*competing))
     is_new = (start == 0) | (entering <= F.col("staying")) | (leaving < F.col("staying"))
-    from_right = F.array_position(F.array(*reversed(hashes[1:])), F.col("least")).cast("int")
+    from_right = F.array_position(F.array(*reversed(competing)), F.col("least")).cast("int")
     mark = F.struct(
         (start + winnowing.window - from_right).alias("position"), F.col("least").alias("hash")
     )

@@ -3,6 +3,7 @@
 from functools import reduce
 from operator import xor
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,25 @@ def test_a_shared_passage_of_the_guaranteed_length_is_found_where_it_lies(spark)
         assert any(mark in marks[first + 1] for mark in moved)
 
 
+def test_ten_shared_words_leave_a_shared_mark(spark):
+    texts = [
+        f"{prose(f'before{side}{n}')} {prose(n, 10)} {prose(f'after{side}{n}')}"
+        for n in range(100)
+        for side in "ab"
+    ]
+    marked = fingerprint(numbered(spark, texts))
+    hashes = by_id(marked.withColumn("hashes", F.col("marks.hash")), "hashes")
+    assert all(set(hashes[first]) & set(hashes[first + 1]) for first in range(0, len(texts), 2))
+
+
+def test_a_text_too_short_for_a_window_is_marked_by_its_least_gram(spark):
+    texts = [prose(seed, 5 + seed % 5) for seed in range(50)]
+    marks = by_id(fingerprint(numbered(spark, texts)), "marks")
+    for number, text in enumerate(texts):
+        all_grams = SimpleNamespace(gram=5, window=len(text.split()) - 4)
+        assert marks[number] == plain_marks(text, all_grams)
+
+
 def test_resemblance_is_the_jaccard_similarity_of_the_hashes(spark):
     def marks(*hashes):
         values = F.lit(list(hashes)).cast("array<bigint>")
