@@ -3,7 +3,8 @@
 After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join". A tree sends every
 document down the branches named by minwise tokens that each node picks at random. Similar sets
 tend to stay together, small nodes are compared exhaustively, and independent trees bring the
-recall up to a target.
+recall up to a target. Every level may split a pair, so documents that had to descend far are
+searched again, with new signatures and trees, as often as the depth reached demands.
 
 Only the groups are wanted, so pairs already known to share a group are never compared. That keeps
 a group of a million near copies linear: a node counts as small once few of its members lie outside
@@ -11,7 +12,7 @@ its largest group, and it is compared in tiles of bounded size that emit one lin
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -40,6 +41,8 @@ from eventmill.llm.words import GOLDEN, mix, utf8
 LEVELS_PER_PASS = 3
 # These trees go one pass ahead. They find most groups, which the other trees can then skip.
 SCOUT_TREES = 2
+# Every search takes this many passes. The members of nodes that are still large then are its crowd.
+LEAST_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -47,9 +50,9 @@ class ChosenPath:
     """Settings of the join.
 
     Sets are linked if their intersection is at least ``percent`` of their union. ``recall`` is the
-    chance to find a pair exactly at that limit if it has to descend ``recall_depth`` levels; pairs
-    that are more alike, or that reach a small node sooner as nearly all do, fare better. A task
-    compares about twice ``leaf_size`` documents at a time.
+    chance to find a pair exactly at that limit, however far it has to descend; pairs that are more
+    alike fare better. One search has the trees for ``recall_depth`` levels and is repeated if it
+    goes deeper. A task compares about twice ``leaf_size`` documents at a time.
     """
 
     shingle_words: int = 5
@@ -72,12 +75,8 @@ class ChosenPath:
 
     @property
     def trees(self) -> int:
-        """How many independent trees reach ``recall``."""
-        extra, tokens = math.modf(self.branching)
-        missed = 0.0
-        for _ in range(self.recall_depth):
-            branch_fails = 1 - self.percent / 100 * (1 - missed)
-            missed = branch_fails**tokens * (1 - extra + extra * branch_fails)
+        """How many trees one search has."""
+        missed = self._split(self.percent / 100, self.recall_depth)
         return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
 
     @property
@@ -87,6 +86,29 @@ class ChosenPath:
         deviation = math.sqrt(SIGNATURE_TOKENS * share * (1 - share))
         return math.floor(SIGNATURE_TOKENS * share - 5 * deviation)
 
+    def missed(self, passes: int) -> float:
+        """The chance that all trees of a search split a pair at the limit within ``passes``.
+
+        The trees draw on one signature, so they are independent only given how much of it agrees.
+        """
+        share, scouts, chance = self.percent / 100, min(SCOUT_TREES, self.trees), 0.0
+        for equal in range(SIGNATURE_TOKENS + 1):
+            unequal, agreement = SIGNATURE_TOKENS - equal, equal / SIGNATURE_TOKENS
+            odds = math.comb(SIGNATURE_TOKENS, equal) * share**equal * (1 - share) ** unequal
+            ahead = self._split(agreement, passes * LEVELS_PER_PASS)
+            behind = self._split(agreement, (passes - 1) * LEVELS_PER_PASS)
+            chance += odds * ahead**scouts * behind ** (self.trees - scouts)
+        return chance
+
+    def _split(self, agreement: float, depth: int) -> float:
+        """The chance that two signatures share no node at ``depth`` of one tree."""
+        extra, tokens = math.modf(self.branching)
+        missed = 0.0
+        for _ in range(depth):
+            branch_fails = 1 - agreement * (1 - missed)
+            missed = branch_fails**tokens * (1 - extra + extra * branch_fails)
+        return missed
+
 
 def near_duplicate_groups(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
@@ -119,13 +141,7 @@ def _groups(docs: DataFrame, settings: ChosenPath, scratch: Scratch) -> DataFram
     """The group of every row. Only the two tables that the result reads stay in ``scratch``."""
     search = Scratch(docs.sparkSession, "chosen-path")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    signed = scratch.store(
-        map_batches(
-            texts,
-            partial(_sign, settings),
-            "doc_id bigint, n_shingles bigint, digest binary, signature binary",
-        )
-    )
+    signed = scratch.store(_signed(texts, settings))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     # Equal sets shrink to one before the shuffle, however many copies there are.
     distinct = search.store(
@@ -149,7 +165,39 @@ def _groups(docs: DataFrame, settings: ChosenPath, scratch: Scratch) -> DataFram
 def _search(
     signatures: DataFrame, texts: DataFrame, settings: ChosenPath, scratch: Scratch
 ) -> DataFrame:
-    """Walk all trees down to their small nodes and return the ``(id, label)`` of linked sets."""
+    """Search until ``recall`` is reached and return the ``(id, label)`` of linked sets.
+
+    A pair that the first passes neither split nor compare lies in the crowd, so only the crowd is
+    searched again. Those passes get half of the allowed misses and all searches together the rest.
+    If the first passes alone lose more than their half, all documents are searched again.
+    """
+    allowed = (1 - settings.recall) / 2
+    labels = signatures.select("id", F.col("id").alias("label")).limit(0)
+    labels, crowd, missed = _walk(signatures, texts, labels, settings, scratch)
+    if missed > allowed:
+        again = crowd if settings.missed(LEAST_PASSES) <= allowed else signatures.select("id")
+        texts = scratch.store(filter_by_keys(texts, again))
+    while missed > allowed:
+        settings = replace(settings, seed=settings.seed + 1)
+        signed = _signed(texts, settings).where("n_shingles > 0")
+        signatures = scratch.store(signed.selectExpr("doc_id AS id", "signature").distinct())
+        labels, crowd, missed_again = _walk(signatures, texts, labels, settings, scratch)
+        scratch.release(signatures, crowd)
+        missed *= missed_again
+    return labels
+
+
+def _walk(
+    signatures: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
+    settings: ChosenPath,
+    scratch: Scratch,
+) -> tuple[DataFrame, DataFrame, float]:
+    """Walk all trees down to their small nodes.
+
+    Returns ``labels`` with the new links, the ids of the crowd, and the chance of a missed pair.
+    """
     roots = signatures.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(settings.trees))))
     nodes = _descend(roots.withColumn("node", F.xxhash64(F.lit(settings.seed), "tree")), settings)
     # Most documents are alone in all their nodes by now. Their texts are not read again.
@@ -161,18 +209,21 @@ def _search(
 
     scouting = F.col("tree") <= SCOUT_TREES
     frontier, waiting = (members.where(which).drop("tree") for which in (scouting, ~scouting))
-    labels = members.select("id", F.col("id").alias("label")).limit(0)
-    while waiting is not None or not frontier.isEmpty():
+    passes = 0
+    while passes < LEAST_PASSES or not frontier.isEmpty():
+        passes += 1
         mixed = _mixed_nodes(frontier, labels, settings, scratch)
         links = _compare(_tiles(mixed, settings), signatures, texts, settings, scratch)
         if not links.isEmpty():
             labels = connected_components(labels.union(links), scratch)
+        if passes == LEAST_PASSES:
+            crowd = scratch.store(mixed.where("NOT small").select("id").distinct())
         large = mixed.where("NOT small").select("node", "id").join(signatures, "id")
         children = scratch.store(_descend(large, settings).select("node", "id"))
         scratch.release(frontier, mixed, links)
         frontier, waiting = children if waiting is None else children.union(waiting), None
-    scratch.release(frontier, texts, signatures)
-    return labels
+    scratch.release(frontier, members, texts, signatures)
+    return labels, crowd, settings.missed(passes)
 
 
 def _descend(members: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -253,6 +304,11 @@ def _compare(
     return links
 
 
+def _signed(texts: DataFrame, settings: ChosenPath) -> DataFrame:
+    schema = "doc_id bigint, n_shingles bigint, digest binary, signature binary"
+    return map_batches(texts, partial(_sign, settings), schema)
+
+
 def _sign(settings: ChosenPath, batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = ShingleSets.of(batch["text"], settings.shingle_words)
     return pa.record_batch(

@@ -59,6 +59,18 @@ def test_crowded_nodes_chains_and_pairs_exactly_at_the_limit(spark):
     assert tuples(groups) == all_pairs_groups(dict(enumerate(texts)), 5)
 
 
+def test_a_pair_at_the_limit_is_found_in_a_crowd_that_shares_a_passage(spark):
+    def text(name, own_words):
+        own = (f"{name}-{word}" for word in range(own_words))
+        return " ".join([*(f"shared{word}" for word in range(44)), *own])
+
+    # The passage has 40 shingles, so only the pair reaches 0.8. The first trees all split it.
+    crowd = [text(f"crowd{n}", 10) for n in range(120)]
+    pair = [text(f"pair{n}", 5) for n in (397, 2232)]
+    groups = near_duplicate_groups(numbered(spark, [*crowd, *pair]), ChosenPath(leaf_size=16))
+    assert by_id(groups.where("NOT kept"), "component_id") == {121: 120}
+
+
 def test_components_of_long_chains_and_large_stars(spark):
     shuffled = Random(0).sample(range(100, 160), 60)
     links = [*pairwise(range(60)), *pairwise(shuffled), *((999, leaf) for leaf in range(200, 900))]
