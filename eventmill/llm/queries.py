@@ -60,7 +60,10 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts by kind, a digest of the rules' spans, and all spans."""
+    """Each document's secrets: counts by kind, a digest of the rules' spans, and all spans.
+
+    A rule's span is its whole match, so that of an assignment includes the name.
+    """
     docs = load(spark, data_dir, "documents")
 
     def count(kind: str) -> Column:
@@ -68,7 +71,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(found).cast("bigint").alias(f"n_{kind}")
 
     by_rules = F.filter("secrets", lambda span: span["kind"] != CANDIDATES.kind)
-    return find_secrets(docs, secret_scanner(docs)).select(
+    return find_secrets(docs, secret_scanner(docs), whole_matches=True).select(
         "doc_id",
         *(count(rule.kind) for rule in RULES),
         F.sha2(_spans_text(by_rules, "kind"), 256).alias("base_sha256"),

@@ -28,6 +28,10 @@ class Rule:
     group: int = 0
     least_length: int = 1
 
+    def is_long_enough(self, value: Column) -> Column:
+        """Whether the ``group`` of a match counts as a secret."""
+        return F.length(value) >= self.least_length
+
 
 # A value assigned to a telling name, a cloud access key id, and a long run of hexadecimal digits.
 RULES = (
@@ -54,19 +58,18 @@ class SecretScanner:
     least_score: float = 12.0
     score_per_character: float = 0.45
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, whole_matches: bool = False) -> Column:
         """``(kind, start, end)`` of every secret, by start and then in the order of ``KINDS``.
 
         Positions are code points from 0, and the end is exclusive. Spans of different rules may
-        overlap; a random token that lies within a rule's span is not reported again.
+        overlap; a random token that lies within a rule's span is not reported again. With
+        ``whole_matches`` the span of an assignment starts at its name instead of at its value.
         """
-        return bind(whole_text(text), lambda whole: bind(self._all_spans(whole), _named_spans))
+        found = bind(whole_text(text), lambda whole: self._all_spans(whole, whole_matches))
+        return bind(found, _named_spans)
 
-    def _all_spans(self, text: Column) -> Column:
-        found = [
-            _matches(text, rule, lambda value, least=rule.least_length: F.length(value) >= least)
-            for rule in RULES
-        ]
+    def _all_spans(self, text: Column, whole_matches: bool) -> Column:
+        found = [_matches(text, rule, rule.is_long_enough, whole_matches) for rule in RULES]
         return F.sort_array(F.concat(*found, _matches(text, CANDIDATES, self._is_random)))
 
     def _is_random(self, token: Column) -> Column:
@@ -74,13 +77,13 @@ class SecretScanner:
         return self.model.score(token) >= needed
 
 
-def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
+def find_secrets(docs: DataFrame, scanner: SecretScanner, whole_matches: bool = False) -> DataFrame:
     """Add the spans of the ``secrets`` in each whole ``text``; a null or empty text has none.
 
     Repeated rows get equal spans, in the order that ``SecretScanner.spans`` states.
     Columns of the result's name are replaced and others pass through; an empty table stays empty.
     """
-    return docs.withColumn("secrets", scanner.spans("text"))
+    return docs.withColumn("secrets", scanner.spans("text", whole_matches))
 
 
 def redact_secrets(
@@ -131,7 +134,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return F.concat(F.array(F.lit(0)), F.flatten(bind(bind(values, blocks_of), carried)))
 
 
-def _matches(text: Column, rule: Rule, accept: Callable[[Column], Column]) -> Column:
+def _matches(
+    text: Column, rule: Rule, accept: Callable[[Column], Column], whole_matches: bool = False
+) -> Column:
     """The spans of the leftmost non-overlapping matches of ``rule`` whose value is accepted."""
 
     def located(lengths: Column) -> Column:
@@ -140,10 +145,13 @@ def _matches(text: Column, rule: Rule, accept: Callable[[Column], Column]) -> Co
         strides = F.zip_with(
             F.split(text, rule.pattern), whole, lambda gap, match: F.length(gap) + F.length(match)
         )
+        widened = F.zip_with(
+            lengths, whole, lambda length, match: F.when(length.isNotNull(), F.length(match))
+        )
         spans = bind(
             running(F.array_compact(strides), operator.add),
             lambda ends: F.transform(
-                lengths,
+                widened if whole_matches and rule.group else lengths,
                 lambda length, n: F.struct(
                     (ends[n + 1] - length).alias("start"),
                     F.lit(KINDS.index(rule.kind)).alias("rank"),
