@@ -3,8 +3,9 @@
 After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join". A tree sends every
 document down the branches named by minwise tokens that each node picks at random. Similar sets
 tend to stay together, small nodes are compared exhaustively, and independent trees bring the
-recall up to a target. Every level may split a pair, so documents that had to descend far are
-searched again, with new signatures and trees, as often as the depth reached demands.
+recall up to a target. Texts that share a long passage hardly separate, while their paths double
+every few levels. So nodes that stay large are finished by an exact filter (``prefixes``). What even
+that leaves crowded descends to any depth, with new signatures and trees as often as that demands.
 
 Only the groups are wanted, so pairs already known to share a group are never compared. That keeps
 a group of a million near copies linear: a node counts as small once few of its members lie outside
@@ -14,6 +15,7 @@ its largest group, and it is compared in tiles of bounded size that emit one lin
 import math
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from eventmill.llm.components import (
     smallest_reached,
     with_labels,
 )
+from eventmill.llm.prefixes import prefix_nodes
 from eventmill.llm.runtime import (
     Scratch,
     filter_by_keys,
@@ -35,7 +38,7 @@ from eventmill.llm.runtime import (
     uniform,
 )
 from eventmill.llm.shingles import SIGNATURE_TOKENS, TOKEN_TYPE, ShingleSets
-from eventmill.llm.words import GOLDEN, mix, utf8
+from eventmill.llm.words import GOLDEN, lists, mix, utf8
 
 # Documents descend this many levels between two counts of the nodes.
 LEVELS_PER_PASS = 3
@@ -167,16 +170,23 @@ def _search(
 ) -> DataFrame:
     """Search until ``recall`` is reached and return the ``(id, label)`` of linked sets.
 
-    A pair that the first passes neither split nor compare lies in the crowd, so only the crowd is
-    searched again. Those passes get half of the allowed misses and all searches together the rest.
-    If the first passes alone lose more than their half, all documents are searched again.
+    A pair that the first passes neither split nor compare lies in the crowd, which is settled by
+    its rarest shingles. Only what stays crowded even then is walked to any depth, and repeatedly.
+    The first passes get half of the allowed misses and those walks together the rest. If the first
+    passes alone lose more than their half, all documents are walked again.
     """
     allowed = (1 - settings.recall) / 2
     labels = signatures.select("id", F.col("id").alias("label")).limit(0)
-    labels, crowd, missed = _walk(signatures, texts, labels, settings, scratch)
+    labels, crowd, missed = _walk(signatures, texts, labels, settings, scratch, LEAST_PASSES)
     if missed > allowed:
-        again = crowd if settings.missed(LEAST_PASSES) <= allowed else signatures.select("id")
-        texts = scratch.store(filter_by_keys(texts, again))
+        crowd = signatures.select("id")
+    elif not crowd.isEmpty():
+        signatures = scratch.store(filter_by_keys(signatures, crowd))
+        texts = scratch.store(filter_by_keys(texts, crowd).distinct())
+        labels, crowd = _settle(signatures, texts, labels, settings, scratch)
+    if crowd.isEmpty():
+        return labels
+    texts, missed = scratch.store(filter_by_keys(texts, crowd)), 1.0
     while missed > allowed:
         settings = replace(settings, seed=settings.seed + 1)
         signed = _signed(texts, settings).where("n_shingles > 0")
@@ -187,16 +197,39 @@ def _search(
     return labels
 
 
+def _settle(
+    signatures: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
+    settings: ChosenPath,
+    scratch: Scratch,
+) -> tuple[DataFrame, DataFrame]:
+    """Compare a crowd in the nodes of its rarest shingles, which split no pair that is linked.
+
+    Returns ``labels`` with the new links, and the ids in nodes that stay large although their near
+    copies have been joined up.
+    """
+    schema = "id bigint, digest binary, shingles array<bigint>"
+    sets = map_batches(texts, partial(_shingle, settings), schema)
+    frontier = prefix_nodes(sets, settings.percent, scratch)
+    for _ in range(LEAST_PASSES):
+        if not frontier.isEmpty():
+            labels, frontier = _visit(frontier, signatures, texts, labels, settings, scratch)
+    return labels, _ids_in(frontier, scratch)
+
+
 def _walk(
     signatures: DataFrame,
     texts: DataFrame,
     labels: DataFrame,
     settings: ChosenPath,
     scratch: Scratch,
+    most_passes: int | None = None,
 ) -> tuple[DataFrame, DataFrame, float]:
-    """Walk all trees down to their small nodes.
+    """Walk all trees down to their small nodes, or for ``most_passes``.
 
-    Returns ``labels`` with the new links, the ids of the crowd, and the chance of a missed pair.
+    Returns ``labels`` with the new links, the ids in the nodes that are still large, and the chance
+    that a pair was split on the way.
     """
     roots = signatures.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(settings.trees))))
     nodes = _descend(roots.withColumn("node", F.xxhash64(F.lit(settings.seed), "tree")), settings)
@@ -209,21 +242,41 @@ def _walk(
 
     scouting = F.col("tree") <= SCOUT_TREES
     frontier, waiting = (members.where(which).drop("tree") for which in (scouting, ~scouting))
-    passes = 0
-    while passes < LEAST_PASSES or not frontier.isEmpty():
-        passes += 1
-        mixed = _mixed_nodes(frontier, labels, settings, scratch)
-        links = _compare(_tiles(mixed, settings), signatures, texts, settings, scratch)
-        if not links.isEmpty():
-            labels = connected_components(labels.union(links), scratch)
-        if passes == LEAST_PASSES:
-            crowd = scratch.store(mixed.where("NOT small").select("id").distinct())
-        large = mixed.where("NOT small").select("node", "id").join(signatures, "id")
-        children = scratch.store(_descend(large, settings).select("node", "id"))
-        scratch.release(frontier, mixed, links)
+    for passes in count(1):
+        labels, large = _visit(frontier, signatures, texts, labels, settings, scratch)
+        if passes == most_passes or (passes >= LEAST_PASSES and large.isEmpty()):
+            break
+        children = _descend(large.join(signatures, "id"), settings)
+        children = scratch.store(children.select("node", "id"))
+        scratch.release(large)
         frontier, waiting = children if waiting is None else children.union(waiting), None
-    scratch.release(frontier, members, texts, signatures)
-    return labels, crowd, settings.missed(passes)
+    scratch.release(members, texts, signatures)
+    return labels, _ids_in(large, scratch), settings.missed(passes)
+
+
+def _visit(
+    frontier: DataFrame,
+    signatures: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
+    settings: ChosenPath,
+    scratch: Scratch,
+) -> tuple[DataFrame, DataFrame]:
+    """Compare within nodes. Returns ``labels`` with the new links, and the rows of large nodes."""
+    mixed = _mixed_nodes(frontier, labels, settings, scratch)
+    links = _compare(_tiles(mixed, settings), signatures, texts, settings, scratch)
+    if not links.isEmpty():
+        labels = connected_components(labels.union(links), scratch)
+    large = scratch.store(mixed.where("NOT small").select("node", "id"))
+    scratch.release(frontier, mixed, links)
+    return labels, large
+
+
+def _ids_in(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace stored ``(node, id)`` rows by their distinct ids."""
+    ids = scratch.store(nodes.select("id").distinct())
+    scratch.release(nodes)
+    return ids
 
 
 def _descend(members: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -317,6 +370,14 @@ def _sign(settings: ChosenPath, batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _shingle(settings: ChosenPath, batch: pa.RecordBatch) -> pa.RecordBatch:
+    sets = ShingleSets.of(batch["text"], settings.shingle_words)
+    return pa.record_batch(
+        [batch["id"], sets.digests(), lists(sets.offsets, sets.hashes.view(np.int64))],
+        names=["id", "digest", "shingles"],
+    )
+
+
 def _screen(settings: ChosenPath, batch: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
     """Cut tiles down to blocks of members that hang together by alike signatures.
 

@@ -6,8 +6,10 @@ from random import Random
 
 import pytest
 
+from eventmill.llm import near_duplicates
 from eventmill.llm.components import connected_components
 from eventmill.llm.near_duplicates import ChosenPath, drop_near_duplicates, near_duplicate_groups
+from eventmill.llm.prefixes import prefix_nodes
 from eventmill.llm.queries import near_duplicate_documents
 from eventmill.llm.runtime import Scratch
 from tests.llm.support import LONG_TEXT, by_id, components, numbered, prose
@@ -71,6 +73,42 @@ def test_a_pair_at_the_limit_is_found_in_a_crowd_that_shares_a_passage(spark):
     assert by_id(groups.where("NOT kept"), "component_id") == {121: 120}
 
 
+def test_a_crowd_that_shares_a_passage_is_not_dealt_out_over_and_over(spark, monkeypatch):
+    tiles, dealt = near_duplicates._tiles, []
+
+    def counted_tiles(mixed, settings):
+        dealt.append(tiles(mixed, settings).count())
+        assert sum(dealt) < 30 * len(texts)
+        return tiles(mixed, settings)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    passage = " ".join(f"shared{word}" for word in range(104))
+    own_words = [20] * 200 + [12, 13]
+    texts = [passage + "".join(f" {n}-{at}" for at in range(k)) for n, k in enumerate(own_words)]
+    groups = near_duplicate_groups(numbered(spark, texts), ChosenPath(leaf_size=16))
+    assert by_id(groups.where("NOT kept"), "component_id") == {201: 200}
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_sets_that_are_alike_share_a_prefix_node(spark, percent):
+    sets = [set(Random(seed).sample(range(-6, 6), 1 + seed % 11)) for seed in range(300)]
+    sets = [held | {100 + n} if n % 3 == 0 else held for n, held in enumerate(sets)]
+    rows = [(n // 2, bytes([n % 2]), sorted(held)) for n, held in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id long, digest binary, shingles array<long>")
+    nodes = set(tuples(prefix_nodes(table, percent, Scratch(spark, "test"))))
+    for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
+        if 100 * len(ours & theirs) >= percent * len(ours | theirs):
+            assert any({(node, one // 2), (node, other // 2)} <= nodes for node in ours & theirs)
+
+
+def test_a_crowd_without_rare_shingles_is_walked_further(spark):
+    words = [f"word{n}" for n in range(16)]
+    texts = [" ".join(Random(seed).sample(words, 9)) for seed in range(100)]
+    settings = ChosenPath(shingle_words=1, leaf_size=24)
+    groups = near_duplicate_groups(numbered(spark, texts), settings)
+    assert tuples(groups) == all_pairs_groups(dict(enumerate(texts)), 1)
+
+
 def test_components_of_long_chains_and_large_stars(spark):
     shuffled = Random(0).sample(range(100, 160), 60)
     links = [*pairwise(range(60)), *pairwise(shuffled), *((999, leaf) for leaf in range(200, 900))]
