@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from eventmill.ingest import backlog
 from eventmill.ingest.decode import decode_json
 from eventmill.ingest.id_filter import IdIndex
 from eventmill.ingest.merge import insert_new_events
@@ -44,6 +45,33 @@ def test_a_retry_is_caught_whatever_the_state_of_the_index(spark, workspace):
     assert after_merging("a", "d") == "abcd"
 
 
+def test_a_backlog_is_looked_up_by_stretches_and_no_retry_slips_by(spark, workspace, monkeypatch):
+    stored_ids, lookups = IdIndex.stored_ids, []
+
+    def counted_lookup(index, incoming):
+        lookups.append(incoming)
+        return stored_ids(index, incoming)
+
+    monkeypatch.setattr(IdIndex, "stored_ids", counted_lookup)
+    monkeypatch.setattr(backlog, "BATCHES_PER_STRETCH", 4)
+    rows = [(0, n, at(seconds=n), payload(name)) for n, name in enumerate("acdcdebcfeaf")]
+    messages = frame(spark, "topic_messages", [*rows, (0, 12, None, payload("z"))])
+    silver = workspace.store("silver", frame(spark, "silver_events", list(map(event, "abz"))))
+    index = backlog.BacklogIndex(silver, lambda: messages, decode_json, workspace.state("ids"), 2)
+    index.rebuild()
+
+    def after_merging(first):
+        batch = decode_json(messages.where(F.col("msg_offset").between(first, first + 1)))
+        insert_new_events(batch, silver, workspace.table("quarantine"), index=index)
+        return "".join(name for (name,) in tuples(silver.read(), "event_id"))
+
+    merged = [after_merging(first) for first in range(0, 12, 2)]
+    assert merged == ["abcz", "abcdz", "abcdez", "abcdez", "abcdefz", "abcdefz"]
+    assert len(lookups) == 2
+    silver.replace(silver.read().where("event_id != 'a'"))
+    assert [after_merging(10), after_merging(12)] == ["abcdefz", "abcdefz"]
+
+
 def test_a_repair_can_be_retried_and_repeated(spark, workspace, monkeypatch):
     later = event("e", "b", ingested=at(hours=1))
     rows = [event("e"), event("e"), later, event("f", None), event(None)]
