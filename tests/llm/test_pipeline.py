@@ -3,8 +3,9 @@
 import pyarrow as pa
 
 import corpus_pipeline
+from eventmill.llm import near_duplicates
 from eventmill.llm.bpe import Vocabulary
-from tests.llm.support import by_id, document, documents, prose
+from tests.llm.support import by_id, document, documents, numbered, prose
 from tests.llm.test_bpe import tokenizer_path
 
 
@@ -45,3 +46,19 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path, od
 def test_an_empty_corpus_runs_through(spark, tmp_path, no_docs):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_deduplication_sends_texts_with_a_common_passage_to_few_tiles(spark, monkeypatch):
+    map_groups, sent = near_duplicates.map_groups, []
+
+    def counted_groups(rows, *arguments):
+        sent.append(rows.count())
+        assert sum(sent) < 60 * len(texts)
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counted_groups)
+    passage = " ".join(f"shared{word}" for word in range(104))
+    own_words = [20] * 800 + [12, 13]
+    texts = [passage + "".join(f" {n}-{at}" for at in range(k)) for n, k in enumerate(own_words)]
+    kept = corpus_pipeline.deduplicate(spark, numbered(spark, texts), "")
+    assert sorted(row["doc_id"] for row in kept.collect()) == list(range(801))
