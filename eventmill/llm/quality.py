@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 
 from eventmill.llm.linear import HashedClassifier, fit_classifier
 from eventmill.llm.runtime import arrow_function, whole_text
-from eventmill.llm.words import Words, classify, code_points, lists, mix, previous, segment_sums
+from eventmill.llm.words import (
+    Words,
+    classify,
+    code_points,
+    lists,
+    mix,
+    piecewise,
+    previous,
+    segment_sums,
+)
 
 GOOD, JUNK = 1, -1
 
@@ -117,8 +126,11 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """For each text the probability that it is good; 0 if it has no words."""
+        return pa.array(piecewise(self._scores, texts))
+
+    def _scores(self, texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
-        return pa.array(np.where(words.counts > 0, self.scorer.posteriors(words)[:, 0], 0.0))
+        return np.where(words.counts > 0, self.scorer.posteriors(words)[:, 0], 0.0)
 
 
 def train_quality_model(
@@ -166,10 +178,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 def cast_votes(labellers: Sequence[Labeller], texts: pa.Array) -> np.ndarray:
     """For each text and labeller ``GOOD``, ``JUNK`` or 0."""
-    words = Words.of(texts)
-    flaws, has_words = Flaws.of(words), words.counts > 0
-    votes = [labeller.vote * (labeller.applies(flaws) & has_words) for labeller in labellers]
-    return np.column_stack(votes).astype(np.int8)
+    return piecewise(partial(_votes, labellers), texts)
 
 
 def word_flaws(words: Words) -> np.ndarray:
@@ -212,6 +221,13 @@ def _features(words: Words) -> list[np.ndarray]:
     return [words.folded_hashes, flaws, shapes * FLAW_SETS + previous(shapes, words.offsets)]
 
 
+def _votes(labellers: Sequence[Labeller], texts: pa.Array) -> np.ndarray:
+    words = Words.of(texts)
+    flaws, has_words = Flaws.of(words), words.counts > 0
+    votes = [labeller.vote * (labeller.applies(flaws) & has_words) for labeller in labellers]
+    return np.column_stack(votes).astype(np.int8)
+
+
 def _vote_lists(labellers: Sequence[Labeller], texts: pa.Array) -> pa.Array:
     return lists(np.arange(len(texts) + 1) * len(labellers), cast_votes(labellers, texts).ravel())
 

@@ -4,6 +4,7 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from xxhash import xxh3_64_intdigest
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# The arrays that describe the words of a text take some fifteen times its bytes.
+PIECE_BYTES = 2**18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -42,6 +45,16 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def piecewise(function: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
+    """The rows that ``function`` gives for ``texts``, from about ``PIECE_BYTES`` at a time.
+
+    No text is cut: a piece holds all those that start within the same stretch of bytes.
+    """
+    stretches = utf8(texts)[1][:-1] // PIECE_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(stretches)) + 1).tolist(), len(texts)]
+    return np.concatenate([function(texts[start:end]) for start, end in pairwise(bounds)])
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts end to end, and the offsets between the texts."""
     points = np.frombuffer(utf8(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
