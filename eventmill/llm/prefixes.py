@@ -3,35 +3,82 @@
 After Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection".
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmill.llm.runtime import Scratch
+from eventmill.llm.runtime import Scratch, map_batches
+from eventmill.llm.words import lists
 from eventmill.operators.joins import lookup_join
 
 
-def prefix_nodes(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def prefix_nodes(
+    sets: DataFrame, percent: int, scratch: Scratch, most_listed: int = 2**16
+) -> DataFrame:
     """Stored ``(node, id)`` rows in which any two sets that are ``percent`` alike share a node.
 
     ``sets`` has one row per ``id`` and ``digest``, with its distinct ``shingles``. Two sets meet in
     the node of their rarest common shingle, so they share at most that one and the commoner ones. A
     set stays out of a node if those are too few for it, even beside the node's smallest set. Texts
     that add enough of their own to a shared passage thus enter no node of that passage at all.
+
+    Tasks rank the ``most_listed`` commonest shingles from a list, so that a passage is not joined
+    and sorted once for every text that holds it. All rarer shingles get their rank from a join. The
+    list only saves work: the nodes are the same with any list or none.
     """
     sets = scratch.store(sets.withColumn("size", F.size("shingles").cast("bigint")))
-    held = sets.select("id", "digest", "size", F.explode("shingles").alias("node"))
+    held = sets.select(F.explode("shingles").alias("node"))
     counts = scratch.store(held.groupBy("node").count().where("count > 1").toDF("node", "holders"))
+    listed = counts.orderBy(F.desc("holders"), "node").limit(most_listed).toArrow()["node"]
+    ranked = scratch.store(
+        map_batches(
+            sets,
+            partial(_rank_listed, listed.combine_chunks(), percent),
+            "id bigint, digest binary, size bigint, n_listed bigint, "
+            "prefix array<struct<node bigint, most_overlap bigint>>, unlisted array<bigint>",
+        )
+    )
+    scratch.release(sets)
+    rarer = ranked.select("id", "digest", "size", "n_listed", F.explode("unlisted").alias("node"))
     commonest_first = Window.partitionBy("id", "digest").orderBy(F.desc("holders"), "node")
     size, overlap = F.col("size"), F.col("most_overlap")
     prefixes = scratch.store(
-        lookup_join(held, counts, ["node"])
+        lookup_join(rarer, counts, ["node"])
         .where("holders IS NOT NULL")
-        .withColumn("most_overlap", F.row_number().over(commonest_first).cast("bigint"))
+        .withColumn("most_overlap", F.col("n_listed") + F.row_number().over(commonest_first))
         .where(100 * overlap >= percent * size)
-        .select("node", "id", "size", "most_overlap")
+        .select("id", "size", "node", "most_overlap")
+        .unionByName(ranked.select("id", "size", F.inline("prefix")))
     )
     smallest = scratch.store(prefixes.groupBy("node").agg(F.min("size").alias("smallest")))
     possible = 100 * overlap >= percent * (size + F.col("smallest") - overlap)
     nodes = scratch.store(prefixes.join(smallest, "node").where(possible).select("node", "id"))
-    scratch.release(sets, counts, prefixes, smallest)
+    scratch.release(ranked, counts, prefixes, smallest)
     return nodes
+
+
+def _rank_listed(listed: pa.Array, percent: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Of each set's ``listed`` shingles keep their number and those rare enough for its prefix."""
+    shingles, sizes = batch["shingles"].flatten(), batch["size"].to_numpy()
+    owners, rows = np.repeat(np.arange(len(batch)), sizes), np.arange(len(batch) + 1)
+    places = pc.index_in(shingles, listed).fill_null(-1).to_numpy()
+    found, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    found = found[np.lexsort((places[found], owners[found]))]
+    offsets = np.searchsorted(owners[found], rows)
+    ranks = np.arange(1, len(found) + 1) - offsets[owners[found]]
+    rare = 100 * ranks >= percent * sizes[owners[found]]
+    prefix = pa.record_batch({"node": shingles.take(found[rare]), "most_overlap": ranks[rare]})
+    return pa.record_batch(
+        {
+            "id": batch["id"],
+            "digest": batch["digest"],
+            "size": sizes,
+            "n_listed": np.diff(offsets),
+            "prefix": lists(np.searchsorted(owners[found[rare]], rows), prefix.to_struct_array()),
+            "unlisted": lists(np.searchsorted(owners[others], rows), shingles.take(others)),
+        }
+    )

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from eventmill.llm import near_duplicates
+from eventmill.llm import near_duplicates, prefixes
 from eventmill.llm.components import connected_components
 from eventmill.llm.near_duplicates import ChosenPath, drop_near_duplicates, near_duplicate_groups
 from eventmill.llm.prefixes import prefix_nodes
@@ -101,6 +101,35 @@ def test_sets_that_are_alike_share_a_prefix_node(spark, percent):
             assert any({(node, one // 2), (node, other // 2)} <= nodes for node in ours & theirs)
 
 
+def set_table(spark, sets):
+    rows = [(number, b"", sorted(held)) for number, held in enumerate(sets)]
+    return spark.createDataFrame(rows, "id long, digest binary, shingles array<long>")
+
+
+def test_a_shared_passage_is_not_joined_once_for_each_of_its_holders(spark, monkeypatch):
+    lookup_join, joined = prefixes.lookup_join, []
+
+    def counted_join(rows, *arguments):
+        joined.append(rows.count())
+        return lookup_join(rows, *arguments)
+
+    monkeypatch.setattr(prefixes, "lookup_join", counted_join)
+    own_shingles = [20] * 200 + [12, 13]
+    sets = [{*range(-100, 0), *range(20 * n, 20 * n + k)} for n, k in enumerate(own_shingles)]
+    nodes = prefix_nodes(set_table(spark, sets), 80, Scratch(spark, "test"))
+    assert tuples(nodes) == [(-1, 200), (-1, 201)]
+    assert sum(joined) <= sum(own_shingles)
+
+
+def test_prefix_nodes_are_the_same_however_many_shingles_are_listed(spark):
+    sets = [Random(seed).sample(range(-9, 9), seed % 15) for seed in range(200)]
+    table = set_table(spark, [held + [100 + n] * (n % 2) for n, held in enumerate(sets)])
+    none, some, every = (
+        tuples(prefix_nodes(table, 60, Scratch(spark, "test"), listed)) for listed in (0, 11, 99)
+    )
+    assert none == some == every != []
+
+
 def test_a_crowd_without_rare_shingles_is_walked_further(spark):
     words = [f"word{n}" for n in range(16)]
     texts = [" ".join(Random(seed).sample(words, 9)) for seed in range(100)]
