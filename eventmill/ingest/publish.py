@@ -6,10 +6,10 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventmill.functions.avro import encode_event
 from eventmill.ingest.contract import accepted, rejected, with_violations
+from eventmill.operators.counting import write_counted
 from eventmill.sources.tables import Table
 from eventmill.sources.topics import FolderTopic
 
@@ -28,7 +28,7 @@ class PublishReport(NamedTuple):
 
 def publish_events(
     events: DataFrame,
-    send: Callable[[DataFrame], None],
+    send: Callable[[DataFrame], int | None],
     quarantine: Table,
     also: Sequence[str] = (),
 ) -> PublishReport:
@@ -36,17 +36,18 @@ def publish_events(
 
     ``send`` receives rows of ``event_id``, the columns ``also`` and ``payload``, for example
     ``Table.append`` or ``KafkaTopic.send``. The id is for tracing only; messages have no key.
+    A sender that returns the number of messages spares a count of ``events``.
     """
     checked = with_violations(events)
-    quarantine.append(rejected(checked))
-    send(accepted(checked).select("event_id", *also, encode_event().alias("payload")))
-    valid = F.size("reasons") == 0
-    report = PublishReport(*checked.agg(F.count_if(valid), F.count_if(~valid)).first())
+    unsent = write_counted(rejected(checked), quarantine.append)
+    sent = send(accepted(checked).select("event_id", *also, encode_event().alias("payload")))
+    report = PublishReport(events.count() - unsent if sent is None else sent, unsent)
     log.info("published %d events and rejected %d", *report)
     return report
 
 
 def publish_to_folder(events: DataFrame, topic: FolderTopic, quarantine: Table) -> PublishReport:
     """``publish_events`` to a folder that the ingest job can read, arriving when first ingested."""
-    send = partial(topic.send, order=SENDING_ORDER)
-    return publish_events(events, send, quarantine, SENDING_ORDER)
+    # The topic gets all fields of a message, so that it can encode them after it has ordered them.
+    send = partial(topic.send, order=SENDING_ORDER, payload=encode_event())
+    return publish_events(events, send, quarantine, (*SENDING_ORDER, "metadata"))

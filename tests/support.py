@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 START = datetime(2025, 3, 9, 5, 0, tzinfo=UTC)
 
@@ -129,6 +130,17 @@ def payload(event_id, user_id="u", event_type="view", time=START):
     return json.dumps({**members, "timestamp": millis(time)}).encode()
 
 
+def tally(spark, column, kind):
+    """``column`` unchanged, and an accumulator of how many values of it Spark has computed."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def passed_on(value):
+        calls.add(1)
+        return value
+
+    return F.udf(passed_on, kind)(column), calls
+
+
 def stored(data_dir, name):
     """The rows of an input table as dicts."""
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist(maps_as_pydicts="strict")
