@@ -1,7 +1,9 @@
 """The insert-only merge that keeps silver at one row per event id: the first arrival wins."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def new_events(decoded: DataFrame, stored: DataFrame | None = None) -> DataFrame
     return firsts.join(keys_to_exclude(stored, decoded, "event_id"), "event_id", "left_anti")
 
 
+def held_for_merging(decoded: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep what a merge needs of ``decoded`` on the executors until the outermost block ends.
+
+    All merges of ``decoded`` within the block share that copy, so it is read and decoded once.
+    """
+    messages = _dropping_used_payloads(decoded)
+    return cached(messages) if messages.storageLevel == StorageLevel.NONE else nullcontext(messages)
+
+
 def insert_new_events(
     decoded: DataFrame,
     silver: Table,
@@ -50,7 +61,7 @@ def insert_new_events(
     A job may bring its own ``index`` of ``silver``, such as one that knows its backlog.
     """
     columns = [*SILVER_COLUMNS, *extra_columns]
-    with cached(_dropping_used_payloads(decoded)) as messages:
+    with held_for_merging(decoded) as messages:
         refused = without_id(messages)
         if batch is None and quarantine.exists():
             refused = refused.join(quarantine.read(), list(ARRIVAL_ORDER), "left_anti")

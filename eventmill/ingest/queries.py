@@ -9,7 +9,7 @@ from eventmill.ingest.bronze import bronze_table, land, rebuild_silver
 from eventmill.ingest.contract import enforce_contract
 from eventmill.ingest.decode import decode_any, decode_avro, decode_json
 from eventmill.ingest.id_filter import build_id_filter, screen_ids
-from eventmill.ingest.merge import insert_new_events, load_mixed_topics
+from eventmill.ingest.merge import held_for_merging, insert_new_events, load_mixed_topics
 from eventmill.ingest.publish import publish_events
 from eventmill.sources.datasets import TOPIC_TABLES, load, load_spread, load_topics
 from eventmill.sources.workspace import Workspace
@@ -51,8 +51,9 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = workspace.store("silver", load(spark, data_dir, "silver_events"))
     stored = silver.version().folders
     decoded = _json_events(spark, data_dir)
-    for _ in range(2):
-        insert_new_events(decoded, silver, workspace.table("quarantine"))
+    with held_for_merging(decoded):
+        for _ in range(2):
+            insert_new_events(decoded, silver, workspace.table("quarantine"))
     inserted = [name for name in silver.version().folders if name not in stored]
     old_rows = silver.read(stored).withColumn("is_new", F.lit(False))
     new_rows = silver.read(inserted).withColumn("is_new", F.lit(True))
