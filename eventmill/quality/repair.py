repair_silver_table: find duplicates without a self-join

Symptom: The repair sorted and shuffled the table to find first writes, then again to join them back, even if nothing needed repair.
Evidence: On 1,000,000 rows that took shuffles of 85, 11 and 110 MB, and a 410 MB cache with every row's file path, which was opened three times.
Fix: A count over the two id columns tells whether a repair is needed and which ids are hot; one window then marks the rows, keeps hot ids spread over the tasks and holds a path only where it is used.
Effect: at 1 GB of input CPU 750 -> 786 s, shuffle 2.18 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 14.90 -> 6.72 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 2429 -> 1954 s, shuffle 13.00 -> 9.23 GB, spill 0.00 -> 0.00 GB, read 62.05 -> 35.83 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 734 -> 627 s, shuffle 2.18 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 6.70 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -1,13 +1,19 @@
 """Repair a stored event table that blocks the quality gate or holds an event twice."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.quality.gate import GateResult, enforce_gate
+from eventmill.session import shuffle_partitions
 from eventmill.sources.tables import Table
-from eventmill.sources.workspace import cached
+from eventmill.sources.workspace import cached, checkpoint
 
 # Of an event's rows the least in this order was written first.
 WRITE_ORDER = ("ingestion_timestamp", "timestamp_ms", "user_id", "event_type", "event_time")
+# An id with more rows than this, some megabytes of them, is hot: they do not go to a single task.
+HOT_ID_ROWS = 10_000
 
 
 def repair_silver(silver: Table, quarantine: Table) -> GateResult:
@@ -20,22 +26,55 @@ def repair_silver(silver: Table, quarantine: Table) -> GateResult:
     """
     folders = silver.version().folders
     stored = silver.read(folders)
-    rows = stored.withColumn("origin", F.struct("_metadata.file_path", "_metadata.row_index"))
-    identified = rows.dropna(subset=["event_id", "user_id"])
-    first = F.min(F.struct(*WRITE_ORDER, "origin"))["origin"]
-    firsts = identified.groupBy("event_id").agg(first.alias("origin"))
-    reason = (
-        F.when(F.col("event_id").isNull(), "null_event_id")
-        .when(F.col("user_id").isNull(), "null_user_id")
-        .when(F.col("is_first").isNull(), "duplicate")
-    )
-    judged = rows.join(firsts.select("origin", F.lit(True).alias("is_first")), "origin", "left")
-    with cached(judged.select(*rows.columns, reason.alias("reason"))) as judged:
-        removed = judged.where(F.col("reason").isNotNull())
-        if not removed.isEmpty():
+    needs_repair, hot_ids = _inspect_ids(stored)
+    if needs_repair:
+        with cached(_with_reasons(stored, hot_ids)) as rows:
+            judged = _with_hot_duplicates(rows, hot_ids) if hot_ids else rows
+            removed = judged.where(F.col("reason").isNotNull())
             if quarantine.exists():
                 removed = removed.join(quarantine.read(), "origin", "left_anti")
             quarantine.append(removed.hint("rebalance"))
             kept = judged.where(F.col("reason").isNull()).select(*stored.columns)
             silver.replace(kept, folders=folders)
     return enforce_gate(silver.read())
+
+
+def _inspect_ids(stored: DataFrame) -> tuple[bool, list[str]]:
+    """Whether any row has to go, and the hottest ids, one per shuffle partition at most.
+
+    Any further hot id has no more rows than an even share of one partition.
+    """
+    event_id, count = F.col("event_id"), F.col("count")
+    usable_id = F.when(F.col("user_id").isNotNull(), event_id).alias("event_id")
+    faulty = stored.groupBy(usable_id).count().where(event_id.isNull() | (count > 1))
+    hot = F.when(event_id.isNotNull() & (count > HOT_ID_ROWS), F.struct(count, event_id))
+    by_size = F.sort_array(F.collect_list(hot), asc=False)["event_id"]
+    hottest = F.slice(by_size, 1, shuffle_partitions(stored.sparkSession))
+    return tuple(faulty.agg(F.count("*") > 0, hottest).first())
+
+
+def _with_reasons(stored: DataFrame, hot_ids: Sequence[str]) -> DataFrame:
+    """Add ``origin`` and ``reason``, null for a row that stays. Hot ids are not yet settled."""
+    no_id, no_user = F.col("event_id").isNull(), F.col("user_id").isNull()
+    hot = F.col("event_id").isin(*hot_ids)
+    salt = F.when(no_id | no_user | hot, F.xxhash64("origin"))
+    writes = Window.partitionBy("event_id", no_user, salt).orderBy(*WRITE_ORDER, "origin")
+    reason = (
+        F.when(no_id, "null_event_id")
+        .when(no_user, "null_user_id")
+        .when(F.row_number().over(writes) > 1, "duplicate")
+    )
+    rows = stored.withColumn("origin", F.struct("_metadata.file_path", "_metadata.row_index"))
+    # A file path is about as large as an event, so it is kept only where it is still needed.
+    origin = F.when(F.col("reason").isNotNull() | hot, F.col("origin"))
+    return rows.withColumn("reason", reason).withColumn("origin", origin)
+
+
+def _with_hot_duplicates(rows: DataFrame, hot_ids: Sequence[str]) -> DataFrame:
+    """Mark the later writes of ``hot_ids`` by an aggregate, which shrinks them before a shuffle."""
+    contenders = rows.where(F.col("event_id").isin(*hot_ids) & F.col("reason").isNull())
+    first = F.min(F.struct(*WRITE_ORDER, "origin"))["origin"]
+    firsts = checkpoint(contenders.groupBy("event_id").agg(first.alias("_first")))
+    reason = F.coalesce("reason", F.when(F.col("origin") != F.col("_first"), "duplicate"))
+    joined = rows.join(F.broadcast(firsts), "event_id", "left")
+    return joined.withColumn("reason", reason).select(*rows.columns)
